@@ -66,6 +66,9 @@ def _sine_series() -> list[float]:
 _N, _C, _ORIGIN_RADIUS = _cone_constants()
 _SINE_SERIES = _sine_series()
 
+# Along a parallel, Albers y is lowest at the first of these longitudes and x highest at the second.
+ALBERS_TURNING_LONS = (ORIGIN_LON, ORIGIN_LON + 90 / _N)
+
 
 def _degrees_to_albers(lon: Coordinate, lat: Coordinate) -> Point:
     ops = _functions_for(lon)

@@ -16,6 +16,11 @@ class Folder:
     def _child(self, name: str):
         return self._path_type(self._path, name)
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder holds a file of this name."""
         return self._files.exists(self._child(name))
