@@ -1,8 +1,8 @@
 """Linear and logistic models over a feature space, fitted with MLlib."""
 
 import logging
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 from pyspark.ml import Model
@@ -105,9 +105,11 @@ def margins(models: Iterable[LinearModel]) -> Column:
     return F.array(*[model.margin() for model in models])
 
 
-def fit_until_converged(fit: Callable[[int], Model], max_iter: int) -> Model:
-    """Call ``fit`` with an iteration limit, and again with a higher one while it runs into it."""
-    while (model := fit(max_iter)).summary.totalIterations >= max_iter:
+def fit_until_converged(
+    estimator: LinearRegression | LogisticRegression, instances: DataFrame, max_iter: int
+) -> Model:
+    """Fit with an iteration limit, and again with a higher one for as long as the fit runs into it."""
+    while (model := estimator.setMaxIter(max_iter).fit(instances)).summary.totalIterations >= max_iter:
         if max_iter >= MAX_ITERATIONS:
             raise RuntimeError(f"The fit has not converged after {max_iter} iterations.")
         max_iter = min(max(max_iter, 1) * 30, MAX_ITERATIONS)
@@ -115,15 +117,15 @@ def fit_until_converged(fit: Callable[[int], Model], max_iter: int) -> Model:
     return model
 
 
-def _from_mllib(space: FeatureSpace, model: Model) -> LinearModel:
-    weights = model.coefficients.toArray().tolist()
-    return LinearModel(space, model.intercept, tuple(weights), model.summary.objectiveHistory[-1])
-
-
-def _instances(train: DataFrame, space: FeatureSpace) -> DataFrame:
+def _fit(
+    estimator: LinearRegression | LogisticRegression, train: DataFrame, space: FeatureSpace, max_iter: int
+) -> LinearModel:
     # A constant is passed as 0, for its variance as MLlib sums it up need not be exactly 0.
     values = (feature.raw() if feature.deviation else F.lit(0.0) for feature in space.features)
-    return train.select(space.target.raw().alias("label"), space.vector(values))
+    instances = train.select(space.target.raw().alias("label"), space.vector(values))
+    model = fit_until_converged(estimator, instances, max_iter)
+    weights = tuple(model.coefficients.toArray().tolist())
+    return LinearModel(space, model.intercept, weights, model.summary.objectiveHistory[-1])
 
 
 def fit_least_squares(
@@ -137,8 +139,9 @@ def fit_least_squares(
         zeros = (0.0,) * len(space.features)
         return LinearModel(space, space.target.mean, zeros, 0.0 if space.n_rows else None)
     estimator = LinearRegression(regParam=penalty.strength, elasticNetParam=penalty.l1_ratio, tol=1e-9)
-    instances = _instances(train, space)
-    return _from_mllib(space, fit_until_converged(lambda n: estimator.setMaxIter(n).fit(instances), max_iter))
+    model = _fit(estimator, train, space, max_iter)
+    # MLlib states the objective for a label of unit variance.
+    return replace(model, objective=model.objective * space.target.deviation**2 * (1 - 1 / space.n_rows))
 
 
 def fit_logistic(
@@ -151,5 +154,4 @@ def fit_logistic(
     if not space.target.deviation:
         return LinearModel.undecided(space)
     estimator = LogisticRegression(regParam=penalty.strength, elasticNetParam=penalty.l1_ratio)
-    instances = _instances(train, space)
-    return _from_mllib(space, fit_until_converged(lambda n: estimator.setMaxIter(n).fit(instances), max_iter))
+    return _fit(estimator, train, space, max_iter)

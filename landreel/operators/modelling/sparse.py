@@ -56,7 +56,7 @@ def fit_sparse_logistic(
         slicer = VectorSlicer(inputCol="all", outputCol="features", indices=kept)
         estimator = LogisticRegression(regParam=penalty.strength, elasticNetParam=penalty.l1_ratio)
         with cached(slicer.transform(vectors).drop("all")) as instances:
-            model = fit_until_converged(lambda n: estimator.setMaxIter(n).fit(instances), max_iter)
+            model = fit_until_converged(estimator, instances, max_iter)
         fitted = [(-1, model.intercept), *zip(kept, model.coefficients.toArray().tolist(), strict=True)]
         objective = model.summary.objectiveHistory[-1]
     else:

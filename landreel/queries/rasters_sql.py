@@ -57,7 +57,7 @@ def _in_degrees() -> str:
     for _ in range(4):
         slope = f"2 * (1 - pow({_E}, 2)) * cos(phi) / pow(1 - pow({_E} * sin(phi), 2), 2)"
         placed = f"SELECT * REPLACE (phi + (q - {_area('phi')}) / ({slope}) AS phi) FROM ({placed})"
-    return f"""{_cells()}, placed AS MATERIALIZED (
+    return f"""placed AS MATERIALIZED (
     SELECT map_year, cell_x, cell_y, land_cover,
            -96 + degrees(atan2(east_m, down_m)) / {_N} AS lon, degrees(phi) AS lat
     FROM ({placed})
@@ -70,10 +70,10 @@ def _centre(zoom: int) -> str:
            degrees(atan(sinh(pi() * (1 - 2 * (py + 0.5e0) / {side})))) AS lat"""
 
 
-_PLACED = _in_degrees()
+_PLACED = f"{_cells()}, {_in_degrees()}"
 
 # Each cell proposes the pixels around its own centre, and each of those then looks up its cell.
-_PIXELS = f"""{_PLACED}, proposed AS (
+_RESAMPLED = f"""proposed AS (
     SELECT DISTINCT floor((lon + 180) / 360 * 1048576)::BIGINT + around % 3 - 1 AS px,
            floor((1 - asinh(tan(radians(lat))) / pi()) / 2 * 1048576)::BIGINT + around // 3 - 1 AS py
     FROM (SELECT lon, lat, unnest(range(9)) AS around FROM placed)
@@ -86,8 +86,9 @@ _PIXELS = f"""{_PLACED}, proposed AS (
     SELECT map_year, px, py, lon, lat, cell_x, cell_y, land_cover
     FROM sources JOIN cells USING (cell_x, cell_y)
 )"""
+_PIXELS = f"{_PLACED}, {_RESAMPLED}"
 
-_CHECKSUM = """count(*) AS pixels,
+_CHECKSUM = """count(land_cover) AS pixels,
        sum(land_cover * (256 * ((py >> up) % 256) + (px >> up) % 256 + 1))::BIGINT AS checksum"""
 
 
@@ -112,11 +113,16 @@ COVER_MASK = f"WITH {_PLACED} SELECT map_year, cell_x, cell_y, land_cover FROM p
 COVER_PYRAMID_FULL = f"WITH {_PIXELS} {_pyramid('pixels', 'map_year,')}"
 
 PYRAMID_REFRESH = f"""
-WITH {_PIXELS}, {_cells("early", "issued_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'")}, compared AS (
-    SELECT px, py, pixels.land_cover, pixels.land_cover IS DISTINCT FROM early.land_cover AS differs
-    FROM pixels LEFT JOIN early USING (map_year, cell_x, cell_y) WHERE map_year = 2011
+WITH {_cells("late", "map_year = 2011")},
+{_cells("early", "map_year = 2011 AND issued_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'")}, cells AS (
+    SELECT * FROM late UNION ALL SELECT * REPLACE (0 AS map_year) FROM early
+), {_in_degrees()}, {_RESAMPLED}, compared AS (
+    SELECT px, py, now.land_cover, now.land_cover IS DISTINCT FROM before.land_cover AS differs
+    FROM (SELECT * FROM pixels WHERE map_year = 2011) now
+    FULL JOIN (SELECT * FROM pixels WHERE map_year = 0) before USING (px, py)
 )
-{_pyramid("compared", figures=f"{_CHECKSUM}, count(*) FILTER (differs) AS changed_pixels")}"""
+{_pyramid("compared", figures=f"{_CHECKSUM}, count(*) FILTER (differs) AS changed_pixels")}
+HAVING count(land_cover) > 0"""
 
 LAYER_WINDOW_READ = f"""
 WITH {_PIXELS}, halved AS (

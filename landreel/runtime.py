@@ -58,9 +58,16 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and count them in the same pass."""
-    stored, totals = measured(rows, count=F.count("*"))
-    return stored, totals["count"]
+    """Write ``rows`` to a scratch table, and count them in the same pass.
+
+    This is the lineage cut for loops. A checkpoint keeps its plan's size estimate, which repeated
+    self-joins raise to a power until planning itself stalls; a table starts from its true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    watched, observation = observed(rows, count=F.count("*"))
+    watched.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), observation.get["count"]
 
 
 @contextmanager
