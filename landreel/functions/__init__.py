@@ -1 +1 @@
-"""Column expressions: field parsing, finite numbers, the hold-out rule and map projections."""
+"""Small building blocks: field parsing, finite numbers, the hold-out rule and map projections."""

@@ -1,7 +1,7 @@
 """Strict parsing of text fields.
 
-Spark's casts accept more than a data file should hold (``NaN``, ``4f``, control characters), so a
-field must match a pattern before it is cast.
+Spark's casts accept more than a data file should hold (``NaN``, ``4f``, control characters), so
+text must match a pattern before it is cast.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from landreel.functions.numbers import finite_or_null
 
 BLANKS = " \t"
+PADDING = r"[ \t]*+"
 BLANK_RUN = r"[ \t]++"
 # At most 18 digits, so that every integer fits a bigint.
 INTEGER = r"[+-]?+[0-9]{1,18}+"
-NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+NUMBER = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+# The usual numbers, which are known to be finite without casting them.
+PLAIN_NUMBER = r"[+-]?+[0-9]{1,99}+(?:\.[0-9]*+)?+(?:[eE][+-]?+[0-9]{1,2}+)?+"
 
 
 def trimmed(text: Column | str) -> Column:
@@ -21,6 +24,11 @@ def trimmed(text: Column | str) -> Column:
     return F.btrim(text, F.lit(BLANKS))
 
 
+def words(text: Column | str) -> Column:
+    """The fields between runs of spaces and tabs."""
+    return F.regexp_extract_all(text, F.lit(r"[^ \t]++"), 0)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """True if the pattern covers the whole text."""
     return text.rlike(rf"\A(?:{pattern})\z")

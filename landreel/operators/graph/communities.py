@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from landreel.operators.graph.components import connected_components
 from landreel.operators.graph.edges import TASK_EDGES, directed, merge_nodes
 from landreel.operators.joins import Lookup, lookup_join
-from landreel.runtime import counted, materialize, spread
+from landreel.runtime import materialize, spread, staged
 
 _MIN_GAIN = 1e-9
 
@@ -31,7 +31,7 @@ def communities(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
 
 def _divide(links: DataFrame, task_edges: int, step: int) -> DataFrame:
     """``links`` run in both directions; a loop holds the weight inside a merged node."""
-    links, _ = counted(links)
+    links = staged(links)
     oversized = Lookup.of(
         links.groupBy("component")
         .agg(F.count("*").alias("links"), F.sum("weight").alias("total"))

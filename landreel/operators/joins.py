@@ -47,7 +47,15 @@ class Lookup:
         width = sum(_byte_size(F.col(field.name), field.dataType) for field in rows.schema)
         n_bytes = F.sum(F.lit(ROW_OVERHEAD_BYTES) + width)
         stored, size = measured(rows, count=F.count("*"), n_bytes=n_bytes)
-        return cls(stored, size["count"], size["n_bytes"] or 0)
+        if not size["count"]:
+            # Known to be empty, so the optimizer removes the joins with it.
+            return cls(stored.limit(0), 0, 0)
+        return cls(stored, size["count"], size["n_bytes"])
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the lookup may be broadcast."""
+        return self.n_bytes <= BROADCAST_BYTES
 
     def renamed(self, *names: str) -> Self:
         """The same lookup under other column names."""
@@ -56,7 +64,7 @@ class Lookup:
     def onto(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """``facts`` joined with this lookup; ``how`` is inner or one of the left joins."""
         keys = [on] if isinstance(on, str) else list(on)
-        if self.n_bytes <= BROADCAST_BYTES:
+        if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
         return salted_join(facts, self.rows, keys, how)
 

@@ -27,7 +27,7 @@ GROUPS_PER_WAVE = 20_000
 
 def spatial_fold(block: float = FOLD_BLOCK_METRES, folds: int = FOLDS) -> Column:
     """The fold of a finite point ``x``, ``y``. Square blocks of land stay together, so that a cell
-    is not judged by a model trained on its neighbours, and adjacent blocks are in different folds.
+    is not scored by a model trained on its neighbours, and adjacent blocks are in different folds.
     """
     across, up = (floor_to_multiple(F.col(axis) / block, 1.0) for axis in "xy")
     return F.pmod(across + 2 * up, folds).cast("int")
@@ -58,20 +58,18 @@ def search_penalty(
 
     variants = list(product([None, *folds], strengths))
     models = dict(zip(variants, fit_jointly(examples, [candidate(*v) for v in variants], fold), strict=True))
-    judges = {
-        part: [models[part, strength] for strength in strengths]
+    held_out = [
+        examples.where(fold == part).select(
+            roles.target, F.posexplode(margins(models[part, strength] for strength in strengths))
+        )
         for part in folds
         if models[part, strengths[0]].objective is not None
-    }
+    ]
     scored = {}
-    if judges:
-        by_judge = [F.when(fold == part, margins(judge)) for part, judge in judges.items()]
-        losses = (
-            examples.select(roles.target, F.posexplode(F.coalesce(*by_judge)))
-            .groupBy("pos")
-            .agg(F.count("*"), F.avg(log_loss(F.col("col"), F.col(roles.target))))
-        )
-        scored = {strengths[at]: (n_rows, loss) for at, n_rows, loss in losses.collect()}
+    if held_out:
+        loss = F.avg(log_loss(F.col("col"), F.col(roles.target)))
+        losses = reduce(DataFrame.union, held_out).groupBy("pos").agg(F.count("*"), loss)
+        scored = {strengths[at]: (n_rows, mean) for at, n_rows, mean in losses.collect()}
     # Penalties that all leave the model empty tie exactly, once floating-point dust is removed.
     scored = {strength: (n_rows, round(loss, 12)) for strength, (n_rows, loss) in scored.items()}
     best = min(scored, key=lambda strength: (scored[strength][1], -strength), default=max(strengths))

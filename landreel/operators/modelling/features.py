@@ -93,6 +93,11 @@ class FeatureSpace:
         """The feature names, by slot."""
         return [feature.name for feature in self.features]
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the features and the target come from."""
+        return list(dict.fromkeys(feature.column for feature in (*self.features, self.target)))
+
     def without(self, covariate: str) -> Self:
         """The space that lacks a measure, or all the indicators of a categorical column."""
         return replace(self, features=tuple(f for f in self.features if f.column != covariate))

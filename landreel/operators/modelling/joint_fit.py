@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from landreel.operators.modelling.features import Feature, FeatureSpace
 from landreel.operators.modelling.linear import ElasticNet, LinearModel
 from landreel.operators.modelling.roles import Roles
-from landreel.runtime import cached
+from landreel.runtime import cached, widened
 
 MAX_PASSES = 100
 # Newton's method squares the error, so after a step this small the coefficients are good to 1e-9.
@@ -166,7 +166,7 @@ def _packed(
                 for key, at in batch.groupby("_part").indices.items()
             )
 
-    return selected.mapInPandas(pack, f"part {selected.dtypes[0][1]}, numbers binary, bits binary")
+    return widened(selected).mapInPandas(pack, f"part {selected.dtypes[0][1]}, numbers binary, bits binary")
 
 
 def _unpacked(block: dict, columns: list[Feature]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

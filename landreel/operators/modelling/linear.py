@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from landreel.functions.numbers import sigmoid
 from landreel.operators.modelling.features import FeatureSpace
-from landreel.runtime import literal_rows
+from landreel.runtime import literal_rows, widened
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +122,8 @@ def _fit(
 ) -> LinearModel:
     # A constant is passed as 0, for its variance as MLlib sums it up need not be exactly 0.
     values = (feature.raw() if feature.deviation else F.lit(0.0) for feature in space.features)
-    instances = train.select(space.target.raw().alias("label"), space.vector(values))
+    inputs = widened(train.select(space.columns))
+    instances = inputs.select(space.target.raw().alias("label"), space.vector(values))
     model = fit_until_converged(estimator, instances, max_iter)
     weights = tuple(model.coefficients.toArray().tolist())
     return LinearModel(space, model.intercept, weights, model.summary.objectiveHistory[-1])

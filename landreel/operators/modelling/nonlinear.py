@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from landreel.operators.modelling.features import FeatureSpace
 from landreel.operators.modelling.roles import Roles
+from landreel.runtime import widened
 
 MllibModel = MultilayerPerceptronClassificationModel | RandomForestRegressionModel
 
@@ -36,7 +37,7 @@ class Classifier:
 
 
 def _with_features(rows: DataFrame, space: FeatureSpace) -> DataFrame:
-    return rows.select("*", space.vector(feature.minmax_scaled() for feature in space.features))
+    return widened(rows).select("*", space.vector(feature.minmax_scaled() for feature in space.features))
 
 
 def _instances(train: DataFrame, space: FeatureSpace) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landreel.operators.modelling.linear import DEFAULT_ITERATIONS, ElasticNet, fit_until_converged
-from landreel.runtime import cached, literal_rows, materialize
-from landreel.sources.vectors import sparse_vector
+from landreel.runtime import literal_rows, materialize
+from landreel.sources.vectors import with_sparse_vectors
 
 # MLlib holds several dense copies of the coefficients in one process.
 MAX_FITTED_FEATURES = 5_000_000
@@ -52,11 +52,11 @@ def fit_sparse_logistic(
         raise ValueError("Too many features could enter the model; raise the L1 penalty.")
 
     if kept:
-        vectors = examples.select("label", sparse_vector(F.col("slots"), F.col("values"), width).alias("all"))
-        slicer = VectorSlicer(inputCol="all", outputCol="features", indices=kept)
+        vectors = with_sparse_vectors(examples.select("label", "slots", "values"), width)
+        narrowed = VectorSlicer(inputCol="features", outputCol="kept", indices=kept).transform(vectors)
+        instances = materialize(narrowed.selectExpr("label", "kept AS features"))
         estimator = LogisticRegression(regParam=penalty.strength, elasticNetParam=penalty.l1_ratio)
-        with cached(slicer.transform(vectors).drop("all")) as instances:
-            model = fit_until_converged(estimator, instances, max_iter)
+        model = fit_until_converged(estimator, instances, max_iter)
         fitted = [(-1, model.intercept), *zip(kept, model.coefficients.toArray().tolist(), strict=True)]
         objective = model.summary.objectiveHistory[-1]
     else:

@@ -125,22 +125,22 @@ def approximate_quantiles(
 
 def correlations(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """The Pearson correlation of every two named values, over the rows in which both are finite."""
-    names = sorted(values)
-    finite = [finite_or_null(values[name].cast("double")).alias(f"v{i}") for i, name in enumerate(names)]
-
-    def summary(i: int, j: int) -> Column:
-        x, y = f"nvl2(v{j}, v{i}, NULL)", f"nvl2(v{i}, v{j}, NULL)"
-        # Constancy is judged by the range, as a variance of equal values can come out above 0.
-        correlation = f"""CASE WHEN min({x}) < max({x}) AND min({y}) < max({y})
-            THEN try_divide(covar_pop(v{i}, v{j}), stddev_pop({x}) * stddev_pop({y})) END"""
-        return F.struct(
-            F.lit(names[i]).alias("column_a"),
-            F.lit(names[j]).alias("column_b"),
-            F.expr(f"count({x}) AS n_rows"),
-            F.expr(f"{correlation} AS correlation"),
-        )
-
-    return _one_row_each(rows.select(*finite), [summary(*p) for p in combinations(range(len(names)), 2)])
+    pairs = list(combinations(sorted(values), 2))
+    finite = rows.select(*[finite_or_null(value.cast("double")).alias(name) for name, value in values.items()])
+    # A row of nulls counts for no pair, but gives each its result row even if the table is empty.
+    nulls = rows.sparkSession.range(1, numPartitions=1).selectExpr(*["double(NULL)"] * len(values))
+    stacked = ", ".join(f"{at}, nvl2(`{b}`, `{a}`, NULL), nvl2(`{a}`, `{b}`, NULL)" for at, (a, b) in enumerate(pairs))
+    # Constancy is told by the range, as the variance of equal values can come out above 0.
+    correlation = """CASE WHEN min(x) < max(x) AND min(y) < max(y)
+                     THEN try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) END"""
+    names = F.get(F.lit([list(pair) for pair in pairs]), "pair")
+    return (
+        finite.union(nulls)
+        .selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, x, y)")
+        .groupBy("pair")
+        .agg(F.count("x").alias("n_rows"), F.expr(correlation).alias("correlation"))
+        .select(names[0].alias("column_a"), names[1].alias("column_b"), "n_rows", "correlation")
+    )
 
 
 def prevalence(labelled: DataFrame, label: str, by: str = "split") -> DataFrame:

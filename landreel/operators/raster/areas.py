@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landreel.functions.arrays import budgeted_slices, concatenated_ranges
 from landreel.functions.numbers import is_finite
 from landreel.functions.projection import ALBERS_TURNING_LONS, DEGREES, convert
 from landreel.operators.joins import Lookup
@@ -156,11 +157,9 @@ def in_ring(x: np.ndarray, y: np.ndarray, ring_x: np.ndarray, ring_y: np.ndarray
     first = np.searchsorted(y[order], np.minimum(ring_y, next_y), "left")
     level = np.searchsorted(y[order], np.maximum(ring_y, next_y), "right") - first
     crossings, on_border = np.zeros(len(x), int), np.zeros(len(x), bool)
-    cuts = np.flatnonzero(np.diff(level.cumsum() // _CROSSINGS_AT_ONCE)) + 1
-    for edges in np.split(np.arange(len(level)), cuts):
-        counts = level[edges]
-        edge = np.repeat(edges, counts)
-        point = order[np.repeat(first[edges] - counts.cumsum() + counts, counts) + np.arange(edge.size)]
+    for some in budgeted_slices(level, _CROSSINGS_AT_ONCE):
+        edge = np.repeat(np.arange(len(level))[some], level[some])
+        point = order[concatenated_ranges(first[some], level[some])]
         from_x, from_y = ring_x[edge] - x[point], ring_y[edge] - y[point]
         to_x, to_y = next_x[edge] - x[point], next_y[edge] - y[point]
         side = from_x * to_y - from_y * to_x

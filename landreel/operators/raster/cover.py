@@ -71,6 +71,30 @@ def transitions(blocks: DataFrame, earlier: int, later: int) -> DataFrame:
     return with_share(counts, "cells", names[:1])
 
 
+def _marginals(table: DataFrame, first: str, second: str, count: str) -> DataFrame:
+    """Per ``land_cover`` of a cross-tabulation: its total ``as_first``, ``as_second`` and ``as_both``."""
+    sides = f"""stack(2, {first}, {count}, 0L, if({first} = {second}, {count}, 0), {second}, 0L, {count}, 0L)
+                AS (land_cover, as_first, as_second, as_both)"""
+    totals = [F.sum(name).alias(name) for name in ("as_first", "as_second", "as_both")]
+    return table.dropna(subset=[first, second]).selectExpr(sides).groupBy("land_cover").agg(*totals)
+
+
+def change_budget(blocks: DataFrame, earlier: int, later: int) -> DataFrame:
+    """Per class, over the cells with data in both years: what it kept, gained and lost.
+
+    ``swapped`` is the change that the net figure hides, where a loss here met a gain elsewhere.
+    """
+    table = transitions(blocks, earlier, later)
+    return _marginals(table, *table.columns[:2], "cells").selectExpr(
+        "land_cover",
+        "as_both AS kept",
+        "as_second - as_both AS gained",
+        "as_first - as_both AS lost",
+        "as_second - as_first AS net_change",
+        "2 * (least(as_first, as_second) - as_both) AS swapped",
+    )
+
+
 def agreement(points: DataFrame, blocks: DataFrame, year: int) -> DataFrame:
     """Count points of ``x``, ``y`` and ``land_cover`` by that ``observed`` and the ``mapped`` class.
 
@@ -96,6 +120,21 @@ def agreement(points: DataFrame, blocks: DataFrame, year: int) -> DataFrame:
     return with_share(counts, "n_cells", ["observed"])
 
 
+def map_accuracy(points: DataFrame, blocks: DataFrame, year: int) -> DataFrame:
+    """Per class, over the points where both map and ground have one: how far the map can be trusted.
+
+    The producer's accuracy is the share of observed cells that the map shows rightly, and the user's
+    accuracy the share of mapped cells that the ground confirms.
+    """
+    return _marginals(agreement(points, blocks, year), "observed", "mapped", "n_cells").selectExpr(
+        "land_cover",
+        "as_first AS n_observed",
+        "as_second AS n_mapped",
+        "try_divide(as_both, as_first) AS producers_accuracy",
+        "try_divide(as_both, as_second) AS users_accuracy",
+    )
+
+
 def block_contents(current: DataFrame) -> DataFrame:
     """Per block of a current map: its ``block_id``, ``data_cells`` and ``developed_cells``."""
     cells = F.slice(F.coalesce("cells", F.array()), 1, BLOCK_CELLS)

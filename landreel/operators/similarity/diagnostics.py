@@ -63,27 +63,37 @@ def threshold_sweep(
     min_strengths: Sequence[int] = (0, 10, 50, 100),
 ) -> DataFrame:
     """For each choice of thresholds: the surviving pairs, their movies, and those movies' share."""
-    choices = [Thresholds(*choice) for choice in product(min_scores, min_strengths)]
-    loosest = Thresholds(min(min_scores), min(min_strengths))
+    scores, strengths = sorted(min_scores), sorted(min_strengths)
     cells = rating_cells(ratings)
-    sums = strong_pair_sums(cells, loosest.min_strength) if loosest.min_strength else pair_sums(cells)
-    ends = passing(sums, loosest).selectExpr(
-        "explode(array(movie_a, movie_b)) AS item_id", "score", "strength"
+    sums = strong_pair_sums(cells, strengths[0]) if strengths[0] else pair_sums(cells)
+
+    def grade(value: str, thresholds: Sequence[float]) -> str:
+        return " + ".join(f"int({value} > {threshold!r}D)" for threshold in thresholds)
+
+    # A pair's grades count the thresholds it exceeds. They leave few rows per movie to test further.
+    graded = passing(sums, Thresholds(scores[0], strengths[0])).selectExpr(
+        "explode(array(movie_a, movie_b)) AS item_id",
+        f"{grade('score', scores)} AS score_grade",
+        f"{grade('strength', strengths)} AS strength_grade",
     )
+    choices = {
+        f"degree_{i}_{j}": (score, strength, f"score_grade > {i} AND strength_grade > {j}")
+        for (i, score), (j, strength) in product(enumerate(scores), enumerate(strengths))
+    }
     # The cells bring in the movies that have no pair, which count towards the whole.
     degrees = (
-        ends.unionByName(cells.select("item_id"), allowMissingColumns=True)
+        graded.unionByName(cells.select("item_id"), allowMissingColumns=True)
+        .groupBy(*graded.columns)
+        .count()
         .groupBy("item_id")
-        .agg(*[F.count_if(choice.passed()).alias(f"degree_{i}") for i, choice in enumerate(choices)])
+        .agg(*[F.expr(f"sum(if({passes}, count, 0)) AS {name}") for name, (*_, passes) in choices.items()])
     )
     outcomes = [
         F.expr(
-            f"""struct(double({choice.min_score!r}) AS min_score,
-                       int({choice.min_strength}) AS min_strength,
-                       coalesce(sum(degree_{i}), 0) DIV 2 AS pairs,
-                       count_if(degree_{i} > 0) AS movies,
-                       try_divide(count_if(degree_{i} > 0), count(*)) AS coverage)"""
+            f"""struct({score!r}D AS min_score, int({strength}) AS min_strength,
+                       coalesce(sum({degree}), 0) DIV 2 AS pairs, count_if({degree} > 0) AS movies,
+                       try_divide(count_if({degree} > 0), count(*)) AS coverage)"""
         )
-        for i, choice in enumerate(choices)
+        for degree, (score, strength, _) in choices.items()
     ]
     return degrees.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

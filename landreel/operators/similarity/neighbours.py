@@ -12,7 +12,7 @@ from landreel.operators.joins import Lookup, lookup_join
 from landreel.operators.ranking import top_per_group
 from landreel.operators.similarity.pairs import cosine, pair_sums, rating_cells, target_pair_sums
 from landreel.operators.similarity.strong_pairs import estimated_pair_sums, strong_pair_sums
-from landreel.runtime import materialize
+from landreel.runtime import staged
 
 DEFAULT_TARGET = 50
 NEIGHBOURS = 10
@@ -133,7 +133,7 @@ def audience_neighbours(
     viewings: DataFrame, min_shared: int = MIN_STRENGTH, k: int = NEIGHBOURS
 ) -> DataFrame:
     """The partners of every movie by the Jaccard index of their audiences. Ratings play no part."""
-    cells = materialize(
+    cells = staged(
         viewings.selectExpr("user_id AS group_id", "movie_id AS item_id").dropna().distinct()
     ).selectExpr("*", "1L AS n", "1D AS total", "1D AS squares")
     audiences = Lookup.of(cells.groupBy("item_id").count())
@@ -161,7 +161,7 @@ def user_neighbours(
         .agg(F.expr("max(struct(rated_at, rating)).rating AS total"))
         .selectExpr("*", "1L AS n", "total * total AS squares")
     )
-    sums = strong_pair_sums(materialize(cells), min_strength)
+    sums = strong_pair_sums(staged(cells), min_strength)
     return _best_neighbours(sums.select("item_a", "item_b", cosine().alias("score"), "strength"), "user_id", k)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landreel.operators.joins import Lookup, lookup_join
-from landreel.runtime import materialize, spread
+from landreel.runtime import materialize, spread, staged
 
 # Groups with more items are cut into blocks of about this size, and paired block by block.
 BLOCK_ITEMS = 256
@@ -32,8 +32,8 @@ def fold_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def rating_cells(ratings: DataFrame) -> DataFrame:
-    """The cells of ``ratings``, materialized, since the pairing functions read them repeatedly."""
-    return materialize(fold_ratings(ratings))
+    """The cells of ``ratings``, staged, since the pairing functions read them repeatedly."""
+    return staged(fold_ratings(ratings))
 
 
 def cosine() -> Column:

@@ -26,12 +26,12 @@ from landreel.operators.modelling.linear import (
 from landreel.operators.modelling.nonlinear import Classifier
 from landreel.operators.modelling.roles import UNLABELLED, Roles, held_out_rows, training_rows
 from landreel.operators.modelling.sparse import fit_sparse_logistic
-from landreel.plans.loading import demote, set_aside, sound_rows, unsound_lines
-from landreel.runtime import cached, together
+from landreel.plans.loading import set_aside
+from landreel.runtime import staged, together
 from landreel.sources.observations import HEADER, OBSERVATION_FIELDS, Fields, parse_observation_lines
 from landreel.sources.tables import InMemoryTable, as_frame
 from landreel.sources.vectors import IGNORABLE, parse_vector_lines
-from landreel.storage.models import load_classifier, load_linear_model, save_classifier, save_linear_model
+from landreel.storage.models import load_linear_model, save_classifier, save_linear_model
 from landreel.storage.table import save_table
 
 log = logging.getLogger(__name__)
@@ -61,15 +61,15 @@ def model_land_change(
     """
     spark = lines.sparkSession
     usable = roles.is_complete() & roles.is_labelled() & F.col(roles.key).isNotNull()
-    with cached(parse_observation_lines(lines, fields)) as parsed:
-        sound = sound_rows(parsed)
-        unusable = unsound_lines(demote(parsed, usable, "incomplete"), tolerated=[HEADER])
-        (_, n_set_aside), assessment, _ = together(
-            spark,
-            lambda: set_aside(unusable, f"{output}/quarantine"),
-            lambda: _fit_and_assess(sound.where(usable), output, roles, holdout),
-            lambda: write_profile(sound.select(*fields), f"{output}/profile", roles),
-        )
+    parsed = parse_observation_lines(lines, fields)
+    parsed = replace(parsed, typed=staged(parsed.typed))
+    examples = parsed.requiring(usable, "incomplete")
+    (_, n_set_aside), assessment, _ = together(
+        spark,
+        lambda: set_aside(examples.rejected(HEADER), f"{output}/quarantine"),
+        lambda: _fit_and_assess(examples.sound, output, roles, holdout),
+        lambda: write_profile(parsed.sound.select(*fields), f"{output}/profile", roles),
+    )
     return Outcome(assessment, n_set_aside)
 
 
@@ -155,28 +155,27 @@ def train_elastic_nets(
     holdout: Holdout = Holdout(),
 ) -> DataFrame:
     """Fit the elastic-net classifier at each ``penalty``, saved as ``model-<penalty>``, and list all terms."""
-    with cached(training_rows(roles.examples(as_frame(spark, table), holdout))) as train:
-        space = FeatureSpace.fit(train, roles)
+    train = training_rows(roles.examples(as_frame(spark, table), holdout))
+    space = FeatureSpace.fit(train, roles)
 
-        def fit(strength: float) -> DataFrame:
-            model = fit_logistic(train, space, ElasticNet(strength), max_iter)
-            save_linear_model(spark, model, f"{output}/model-{strength}")
-            return model.coefficients(spark).withColumn("penalty", F.lit(float(strength)))
+    def fit(strength: float) -> DataFrame:
+        model = fit_logistic(train, space, ElasticNet(strength), max_iter)
+        save_linear_model(spark, model, f"{output}/model-{strength}")
+        return model.coefficients(spark).withColumn("penalty", F.lit(float(strength)))
 
-        return reduce(DataFrame.union, together(spark, *[partial(fit, strength) for strength in strengths]))
+    return reduce(DataFrame.union, together(spark, *[partial(fit, strength) for strength in strengths]))
 
 
 def train_sparse_classifier(
     lines: DataFrame, output: str, penalty: ElasticNet = ElasticNet(), max_iter: int = DEFAULT_ITERATIONS
 ) -> Outcome:
     """Fit the elastic-net classifier to vector lines and write its coefficients as ``model``."""
-    binary = F.col("label").isin(0.0, 1.0)
-    with cached(demote(parse_vector_lines(lines), binary, "bad_label")) as parsed:
-        (_, n_set_aside), model = together(
-            lines.sparkSession,
-            lambda: set_aside(unsound_lines(parsed, IGNORABLE), f"{output}/quarantine"),
-            lambda: fit_sparse_logistic(sound_rows(parsed), penalty, max_iter),
-        )
+    parsed = parse_vector_lines(lines).requiring(F.col("label").isin(0.0, 1.0), "bad_label")
+    (_, n_set_aside), model = together(
+        lines.sparkSession,
+        lambda: set_aside(parsed.rejected(*IGNORABLE), f"{output}/quarantine"),
+        lambda: fit_sparse_logistic(parsed.sound, penalty, max_iter),
+    )
     terms = model.coefficients.withColumn("objective", F.lit(model.objective).cast("double"))
     return Outcome(save_table(terms, f"{output}/model"), n_set_aside)
 
@@ -199,9 +198,13 @@ def train_rival(
     """Fit a non-linear ``model``, and write its ``probabilities`` and ``auc`` for both splits."""
     spark = rows.sparkSession
     examples = roles.examples(rows, holdout)
-    save_classifier(spark, fit(training_rows(examples), roles), f"{output}/model")
-    scores = load_classifier(spark, f"{output}/model").score(examples)
-    stored = save_table(scores.select(roles.key, "split", roles.target, "probability"), f"{output}/probabilities")
+    classifier = fit(training_rows(examples), roles)
+    scores = classifier.score(examples).select(roles.key, "split", roles.target, "probability")
+    stored, _ = together(
+        spark,
+        lambda: save_table(scores, f"{output}/probabilities"),
+        lambda: save_classifier(spark, classifier, f"{output}/model"),
+    )
     scored = stored.withColumnsRenamed({roles.target: "label", "probability": "score"})
     for split in save_table(curves.roc_auc(scored, ["split"]), f"{output}/auc").collect():
         log.info("AUC on the %s split: %s", split.split, split.auc)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landreel.plans.loading import sound_rows, unsound_lines
-from landreel.runtime import cached, together
+from landreel.runtime import together
 from landreel.sources.ratings import parse_rating_lines, usable_ratings
 from landreel.storage.table import Delivery, Table
 
@@ -36,15 +35,13 @@ class CurrentRatings:
 
         Only those rows are written. A merge that stops leaves the table as it was.
         """
-        delivery = Delivery(name)
-        with cached(parse_rating_lines(lines)) as parsed:
-            newer = _winners(sound_rows(parsed), "delivered")
-            if self.table.exists():
-                held = self.table.read().selectExpr(*_KEY, f"{_PRECEDENCE} AS held")
-                wins = f"held IS NULL OR {_PRECEDENCE} > held"
-                newer = newer.join(held, _KEY, "left").where(wins).drop("held")
-            together(
-                lines.sparkSession,
-                lambda: self.table.upsert(newer, delivery),
-                lambda: self.quarantine.append(unsound_lines(parsed), delivery),
-            )
+        delivery, parsed = Delivery(name), parse_rating_lines(lines)
+        newer = _winners(parsed.sound, "delivered")
+        if self.table.exists():
+            held = self.table.read().selectExpr(*_KEY, f"{_PRECEDENCE} AS held")
+            newer = newer.join(held, _KEY, "left").where(f"held IS NULL OR {_PRECEDENCE} > held").drop("held")
+        together(
+            lines.sparkSession,
+            lambda: self.table.upsert(newer, delivery),
+            lambda: self.quarantine.append(parsed.unsound, delivery),
+        )

@@ -5,14 +5,12 @@ output folder. A rerun replaces the outputs, so it adds no rows.
 """
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landreel.runtime import cached, observed, together
-from landreel.sources.lines import OK
+from landreel.runtime import observed, together
 from landreel.sources.observations import (
     HEADER,
     OBSERVATION_FIELDS,
@@ -22,7 +20,7 @@ from landreel.sources.observations import (
 )
 from landreel.sources.ratings import parse_rating_lines
 from landreel.sources.titles import latest_titles, parse_title_lines
-from landreel.sources.vectors import IGNORABLE, parse_vector_lines, sparse_vector, vector_width
+from landreel.sources.vectors import IGNORABLE, parse_vector_lines, vector_width, with_sparse_vectors
 from landreel.storage.table import save_table
 
 log = logging.getLogger(__name__)
@@ -41,23 +39,6 @@ class Load:
     n_quarantined: int
 
 
-def sound_rows(parsed: DataFrame) -> DataFrame:
-    """The typed columns of the lines that parsed."""
-    return parsed.where(F.col("status") == OK).drop("line", "status")
-
-
-def unsound_lines(parsed: DataFrame, tolerated: Sequence[str] = ()) -> DataFrame:
-    """Place, text and status of the lines that did not parse, but for ``tolerated`` statuses."""
-    unsound = parsed.where(~F.col("status").isin(OK, *tolerated))
-    return unsound.select(*[c for c in ("line_no", "file_name", "line", "status") if c in parsed.columns])
-
-
-def demote(parsed: DataFrame, usable: Column, status: str) -> DataFrame:
-    """Give ``status`` to the lines that parsed but are not ``usable`` for the job at hand."""
-    kept = (F.col("status") != OK) | usable
-    return parsed.withColumn("status", F.when(kept, F.col("status")).otherwise(status))
-
-
 def set_aside(rejected: DataFrame, path: str, strict: bool = False) -> tuple[DataFrame, int]:
     """Store rejected rows and count them. In strict mode, stop at the first one found."""
     if strict and (example := rejected.first()):
@@ -83,14 +64,14 @@ def _store(table: DataFrame, rejected: DataFrame, output: str, name: str, strict
 
 def load_ratings(lines: DataFrame, output: str, strict: bool = False) -> Load:
     """Write the sound rating lines to ``ratings`` and all others to ``quarantine``."""
-    with cached(parse_rating_lines(lines)) as parsed:
-        return _store(sound_rows(parsed), unsound_lines(parsed), output, "ratings", strict)
+    parsed = parse_rating_lines(lines)
+    return _store(parsed.sound, parsed.unsound, output, "ratings", strict)
 
 
 def load_titles(lines: DataFrame, output: str, strict: bool = False) -> Load:
     """Write each movie's latest title to ``titles`` and the unsound lines to ``quarantine``."""
-    with cached(parse_title_lines(lines)) as parsed:
-        return _store(latest_titles(parsed), unsound_lines(parsed), output, "titles", strict)
+    parsed = parse_title_lines(lines)
+    return _store(latest_titles(parsed.sound), parsed.unsound, output, "titles", strict)
 
 
 @dataclass(frozen=True)
@@ -105,15 +86,13 @@ def load_observations(
     lines: DataFrame, output: str, fields: Fields = OBSERVATION_FIELDS, strict: bool = False
 ) -> ObservationLoad:
     """Write ``observations``, ``quarantine``, ``headers`` and ``header_differences``."""
-    with cached(parse_observation_files(lines, fields)) as parsed:
-        rejected = unsound_lines(parsed, tolerated=[HEADER])
-        header_lines = unsound_lines(parsed).where(F.col("status") == HEADER)
-        load, headers, (differences, n_differences) = together(
-            lines.sparkSession,
-            lambda: _store(sound_rows(parsed), rejected, output, "observations", strict),
-            lambda: save_table(header_lines, f"{output}/headers"),
-            lambda: set_aside(header_differences(lines, fields), f"{output}/header_differences"),
-        )
+    parsed = parse_observation_files(lines, fields)
+    load, headers, (differences, n_differences) = together(
+        lines.sparkSession,
+        lambda: _store(parsed.sound, parsed.rejected(HEADER), output, "observations", strict),
+        lambda: save_table(parsed.unsound.where(F.col("status") == HEADER), f"{output}/headers"),
+        lambda: set_aside(header_differences(lines, fields), f"{output}/header_differences"),
+    )
     if n_differences:
         log.warning("%d header fields differ from the schema; see %s", n_differences, output)
     return ObservationLoad(load.table, load.quarantine, load.n_quarantined, headers, differences)
@@ -121,7 +100,6 @@ def load_observations(
 
 def load_vectors(lines: DataFrame, output: str, strict: bool = False) -> Load:
     """Write a ``label`` and sparse ``features`` per sound line to ``vectors``, ready for MLlib."""
-    with cached(parse_vector_lines(lines)) as parsed:
-        features = sparse_vector(F.col("slots"), F.col("values"), vector_width(parsed))
-        vectors = sound_rows(parsed).withColumn("features", features).drop("slots", "values")
-        return _store(vectors, unsound_lines(parsed, IGNORABLE), output, "vectors", strict)
+    parsed = parse_vector_lines(lines)
+    vectors = with_sparse_vectors(parsed.sound, vector_width(parsed.sound))
+    return _store(vectors, parsed.rejected(*IGNORABLE), output, "vectors", strict)

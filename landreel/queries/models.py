@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landreel.operators.modelling.comparison import covariate_importance, models_by_group
+from landreel.operators.modelling.curves import roc_curve
+from landreel.operators.modelling.joint_fit import fit_classifier
 from landreel.operators.modelling.nonlinear import fit_forest, fit_network
-from landreel.operators.modelling.roles import MEASURES, Roles, held_out_rows
+from landreel.operators.modelling.roles import MEASURES, Roles, held_out_rows, training_rows
 from landreel.plans import change_model
 from landreel.runtime import scratch_folder
 from landreel.sources.tables import read_table
@@ -52,6 +54,13 @@ def change_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_model.score_cells(cells, f"{output}/model", output).rows
 
 
+def change_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default model's full ROC curve on the test cells, with thresholds."""
+    examples = Roles().examples(_cells(spark, data_dir))
+    score = fit_classifier(training_rows(examples), Roles()).probability().alias("score")
+    return roc_curve(held_out_rows(examples).withColumnRenamed("change", "label").select("label", score))
+
+
 def change_penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out loss of five penalties under cross-validation over blocks of land."""
     return change_model.tune_penalty(_cells(spark, data_dir), scratch_folder(spark, "penalty-search"))

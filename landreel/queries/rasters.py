@@ -133,12 +133,23 @@ def cover_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cover.transitions(_blocks(spark, data_dir), EARLIER_YEAR, LATER_YEAR)
 
 
+def cover_change_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each class kept, gained and lost between the two maps."""
+    return cover.change_budget(_blocks(spark, data_dir), EARLIER_YEAR, LATER_YEAR)
+
+
 def cover_at_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the earlier map agrees with the classes seen on the ground."""
     cells = read_table(spark, data_dir, "land_cells")
     return cover.agreement(cells, _blocks(spark, data_dir), EARLIER_YEAR)
 
 
+def cover_map_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earlier map's producer's and user's accuracy per class, measured against the ground."""
+    cells = read_table(spark, data_dir, "land_cells")
+    return cover.map_accuracy(cells, _blocks(spark, data_dir), EARLIER_YEAR)
+
+
 def area_cover_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The land cover inside each study area's box, per map year."""
     blocks, areas = _blocks(spark, data_dir), _areas(spark, data_dir)

@@ -150,6 +150,14 @@ FROM (SELECT * FROM cells WHERE map_year = 2001) a
 FULL JOIN (SELECT * FROM cells WHERE map_year = 2011) b USING (cell_x, cell_y)
 GROUP BY a.land_cover, b.land_cover"""
 
+COVER_CHANGE_BUDGET = f"""
+SELECT land_cover, sum((class_2001 = class_2011)::INTEGER * cells)::BIGINT AS kept,
+       sum((class_2001 != land_cover)::INTEGER * cells)::BIGINT AS gained,
+       sum((class_2011 != land_cover)::INTEGER * cells)::BIGINT AS lost,
+       gained - lost AS net_change, 2 * least(gained, lost) AS swapped
+FROM (SELECT *, unnest(list_distinct([class_2001, class_2011])) AS land_cover FROM ({COVER_TRANSITIONS}))
+WHERE class_2001 IS NOT NULL AND class_2011 IS NOT NULL GROUP BY land_cover"""
+
 COVER_AT_OBSERVATIONS = f"""
 WITH {_cells()}
 SELECT o.land_cover AS observed, m.land_cover AS mapped, count(*) AS n_cells,
@@ -158,6 +166,14 @@ FROM land_cells o LEFT JOIN (SELECT * FROM cells WHERE map_year = 2001) m
   ON cell_x = floor((x + 2400000) / 30) AND cell_y = floor((3300000 - y) / 30)
 GROUP BY o.land_cover, m.land_cover"""
 
+COVER_MAP_ACCURACY = f"""
+SELECT land_cover, sum((observed = land_cover)::INTEGER * n_cells)::BIGINT AS n_observed,
+       sum((mapped = land_cover)::INTEGER * n_cells)::BIGINT AS n_mapped,
+       sum((observed = mapped)::INTEGER * n_cells) / nullif(n_observed, 0) AS producers_accuracy,
+       sum((observed = mapped)::INTEGER * n_cells) / nullif(n_mapped, 0) AS users_accuracy
+FROM (SELECT *, unnest(list_distinct([observed, mapped])) AS land_cover FROM ({COVER_AT_OBSERVATIONS}))
+WHERE observed IS NOT NULL AND mapped IS NOT NULL GROUP BY land_cover"""
+
 AREA_COVER_STATS = f"""
 WITH {_PLACED}
 SELECT area_id, map_year, land_cover, count(*) AS cells, count(*) * 0.09e0 AS hectares,

@@ -15,6 +15,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CONCURRENT_ACTIONS = 8
+TRIVIAL_BYTES = 128 << 10
+BYTES_PER_CORE = 2 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,17 +59,21 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
     return materialize(rows), observation.get
 
 
-def counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write ``rows`` to a scratch table, and count them in the same pass.
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through a Parquet table in the shared folder.
 
-    This is the lineage cut for loops. A checkpoint keeps its plan's size estimate, which repeated
-    self-joins raise to a power until planning itself stalls; a table starts from its true size.
+    This suits many narrow rows that are read repeatedly, and loops. A checkpoint keeps its plan's
+    size estimate, which repeated self-joins raise to a power until planning itself stalls.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    watched, observation = observed(rows, count=F.count("*"))
-    watched.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), observation.get["count"]
+    path = scratch_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Stage ``rows`` and count them in the same pass."""
+    rows, observation = observed(rows, count=F.count("*"))
+    return staged(rows), observation.get["count"]
 
 
 @contextmanager
@@ -94,6 +100,20 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def widened(rows: DataFrame) -> DataFrame:
+    """Give every core a share of an input so small that Spark would read it in a task or two.
+
+    This pays ahead of parsing or fitting. Larger inputs pass through, and so do trivial ones.
+    """
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if TRIVIAL_BYTES < estimated_bytes < cores * BYTES_PER_CORE:
+        return rows.repartition(cores, *rows.columns)
+    return rows
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

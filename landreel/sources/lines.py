@@ -1,8 +1,12 @@
 """Text files as rows of ``line_no``, ``file_name`` and ``line``, the input of every parser."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landreel.functions.text import with_parsed
 from landreel.operators.joins import lookup_join
 from landreel.operators.ranking import running_totals
 from landreel.runtime import materialize
@@ -13,6 +17,42 @@ LINE_SCHEMA = "line_no bigint, file_name string, line string"
 OK = "ok"
 
 
+@dataclass(frozen=True)
+class Parsed:
+    """What a parser makes of lines: the sound ones ``typed``, and the ``unsound`` with a ``status``.
+
+    Each side has a plan of its own. Finding the unsound lines takes one pattern match per line,
+    which costs far less than caching a common result would.
+    """
+
+    typed: DataFrame
+    unsound: DataFrame
+
+    @property
+    def sound(self) -> DataFrame:
+        """The typed rows without their text."""
+        return self.typed.drop("line")
+
+    def rejected(self, *tolerated: str) -> DataFrame:
+        """The unsound lines but for those of a ``tolerated`` status, such as headers."""
+        return self.unsound.where(~F.col("status").isin(list(tolerated)))
+
+    def requiring(self, usable: Column, status: str) -> Self:
+        """Also count as unsound, under ``status``, the rows that are not ``usable`` for some job."""
+        unusable = self.typed.where(~usable.eqNullSafe(True)).withColumn("status", F.lit(status))
+        return Parsed(self.typed.where(usable), self.unsound.union(unusable.select(self.unsound.columns)))
+
+
+def sound_lines(lines: DataFrame, status: Column) -> DataFrame:
+    """The lines whose ``status`` is the sound one."""
+    return with_parsed(lines, status=status).where(F.col("status") == OK).drop("status")
+
+
+def unsound_lines(lines: DataFrame, status: Column) -> DataFrame:
+    """The other lines, with their ``status``."""
+    return with_parsed(lines, status=status).where(F.col("status") != OK)
+
+
 def _without_numbers(text: DataFrame) -> DataFrame:
     return text.selectExpr(
         "CAST(NULL AS bigint) AS line_no", "_metadata.file_path AS file_name", "value AS line"

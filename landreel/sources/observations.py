@@ -1,5 +1,6 @@
 """Land observations delivered as CSV files with a header and without quoting."""
 
+import re
 from collections.abc import Mapping
 from functools import reduce
 from operator import or_
@@ -7,9 +8,19 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landreel.functions.text import as_integer, as_number, trimmed, with_parsed
+from landreel.functions.text import (
+    INTEGER,
+    NUMBER,
+    PADDING,
+    PLAIN_NUMBER,
+    as_number,
+    matches,
+    trimmed,
+    with_parsed,
+)
 from landreel.operators.joins import Lookup, lookup_join
-from landreel.sources.lines import OK
+from landreel.runtime import widened
+from landreel.sources.lines import OK, Parsed, sound_lines, unsound_lines
 
 Fields = Mapping[str, str]
 
@@ -24,21 +35,10 @@ OBSERVATION_FIELDS: Fields = {
     "developped_dist": "double",
     "change": "bigint",
 }
-MISSING = ("", "NA")
+MISSING = "NA"
 HEADER = "header"
-
-# Parsers by type, from the narrowest type to the widest.
-_PARSERS = {"bigint": as_integer, "double": as_number, "string": lambda text: text}
-
-
-def _fields(line: str) -> Column:
-    return F.split(line, ",")
-
-
-def _present(field: Column) -> Column:
-    """The trimmed field, or null if it is missing."""
-    text = trimmed(field)
-    return F.when(~text.isin(*MISSING), text)
+# The types that a column can have, from the narrowest to the widest.
+TYPES = ("bigint", "double", "string")
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -49,40 +49,58 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_observation_lines(lines: DataFrame, fields: Fields = OBSERVATION_FIELDS) -> DataFrame:
-    """Add a ``status`` and one typed column per declared field, looking at each line alone.
+def parse_observation_lines(lines: DataFrame, fields: Fields = OBSERVATION_FIELDS) -> Parsed:
+    """Read one typed column per declared field, null where it is empty or ``NA``.
 
-    The status is ``header``, ``blank``, ``field_count``, ``bad_value`` or ``ok``. Only ``ok`` lines
-    have values, null where missing. Any line that starts with the first column's name is taken for
-    a header, which suits streams; ``parse_observation_files`` also checks its place.
+    An unsound line is a ``header`` or ``blank``, or has the wrong ``field_count`` or a ``bad_value``.
+    Any line that starts with the first column's name is taken for a header, which suits streams;
+    ``parse_observation_files`` also checks its place.
     """
-    return _parse(lines, fields, may_be_header=F.lit(True))
+    status = _status(fields, may_be_header=F.lit(True))
+    return Parsed(_typed(sound_lines(widened(lines), status), fields), unsound_lines(lines, status))
 
 
-def parse_observation_files(lines: DataFrame, fields: Fields = OBSERVATION_FIELDS) -> DataFrame:
+def parse_observation_files(lines: DataFrame, fields: Fields = OBSERVATION_FIELDS) -> Parsed:
     """Like ``parse_observation_lines``, but only the first line of a file can be its header."""
     first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    marks = first_lines.selectExpr("line_no", "true AS _first")
-    marked = lookup_join(lines, marks, "line_no", "left")
-    return _parse(marked, fields, may_be_header=F.col("_first")).drop("_first")
-
-
-def _parse(lines: DataFrame, fields: Fields, may_be_header: Column) -> DataFrame:
-    split = with_parsed(lines, _fields=_fields("line"))
-    texts = {f"_text_{name}": _present(F.get("_fields", at)) for at, name in enumerate(fields)}
-    values = {name: _PARSERS[kind](F.col(f"_text_{name}")) for name, kind in fields.items()}
-    typed = with_parsed(with_parsed(split, **texts), **values)
-    misfits = (F.expr(f"`_text_{name}` IS NOT NULL AND `{name}` IS NULL") for name in fields)
-    first = next(iter(fields))
-    status = (
-        F.when(may_be_header & (F.col(f"_text_{first}") == first), HEADER)
-        .when(trimmed("line") == "", "blank")
-        .when(F.size("_fields") != len(fields), "field_count")
-        .when(reduce(or_, misfits), "bad_value")
+    marks = Lookup.of(first_lines.selectExpr("line_no", "true AS _first"))
+    status = _status(fields, F.col("_first"))
+    sound = sound_lines(marks.onto(widened(lines), "line_no", "left"), status)
+    unsound = unsound_lines(marks.onto(lines, "line_no", "left"), status)
+    return Parsed(_typed(sound.drop("_first"), fields), unsound.drop("_first"))
+
+
+def _line_pattern(fields: Fields, number: str) -> str:
+    values = dict(zip(TYPES, (INTEGER, number, "[^,]++"), strict=True))
+    return ",".join(f"{PADDING}(?:{values[kind]}|{MISSING})?+{PADDING}" for kind in fields.values())
+
+
+def _status(fields: Fields, may_be_header: Column) -> Column:
+    line, parts = F.col("line"), F.split("line", ",")
+    names_first_column = line.rlike(rf"\A{PADDING}{re.escape(next(iter(fields)))}{PADDING}(?:,|\z)")
+    infinite = (
+        F.expr(f"abs(try_cast(split_part(line, ',', {at}) AS double)) = double('inf')")
+        for at, kind in enumerate(fields.values(), 1)
+        if kind == "double"
+    )
+    return (
+        F.when(may_be_header & names_first_column, HEADER)
+        .when(matches(line, PADDING), "blank")
+        .when(matches(line, _line_pattern(fields, PLAIN_NUMBER)), OK)
+        .when(F.size(parts) != len(fields), "field_count")
+        .when(reduce(or_, infinite, ~matches(line, _line_pattern(fields, NUMBER))), "bad_value")
         .otherwise(OK)
     )
-    sound = [f"if(status = '{OK}', `{name}`, NULL) AS `{name}`" for name in fields]
-    return typed.withColumn("status", status).selectExpr(*lines.columns, "status", *sound)
+
+
+def _typed(sound: DataFrame, fields: Fields) -> DataFrame:
+    def value(at: int, kind: str) -> Column:
+        # Casts ignore blanks themselves, so only text needs the slower trimming of tabs.
+        text = rf"btrim(_fields[{at}], ' \t')" if kind == "string" else f"trim(_fields[{at}])"
+        return F.expr(f"if({text} IN ('', '{MISSING}'), NULL, try_cast({text} AS {kind}))")
+
+    values = {name: value(at, kind) for at, (name, kind) in enumerate(fields.items())}
+    return with_parsed(with_parsed(sound, _fields=F.split("line", ",")), **values).drop("_fields")
 
 
 def header_differences(lines: DataFrame, fields: Fields = OBSERVATION_FIELDS) -> DataFrame:
@@ -102,23 +120,23 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     A file's data rows are the lines after its first that have as many fields as that one.
     """
     headers = Lookup.of(file_headers(lines).withColumnRenamed("line_no", "header_no"))
-    data_rows = with_parsed(headers.onto(lines, "file_name"), fields=_fields("line")).where(
-        "line_no != header_no AND size(fields) = size(names)"
-    )
-    text = F.col("text")
+    split = with_parsed(headers.onto(widened(lines), "file_name"), fields=F.split("line", ","))
+    text = F.col("col")
     type_index = (
-        F.when(as_integer(text).isNotNull(), 0)
-        .when(as_number(text).isNotNull(), 1)
-        .when(text.isNotNull(), 2)
+        F.when(matches(text, f"{PADDING}{INTEGER}{PADDING}"), 0)
+        .when(matches(text, f"{PADDING}{PLAIN_NUMBER}{PADDING}"), 1)
+        .when(as_number(trimmed(text)).isNotNull(), 1)
+        .when(~trimmed(text).isin("", MISSING), 2)
     )
     seen = (
-        data_rows.select("file_name", F.posexplode("fields"))
-        .withColumn("text", _present(F.col("col")))
+        split.where("line_no != header_no AND size(fields) = size(names)")
+        .select("file_name", F.posexplode("fields"))
+        .withColumn("type_index", type_index)
         .groupBy("file_name", "pos")
         .agg(
             F.count("*").alias("n_rows"),
-            F.count_if(text.isNull()).alias("n_missing"),
-            F.max(type_index).alias("widest"),
+            F.count_if(F.isnull("type_index")).alias("n_missing"),
+            F.max("type_index").alias("widest"),
         )
     )
     return (
@@ -128,7 +146,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
             "file_name",
             (F.col("pos") + 1).alias("position"),
             F.col("col").alias("column_name"),
-            F.coalesce(F.get(F.lit(list(_PARSERS)), "widest"), F.lit("string")).alias("data_type"),
+            F.coalesce(F.get(F.lit(list(TYPES)), "widest"), F.lit("string")).alias("data_type"),
             "n_rows",
             "n_missing",
         )

@@ -4,37 +4,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landreel.functions.numbers import is_finite
-from landreel.functions.text import BLANK_RUN, as_integer, as_number, trimmed, with_parsed
-from landreel.sources.lines import OK
+from landreel.functions.text import (
+    BLANK_RUN,
+    INTEGER,
+    PADDING,
+    PLAIN_NUMBER,
+    as_integer,
+    as_number,
+    with_parsed,
+    words,
+)
+from landreel.runtime import widened
+from landreel.sources.lines import OK, Parsed, sound_lines, unsound_lines
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, loaded_on date"
-RATING_FIELDS = ("user_id", "movie_id", "rating", "rated_second")
 
+_USUAL_LINE = rf"\A{PADDING}{INTEGER}{BLANK_RUN}{INTEGER}{BLANK_RUN}{PLAIN_NUMBER}(?:[ \t]|\z)"
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
-    """Add a ``status`` and the typed fields to lines of ``user movie rating [unix seconds]``.
 
-    The status is ``blank``, ``short``, ``bad_id``, ``bad_rating`` or ``ok``. Only ``ok`` lines have
-    values. A missing or wordy time is null, and any further fields are ignored.
+def parse_rating_lines(lines: DataFrame) -> Parsed:
+    """Read ``user_id``, ``movie_id``, ``rating`` and ``rated_second`` from blank-separated lines.
+
+    An unsound line is ``blank`` or ``short``, or has a ``bad_id`` or a ``bad_rating``. A missing or
+    wordy time is null, and any further fields are ignored.
     """
-    split = with_parsed(lines, fields=F.split(trimmed("line"), BLANK_RUN, len(RATING_FIELDS) + 1))
-    user, movie, rating, second = (F.get("fields", at) for at in range(len(RATING_FIELDS)))
-    typed = with_parsed(
-        split,
-        user_id=as_integer(user),
-        movie_id=as_integer(movie),
-        rating=as_number(rating),
-        rated_second=as_integer(second),
+    fields = words("line")
+    status = (
+        F.when(F.col("line").rlike(_USUAL_LINE), OK)
+        .when(F.size(fields) == 0, "blank")
+        .when(F.size(fields) < 3, "short")
+        .when(as_integer(fields[0]).isNull() | as_integer(fields[1]).isNull(), "bad_id")
+        .when(as_number(fields[2]).isNull(), "bad_rating")
+        .otherwise(OK)
     )
-    status = F.expr(
-        f"""CASE WHEN coalesce(fields[0], '') = '' THEN 'blank'
-                 WHEN size(fields) < 3 THEN 'short'
-                 WHEN user_id IS NULL OR movie_id IS NULL THEN 'bad_id'
-                 WHEN rating IS NULL THEN 'bad_rating'
-                 ELSE '{OK}' END"""
+    typed = with_parsed(
+        with_parsed(sound_lines(widened(lines), status), fields=fields),
+        user_id=F.expr("try_cast(fields[0] AS bigint)"),
+        movie_id=F.expr("try_cast(fields[1] AS bigint)"),
+        rating=F.expr("try_cast(fields[2] AS double)"),
+        rated_second=as_integer(F.get("fields", 3)),
     )
-    values = [f"if(status = '{OK}', {name}, NULL) AS {name}" for name in RATING_FIELDS]
-    return typed.withColumn("status", status).selectExpr(*lines.columns, "status", *values)
+    return Parsed(typed.drop("fields"), unsound_lines(lines, status))
 
 
 def usable_ratings(ratings: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landreel.functions.text import as_integer, trimmed, with_parsed
-from landreel.sources.lines import OK
+from landreel.sources.lines import Parsed
 
 
-def parse_title_lines(lines: DataFrame) -> DataFrame:
-    """Add ``movie_id``, ``title`` and a ``status`` of ``short``, ``bad_id`` or ``ok``.
+def parse_title_lines(lines: DataFrame) -> Parsed:
+    """Read ``movie_id`` and ``title``. An unsound line is ``short`` or has a ``bad_id``.
 
     No single encoding fits the catalogue, so every byte above 127 is dropped. Reading the bytes as
     Latin-1 first makes each of them one character and cannot fail. ``line`` is kept as bytes.
@@ -16,24 +16,21 @@ def parse_title_lines(lines: DataFrame) -> DataFrame:
     raw = lines.withColumn("line", F.col("line").cast("binary"))
     ascii_text = F.regexp_replace(F.decode("line", "ISO-8859-1"), r"[^\x00-\x7F]", "")
     split = with_parsed(raw, fields=F.split(ascii_text, r"\|", 3))
-    typed = with_parsed(
-        split, movie_id=as_integer(trimmed(F.get("fields", 0))), title=F.get("fields", 1)
+    typed = with_parsed(split, movie_id=as_integer(trimmed(F.get("fields", 0))), title=F.get("fields", 1))
+    is_sound = F.expr("movie_id IS NOT NULL AND title IS NOT NULL")
+    return Parsed(
+        typed.where(is_sound).drop("fields"),
+        typed.where(~is_sound).selectExpr(*lines.columns, "nvl2(title, 'bad_id', 'short') AS status"),
     )
-    status = F.expr(
-        f"CASE WHEN title IS NULL THEN 'short' WHEN movie_id IS NULL THEN 'bad_id' ELSE '{OK}' END"
-    )
-    return typed.drop("fields").withColumn("status", status)
 
 
-def latest_titles(parsed: DataFrame) -> DataFrame:
+def latest_titles(listed: DataFrame) -> DataFrame:
     """One row per movie: the ``title`` of its last sound line, and its number of ``listings``."""
-    return (
-        parsed.where(F.col("status") == OK)
-        .groupBy("movie_id")
-        .agg(F.max_by("title", "line_no").alias("title"), F.count("*").alias("listings"))
+    return listed.groupBy("movie_id").agg(
+        F.max_by("title", "line_no").alias("title"), F.count("*").alias("listings")
     )
 
 
 def movie_titles(lines: DataFrame) -> DataFrame:
     """``movie_id`` and ``title`` straight from catalogue lines."""
-    return latest_titles(parse_title_lines(lines)).drop("listings")
+    return latest_titles(parse_title_lines(lines).sound).drop("listings")

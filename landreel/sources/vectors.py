@@ -1,12 +1,13 @@
 """Labelled sparse vectors in the LIBSVM text format: ``label index:value index:value ...``."""
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landreel.functions.text import BLANK_RUN, INTEGER, NUMBER, matches, trimmed, with_parsed
-from landreel.sources.lines import OK
+from landreel.runtime import materialize, widened
+from landreel.sources.lines import OK, Parsed
 
 MAX_INDEX = 2**31 - 1
 # Lines that the format allows although they hold no vector.
@@ -15,15 +16,16 @@ IGNORABLE = ("blank", "comment")
 _LINE = rf"{NUMBER}(?:{BLANK_RUN}{INTEGER}:{NUMBER})*+"
 
 
-def parse_vector_lines(lines: DataFrame) -> DataFrame:
-    """Add a ``status``, the ``label``, and the entries as arrays ``slots`` (from 0) and ``values``.
+def parse_vector_lines(lines: DataFrame) -> Parsed:
+    """Read the ``label``, and the entries as arrays ``slots`` (from 0) and ``values``.
 
-    The status is ``blank``, ``comment``, ``malformed``, ``bad_value``, ``bad_index`` or ``ok``.
-    Spark's own LIBSVM reader stops at the first bad line; this one keeps them apart.
+    An unsound line is ``blank``, a ``comment`` or ``malformed``, or has a ``bad_value`` or a
+    ``bad_index``; Spark's own LIBSVM reader would stop at the first of them. Judging a line takes
+    as much as reading it, so both are done once and materialized.
     """
     text = F.col("_text")
     tokens = F.when(matches(text, _LINE), F.split(text, r"[ \t:]++").cast("array<double>"))
-    numbers = with_parsed(with_parsed(lines, _text=trimmed("line")), _numbers=tokens)
+    numbers = with_parsed(with_parsed(widened(lines), _text=trimmed("line")), _numbers=tokens)
     entries = with_parsed(numbers, _indices=F.expr("filter(_numbers, (number, at) -> at % 2 = 1)"))
     status = F.expr(
         f"""CASE WHEN _text = '' THEN 'blank'
@@ -35,27 +37,30 @@ def parse_vector_lines(lines: DataFrame) -> DataFrame:
                      OR _indices != sort_array(array_distinct(_indices)) THEN 'bad_index'
                  ELSE '{OK}' END"""
     )
-    sound = {
-        "label": "_numbers[0]",
-        "slots": "transform(_indices, index -> int(index - 1))",
-        "values": "filter(_numbers, (number, at) -> at > 0 AND at % 2 = 0)",
-    }
-    columns = [f"if(status = '{OK}', {value}, NULL) AS `{name}`" for name, value in sound.items()]
-    return with_parsed(entries, status=status).selectExpr(*lines.columns, "status", *columns)
+    judged = materialize(with_parsed(entries, status=status).drop("_text"))
+    typed = judged.where(F.col("status") == OK).selectExpr(
+        *lines.columns,
+        "_numbers[0] AS label",
+        "transform(_indices, index -> int(index - 1)) AS slots",
+        "filter(_numbers, (number, at) -> at > 0 AND at % 2 = 0) AS `values`",
+    )
+    return Parsed(typed, judged.where(F.col("status") != OK).select(*lines.columns, "status"))
 
 
-def vector_width(parsed: DataFrame) -> int:
-    """The highest index in any sound line, or 0."""
-    return parsed.selectExpr("coalesce(max(array_max(slots)) + 1, 0)").first()[0]
+def vector_width(entries: DataFrame) -> int:
+    """The highest index in rows with ``slots``, or 0."""
+    return entries.selectExpr("coalesce(max(array_max(slots)) + 1, 0)").first()[0]
 
 
-def sparse_vector(slots: Column, values: Column, width: int) -> Column:
-    """An MLlib sparse vector. JSON is the one route into that type that needs no Python worker."""
-    fields = F.struct(
-        F.lit(0).alias("type"), F.lit(width).alias("size"), slots.alias("indices"), values.alias("values")
-    )
-    wrapped = F.to_json(F.struct(fields.alias("vector")))
-    return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
+def with_sparse_vectors(entries: DataFrame, width: int) -> DataFrame:
+    """Replace ``slots`` and ``values`` by MLlib sparse vectors named ``features``.
+
+    SQL has no cast to that type, but Arrow hands the equivalent struct through as it is.
+    """
+    others = entries.drop("slots", "values")
+    stored_form = f"struct(0Y AS type, {width} AS size, slots AS indices, `values`) AS features"
+    schema = StructType(list(others.schema)).add("features", VectorUDT())
+    return entries.selectExpr(*others.columns, stored_form).mapInArrow(lambda batches: batches, schema)
 
 
 def vector_entries(vectors: DataFrame, column: str = "features") -> DataFrame:

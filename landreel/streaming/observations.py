@@ -5,8 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landreel.operators.modelling.roles import Roles
 from landreel.operators.profiling import class_means, with_class_shares
-from landreel.plans.loading import demote, sound_rows, unsound_lines
-from landreel.runtime import cached, materialize, together
+from landreel.runtime import materialize, together
 from landreel.sources.observations import HEADER, parse_observation_lines
 from landreel.storage.models import load_linear_model
 from landreel.storage.table import Delivery, Table, load_table
@@ -30,11 +29,10 @@ def track_class_profile(
         Table(unsound.sparkSession, f"{output}/quarantine").append(unsound, delivery)
 
     parsed = parse_observation_lines(lines)
-    classes = class_means(sound_rows(parsed), roles.target, roles.continuous)
-    unsound = unsound_lines(parsed, tolerated=[HEADER])
+    classes = class_means(parsed.sound, roles.target, roles.continuous)
     return [
         start_batches(classes, update, f"{output}/checkpoint/classes", every, "update"),
-        start_batches(unsound, reject, f"{output}/checkpoint/quarantine", every),
+        start_batches(parsed.rejected(HEADER), reject, f"{output}/checkpoint/quarantine", every),
     ]
 
 
@@ -52,14 +50,12 @@ def score_observation_stream(
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         spark = batch.sparkSession
-        checked = demote(parse_observation_lines(batch), roles.is_complete(), "incomplete")
-        with cached(checked) as parsed:
-            scores = sound_rows(parsed).select("line_no", "file_name", roles.key, probability)
-            unscored = unsound_lines(parsed, tolerated=[HEADER])
-            together(
-                spark,
-                lambda: Table(spark, f"{output}/scores").append(scores, delivery),
-                lambda: Table(spark, f"{output}/unscored").append(unscored, delivery),
-            )
+        parsed = parse_observation_lines(batch).requiring(roles.is_complete(), "incomplete")
+        scores = parsed.sound.select("line_no", "file_name", roles.key, probability)
+        together(
+            spark,
+            lambda: Table(spark, f"{output}/scores").append(scores, delivery),
+            lambda: Table(spark, f"{output}/unscored").append(parsed.rejected(HEADER), delivery),
+        )
 
     return start_batches(lines, apply, f"{output}/checkpoint", every)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from landreel.operators.joins import lookup_join
-from landreel.plans.loading import sound_rows, unsound_lines
 from landreel.plans.similarity_store import SimilarityStore
-from landreel.runtime import cached, measured, together
+from landreel.runtime import measured, together
 from landreel.sources.ratings import parse_rating_lines, usable_ratings
 from landreel.storage.table import Delivery, Table, load_table
 from landreel.streaming.batches import start_batches
@@ -22,13 +21,12 @@ def load_rating_stream(lines: DataFrame, output: str, every: str | None = None)
     """Append the sound lines to ``ratings`` and all others to ``quarantine``."""
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
-        spark = batch.sparkSession
-        with cached(parse_rating_lines(batch)) as parsed:
-            together(
-                spark,
-                lambda: Table(spark, f"{output}/ratings").append(sound_rows(parsed), delivery),
-                lambda: Table(spark, f"{output}/quarantine").append(unsound_lines(parsed), delivery),
-            )
+        spark, parsed = batch.sparkSession, parse_rating_lines(batch)
+        together(
+            spark,
+            lambda: Table(spark, f"{output}/ratings").append(parsed.sound, delivery),
+            lambda: Table(spark, f"{output}/quarantine").append(parsed.unsound, delivery),
+        )
 
     return start_batches(lines, apply, f"{output}/checkpoint", every)
 

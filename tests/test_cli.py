@@ -75,8 +75,8 @@ def test_land_jobs(spark, tables, files, output):
     run("model-land-change", files / "land_lines", output)
     assert_same(load_table(spark, f"{output}/assessment"), models.land_change_model(spark, tables))
     run("score-cells", f"{tables}/land_cells.parquet", f"{output}/model", output)
-    run("stream-observations", files / "land_lines", output, "--model", f"{output}/model")
-    for scores in ("scores", "scoring/scores"):
+    run("stream-observations", files / "land_lines", f"{output}/live", "--model", f"{output}/model")
+    for scores in ("scores", "live/scoring/scores"):
         assert load_table(spark, f"{output}/{scores}").where("probability BETWEEN 0 AND 1").count() > 400
 
 

@@ -10,12 +10,13 @@ from landreel.operators.modelling import comparison
 from landreel.operators.modelling.features import FeatureSpace
 from landreel.operators.modelling.joint_fit import Candidate, fit_classifier, fit_jointly
 from landreel.operators.modelling.linear import ElasticNet, fit_logistic
+from landreel.operators.modelling.nonlinear import fit_forest, fit_network
 from landreel.operators.modelling.roles import Roles, training_rows
 from landreel.plans import change_model
 from landreel.queries import models, streams
 from landreel.queries.loading_sql import OBSERVED, SPARSE_VECTORS_LOAD
 from landreel.sources.tables import read_table
-from landreel.storage.models import load_linear_model, save_linear_model
+from landreel.storage.models import load_classifier, load_linear_model, save_linear_model
 from landreel.storage.table import load_table
 from tests import brute_force
 from tests.brute_force import MEASURES, Design, auc, complete_cells, log_losses, logistic
@@ -55,6 +56,14 @@ def test_every_complete_cell_is_scored(spark, data_dir, cells, train):
     np.testing.assert_allclose(scores["probability"], logistic(train, Design(train)).probability(cells), 1e-7)
 
 
+def test_the_models_roc_curve_steps_through_every_test_score(spark, data_dir, train, held_out):
+    scores = logistic(train, Design(train)).probability(held_out)
+    flagged = pd.crosstab(scores, held_out["change"].to_numpy()).sort_index(ascending=False).cumsum()
+    curve = models.change_roc_curve(spark, data_dir).toPandas().sort_values("point")
+    np.testing.assert_allclose(curve["threshold"][1:], flagged.index, 1e-7)
+    np.testing.assert_allclose(curve[["fpr", "tpr"]], [[0, 0], *(flagged / flagged.max()).to_numpy()])
+
+
 def test_model_from_csv_lines_writes_all_its_outputs(spark, data_dir, output):
     lines = read_table(spark, data_dir, "land_lines")
     sound = run_sql(data_dir, f"WITH {OBSERVED} SELECT * FROM observed").to_pandas()
@@ -210,6 +219,15 @@ def test_rivals_keep_up_with_plain_logistic_regression(spark, data_dir, train, h
     assert scores["probability"].mean() == pytest.approx(scores["change"].mean(), abs=0.03)
 
 
+@pytest.mark.parametrize("fit", [fit_network, fit_forest])
+def test_a_saved_rival_scores_alike(spark, data_root, output, fit):
+    cells = read_table(spark, f"{data_root}/sf0.001", "land_cells")
+    stored = change_model.train_rival(cells, output, fit)
+    again = load_classifier(spark, f"{output}/model").score(Roles().examples(cells))
+    assert_same(again.select(stored.columns), stored)
+    assert tuples(load_table(spark, f"{output}/auc").where("auc > 0.6"), "split") == [("test",), ("train",)]
+
+
 def test_joint_fit_agrees_with_mllib(spark, data_dir):
     train = training_rows(Roles().examples(read_table(spark, data_dir, "land_cells")))
     space, penalty = FeatureSpace.fit(train, Roles()), ElasticNet(0.003)

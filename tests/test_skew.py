@@ -16,7 +16,7 @@ from tests.helpers import assert_same, frame, plan_of, run_sql
 
 @pytest.fixture
 def facts(spark):
-    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 100 > 1 THEN id % 997 END AS key"
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 100 > 1 THEN 1 + id % 997 END AS key"
     return spark.range(0, 30_000, 1, 16).selectExpr(key, "id")
 
 
