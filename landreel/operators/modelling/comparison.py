@@ -83,8 +83,7 @@ def covariate_importance(examples: DataFrame, roles: Roles) -> DataFrame:
     train = training_rows(examples)
     full = FeatureSpace.fit(train, roles)
     spaces = {"none": full} | {name: full.without(name) for name in roles.covariates}
-    penalty = ElasticNet.unit_ridge(full.n_rows)
-    models = fit_jointly(train, [Candidate(space, penalty) for space in spaces.values()])
+    models = fit_jointly(train, [Candidate.ridge(space) for space in spaces.values()])
     # The margin orders rows as the probability does, and gives the loss without rounding.
     variants = F.arrays_zip(F.lit(list(spaces)).alias("dropped"), margins(models).alias("score"))
     scored = held_out_rows(examples).select(F.col(roles.target).alias("label"), F.inline(variants))
@@ -125,12 +124,13 @@ def models_by_group(examples: DataFrame, roles: Roles, group: str, min_per_label
 
 def _fit_groups(rows: DataFrame, roles: Roles, group: str) -> DataFrame:
     spaces = {key: FeatureSpace.pool(own, roles) for key, own in summarise(rows, roles, F.col(group)).items()}
-    candidates = [Candidate(space, ElasticNet.unit_ridge(space.n_rows), [key]) for key, space in spaces.items()]
+    models = fit_jointly(rows, [Candidate.ridge(space, key) for key, space in spaces.items()], F.col(group))
     results = []
-    for (key, space), model in zip(spaces.items(), fit_jointly(rows, candidates, F.col(group)), strict=True):
-        effects = model.standardised_weights
-        loss = model.objective - math.sumprod(effects, effects) / 2 / space.n_rows
-        results.append((key, space.n_rows, round(space.target.mean * space.n_rows), model.intercept, *effects, loss))
+    for key, model in zip(spaces, models, strict=True):
+        n_rows, effects = model.space.n_rows, model.standardised_weights
+        n_changed = round(model.space.target.mean * n_rows)
+        loss = model.objective - math.sumprod(effects, effects) / 2 / n_rows
+        results.append((key, n_rows, n_changed, model.intercept, *effects, loss))
     columns = [
         f"`{group}` {dict(rows.dtypes)[group]}, n_rows bigint, n_changed bigint, intercept double",
         *[f"`{name}_effect` double" for name in roles.covariates],

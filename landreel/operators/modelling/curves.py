@@ -14,6 +14,10 @@ from landreel.operators.ranking import running_totals, with_rank
 
 Z_95 = 1.96
 
+# The share of negatives that a positive with this score beats, and of positives that beat a negative.
+_POSITIVE_PLACEMENT = "try_divide(negatives_total - negatives_so_far + negatives / 2, negatives_total)"
+_NEGATIVE_PLACEMENT = "try_divide(positives_so_far - positives / 2, positives_total)"
+
 
 def score_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The ``positives`` and ``negatives`` at each distinct score."""
@@ -33,11 +37,6 @@ def threshold_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     return totals.withColumnRenamed("points_so_far", "point").drop("points", "points_total")
 
 
-# The share of negatives that a positive with this score beats, and of positives that beat a negative.
-_POSITIVE_PLACEMENT = "try_divide(negatives_total - negatives_so_far + negatives / 2, negatives_total)"
-_NEGATIVE_PLACEMENT = "try_divide(positives_so_far - positives / 2, positives_total)"
-
-
 def area_under_roc() -> Column:
     """An aggregate over ``threshold_counts``: the chance that a positive outscores a negative."""
     return F.expr(f"try_divide(sum(positives * {_POSITIVE_PLACEMENT}), sum(positives))")
@@ -62,31 +61,29 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``positives``, ``negatives`` and ``auc``, which is null without both."""
-    return (
-        threshold_counts(scored, by)
-        .groupBy(*by)
-        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), area_under_roc().alias("auc"))
-    )
+    sizes = [F.sum(name).alias(name) for name in ("positives", "negatives")]
+    return threshold_counts(scored, by).groupBy(*by).agg(*sizes, area_under_roc().alias("auc"))
 
 
-def auc_interval(scored: DataFrame, by: Sequence[str] = (), z: float = Z_95) -> DataFrame:
-    """The AUC with DeLong's standard error and interval, for groups with two rows of each label."""
+def _variance_of_mean(rows: str, value: str) -> Column:
+    """The sample variance over the count, for a value that stands for ``rows`` equal ones."""
+    scatter = f"sum({rows} * pow({value}, 2)) - pow(sum({rows} * {value}), 2) / sum({rows})"
+    varies = f"min({value}) FILTER (WHERE {rows} > 0) < max({value}) FILTER (WHERE {rows} > 0)"
+    return F.expr(f"if({varies}, greatest({scatter}, 0), 0) / (sum({rows}) - 1) / sum({rows})")
 
-    def variance_of_mean(rows: str, placement: str) -> str:
-        scatter = f"sum({rows} * pow({placement}, 2)) - pow(sum({rows} * {placement}), 2) / sum({rows})"
-        present = f"if({rows} > 0, {placement}, NULL)"
-        return f"if(min({present}) < max({present}), greatest({scatter}, 0), 0) / (sum({rows}) - 1) / sum({rows})"
 
-    variances = [variance_of_mean("positives", _POSITIVE_PLACEMENT), variance_of_mean("negatives", _NEGATIVE_PLACEMENT)]
+def auc_interval(scored: DataFrame, by: Sequence[str] = (), z: float = Z_95) -> DataFrame:
+    """The AUC with DeLong's standard error and interval, for groups with two rows of each label."""
+    variance = _variance_of_mean("positives", _POSITIVE_PLACEMENT)
+    variance += _variance_of_mean("negatives", _NEGATIVE_PLACEMENT)
     return (
         threshold_counts(scored, by)
         .where("positives_total > 1 AND negatives_total > 1")
         .groupBy(*by)
-        .agg(area_under_roc().alias("auc"), F.expr(f"sqrt({' + '.join(variances)}) AS std_error"))
-        .selectExpr(
-            "*", f"greatest(auc - {z} * std_error, 0) AS auc_low", f"least(auc + {z} * std_error, 1) AS auc_high"
-        )
+        .agg(area_under_roc().alias("auc"), F.sqrt(variance).alias("std_error"))
         .where("auc IS NOT NULL")
+        .withColumn("auc_low", F.expr(f"greatest(auc - {z} * std_error, 0)"))
+        .withColumn("auc_high", F.expr(f"least(auc + {z} * std_error, 1)"))
     )
 
 
@@ -97,9 +94,9 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], max_error: float = 0.0
     more than the two distribution functions do, so the bound holds for tied or crowded scores too.
     """
     steps = round(2 / max_error)
-    ranks = f"split('{','.join(str((step + 0.5) / steps) for step in range(steps))}', ',')::array<double>"
+    ranks = ", ".join(f"{(step + 0.5) / steps}D" for step in range(steps))
     quantiles = scored.groupBy(*by, "label").agg(
-        F.count("*").alias("n"), F.expr(f"percentile_approx(score, {ranks}, {4 * steps}) AS scores")
+        F.count("*").alias("n"), F.expr(f"percentile_approx(score, array({ranks}), {4 * steps}) AS scores")
     )
     points = quantiles.selectExpr(*by, "label", "n", "posexplode(scores) AS (pos, score)")
     in_order = Window.partitionBy(*by).orderBy("score")
@@ -118,13 +115,14 @@ def approximate_auc(scored: DataFrame, by: Sequence[str], max_error: float = 0.0
 def average_precision(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``prevalence``, uninterpolated ``average_precision`` and the ``best_f1`` at any threshold."""
     flagged = "(positives_so_far + negatives_so_far)"
+    precision = f"(positives_so_far / {flagged})"
     f1 = f"2 * positives_so_far / ({flagged} + nullif(positives_total, 0))"
     return (
         threshold_counts(scored, by)
         .groupBy(*by)
         .agg(
             F.expr("sum(positives) / sum(positives + negatives) AS prevalence"),
-            F.expr(f"try_divide(sum(positives * (positives_so_far / {flagged})), sum(positives)) AS average_precision"),
+            F.expr(f"try_divide(sum(positives * {precision}), sum(positives)) AS average_precision"),
             F.expr(f"max({f1}) AS best_f1"),
         )
     )

@@ -27,7 +27,10 @@ def histogram(scored: DataFrame, by: Sequence[str], bins: int = 20) -> DataFrame
         scored.groupBy(*by, _bin(bins))
         .count()
         .groupBy(*by)
-        .agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS counts"), F.sum("count").alias("total"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(bin, count))) AS counts"),
+            F.sum("count").alias("total"),
+        )
         .withColumn("bin", F.expr(f"explode(sequence(0, {bins - 1}))"))
         .withColumn("n_rows", F.expr("coalesce(counts[bin], 0)"))
         .selectExpr(*by, "bin", "n_rows", f"{bins} * n_rows / total AS density")

@@ -21,6 +21,8 @@ from landreel.operators.profiling import value_counts
 from landreel.operators.ranking import with_rank
 
 MAX_SUMMARIES = 100_000
+# The name of the only part of rows that are not divided into folds or groups.
+WHOLE = "all"
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class FeatureSpace:
     @classmethod
     def fit(cls, train: DataFrame, roles: Roles, weight: str | None = None) -> Self:
         """Learn from complete rows, each standing for ``weight`` equal rows if that is given."""
-        return cls.pool(summarise(train, roles, F.lit("all"), weight)["all"], roles)
+        return cls.pool(summarise(train, roles, F.lit(WHOLE), weight)[WHOLE], roles)
 
     @classmethod
     def pool(cls, summaries: Sequence[Row], roles: Roles) -> Self:
@@ -193,7 +195,7 @@ def minmax_scale(rows: DataFrame, space: FeatureSpace) -> DataFrame:
 
 
 def vector_terms(vectors: DataFrame, n_measures: int) -> DataFrame:
-    """Unpack ``features`` into rows of ``slot``, ``term``, ``value`` and ``width``, without unset indicators."""
+    """Unpack ``features`` into ``slot``, ``term``, ``value`` and ``width``, but for unset indicators."""
     names = [slot["name"] for slot in vectors.schema["features"].metadata["ml_attr"]["attrs"]["numeric"]]
     return (
         vectors.select("*", F.posexplode(vector_to_array("features")).alias("slot", "value"))
@@ -218,6 +220,6 @@ def with_category_indices(rows: DataFrame, mapping: DataFrame, columns: Sequence
     indices = Lookup.of(mapping.select("column_name", "value", "category_index"))
     kept = [*rows.columns, *[f"{name}_index" for name in columns]]
     for name in columns:
-        keyed = rows.withColumns({"_column": F.lit(name), "_value": F.col(name).cast("string")})
-        rows = indices.renamed("_column", "_value", f"{name}_index").onto(keyed, ["_column", "_value"], "left")
+        key = {"_column": F.lit(name), "_value": F.col(name).cast("string")}
+        rows = indices.renamed(*key, f"{name}_index").onto(rows.withColumns(key), list(key), "left")
     return rows.select(*kept)

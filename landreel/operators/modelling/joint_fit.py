@@ -10,6 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Collection, Hashable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landreel.operators.modelling.features import Feature, FeatureSpace
+from landreel.operators.modelling.features import WHOLE, Feature, FeatureSpace
 from landreel.operators.modelling.linear import ElasticNet, LinearModel
 from landreel.operators.modelling.roles import Roles
 from landreel.runtime import cached, widened
@@ -33,7 +34,12 @@ class Candidate:
 
     space: FeatureSpace
     penalty: ElasticNet
-    parts: Collection[Hashable] = ("all",)
+    parts: Collection[Hashable] = (WHOLE,)
+
+    @classmethod
+    def ridge(cls, space: FeatureSpace, part: Hashable = WHOLE) -> Self:
+        """The default model: summed log loss plus half the squared standardised coefficients."""
+        return cls(space, ElasticNet(strength=1 / max(space.n_rows, 1), l1_ratio=0.0), (part,))
 
 
 def fit_jointly(
@@ -56,9 +62,8 @@ def fit_jointly(
 
 
 def fit_classifier(train: DataFrame, roles: Roles, weight: str | None = None) -> LinearModel:
-    """The default classifier: summed log loss plus half the squared standardised coefficients."""
-    space = FeatureSpace.fit(train, roles, weight)
-    return fit_jointly(train, [Candidate(space, ElasticNet.unit_ridge(space.n_rows))], weight=weight)[0]
+    """The default classifier, taken to the exact minimum that MLlib's solver stops short of."""
+    return fit_jointly(train, [Candidate.ridge(FeatureSpace.fit(train, roles, weight))], weight=weight)[0]
 
 
 class _Search:
@@ -149,7 +154,7 @@ def _packed(
     A block holds the ``numbers`` (label, weight and measures) and the indicators as ``bits``.
     """
     selected = rows.select(
-        (F.lit("all") if part is None else part).alias("_part"),
+        (F.lit(WHOLE) if part is None else part).alias("_part"),
         target.raw().alias("_label"),
         (F.lit(1) if weight is None else F.col(weight)).alias("_weight"),
         *dict.fromkeys(feature.column for feature in columns),

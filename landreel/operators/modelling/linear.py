@@ -30,11 +30,6 @@ class ElasticNet:
     strength: float = 0.3
     l1_ratio: float = 0.8
 
-    @classmethod
-    def unit_ridge(cls, n_rows: int) -> Self:
-        """Half the summed squared coefficients, set against the summed loss of ``n_rows``."""
-        return cls(1 / max(n_rows, 1), 0.0)
-
     @property
     def l1(self) -> float:
         """The weight of the summed absolute coefficients."""

@@ -56,12 +56,12 @@ def _starting_weights(space: FeatureSpace, hidden: int, seed: int) -> np.ndarray
     spreads = np.array([f.deviation if f.category is None and f.deviation else 1.0 for f in space.features])
     inner = random.normal(0, 0.5, (len(spans), hidden)) * (spans / spreads)[:, None]
     outer = random.normal(0, 0.1, (hidden, 2))
-    log_shares = np.log([1 - space.target.mean, space.target.mean])
-    return np.concatenate([inner.ravel(), -centres @ inner, outer.ravel(), log_shares - outer.sum(axis=0) / 2])
+    outer_bias = np.log([1 - space.target.mean, space.target.mean]) - outer.sum(axis=0) / 2
+    return np.concatenate([inner.ravel(), -centres @ inner, outer.ravel(), outer_bias])
 
 
 def fit_network(
-    train: DataFrame, roles: Roles, hidden: int = 8, max_iter: int = 40, seed: int = 100
+    train: DataFrame, roles: Roles, hidden: int = 6, max_iter: int = 25, seed: int = 100
 ) -> Classifier:
     """A perceptron with one layer of ``hidden`` units."""
     space = FeatureSpace.fit(train, roles)
@@ -76,7 +76,9 @@ def fit_network(
     return Classifier(space, network.fit(_instances(train, space)))
 
 
-def fit_forest(train: DataFrame, roles: Roles, trees: int = 16, depth: int = 7, seed: int = 100) -> Classifier:
+def fit_forest(
+    train: DataFrame, roles: Roles, trees: int = 12, depth: int = 6, seed: int = 100
+) -> Classifier:
     """A random forest. Categories enter as indicators, so no order is read into their codes.
 
     The trees regress the 0/1 target. MLlib's classification trees merge leaves that predict the

@@ -126,10 +126,12 @@ def approximate_quantiles(
 def correlations(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     """The Pearson correlation of every two named values, over the rows in which both are finite."""
     pairs = list(combinations(sorted(values), 2))
-    finite = rows.select(*[finite_or_null(value.cast("double")).alias(name) for name, value in values.items()])
+    finite = rows.select([finite_or_null(values[name].cast("double")).alias(name) for name in values])
     # A row of nulls counts for no pair, but gives each its result row even if the table is empty.
     nulls = rows.sparkSession.range(1, numPartitions=1).selectExpr(*["double(NULL)"] * len(values))
-    stacked = ", ".join(f"{at}, nvl2(`{b}`, `{a}`, NULL), nvl2(`{a}`, `{b}`, NULL)" for at, (a, b) in enumerate(pairs))
+    stacked = ", ".join(
+        f"{at}, nvl2(`{b}`, `{a}`, NULL), nvl2(`{a}`, `{b}`, NULL)" for at, (a, b) in enumerate(pairs)
+    )
     # Constancy is told by the range, as the variance of equal values can come out above 0.
     correlation = """CASE WHEN min(x) < max(x) AND min(y) < max(y)
                      THEN try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) END"""
@@ -145,9 +147,11 @@ def correlations(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
 
 def prevalence(labelled: DataFrame, label: str, by: str = "split") -> DataFrame:
     """The share of 1s in a 0/1 ``label`` per value of ``by``, and under ``'all'`` overall."""
-    return labelled.rollup(F.col(by).alias("part")).agg(
-        F.count("*").alias("n_rows"), F.sum(label).alias("n_changed")
-    ).selectExpr(f"coalesce(part, 'all') AS `{by}`", "n_rows", "n_changed", "n_changed / n_rows AS prevalence")
+    return (
+        labelled.rollup(by)
+        .agg(F.count("*").alias("n_rows"), F.sum(label).alias("n_changed"), F.avg(label).alias("prevalence"))
+        .fillna("all", [by])
+    )
 
 
 def rate_by_band(labelled: DataFrame, label: str, measure: str, band_width: float, by: str) -> DataFrame:

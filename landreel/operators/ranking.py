@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landreel.operators.joins import join_null_safe
 from landreel.runtime import materialize, measured, task_count
 
 
@@ -34,26 +33,30 @@ def running_totals(
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     group = Window.partitionBy(*by)
     earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    openings = (
         sliced.groupBy(*by, "_slice")
-        .agg(*[F.sum(value).alias(value) for value in values])
+        .agg(*[F.sum(value).alias(f"_{value}") for value in values])
         .select(
             *by,
             "_slice",
-            *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"{v}_so_far") for v in values],
-            *[F.sum(v).over(group).alias(f"{v}_total") for v in values],
+            F.lit(True).alias("_opening"),
+            *[F.sum(f"_{value}").over(earlier).alias(value) for value in values],
+            *[F.sum(f"_{value}").over(group).alias(f"{value}_total") for value in values],
         )
     )
-    in_slice = (
+    # An opening row ahead of each slice carries those totals in, which saves a join.
+    so_far = (
         Window.partitionBy(*by, "_slice")
-        .orderBy(*order)
+        .orderBy(F.desc("_opening"), *order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        join_null_safe(sliced, offsets, [*by, "_slice"], "inner")
-        .withColumns({f"{v}_so_far": F.col(f"{v}_so_far") + F.sum(v).over(in_slice) for v in values})
-        .drop("_slice")
-    )
+    totals = [
+        F.sum(source).over(so_far).alias(name)
+        for value in values
+        for source, name in ((value, f"{value}_so_far"), (f"{value}_total", f"{value}_total"))
+    ]
+    summed = sliced.unionByName(openings, allowMissingColumns=True).select(*rows.columns, *totals, "_opening")
+    return summed.where("_opening IS NULL").drop("_opening")
 
 
 def with_rank(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

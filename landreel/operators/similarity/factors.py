@@ -64,7 +64,7 @@ def _offsets(residuals: DataFrame, side: str, ids_fit: bool) -> Lookup:
 
 
 def fit_factors(
-    ratings: DataFrame, rank: int = 6, penalty: float = 0.25, iterations: int = 8, seed: int = 100
+    ratings: DataFrame, rank: int = 6, penalty: float = 0.15, iterations: int = 8, seed: int = 100
 ) -> FactorModel:
     """Learn offsets and factors. A user's repeated ratings of a movie count once, as their mean."""
     cells, totals = measured(
@@ -100,9 +100,10 @@ def fit_factors(
         numItemBlocks=blocks,
         seed=seed,
     ).fit(residuals)
+    users = _with_factors(offsets["user"], model.userFactors, "user")
+    return FactorModel(totals["mean"], users, _with_factors(offsets["movie"], model.itemFactors, "movie"))
 
-    def learned(side: str, factors: DataFrame) -> DataFrame:
-        coded = factors.selectExpr(f"id AS {side}_code", "CAST(features AS array<double>) AS factors")
-        return materialize(offsets[side].onto(coded, f"{side}_code").select(f"{side}_id", "offset", "factors"))
 
-    return FactorModel(totals["mean"], learned("user", model.userFactors), learned("movie", model.itemFactors))
+def _with_factors(offsets: Lookup, factors: DataFrame, side: str) -> DataFrame:
+    coded = factors.selectExpr(f"id AS {side}_code", "CAST(features AS array<double>) AS factors")
+    return materialize(offsets.onto(coded, f"{side}_code").select(f"{side}_id", "offset", "factors"))

@@ -6,11 +6,11 @@ whose border is nearer than that.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from landreel.operators.joins import Lookup
@@ -25,17 +25,16 @@ _DECIMALS = 9
 _MARGIN = 1e-4
 _PIVOT_BATCH = 256
 
+# Rows of a batch of vectors, and the cell that each is sent to.
+Picks = tuple[np.ndarray, np.ndarray]
+
 
 def nearest_neighbours(vectors: DataFrame, k: int, cell_vectors: int = CELL_VECTORS) -> DataFrame:
     """For rows of ``id`` and ``vector``: ``id``, ``rank``, ``neighbour_id`` and ``similarity``.
 
     Ties go to the lower id. A zero vector has no direction and is similar only to its like.
     """
-    length = "sqrt(aggregate(vector, 0D, (total, v) -> total + v * v))"
-    direction = "array_append(transform(vector, v -> coalesce(try_divide(v, length), 0D)), double(length = 0))"
-    units, count = counted(
-        vectors.selectExpr("*", f"{length} AS length").selectExpr("id", f"{direction} AS vector")
-    )
+    units, count = counted(_directions(vectors))
     sample = units.orderBy(F.xxhash64("id")).limit(min(math.ceil(count / cell_vectors), MAX_PIVOTS))
     pivots = np.unique([row.vector for row in sample.collect()], axis=0)
 
@@ -52,11 +51,18 @@ def nearest_neighbours(vectors: DataFrame, k: int, cell_vectors: int = CELL_VECT
     return top_per_group(found, ["id"], order, k).select("id", "rank", "neighbour_id", "similarity")
 
 
-def _own_cell(batch: pd.DataFrame, closeness: np.ndarray, pivots: np.ndarray):
+def _directions(vectors: DataFrame) -> DataFrame:
+    """Unit vectors, with one more axis along which the zero vectors point."""
+    scaled = "transform(vector, v -> coalesce(try_divide(v, length), 0D))"
+    measured = vectors.withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (sum, v) -> sum + v * v))"))
+    return measured.selectExpr("id", f"array_append({scaled}, double(length = 0)) AS vector")
+
+
+def _own_cell(batch: pd.DataFrame, closeness: np.ndarray, pivots: np.ndarray) -> Picks:
     return np.arange(len(batch)), closeness.argmax(axis=1)
 
 
-def _other_cells(batch: pd.DataFrame, closeness: np.ndarray, pivots: np.ndarray):
+def _other_cells(batch: pd.DataFrame, closeness: np.ndarray, pivots: np.ndarray) -> Picks:
     """The cells whose bisecting plane with the own cell cuts the ball holding the neighbours."""
     rows, own = _own_cell(batch, closeness, pivots)
     radius = np.sqrt(np.maximum(2 - 2 * batch["similarity"].to_numpy(), 0)) + _MARGIN
@@ -66,7 +72,7 @@ def _other_cells(batch: pd.DataFrame, closeness: np.ndarray, pivots: np.ndarray)
     return reachable.nonzero()
 
 
-def _with_cells(units: DataFrame, pivots: np.ndarray, choose) -> DataFrame:
+def _with_cells(units: DataFrame, pivots: np.ndarray, choose: Callable[..., Picks]) -> DataFrame:
     """One row of ``cell``, ``id`` and ``vector`` for each cell that ``choose`` picks for a vector."""
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -86,7 +92,7 @@ def _compare(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
     def shards(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / SHARD_VECTORS).alias(name))
 
-    def dealt(rows: DataFrame, own: str, other: str):
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
         placed = layout.onto(rows, "cell").withColumn(own, F.expr(f"pmod(xxhash64(id), {own})"))
         copied = placed.withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
         keys = ("cell", "visitor_shard", "member_shard")

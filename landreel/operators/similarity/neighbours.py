@@ -161,8 +161,8 @@ def user_neighbours(
         .agg(F.expr("max(struct(rated_at, rating)).rating AS total"))
         .selectExpr("*", "1L AS n", "total * total AS squares")
     )
-    sums = strong_pair_sums(staged(cells), min_strength)
-    return _best_neighbours(sums.select("item_a", "item_b", cosine().alias("score"), "strength"), "user_id", k)
+    pairs = strong_pair_sums(staged(cells), min_strength).withColumn("score", cosine())
+    return _best_neighbours(pairs.select("item_a", "item_b", "score", "strength"), "user_id", k)
 
 
 def with_titles(rows: DataFrame, titles: DataFrame, id_column: str = "movie_id") -> DataFrame:

@@ -32,7 +32,7 @@ from landreel.sources.observations import HEADER, OBSERVATION_FIELDS, Fields, pa
 from landreel.sources.tables import InMemoryTable, as_frame
 from landreel.sources.vectors import IGNORABLE, parse_vector_lines
 from landreel.storage.models import load_linear_model, save_classifier, save_linear_model
-from landreel.storage.table import save_table
+from landreel.storage.table import save_table, save_tables
 
 log = logging.getLogger(__name__)
 
@@ -75,9 +75,12 @@ def model_land_change(
 
 def write_profile(rows: DataFrame, output: str, roles: Roles = Roles()) -> None:
     """Write the ``columns`` with the row count, their ``statistics``, and the ``classes``."""
-    save_table(profiling.table_shape(rows), f"{output}/columns")
-    save_table(profiling.describe(rows), f"{output}/statistics")
-    save_table(profiling.class_profile(rows, roles.target, roles.continuous), f"{output}/classes")
+    tables = {
+        "columns": profiling.table_shape(rows),
+        "statistics": profiling.describe(rows),
+        "classes": profiling.class_profile(rows, roles.target, roles.continuous),
+    }
+    save_tables(tables, output)
 
 
 def _fit_and_assess(rows: DataFrame, output: str, roles: Roles, holdout: Holdout) -> DataFrame:
@@ -99,7 +102,7 @@ def _fit_and_assess(rows: DataFrame, output: str, roles: Roles, holdout: Holdout
         "histogram": histogram(scored, ["split"]),
         "roc": curves.roc_points(held_out_rows(counts), []),
     }
-    return together(spark, *[partial(save_table, table, f"{output}/{name}") for name, table in tables.items()])[0]
+    return save_tables(tables, output)["assessment"]
 
 
 def train_classifier(
@@ -123,7 +126,9 @@ def score_cells(
     )
     incomplete = roles.select(rows.where(~roles.is_complete().eqNullSafe(True)))
     stored, (_, n_unscored) = together(
-        spark, lambda: save_table(scores, f"{output}/scores"), lambda: set_aside(incomplete, f"{output}/unscored")
+        spark,
+        lambda: save_table(scores, f"{output}/scores"),
+        lambda: set_aside(incomplete, f"{output}/unscored"),
     )
     return Outcome(stored, n_unscored)
 
@@ -154,7 +159,7 @@ def train_elastic_nets(
     roles: Roles = Roles(),
     holdout: Holdout = Holdout(),
 ) -> DataFrame:
-    """Fit the elastic-net classifier at each ``penalty``, saved as ``model-<penalty>``, and list all terms."""
+    """Fit the elastic-net classifier at each ``penalty``, saved as ``model-<penalty>``; list the terms."""
     train = training_rows(roles.examples(as_frame(spark, table), holdout))
     space = FeatureSpace.fit(train, roles)
 

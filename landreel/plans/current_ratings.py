@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landreel.operators.joins import with_stored
 from landreel.runtime import together
 from landreel.sources.ratings import parse_rating_lines, usable_ratings
 from landreel.storage.table import Delivery, Table
@@ -39,7 +40,7 @@ class CurrentRatings:
         newer = _winners(parsed.sound, "delivered")
         if self.table.exists():
             held = self.table.read().selectExpr(*_KEY, f"{_PRECEDENCE} AS held")
-            newer = newer.join(held, _KEY, "left").where(f"held IS NULL OR {_PRECEDENCE} > held").drop("held")
+            newer = with_stored(newer, held, _KEY).where(f"held IS NULL OR {_PRECEDENCE} > held").drop("held")
         together(
             lines.sparkSession,
             lambda: self.table.upsert(newer, delivery),

@@ -12,7 +12,9 @@ from landreel.storage.models import save_feature_space
 from landreel.storage.table import save_table
 
 
-def write_split(rows: DataFrame, output: str, key: str = "cell_id", holdout: Holdout = Holdout()) -> DataFrame:
+def write_split(
+    rows: DataFrame, output: str, key: str = "cell_id", holdout: Holdout = Holdout()
+) -> DataFrame:
     """Write all rows and columns to ``observations``, in a partition folder per ``split``."""
     labelled = rows.withColumn("split", holdout.split(key))
     return save_table(labelled, f"{output}/observations", partition_by=["split"])

@@ -94,7 +94,8 @@ GROUP BY min_score, min_strength"""
 SIMILAR_USERS = f"""
 WITH {USED}, latest AS (
     SELECT * FROM used
-    QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1
 ), active AS (
     SELECT * FROM latest QUALIFY count(*) OVER (PARTITION BY user_id) > 50
 ), {pairs_of("active", "user_id", "movie_id")}

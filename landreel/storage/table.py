@@ -1,7 +1,7 @@
 """Parquet tables that can be replaced, appended to and upserted without ever being half-written."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landreel.operators.joins import join_null_safe
+from landreel.runtime import together
 from landreel.storage.versions import Manifest, Versions
 
 # Readers resolve upserts on the fly; after this many they are folded into the base.
@@ -206,6 +207,13 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return table.read()
 
 
+def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Replace several tables of a folder side by side."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(save_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, together(spark, *writes), strict=True))
+
+
 def save_for_lookup(rows: DataFrame, path: str, *order: str) -> DataFrame:
     """Replace a table with its files sorted, so that Parquet statistics answer lookups by key."""
     return save_table(rows.sortWithinPartitions(*order), path)

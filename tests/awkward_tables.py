@@ -86,7 +86,7 @@ def _rating_lines(_):
 
 
 def _movie_lines(_):
-    lines = [b"\xff5\xfe0| \"Mis\xe9rables\" |x", b"3|", b"+4\t|\xe2\x98\x85", b"5\n|x", b"|", b"-1|a\\b'c\x00d"]
+    lines = [b'\xff5\xfe0| "Mis\xe9" |x', b"3|", b"+4\t|\xe2\x98\x85", b"5\n|x", b"|", b"-1|a\\b'c\x00d"]
     return _numbered((line,) for line in lines)
 
 

@@ -63,4 +63,5 @@ def test_estimated_area_holds_for_scores_crowded_near_zero(spark):
     labels = random.random(200_000) < 0.05
     scores = np.where(random.random(labels.size) < 0.3, 0.0, 10.0 ** (random.normal(-40 + 2 * labels, 2)))
     rows = spark.createDataFrame(pd.DataFrame({"model": "m", "label": labels.astype(int), "score": scores}))
-    assert approximate_auc(rows, ["model"]).first().auc_estimate == pytest.approx(auc(labels, scores), abs=0.002)
+    estimate = approximate_auc(rows, ["model"]).first().auc_estimate
+    assert estimate == pytest.approx(auc(labels, scores), abs=0.002)

@@ -62,13 +62,15 @@ def test_movie_jobs(spark, tables, files, output):
     assert_same(load_table(spark, f"{output}/current/ratings"), run_sql(tables, loading_sql.RATINGS_UPSERT))
 
     run("refresh-similarities", f"{tables}/ratings.parquet", output, "history")
-    assert load_table(spark, f"{output}/pairs").count() == len(run_sql(tables, similarity_sql.MOVIE_PAIR_SIMILARITIES))
+    pairs = run_sql(tables, similarity_sql.MOVIE_PAIR_SIMILARITIES)
+    assert load_table(spark, f"{output}/pairs").count() == len(pairs)
 
 
 def test_streamed_and_loaded_files_agree(spark, files, output):
     run("load", "ratings", files / "rating_lines", f"{output}/batch")
     run("stream-ratings", files / "rating_lines", f"{output}/stream")
-    assert_same(*(load_table(spark, f"{output}/{way}/ratings").drop("line_no") for way in ("batch", "stream")))
+    batch, stream = (load_table(spark, f"{output}/{way}/ratings") for way in ("batch", "stream"))
+    assert_same(batch.drop("line_no"), stream.drop("line_no"))
 
 
 def test_land_jobs(spark, tables, files, output):
@@ -119,7 +121,8 @@ def test_block_jobs(spark, tables, output):
     assert_same(*(Layer(spark, f"{output}/{kind}", "2011").tiles() for kind in ("full", "live")))
 
     run("build-area-layers", blocks, 2011, f"{tables}/study_areas.parquet", output)
-    assert_same(tile_checksums(load_table(spark, f"{output}/tiles")), run_sql(tables, rasters_sql.AREA_LAYERS))
+    area_tiles = tile_checksums(load_table(spark, f"{output}/tiles"))
+    assert_same(area_tiles, run_sql(tables, rasters_sql.AREA_LAYERS))
     run("project-development", blocks, 2001, 2011, output)
     assert load_table(spark, f"{output}/probabilities").count()
 

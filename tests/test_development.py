@@ -79,9 +79,11 @@ def test_distance_is_null_without_developed_land(spark):
 
 def test_patches_equal_a_flood_fill(blocks):
     earlier, later = both_maps(blocks)
+    developed = [cell for cell, value in later.items() if value in DEVELOPED]
+    was_open = {cell for cell, value in earlier.items() if value not in DEVELOPED}
     expected = [
-        (*min(patch, key=lambda cell: cell[::-1]), len(patch), sum(earlier.get(c, 21) not in DEVELOPED for c in patch))
-        for patch in flood([cell for cell, value in later.items() if value in DEVELOPED], lambda cell: sides(*cell))
+        (*min(patch, key=lambda cell: cell[::-1]), len(patch), len(patch & was_open))
+        for patch in flood(developed, lambda cell: sides(*cell))
     ]
     assert tuples(MapPair(blocks, 2001, 2011).patches()) == sorted(expected)
 
@@ -114,10 +116,12 @@ def test_risk_pyramid_averages_cells_at_every_level(spark, data_dir):
     cells = complete_cells(pd.read_parquet(f"{data_dir}/land_cells.parquet"))
     labelled = cells[cells["split"] != "unlabelled"]
     risk = pd.Series(logistic(labelled, Design(labelled)).probability(cells))
-    x, y = np.array(convert(cells["x"].to_numpy(), cells["y"].to_numpy(), ALBERS, MERCATOR)) / math.pi / 6378137
+    metres = convert(cells["x"].to_numpy(), cells["y"].to_numpy(), ALBERS, MERCATOR)
+    x, y = np.array(metres) / math.pi / 6378137
     expected = []
     for zoom in range(13):
-        pixels = risk.groupby([(1 + x) * 2 ** (zoom + 7) // 1, (1 - y) * 2 ** (zoom + 7) // 1]).agg(["count", "mean"])
+        half = 128 * 2**zoom
+        pixels = risk.groupby([(1 + x) * half // 1, (1 - y) * half // 1]).agg(["count", "mean"])
         for tile, own in pixels.groupby(lambda pixel: (pixel[0] // 256, pixel[1] // 256)):
             expected.append((zoom, *tile, own["count"].sum(), len(own), own["mean"].mean()))
     np.testing.assert_allclose(tuples(rasters.change_risk_pyramid(spark, data_dir)), expected, rtol=1e-7)

@@ -38,7 +38,8 @@ def test_the_saved_preparation_equals_an_mllib_pipeline(spark, data_root, output
         StandardScaler(inputCol="raw", outputCol="scaled"),
     ]
     piped = Pipeline(stages=stages).fit(training_rows(examples)).transform(training_rows(examples))
-    for expected, found in piped.select("scaled", space.vector(f.standard_scaled() for f in space.features)).collect():
+    ours = space.vector(feature.standard_scaled() for feature in space.features)
+    for expected, found in piped.select("scaled", ours).collect():
         np.testing.assert_allclose(found.toArray(), expected.toArray(), rtol=1e-12)
 
 
@@ -52,7 +53,8 @@ def test_indexed_observations_keep_every_row(spark, output):
 @pytest.mark.parametrize("holdout", [Holdout(0, 1), Holdout(0.1, 7), Holdout(), Holdout(1, 1)])
 def test_the_holdout_has_about_its_share(spark, holdout):
     held = spark.range(20_000).where(holdout.is_test("id")).count()
-    assert held == pytest.approx(20_000 * holdout.share, abs=600 * (holdout.share * (1 - holdout.share)) ** 0.5)
+    deviation = (20_000 * holdout.share * (1 - holdout.share)) ** 0.5
+    assert held == pytest.approx(20_000 * holdout.share, abs=4 * deviation)
 
 
 def test_contradictory_roles_are_refused():

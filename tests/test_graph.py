@@ -43,8 +43,9 @@ def solved_shares(edges, start: int) -> dict[int, float]:
 def modularity(edges, sets) -> float:
     around = adjacency(edges)
     total = 2 * sum(weight for _, _, weight in edges)
-    inner = sum(weight for members in sets for a in members for b, weight in around[a].items() if b in members)
-    return inner / total - sum((sum(sum(around[a].values()) for a in members) / total) ** 2 for members in sets)
+    inner = sum(2 * weight for a, b, weight in edges for members in sets if {a, b} <= members)
+    volumes = [sum(sum(around[node].values()) for node in members) for members in sets]
+    return inner / total - sum((volume / total) ** 2 for volume in volumes)
 
 
 @pytest.fixture(scope="module")

@@ -54,7 +54,8 @@ def test_header_differences_are_reported(spark, output):
 
 def test_vectors_are_stored_for_mllib_however_long(spark, output):
     long_line = "0 " + " ".join(f"{index}:1" for index in range(1, 50_001))
-    load = loading.load_vectors(text_lines(spark, ["1 2:0.1 5:-3e-9", "", "# note", "1 5:1 2:1", long_line]), output)
+    lines = text_lines(spark, ["1 2:0.1 5:-3e-9", "", "# note", "1 5:1 2:1", long_line])
+    load = loading.load_vectors(lines, output)
     short, long = load.table.orderBy("line_no").collect()
     assert (short.label, short.features) == (1.0, SparseVector(50_000, {1: 0.1, 4: -3e-9}))
     assert long.features.numNonzeros() == 50_000
@@ -63,7 +64,7 @@ def test_vectors_are_stored_for_mllib_however_long(spark, output):
 
 def test_merges_give_the_same_rows_in_any_order_and_when_repeated(spark, output):
     stored_at = datetime.fromtimestamp(100, UTC)
-    history = frame(spark, RATING_SCHEMA, [(1, movie, 5.0, stored_at, date(2023, 1, 1)) for movie in (1, 2, 3)])
+    history = frame(spark, RATING_SCHEMA, [(1, m, 5.0, stored_at, date(2023, 1, 1)) for m in (1, 2, 3)])
     deliveries = {"a": ["1 1 1 99", "1 2 2 100", "1 4 1", "bad"], "b": ["1 2 3 100", "1 3 1 101", "1 4 2 x"]}
     for order in permutations(deliveries):
         current = CurrentRatings(spark, f"{output}/{order[0]}")

@@ -45,7 +45,8 @@ def test_coefficients_are_at_the_minimum(spark, data_dir, train):
     terms = models.change_coefficients(spark, data_dir).toPandas()
     assert list(terms["term"]) == fit.design.terms
     np.testing.assert_allclose(terms["coefficient"], fit.coefficients, atol=1e-8)
-    np.testing.assert_allclose(terms["unit_coefficient"], fit.coefficients / [1, *fit.design.deviations], 1e-6)
+    per_unit = fit.coefficients / [1, *fit.design.deviations]
+    np.testing.assert_allclose(terms["unit_coefficient"], per_unit, 1e-6)
 
 
 def test_every_complete_cell_is_scored(spark, data_dir, cells, train):
@@ -81,7 +82,8 @@ def test_model_from_csv_lines_writes_all_its_outputs(spark, data_dir, output):
     assert load_table(spark, f"{output}/probabilities").count() == len(used)
     assert load_table(spark, f"{output}/histogram").agg(F.sum("n_rows")).first()[0] == len(used)
     assert tuples(load_table(spark, f"{output}/roc"), "fpr", "tpr")[-1] == (1, 1)
-    assert {row.term for row in load_table(spark, f"{output}/coefficients").collect()} == set(fit.design.terms)
+    terms = {row.term for row in load_table(spark, f"{output}/coefficients").collect()}
+    assert terms == set(fit.design.terms)
     assert load_table(spark, f"{output}/profile/columns").first().n_rows == len(sound)
     assert load_linear_model(spark, f"{output}/model").intercept == pytest.approx(fit.coefficients[0])
 
@@ -91,7 +93,8 @@ def test_streamed_lines_get_the_saved_models_probability(spark, data_dir, cells)
     lines = complete_cells(run_sql(data_dir, f"WITH {OBSERVED} FROM observed ORDER BY line_no").to_pandas())
     scores = streams.stream_change_scoring(spark, data_dir).toPandas().sort_values("line_no")
     np.testing.assert_array_equal(scores[["line_no", "cell_id"]], lines[["line_no", "cell_id"]])
-    np.testing.assert_allclose(scores["probability"], logistic(labelled, Design(labelled)).probability(lines), 1e-7)
+    expected = logistic(labelled, Design(labelled)).probability(lines)
+    np.testing.assert_allclose(scores["probability"], expected, 1e-7)
 
 
 def test_value_regression_reaches_its_minimum(spark, data_dir, cells):

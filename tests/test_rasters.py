@@ -77,13 +77,15 @@ def test_overlay_keeps_any_class_through_storage(layers):
         return Piece.from_row(Piece(256, -256, values, {}).to_row())
 
     top = overlay(map(stored, layers))
-    found = [int(v) if present else None for v, present in zip(top.values[0, :3], top.has_data()[0], strict=False)]
-    assert found == [next((v for v in reversed(cell) if v is not None), None) for cell in zip(*layers, strict=True)]
+    found = np.ma.masked_array(top.values, ~top.has_data())[0, :3].tolist()
+    topmost_first = zip(*reversed(layers), strict=True)
+    assert found == [next((v for v in cell if v is not None), None) for cell in topmost_first]
 
 
 def test_ring_includes_its_border_and_follows_the_even_odd_rule():
     bow_tie = np.array([0.0, 4, 4, 0]), np.array([0.0, 4, 0, 4])
-    inside, outside = [(1, 2), (3.5, 2), (2, 2), (0, 0), (4, 3), (1, 1)], [(2, 1), (2, 3), (2, 0), (-1, 0), (5, 4)]
+    inside = [(1, 2), (3.5, 2), (2, 2), (0, 0), (4, 3), (1, 1)]
+    outside = [(2, 1), (2, 3), (2, 0), (-1, 0), (5, 4)]
     x, y = np.array(inside + outside, float).T
     for ring in (bow_tie, [axis[::-1] for axis in bow_tie], [np.append(axis, axis[0]) for axis in bow_tie]):
         assert areas.in_ring(x, y, *ring).tolist() == [True] * len(inside) + [False] * len(outside)
@@ -123,14 +125,17 @@ def test_refresh_equals_a_rebuild_and_removes_emptied_tiles(spark, output):
         return frame(spark, BLOCK_SCHEMA, [(issue, 2011, x, 1270, ISSUED, cells) for issue, x, cells in rows])
 
     first = issues((1, 4310, [41] * 1024), (2, 4350, [81] * 1024), (9, 4311, [11] * 1024))
-    second = issues((3, 4310, [22, None] * 400), (4, 4350, None), (5, 4311, [95] * 1024), (6, 4400, [31] * 99))
+    second = issues(
+        (3, 4310, [22, None] * 400), (4, 4350, None), (5, 4311, [95] * 1024), (6, 4400, [31] * 99)
+    )
     stored = cover_layers.RefreshablePyramid(spark, output, 2011)
     stored.build(first)
     before = set(tuples(stored.layer.tiles(12), "tile_x", "tile_y"))
     assert stored.refresh(second).count()
     assert stored.refresh(second).isEmpty()
     assert before - set(tuples(stored.layer.tiles(12), "tile_x", "tile_y"))
-    assert_same(stored.layer.tiles(), cover_layers.store_pyramid(first.union(second), 2011, f"{output}/other").tiles())
+    rebuilt = cover_layers.store_pyramid(first.union(second), 2011, f"{output}/other")
+    assert_same(stored.layer.tiles(), rebuilt.tiles())
 
 
 def test_a_window_read_touches_no_other_layer_or_zoom(spark, blocks, output):
@@ -151,7 +156,8 @@ def test_a_layer_name_cannot_leave_the_catalogue(spark, output, name):
 
 def test_crowded_tiles_are_sharded_without_changing_the_counts(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(areas, "AREAS_PER_ROW", 2)
-    assert_same(rasters.area_cover_stats(spark, awkward_dir), run_sql(awkward_dir, rasters_sql.AREA_COVER_STATS))
+    expected = run_sql(awkward_dir, rasters_sql.AREA_COVER_STATS)
+    assert_same(rasters.area_cover_stats(spark, awkward_dir), expected)
 
 
 def test_rerunning_some_areas_replaces_only_theirs(spark, blocks, output):
@@ -180,7 +186,8 @@ def test_images_show_each_class_in_its_legend_colour(spark, awkward_dir, tmp_pat
     tiles = cover_layers.store_pyramid(read_table(spark, awkward_dir, "cover_blocks"), 2011, output).tiles()
     index = write_images(tiles, f"{output}/images")
     folder = Path(current_folder(spark, f"{output}/images"))
-    legend = {int(c): int(rgb[1:], 16) << 8 | 255 for c, rgb in json.loads((folder / "legend.json").read_text()).items()}
+    listed = json.loads((folder / "legend.json").read_text())
+    legend = {int(value): int(rgb[1:], 16) << 8 | 255 for value, rgb in listed.items()}
     assert len(set(legend.values())) == len(legend)
     described = []
     for tile in map(Piece.from_row, tiles.toArrow().to_pylist()):

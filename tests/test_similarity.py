@@ -76,7 +76,8 @@ def test_scores_worked_by_hand(spark, ratings, expected):
 
 
 def test_thresholds_are_strict_and_reject_nan(spark):
-    pairs = frame(spark, "score double, strength bigint", [(0.97, 99), (0.99, 50), (math.nan, 99), (0.98, 51)])
+    rows = [(0.97, 99), (0.99, 50), (math.nan, 99), (0.98, 51)]
+    pairs = frame(spark, "score double, strength bigint", rows)
     assert tuples(pairs.where(Thresholds().passed())) == [(0.98, 51)]
 
 
@@ -90,11 +91,13 @@ def test_blocks_form_each_pair_once(spark, block_items):
 def test_a_heavy_user_is_shared_by_all_tasks(spark):
     cells = rating_cells(spark.range(600).selectExpr("1L AS user_id", "id AS movie_id", "3D AS rating"))
     joined = join_within_groups(large_groups(cells, 20).onto(cells, "group_id", "left"), 20)
-    loads = [row[1] for row in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    loads = [load for _, load in tuples(joined.selectExpr("spark_partition_id() AS t").groupBy("t").count())]
     assert len(loads) >= 8 and max(loads) < 2 * np.mean(loads)
 
 
-@pytest.mark.parametrize(("seed", "min_strength", "heavy_items"), [(2, 12, 8), (3, 25, 3), (4, 5, 20), (5, 0, 5)])
+@pytest.mark.parametrize(
+    ("seed", "min_strength", "heavy_items"), [(2, 12, 8), (3, 25, 3), (4, 5, 20), (5, 0, 5)]
+)
 def test_deferring_heavy_users_loses_nothing(spark, seed, min_strength, heavy_items):
     ratings = skewed_ratings(seed)
     sums = strong_pair_sums(rating_cells(frame(spark, RATINGS, ratings)), min_strength, heavy_items)
@@ -138,7 +141,8 @@ def test_store_equals_pairing_everything_at_once(spark, output, monkeypatch):
 
     store.add(deliveries[2], Delivery("c"))
     store.add(deliveries[1], Delivery("b"))
-    assert_same(store.similarities().select(columns), all_pairs(frame(spark, RATINGS, ratings)).select(columns))
+    at_once = all_pairs(frame(spark, RATINGS, ratings))
+    assert_same(store.similarities().select(columns), at_once.select(columns))
 
 
 class TestReport:
@@ -188,9 +192,11 @@ def test_factors_beat_the_mean_on_held_out_ratings(spark, data_dir, output):
     found = predictions.toPandas().sort_values(["user_id", "movie_id"])
     np.testing.assert_allclose(found["actual"], actual)
     assert found["prediction"].between(1, 5).all()
-    assert found["known"].equals(found["user_id"].isin(train["user_id"]) & found["movie_id"].isin(train["movie_id"]))
+    seen = found["user_id"].isin(train["user_id"]) & found["movie_id"].isin(train["movie_id"])
+    assert found["known"].equals(seen)
     known = found[found["known"]]
-    errors = [np.sqrt(np.mean((known["actual"] - guess) ** 2)) for guess in (known["prediction"], train["rating"].mean())]
+    guesses = (known["prediction"], train["rating"].mean())
+    errors = [np.sqrt(np.mean((known["actual"] - guess) ** 2)) for guess in guesses]
     assert errors[0] <= 0.97 * errors[1]
     assert load_table(spark, f"{output}/errors").where("known").first().rmse == pytest.approx(errors[0])
     again = load_factor_model(spark, f"{output}/model").predict(predictions.drop("known", "prediction"))
@@ -212,7 +218,8 @@ def test_factor_neighbours_recover_planted_tastes_under_huge_ids(spark):
 def test_every_rated_movie_gets_ten_factor_neighbours(spark, data_dir):
     found = similarity.factor_similar_movies(spark, data_dir).toPandas()
     rated = pd.read_parquet(f"{data_dir}/ratings.parquet").dropna(subset=["user_id", "movie_id", "rating"])
-    assert found.groupby("movie_id")["neighbour_id"].nunique().to_dict() == dict.fromkeys(rated["movie_id"], 10)
+    n_neighbours = found.groupby("movie_id")["neighbour_id"].nunique()
+    assert n_neighbours.to_dict() == dict.fromkeys(rated["movie_id"], 10)
 
 
 @pytest.mark.parametrize("cell_vectors", [8, 100, 5000])

@@ -68,7 +68,8 @@ def test_the_class_profile_survives_restarts(spark, tables, output, feed):
 
 def test_scores_do_not_depend_on_the_batches(spark, tables, output, feed):
     train_classifier(read_table(spark, tables, "land_cells"), output, holdout=NO_HOLDOUT)
-    feed("land_lines", lambda lines, _: observations.score_observation_stream(lines, f"{output}/model", output))
+    model = f"{output}/model"
+    feed("land_lines", lambda lines, folder: observations.score_observation_stream(lines, model, folder))
     scores = load_table(spark, f"{output}/scores").drop("file_name")
     assert_same(scores, streams.stream_change_scoring(spark, tables))
 

@@ -2,6 +2,7 @@
 
 import struct
 import zlib
+from itertools import product
 
 import numpy as np
 
@@ -24,7 +25,8 @@ def write_tiff(
     height, width = cells.shape
     if tile:
         padded = np.pad(cells, ((0, -height % tile), (0, -width % tile)), constant_values=77)
-        parts = [padded[y : y + tile, x : x + tile] for y in range(0, height, tile) for x in range(0, width, tile)]
+        corners = product(range(0, height, tile), range(0, width, tile))
+        parts = [padded[y : y + tile, x : x + tile] for y, x in corners]
     else:
         parts = [cells[y : y + rows_per_strip] for y in range(0, height, rows_per_strip)]
     chunks = [part.astype(np.uint8).tobytes() for part in parts]
@@ -53,7 +55,8 @@ def write_tiff(
     for tag, field_type, values in fields:
         data = struct.pack(f"{order}{len(values)}{_FORMATS[field_type]}", *values)
         if len(data) > 4:
-            data, spill = struct.pack(f"{order}I", directory + 6 + 12 * len(fields) + len(spill)), spill + data
+            pointer = directory + 6 + 12 * len(fields) + len(spill)
+            data, spill = struct.pack(f"{order}I", pointer), spill + data
         entries += struct.pack(f"{order}HHI4s", tag, field_type, len(values), data)
     head = (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HI", 42, directory)
     return head + b"".join(chunks) + struct.pack(f"{order}H", len(fields)) + entries + bytes(4) + spill
