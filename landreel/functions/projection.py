@@ -80,8 +80,8 @@ def _degrees_to_albers(lon: Coordinate, lat: Coordinate) -> Point:
 def _albers_to_degrees(x: Coordinate, y: Coordinate) -> Point:
     ops = _functions_for(x)
     down = _ORIGIN_RADIUS - y
-    area = (_C - (x * x + down * down) * (_N / RADIUS) ** 2) / _N
-    squared = area * area
+    area = (_C - (x**2 + down**2) * (_N / RADIUS) ** 2) / _N
+    squared = area**2
     series = _SINE_SERIES[0]
     for coefficient in _SINE_SERIES[1:]:
         series = series * squared + coefficient

@@ -1,4 +1,4 @@
-"""Analyses of land-cover blocks that need no resampling, and so stay entirely in Spark SQL."""
+"""Analyses of land-cover blocks on their own grid: masks, coarser grids and cross-tabulations."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from landreel.functions.numbers import finite_or_null, floor_div
 from landreel.operators.ranking import with_share
 from landreel.operators.raster.grid import Box
+from landreel.operators.raster.resample import mask
 from landreel.runtime import spread
 from landreel.sources.cover import (
     BLOCK_CELLS,
@@ -14,6 +15,7 @@ from landreel.sources.cover import (
     HECTARES_PER_CELL,
     POSITION,
     block_cells,
+    block_tiles,
     by_tile,
     current_blocks,
     is_developed,
@@ -26,9 +28,7 @@ _BLOCK = ["block_x", "block_y"]
 def cells_in_box(blocks: DataFrame, box: Box) -> DataFrame:
     """The current cells whose centre lies in the box. Only the blocks around it are read."""
     near = blocks.where(COVER_GRID.around(box).coarsened(BLOCK_SIZE).condition(*_BLOCK))
-    centre = COVER_GRID.centre(F.col("cell_x"), F.col("cell_y"))
-    cells = block_cells(spread(current_blocks(near), *_BLOCK))
-    return cells.where(box.contains(*centre, COVER_GRID.epsg))
+    return mask(block_tiles(current_blocks(near)), COVER_GRID, box).cells("cell_x", "cell_y", "land_cover")
 
 
 def aggregate_cover(blocks: DataFrame, factor: int = 10) -> DataFrame:

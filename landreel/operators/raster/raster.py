@@ -115,13 +115,15 @@ class Raster:
         return self.to_rows(lambda piece: [piece.to_row()], self.labels_and(PIECE_SCHEMA))
 
     def cells(self, x: str, y: str, value: str, value_type: str = "int") -> DataFrame:
-        """One row per cell with data: its column, row and value under these names."""
+        """One row per cell with data: the labels, and its column, row and value under these names."""
+        labels = list(self.labels)
 
         def unpack(piece: Piece) -> list[np.ndarray]:
             rows, columns = piece.has_data().nonzero()
-            return [columns + piece.x0, rows + piece.y0, piece.values[rows, columns]]
+            repeated = [np.full(len(rows), piece.labels[name]) for name in labels]
+            return [*repeated, columns + piece.x0, rows + piece.y0, piece.values[rows, columns]]
 
-        return self.to_columns(unpack, f"{x} bigint, {y} bigint, {value} {value_type}")
+        return self.to_columns(unpack, self.labels_and(f"{x} bigint, {y} bigint, {value} {value_type}"))
 
     def labels_and(self, columns: str) -> str:
         """A schema of the labels followed by these columns."""

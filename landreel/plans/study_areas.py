@@ -26,7 +26,7 @@ from landreel.sources.cover import (
     current_blocks,
     of_year,
 )
-from landreel.storage.table import Table, save_table
+from landreel.storage.table import Table, clustered, save_table
 
 
 def _fruitless(areas: DataFrame, results: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def cut_outlines(blocks: DataFrame, year: int, areas: DataFrame, output: str) ->
     """Write the ``cutouts`` of a map by each outline, sorted by area, and list those ``skipped``."""
     spark = blocks.sparkSession
     tiles = block_tiles(current_blocks(of_year(blocks, year))).frame()
-    pieces = outline_cutouts(tiles, COVER_GRID, areas).frame().sortWithinPartitions("area_id", *TILE)
+    pieces = clustered(outline_cutouts(tiles, COVER_GRID, areas).frame(), "area_id", *TILE)
     unusable = areas.where(~has_outline()).select("area_id", "area_name")
     cutouts = Table(spark, f"{output}/cutouts")
     together(
@@ -70,7 +70,8 @@ class AreaCatalogue:
 
     def __init__(self, spark: SparkSession, folder: str, zoom: int = DEFAULT_ZOOM):
         self._table = Table(spark, f"{folder}/tiles", key=["area_id"], partition_by=["zoom"])
-        self._folder, self._zoom = folder, zoom
+        self._skipped = Table(spark, f"{folder}/skipped", key=["area_id"])
+        self._zoom = zoom
 
     def build(self, blocks: DataFrame, year: int, areas: DataFrame) -> None:
         """Replace the pyramids of these areas and no others. Those that give none are ``skipped``."""
@@ -79,11 +80,11 @@ class AreaCatalogue:
         cutouts = box_cutouts(mercator_cover(blocks, year, self._zoom).frame(), grid, areas)
         tiles = pyramid(cutouts, self._zoom).merged().frame()
         self._table.upsert(
-            tiles.sortWithinPartitions("zoom", "area_id", *TILE),
+            clustered(tiles, "zoom", "area_id", *TILE),
             removed=areas,
             describe=lambda: {"grid": asdict(grid), "tile_size": TILE_SIZE},
         )
-        set_aside(_fruitless(areas, self.tiles(zoom=self._zoom)), f"{self._folder}/skipped")
+        self._skipped.upsert(_fruitless(areas, self.tiles(zoom=self._zoom)), removed=areas)
 
     def tiles(self, area_id: int | None = None, zoom: int | None = None) -> DataFrame:
         """The stored tiles, of one area and one level if these are given."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landreel.operators.joins import join_null_safe
-from landreel.runtime import together
+from landreel.runtime import materialize, together
 from landreel.storage.versions import Manifest, Versions
 
 # Readers resolve upserts on the fly; after this many they are folded into the base.
@@ -214,9 +214,12 @@ def save_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataF
     return dict(zip(tables, together(spark, *writes), strict=True))
 
 
-def save_for_lookup(rows: DataFrame, path: str, *order: str) -> DataFrame:
-    """Replace a table with its files sorted, so that Parquet statistics answer lookups by key."""
-    return save_table(rows.sortWithinPartitions(*order), path)
+def clustered(rows: DataFrame, *order: str) -> DataFrame:
+    """Give each file a range of keys of its own, so that Parquet statistics answer lookups.
+
+    Finding the ranges takes a pass of its own, so the rows are materialized first.
+    """
+    return materialize(rows).orderBy(*order)
 
 
 def load_table(spark: SparkSession, path: str) -> DataFrame:

@@ -18,7 +18,7 @@ from landreel.operators.raster.resample import mask
 from landreel.operators.raster.summaries import tile_checksums
 from landreel.plans import cover_layers, study_areas
 from landreel.queries import rasters, rasters_sql
-from landreel.sources.cover import BLOCK_SCHEMA, COVER_GRID, block_tiles, current_blocks, of_year
+from landreel.sources.cover import BLOCK_SCHEMA, COVER_GRID, block_cells, block_tiles, current_blocks
 from landreel.sources.tables import read_table
 from landreel.storage.images import write_images
 from landreel.storage.layers import Layer, read_window
@@ -91,13 +91,18 @@ def test_ring_includes_its_border_and_follows_the_even_odd_rule():
         assert areas.in_ring(x, y, *ring).tolist() == [True] * len(inside) + [False] * len(outside)
 
 
-@pytest.mark.parametrize("box", [DEFAULT_BOX, Box(1_742_415, 2_077_005, 1_743_015, 2_078_025, ALBERS)])
-def test_both_masks_agree_and_masking_twice_changes_nothing(blocks, box):
-    by_cell = cover.cells_in_box(of_year(blocks, 2011), box).drop("map_year")
-    twice = mask(mask(block_tiles(current_blocks(of_year(blocks, 2011))), COVER_GRID, box), COVER_GRID, box)
-    assert by_cell.count()
-    assert_same(twice.cells("cell_x", "cell_y", "land_cover"), by_cell)
-    assert "GreaterThanOrEqual(block_x" in plan_of(by_cell)
+def test_a_box_in_metres_includes_its_edges_and_prunes_the_scan(blocks):
+    (west, north), (east, south) = COVER_GRID.centre(138_080, 40_732), COVER_GRID.centre(138_100, 40_766)
+    masked = cover.cells_in_box(blocks, Box(west, south, east, north, ALBERS))
+    inside = "cell_x BETWEEN 138080 AND 138100 AND cell_y BETWEEN 40732 AND 40766"
+    assert masked.count()
+    assert_same(masked, block_cells(current_blocks(blocks)).where(inside))
+    assert "GreaterThanOrEqual(block_x" in plan_of(masked)
+
+
+def test_masking_twice_equals_masking_once(blocks):
+    once = mask(block_tiles(current_blocks(blocks)), COVER_GRID, DEFAULT_BOX)
+    assert_same(mask(once, COVER_GRID, DEFAULT_BOX).frame(), once.frame())
 
 
 def test_a_stopped_pyramid_keeps_its_finished_levels(spark, blocks, output, monkeypatch):
