@@ -26,11 +26,13 @@ GROUPS_PER_WAVE = 20_000
 
 
 def spatial_fold(block: float = FOLD_BLOCK_METRES, folds: int = FOLDS) -> Column:
-    """The fold of a finite point ``x``, ``y``. Square blocks of land stay together, so that a cell
-    is not scored by a model trained on its neighbours, and adjacent blocks are in different folds.
+    """The fold of a finite point ``x``, ``y``.
+
+    Square blocks of land stay together, so that a cell is not scored by a model trained on its
+    neighbours. Adjacent blocks are in different folds.
     """
-    across, up = (floor_to_multiple(F.col(axis) / block, 1.0) for axis in "xy")
-    return F.pmod(across + 2 * up, folds).cast("int")
+    across, up = (F.pmod(floor_to_multiple(F.col(axis) / block, 1.0), folds) for axis in "xy")
+    return F.pmod(across + 2 * up, folds).try_cast("int")
 
 
 @dataclass(frozen=True)

@@ -3,13 +3,13 @@
 MLlib fits one model at a time with some dozens of passes each, so a penalty grid under
 cross-validation costs about a thousand, and it has no way to fit a model per group. With few
 features, one Spark aggregation can return loss, gradient and curvature of all models at once, and
-Newton steps then finish every one of them in under ten passes.
+Newton steps then finish every one of them in about seven passes.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Collection, Hashable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
@@ -42,6 +42,11 @@ class Candidate:
         return cls(space, ElasticNet(strength=1 / max(space.n_rows, 1), l1_ratio=0.0), (part,))
 
 
+def fit_classifier(train: DataFrame, roles: Roles, weight: str | None = None) -> LinearModel:
+    """The default classifier, taken to the exact minimum that MLlib's solver stops short of."""
+    return fit_jointly(train, [Candidate.ridge(FeatureSpace.fit(train, roles, weight))], weight=weight)[0]
+
+
 def fit_jointly(
     rows: DataFrame,
     candidates: Sequence[Candidate],
@@ -49,69 +54,131 @@ def fit_jointly(
     weight: str | None = None,
 ) -> list[LinearModel]:
     """Fit all candidates, which share one 0/1 target. A row counts ``weight`` times, if given."""
-    learnable = {i: c for i, c in enumerate(candidates) if c.space.target.deviation}
-    columns = list({f.name: f for c in learnable.values() for f in c.space.features}.values())
-    searches = {i: _Search(candidate, columns) for i, candidate in learnable.items()}
-    if searches:
-        with cached(_packed(rows, candidates[0].space.target, columns, part, weight)) as blocks:
-            _run(blocks, columns, searches)
-    return [
-        searches[i].model() if i in searches else LinearModel.undecided(candidate.space)
-        for i, candidate in enumerate(candidates)
-    ]
+    models = [LinearModel.undecided(candidate.space) for candidate in candidates]
+    layout = _Layout.covering([candidate.space for candidate in candidates])
+    searches = {i: _Search(c, layout) for i, c in enumerate(candidates) if c.space.target.deviation}
+    if not searches:
+        return models
+    inputs = rows.select(
+        (F.lit(WHOLE) if part is None else part).alias("_part"),
+        candidates[0].space.target.raw().alias("_label"),
+        (F.lit(1) if weight is None else F.col(weight)).alias("_weight"),
+        *layout.columns,
+    )
+    with cached(layout.pack(widened(inputs))) as blocks:
+        for _ in range(MAX_PASSES):
+            for i, sums in _evaluate(blocks, layout, searches).items():
+                if searches[i].advance(sums) < STEP_TOLERANCE:
+                    models[i] = searches.pop(i).model()
+            if not searches:
+                return models
+    raise RuntimeError(f"{len(searches)} fits have not converged after {MAX_PASSES} passes.")
 
 
-def fit_classifier(train: DataFrame, roles: Roles, weight: str | None = None) -> LinearModel:
-    """The default classifier, taken to the exact minimum that MLlib's solver stops short of."""
-    return fit_jointly(train, [Candidate.ridge(FeatureSpace.fit(train, roles, weight))], weight=weight)[0]
+@dataclass(frozen=True)
+class _Layout:
+    """How rows are packed into blocks of one part each, so that passes move bytes instead of rows."""
+
+    measures: list[Feature]
+    indicators: list[Feature]
+
+    @classmethod
+    def covering(cls, spaces: Sequence[FeatureSpace]) -> Self:
+        """Room for every feature of any of the spaces."""
+        features = {feature.name: feature for space in spaces for feature in space.features}.values()
+        measures = [feature for feature in features if feature.category is None]
+        return cls(measures, [feature for feature in features if feature.category is not None])
+
+    @property
+    def names(self) -> list[str]:
+        """The features in the order of an unpacked block."""
+        return [feature.name for feature in self.measures + self.indicators]
+
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the features come from."""
+        return list(dict.fromkeys(feature.column for feature in self.measures + self.indicators))
+
+    def pack(self, inputs: DataFrame) -> DataFrame:
+        """Blocks of ``numbers`` (label, weight and measures) and the indicators as ``bits``."""
+
+        def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                numbers = batch[["_label", "_weight", *[f.column for f in self.measures]]].to_numpy(float).T
+                bits = np.array([batch[f.column] == f.category for f in self.indicators], bool)
+                bits = bits.reshape(-1, len(batch))
+                yield pd.DataFrame(
+                    (key, numbers[:, at].tobytes(), np.packbits(bits[:, at]).tobytes())
+                    for key, at in batch.groupby("_part").indices.items()
+                )
+
+        return inputs.mapInPandas(blocks, f"part {dict(inputs.dtypes)['_part']}, numbers binary, bits binary")
+
+    def unpack(self, block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A block's values with a row per feature, its labels and its weights."""
+        numbers = np.frombuffer(block["numbers"]).reshape(2 + len(self.measures), -1)
+        shape = len(self.indicators), numbers.shape[1]
+        bits = np.unpackbits(np.frombuffer(block["bits"], np.uint8), count=math.prod(shape))
+        return np.vstack([numbers[2:], bits.reshape(shape)]), numbers[0], numbers[1]
+
+
+@dataclass(frozen=True)
+class _Trial:
+    """Coefficients to evaluate: an intercept, then one per centred and standardised feature."""
+
+    slots: list[int]
+    means: np.ndarray
+    scales: np.ndarray
+    coefficients: np.ndarray
+
+    def sums(self, values: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The loss, gradient and curvature of a block, as one flat array."""
+        x = np.ones((len(self.coefficients), len(labels)))
+        np.multiply(values[self.slots] - self.means[:, None], self.scales[:, None], out=x[1:])
+        margin = self.coefficients @ x
+        odds = np.exp(-abs(margin))
+        smaller = odds / (1 + odds)
+        loss = np.maximum(margin, 0) - labels * margin + np.log1p(odds)
+        residual = np.where(margin > 0, 1 - smaller, smaller) - labels
+        curvature = (x * (weights * smaller * (1 - smaller))) @ x.T
+        return np.concatenate([[weights @ loss], x @ (weights * residual), curvature.ravel()])
 
 
 class _Search:
-    """One candidate's way to its minimum, in centred and standardised coordinates."""
+    """One candidate's way to its minimum."""
 
-    def __init__(self, candidate: Candidate, columns: list[Feature]):
+    def __init__(self, candidate: Candidate, layout: _Layout):
         self.candidate = candidate
         features, rate = candidate.space.features, candidate.space.target.mean
-        shared = {column.name: (at, column.mean) for at, column in enumerate(columns, 1)}
-        # Maps the coefficients to weights on the shared design: a 1, then the centred columns.
-        self._basis = np.zeros((len(columns) + 1, len(features) + 1))
-        self._basis[0, 0] = 1
-        for slot, feature in enumerate(features, 1):
-            if feature.deviation:
-                at, centre = shared[feature.name]
-                self._basis[[0, at], slot] = np.array([centre - feature.mean, 1]) / feature.deviation
         penalised = np.arange(len(features) + 1) > 0
         self._l1, self._l2 = candidate.penalty.l1 * penalised, candidate.penalty.l2 * penalised
-        self._accepted = self._trial = math.log(rate / (1 - rate)) * ~penalised
-        self._objective = math.inf
-        self.finished = False
-
-    def shared_weights(self) -> np.ndarray:
-        """The point to evaluate next."""
-        return self._basis @ self._trial
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Take a Newton step from the evaluated point, or go half-way back if that was no better."""
-        size = len(self._basis)
-        loss, gradient, curvature = np.split(sums / self.candidate.space.n_rows, [1, 1 + size])
-        point = self._trial
+        self._best, self._objective = math.log(rate / (1 - rate)) * ~penalised, math.inf
+        self.trial = _Trial(
+            slots=list(map(layout.names.index, candidate.space.names)),
+            means=np.array([feature.mean for feature in features]),
+            scales=np.array([1 / feature.deviation if feature.deviation else 0.0 for feature in features]),
+            coefficients=self._best,
+        )
+
+    def advance(self, sums: np.ndarray) -> float:
+        """Take a Newton step from the trial and return its length, or go half-way back if it was worse."""
+        point = self.trial.coefficients
+        loss, gradient, curvature = np.split(sums / self.candidate.space.n_rows, [1, 1 + len(point)])
         objective = float(loss[0] + self._l1 @ abs(point) + self._l2 @ point**2 / 2)
         if not objective <= self._objective * (1 + 1e-12):
-            self._trial = (self._accepted + point) / 2
-            return
-        gradient = self._basis.T @ gradient + self._l2 * point
-        curvature = self._basis.T @ curvature.reshape(size, size) @ self._basis
-        self._accepted, self._objective = point, objective
-        self._trial = _minimise_quadratic(point, gradient, curvature + np.diag(self._l2 + 1e-15), self._l1)
-        self.finished = abs(self._trial - point).max() < STEP_TOLERANCE
+            self.trial = replace(self.trial, coefficients=(self._best + point) / 2)
+            return math.inf
+        self._best, self._objective = point, objective
+        curvature = curvature.reshape(len(point), -1) + np.diag(self._l2 + 1e-15)
+        ahead = _minimise_quadratic(point, gradient + self._l2 * point, curvature, self._l1)
+        self.trial = replace(self.trial, coefficients=ahead)
+        return abs(ahead - point).max()
 
     def model(self) -> LinearModel:
         """The result, expressed on the unscaled features."""
-        space = self.candidate.space
-        scaled = zip(space.features, self._trial[1:].tolist(), strict=True)
-        weights = tuple(value / f.deviation if f.deviation else 0.0 for f, value in scaled)
-        intercept = self._trial[0] - math.sumprod(weights, [f.mean for f in space.features])
-        return LinearModel(space, float(intercept), weights, self._objective)
+        weights = self.trial.coefficients[1:] * self.trial.scales
+        intercept = float(self.trial.coefficients[0] - weights @ self.trial.means)
+        return LinearModel(self.candidate.space, intercept, tuple(weights.tolist()), self._objective)
 
 
 def _minimise_quadratic(
@@ -132,72 +199,20 @@ def _minimise_quadratic(
     return moved
 
 
-def _run(blocks: DataFrame, columns: list[Feature], searches: dict[int, _Search]) -> None:
-    for _ in range(MAX_PASSES):
-        open_searches = {i: search for i, search in searches.items() if not search.finished}
-        if not open_searches:
-            return
-        trials = defaultdict(dict)
-        for i, search in open_searches.items():
-            for part in search.candidate.parts:
-                trials[part][i] = search.shared_weights()
-        for i, sums in _evaluate(blocks, columns, dict(trials)).items():
-            searches[i].advance(sums)
-    raise RuntimeError(f"The fits have not converged after {MAX_PASSES} passes.")
-
-
-def _packed(
-    rows: DataFrame, target: Feature, columns: list[Feature], part: Column | None, weight: str | None
-) -> DataFrame:
-    """The rows as blocks of one ``part`` each, so that the passes move bytes instead of rows.
-
-    A block holds the ``numbers`` (label, weight and measures) and the indicators as ``bits``.
-    """
-    selected = rows.select(
-        (F.lit(WHOLE) if part is None else part).alias("_part"),
-        target.raw().alias("_label"),
-        (F.lit(1) if weight is None else F.col(weight)).alias("_weight"),
-        *dict.fromkeys(feature.column for feature in columns),
-    )
-    numeric = ["_label", "_weight", *[f.column for f in columns if f.category is None]]
-    indicators = [feature for feature in columns if feature.category is not None]
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            numbers = batch[numeric].to_numpy(float).T
-            bits = np.array([batch[f.column] == f.category for f in indicators], bool).reshape(-1, len(batch))
-            yield pd.DataFrame(
-                (key, numbers[:, at].tobytes(), np.packbits(bits[:, at]).tobytes())
-                for key, at in batch.groupby("_part").indices.items()
-            )
-
-    return widened(selected).mapInPandas(pack, f"part {selected.dtypes[0][1]}, numbers binary, bits binary")
-
-
-def _unpacked(block: dict, columns: list[Feature]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The design of a block (a row of ones, then a centred row per feature), its labels and weights."""
-    is_measure = np.array([feature.category is None for feature in columns], bool)
-    numbers = np.frombuffer(block["numbers"]).reshape(2 + is_measure.sum(), -1)
-    count = numbers.shape[1]
-    bits = np.unpackbits(np.frombuffer(block["bits"], np.uint8), count=count * (~is_measure).sum())
-    x = np.ones((len(columns) + 1, count))
-    x[1:][is_measure], x[1:][~is_measure] = numbers[2:], bits.reshape(-1, count)
-    x[1:] -= np.array([feature.mean for feature in columns])[:, None]
-    return x, numbers[0], numbers[1]
-
-
-def _evaluate(
-    blocks: DataFrame, columns: list[Feature], trials: dict[Hashable, dict[int, np.ndarray]]
-) -> dict[int, np.ndarray]:
-    """One pass: per model its summed loss, gradient and curvature, as one flat array."""
+def _evaluate(blocks: DataFrame, layout: _Layout, searches: dict[int, _Search]) -> dict[int, np.ndarray]:
+    """One pass over the blocks: the sums of every search's trial."""
+    trials = defaultdict(dict)
+    for i, search in searches.items():
+        for part in search.candidate.parts:
+            trials[part][i] = search.trial
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(float)
         for block in (block for batch in batches for block in batch.to_pylist()):
             if block["part"] in trials:
-                rows = _unpacked(block, columns)
-                for model, weights in trials[block["part"]].items():
-                    totals[model] += _logistic_sums(*rows, weights)
+                rows = layout.unpack(block)
+                for i, trial in trials[block["part"]].items():
+                    totals[i] += trial.sums(*rows)
         if totals:
             yield pa.record_batch({"model": list(totals), "sums": list(totals.values())})
 
@@ -211,13 +226,3 @@ def _evaluate(
     )
     models = summed["model"].unique().to_pylist()
     return dict(zip(models, summed["total"].to_numpy().reshape(len(models), -1), strict=True))
-
-
-def _logistic_sums(x: np.ndarray, y: np.ndarray, weight: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    margin = weights @ x
-    odds = np.exp(-abs(margin))
-    smaller = odds / (1 + odds)
-    loss = np.maximum(margin, 0) - y * margin + np.log1p(odds)
-    residual = np.where(margin > 0, 1 - smaller, smaller) - y
-    curvature = (x * (weight * smaller * (1 - smaller))) @ x.T
-    return np.concatenate([[weight @ loss], x @ (weight * residual), curvature.ravel()])

@@ -202,6 +202,16 @@ def test_each_county_gets_its_own_fit(spark, data_dir, monkeypatch, per_wave):
     assert {row[0]: row[1:] for row in tuples(models.change_models_by_county(spark, data_dir))} == expected
 
 
+def test_no_group_influences_another(spark):
+    rows = [(float(n % 17), int(n % 17 + n % 5 > 12)) for n in range(200)]
+    units = {"plain": (1, 0), "huge": (1e12, 1e15), "tiny": (1e-9, 0), "constant": (0, 0.1)}
+    scaled = [(name, slope * unit + origin, y) for name, (unit, origin) in units.items() for slope, y in rows]
+    table = frame(spark, "county string, slope double, change int", scaled)
+    effects = dict(tuples(comparison.models_by_group(table, ONE_MEASURE, "county"), "county", "slope_effect"))
+    assert effects.pop("constant") == 0
+    assert list(effects.values()) == pytest.approx([effects["plain"]] * 3)
+
+
 def test_importance_refits_without_each_covariate(spark, data_dir, train, held_out):
     importance = models.change_covariate_importance(spark, data_dir).collect()
     assert {row.dropped for row in importance} == {"none", "land_cover", *MEASURES}

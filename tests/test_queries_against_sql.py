@@ -27,16 +27,19 @@ def test_on_sample_tables(spark, data_dir, query, sql):
     assert_same(query(spark, data_dir), expected)
 
 
+@pytest.mark.exhaustive
 @each_query
 def test_on_awkward_tables(spark, awkward_dir, query, sql):
     assert_same(query(spark, awkward_dir), run_sql(awkward_dir, sql))
 
 
+@pytest.mark.exhaustive
 @each_query
 def test_on_empty_tables(spark, empty_dir, query, sql):
     assert_same(query(spark, empty_dir), run_sql(empty_dir, sql))
 
 
+@pytest.mark.exhaustive
 @pytest.mark.parametrize("query", UNSTATED)
 def test_the_other_queries_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, query):
     awkward, empty = query(spark, awkward_dir), query(spark, empty_dir)
