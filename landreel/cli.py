@@ -38,6 +38,7 @@ from landreel.sources.tables import read_csv
 from landreel.storage.images import write_images
 from landreel.storage.layers import Layer, read_window
 from landreel.storage.table import Delivery, save_table
+from landreel.storage.versions import unused_folders
 from landreel.streaming.batches import await_all
 from landreel.streaming.observations import score_observation_stream, track_class_profile
 from landreel.streaming.ratings import load_rating_stream
@@ -255,6 +256,13 @@ def stream_observations(spark: SparkSession, args: Arguments) -> None:
     await_all(*running)
 
 
+@_command(_option("output", "folder of one table, layer or export"))
+def list_unused(spark: SparkSession, args: Arguments) -> None:
+    """List the subfolders of an output that its current version does not need."""
+    for folder in unused_folders(spark, args.output):
+        print(folder)
+
+
 @_command(
     _option("name", "one of: %(choices)s", choices=sorted(all_queries()), metavar="name"),
     _option("tables", "folder of Parquet tables"),

@@ -224,5 +224,5 @@ def _evaluate(blocks: DataFrame, layout: _Layout, searches: dict[int, _Search])
         .toArrow()
         .sort_by([("model", "ascending"), ("pos", "ascending")])
     )
-    models = summed["model"].unique().to_pylist()
-    return dict(zip(models, summed["total"].to_numpy().reshape(len(models), -1), strict=True))
+    models, starts = np.unique(summed["model"], return_index=True)
+    return dict(zip(models.tolist(), np.split(summed["total"].to_numpy(), starts[1:]), strict=True))

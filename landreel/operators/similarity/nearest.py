@@ -99,22 +99,27 @@ def _compare(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
         # Fresh column identities, as both sides of the cogroup descend from the same rows.
         return spread(copied.toDF(*copied.columns), *keys).groupBy(*keys)
 
-    def best(asking: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or offered.empty:
-            return pd.DataFrame()
-        offered = offered.sort_values("id")
-        own_ids, other_ids = asking["id"].to_numpy(), offered["id"].to_numpy()
-        similarity = (np.stack(asking["vector"]) @ np.stack(offered["vector"]).T).round(_DECIMALS)
-        similarity[own_ids[:, None] == other_ids] = -np.inf
-        last = np.partition(similarity, -min(k, len(offered)), axis=1)[:, [-min(k, len(offered))]]
-        tied = (similarity == last) & np.isfinite(last)
-        rows, columns = ((similarity > last) | (tied & (tied.cumsum(axis=1) <= k))).nonzero()
-        return pd.DataFrame(
-            {"id": own_ids[rows], "neighbour_id": other_ids[columns], "similarity": similarity[rows, columns]}
-        )
-
     layout = Lookup.of(shards(visitors, "visitor_shard").join(shards(members, "member_shard"), "cell"))
     meetings = dealt(visitors, "visitor_shard", "member_shard").cogroup(
         dealt(members, "member_shard", "visitor_shard")
     )
-    return meetings.applyInPandas(best, "id bigint, neighbour_id bigint, similarity double")
+    return meetings.applyInPandas(
+        lambda asking, offered: _closest(asking, offered, k),
+        "id bigint, neighbour_id bigint, similarity double",
+    )
+
+
+def _closest(asking: pd.DataFrame, offered: pd.DataFrame, k: int) -> pd.DataFrame:
+    """For each asking vector, the offered ones above its k-th best and the first ``k`` equal to that."""
+    if asking.empty or offered.empty:
+        return pd.DataFrame()
+    offered, kth = offered.sort_values("id"), -min(k, len(offered))
+    own_ids, other_ids = asking["id"].to_numpy(), offered["id"].to_numpy()
+    similarity = (np.stack(asking["vector"]) @ np.stack(offered["vector"]).T).round(_DECIMALS)
+    similarity[own_ids[:, None] == other_ids] = -np.inf
+    last = np.partition(similarity, kth, axis=1)[:, [kth]]
+    tied = (similarity == last) & np.isfinite(last)
+    rows, columns = ((similarity > last) | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k))).nonzero()
+    return pd.DataFrame(
+        {"id": own_ids[rows], "neighbour_id": other_ids[columns], "similarity": similarity[rows, columns]}
+    )

@@ -25,6 +25,11 @@ class Folder:
         """Whether the folder holds a file of this name."""
         return self._files.exists(self._child(name))
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders in this one."""
+        entries = self._files.listStatus(self._path)
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def read(self, name: str) -> str:
         """The whole text of a file."""
         stream = self._files.open(self._child(name))

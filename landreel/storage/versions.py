@@ -6,6 +6,7 @@ ever deleted: how long superseded subfolders are kept is left to the owner of th
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,8 @@ from landreel.storage.files import Folder
 
 Manifest = dict[str, Any]
 
+_SUBFOLDER = re.compile(r"\d{8}T\d{6}-[0-9a-f]{12}")
+
 
 class Versions:
     """The manifests of one output, numbered from 1. An output has one writer at a time."""
@@ -89,3 +92,14 @@ def save_document(spark: SparkSession, path: str, document: Manifest) -> None:
 def load_document(spark: SparkSession, path: str) -> Manifest:
     """The document last stored at ``path``."""
     return Versions(spark, path).manifest()
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The subfolders that the current version does not need, for a retention rule to act on.
+
+    They are superseded or left by stopped writes. A write still in progress is listed too.
+    """
+    versions = Versions(spark, path)
+    in_use = set(_SUBFOLDER.findall(json.dumps(versions.manifest())))
+    written = filter(_SUBFOLDER.fullmatch, Folder(spark, path).subfolders())
+    return [f"{versions.path}/{name}" for name in written if name not in in_use]

@@ -130,3 +130,13 @@ def test_block_jobs(spark, tables, output):
 def test_a_query_by_name(spark, tables, output):
     run("query", "cover_transitions", tables, "--save", output)
     assert_same(load_table(spark, output), run_sql(tables, rasters_sql.COVER_TRANSITIONS))
+
+
+def test_superseded_folders_are_listed(spark, tables, output, capsys):
+    run("query", "land_preview", tables, "--save", output)
+    (first,) = Path(output).glob("2*")
+    Path(output, "not-ours").mkdir()
+    run("query", "land_preview", tables, "--save", output)
+    capsys.readouterr()
+    run("list-unused", output)
+    assert capsys.readouterr().out.split() == [str(first)]

@@ -1,4 +1,7 @@
-"""Reading real text files, and the loads and merges built on the parsers."""
+"""Reading real text files, and the loads and merges built on the parsers.
+
+The lines here are made up for the tests, and the malformed ones are so on purpose.
+"""
 
 from datetime import UTC, date, datetime
 from itertools import permutations

@@ -163,6 +163,7 @@ def test_sparse_classifier_reaches_its_minimum(spark, data_dir):
 
 
 def test_sparse_classifier_takes_huge_indices_and_constant_features(spark, output):
+    # The lines are made up for the test; the last one is malformed on purpose.
     lines = ["1 5:0.1 2147483647:3", "0 5:0.1"] * 50 + ["1 5:0.1 9:1 2147483647:3", "-1 7:1", "# note", "1 x"]
     outcome = change_model.train_sparse_classifier(text_lines(spark, lines), output)
     coefficients = dict(tuples(outcome.rows, "feature", "coefficient"))

@@ -146,6 +146,7 @@ def test_store_equals_pairing_everything_at_once(spark, output, monkeypatch):
 
 
 class TestReport:
+    # These lines and the malformed ones below are made up for the test.
     RATED = [f"{user} {movie} {3 + (user * movie) % 2}" for user in range(9) for movie in (2, 4, 5)]
 
     def report(self, spark, output, rating_lines, title_lines, strict=False):
