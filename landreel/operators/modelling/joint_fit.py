@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landreel.operators.modelling.features import WHOLE, Feature, FeatureSpace
+from landreel.operators.modelling.features import WHOLE, FeatureSpace
 from landreel.operators.modelling.linear import ElasticNet, LinearModel
 from landreel.operators.modelling.roles import Roles
 from landreel.runtime import cached, widened
@@ -55,7 +55,11 @@ def fit_jointly(
 ) -> list[LinearModel]:
     """Fit all candidates, which share one 0/1 target. A row counts ``weight`` times, if given."""
     models = [LinearModel.undecided(candidate.space) for candidate in candidates]
-    layout = _Layout.covering([candidate.space for candidate in candidates])
+    features = dict.fromkeys((f.column, f.category) for c in candidates for f in c.space.features)
+    layout = _Layout(
+        measures=[column for column, category in features if category is None],
+        indicators=[(column, category) for column, category in features if category is not None],
+    )
     searches = {i: _Search(c, layout) for i, c in enumerate(candidates) if c.space.target.deviation}
     if not searches:
         return models
@@ -79,33 +83,28 @@ def fit_jointly(
 class _Layout:
     """How rows are packed into blocks of one part each, so that passes move bytes instead of rows."""
 
-    measures: list[Feature]
-    indicators: list[Feature]
-
-    @classmethod
-    def covering(cls, spaces: Sequence[FeatureSpace]) -> Self:
-        """Room for every feature of any of the spaces."""
-        features = {feature.name: feature for space in spaces for feature in space.features}.values()
-        measures = [feature for feature in features if feature.category is None]
-        return cls(measures, [feature for feature in features if feature.category is not None])
-
-    @property
-    def names(self) -> list[str]:
-        """The features in the order of an unpacked block."""
-        return [feature.name for feature in self.measures + self.indicators]
+    measures: list[str]
+    # The column and the category of each indicator.
+    indicators: list[tuple[str, Hashable]]
 
     @property
     def columns(self) -> list[str]:
         """The columns that the features come from."""
-        return list(dict.fromkeys(feature.column for feature in self.measures + self.indicators))
+        return list(dict.fromkeys([*self.measures, *[column for column, _ in self.indicators]]))
+
+    def slot(self, column: str, category: Hashable) -> int:
+        """A feature's row in an unpacked block."""
+        if category is None:
+            return self.measures.index(column)
+        return len(self.measures) + self.indicators.index((column, category))
 
     def pack(self, inputs: DataFrame) -> DataFrame:
         """Blocks of ``numbers`` (label, weight and measures) and the indicators as ``bits``."""
 
         def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                numbers = batch[["_label", "_weight", *[f.column for f in self.measures]]].to_numpy(float).T
-                bits = np.array([batch[f.column] == f.category for f in self.indicators], bool)
+                numbers = batch[["_label", "_weight", *self.measures]].to_numpy(float).T
+                bits = np.array([batch[column] == category for column, category in self.indicators], bool)
                 bits = bits.reshape(-1, len(batch))
                 yield pd.DataFrame(
                     (key, numbers[:, at].tobytes(), np.packbits(bits[:, at]).tobytes())
@@ -154,7 +153,7 @@ class _Search:
         self._l1, self._l2 = candidate.penalty.l1 * penalised, candidate.penalty.l2 * penalised
         self._best, self._objective = math.log(rate / (1 - rate)) * ~penalised, math.inf
         self.trial = _Trial(
-            slots=list(map(layout.names.index, candidate.space.names)),
+            slots=[layout.slot(feature.column, feature.category) for feature in features],
             means=np.array([feature.mean for feature in features]),
             scales=np.array([1 / feature.deviation if feature.deviation else 0.0 for feature in features]),
             coefficients=self._best,

@@ -1,6 +1,6 @@
 """The good movie pairs seen as a graph: families, taste communities and closeness to one movie."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landreel.operators.graph.communities import communities
@@ -16,10 +16,10 @@ def _edges(pairs: DataFrame) -> DataFrame:
     return pairs.selectExpr("movie_a AS source", "movie_b AS target", "score AS weight")
 
 
-def _named(members: DataFrame, label: str, name: str) -> DataFrame:
-    """Add ``<name>_id``, the lowest node with the same ``label``, and ``<name>_size``."""
-    sets = members.groupBy(label).agg(F.min("node").alias(f"{name}_id"), F.count("*").alias(f"{name}_size"))
-    return lookup_join(members, sets, label)
+def _named(members: DataFrame, label: str, name: str, *more: Column) -> DataFrame:
+    """Add ``<name>_id``, the lowest node with the same ``label``, ``<name>_size`` and ``more``."""
+    lowest, size = F.min("node").alias(f"{name}_id"), F.count("*").alias(f"{name}_size")
+    return lookup_join(members, members.groupBy(label).agg(lowest, size, *more), label)
 
 
 def movie_families(pairs: DataFrame) -> DataFrame:
@@ -33,7 +33,10 @@ def movie_families(pairs: DataFrame) -> DataFrame:
 
 
 def taste_communities(pairs: DataFrame) -> DataFrame:
-    """Per movie: its family, its community within that, and how many of its pairs stay inside."""
+    """Per movie: its family, its community within that, and how many of its pairs stay inside.
+
+    A family in which half of all possible pairs are good is tightly knit already, and stays whole.
+    """
     edges = materialize(_edges(pairs))
     members = Lookup.of(communities(edges).select("node", "component", "community"))
     links = members.onto(directed(edges).withColumnRenamed("source", "node"), "node")
@@ -43,8 +46,14 @@ def taste_communities(pairs: DataFrame) -> DataFrame:
         .groupBy("node", "component", "community")
         .agg(F.count("*").alias("degree"), F.expr("count_if(community = target_community) AS inner_degree"))
     )
-    named = _named(_named(materialize(ties), "component", "family"), "community", "community")
-    return named.selectExpr(
+    is_tight = F.expr("2 * avg(degree) >= count(*) - 1 AS tight")
+    settled = _named(materialize(ties), "component", "family", is_tight).withColumns(
+        {
+            "community": F.expr("if(tight, component, community)"),
+            "inner_degree": F.expr("if(tight, degree, inner_degree)"),
+        }
+    )
+    return _named(settled, "community", "community").selectExpr(
         "node AS movie_id", "family_id", "community_id", "community_size", "degree", "inner_degree"
     )
 

@@ -10,6 +10,7 @@ from landreel.operators.graph.communities import communities
 from landreel.operators.graph.components import connected_components
 from landreel.operators.graph.edges import TASK_EDGES
 from landreel.operators.graph.walks import visit_shares
+from landreel.operators.similarity.families import taste_communities
 from landreel.queries import similarity
 from landreel.queries.streams_sql import STREAM_SIMILAR_MOVIES
 from tests.brute_force import flood
@@ -94,6 +95,12 @@ def test_communities_are_the_cliques_of_a_ring(spark, task_edges):
     assert len({row.component for row in found}) == 2
 
 
+def test_a_tightly_knit_family_stays_whole(spark):
+    prism = [(0, 1), (1, 2), (0, 2), (3, 4), (4, 5), (3, 5), (0, 3), (1, 4), (2, 5)]
+    pairs = frame(spark, "movie_a bigint, movie_b bigint, score double", [(*pair, 1.0) for pair in prism])
+    assert {row[1:] for row in taste_communities(pairs).collect()} == {(0, 0, 6, 3, 3)}
+
+
 def test_taste_communities_refine_the_families(spark, data_dir, good_pairs):
     found = similarity.movie_taste_communities(spark, data_dir).collect()
     around = adjacency(good_pairs)
