@@ -93,17 +93,21 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     partition a fact comes from, which also separates identical rows and is the same on a retry.
     """
     salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(task_count(facts.sparkSession)))
-    hot_keys = F.broadcast(
+    hot_keys, found = measured(
         facts.groupBy(*keys)
         .agg(F.count("*").alias("_rows"), salts.alias("_salts"))
         .where("_salts > 1")
-        .orderBy(F.desc("_rows"), *keys)
+        .orderBy(F.desc("_rows"))
         .limit(MAX_SALTED_KEYS)
-        .drop("_rows")
+        .drop("_rows"),
+        count=F.count("*"),
     )
+    if not found["count"]:
+        return facts.join(lookup, keys, how)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(hot_keys, keys, "left").withColumn("_salt", F.expr(salt)).drop("_salts")
+        marked = rows.join(F.broadcast(hot_keys), keys, "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
 
     dealt = salted(facts, "pmod(spark_partition_id(), coalesce(_salts, 1))")
     copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landreel.operators.joins import Lookup, lookup_join
-from landreel.operators.ranking import with_rank
+from landreel.operators.ranking import running_totals
 from landreel.operators.similarity.nearest import nearest_neighbours
 from landreel.runtime import materialize, measured
 
@@ -53,25 +53,18 @@ def _on_scale(rating: Column | str) -> Column:
     return F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
 
 
-def _offsets(residuals: DataFrame, side: str, ids_fit: bool) -> Lookup:
-    """Per user or movie its damped mean residual, and a ``code`` in the 32 bits that ALS allows."""
-    key = f"{side}_id"
-    offsets = residuals.groupBy(key).agg(
-        (F.sum("residual") / (F.count("*") + OFFSET_DAMPING)).alias("offset")
-    )
-    numbered = offsets.withColumn("rank", F.col(key)) if ids_fit else with_rank(offsets, [], [key])
-    return Lookup.of(numbered.selectExpr(key, "offset", f"int(rank) AS {side}_code"))
-
-
 def fit_factors(
     ratings: DataFrame, rank: int = 6, penalty: float = 0.15, iterations: int = 8, seed: int = 100
 ) -> FactorModel:
-    """Learn offsets and factors. A user's repeated ratings of a movie count once, as their mean."""
+    """Learn offsets and factors. A user's repeated ratings of a movie count once, as their mean.
+
+    ALS keeps all ratings of an id in one block. So an id with more than half a block of them is
+    fitted as several copies that share its ratings, and gets the mean of their factors.
+    """
     cells, totals = measured(
         ratings.groupBy("user_id", "movie_id").agg(F.avg(_on_scale("rating")).alias("rating")),
         count=F.count("*"),
         mean=F.avg("rating"),
-        ids_fit=F.expr("every(isnotnull(try_cast(user_id AS int)) AND isnotnull(try_cast(movie_id AS int)))"),
     )
     if not totals["count"]:
         users, movies = (
@@ -80,30 +73,50 @@ def fit_factors(
         )
         return FactorModel((LOWEST_RATING + HIGHEST_RATING) / 2, users, movies)
 
-    residuals = cells.withColumn("residual", F.col("rating") - totals["mean"])
-    offsets = {}
-    for side in ("movie", "user"):
-        offsets[side] = _offsets(residuals, side, totals["ids_fit"])
-        joined = offsets[side].onto(residuals, f"{side}_id")
-        residuals = joined.withColumn("residual", F.expr("residual - offset")).drop("offset")
-
     cores = ratings.sparkSession.sparkContext.defaultParallelism
-    blocks = min(math.ceil(totals["count"] / CELLS_PER_BLOCK), cores)
-    model = ALS(
-        userCol="user_code",
-        itemCol="movie_code",
+    block_size = max(CELLS_PER_BLOCK, math.ceil(totals["count"] / cores))
+    residuals, offsets = cells.withColumn("residual", F.col("rating") - totals["mean"]), {}
+    for key in ("movie_id", "user_id"):
+        offsets[key] = _offsets(residuals, key, block_size / 2)
+        code = F.expr("int(last_code - pmod(xxhash64(user_id, movie_id), copies))")
+        residuals = (
+            offsets[key]
+            .onto(residuals, key)
+            .withColumns({"residual": F.expr("residual - offset"), f"{key}_code": code})
+            .drop("offset", "copies", "last_code")
+        )
+
+    als = ALS(
+        userCol="user_id_code",
+        itemCol="movie_id_code",
         ratingCol="residual",
         rank=rank,
         regParam=penalty,
         maxIter=iterations,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
         seed=seed,
-    ).fit(residuals)
-    users = _with_factors(offsets["user"], model.userFactors, "user")
-    return FactorModel(totals["mean"], users, _with_factors(offsets["movie"], model.itemFactors, "movie"))
+    )
+    model = als.setNumBlocks(math.ceil(totals["count"] / block_size)).fit(residuals)
+    users = _with_factors(offsets["user_id"], model.userFactors, rank)
+    return FactorModel(totals["mean"], users, _with_factors(offsets["movie_id"], model.itemFactors, rank))
+
+
+def _offsets(residuals: DataFrame, key: str, ratings_per_copy: float) -> Lookup:
+    """Per id its damped mean residual, and the 32-bit codes up to ``last_code`` for its ``copies``."""
+    offsets, codes = measured(
+        residuals.groupBy(key).agg(
+            (F.sum("residual") / (F.count("*") + OFFSET_DAMPING)).alias("offset"),
+            F.ceil(F.count("*") / ratings_per_copy).alias("copies"),
+        ),
+        can_be_ids=F.expr(f"every(copies = 1 AND try_cast({key} AS int) IS NOT NULL)"),
+    )
+    if codes["can_be_ids"]:
+        return Lookup.of(offsets.withColumn("last_code", F.col(key)))
+    numbered = running_totals(offsets, [], [key], ["copies"])
+    return Lookup.of(numbered.selectExpr(*offsets.columns, "copies_so_far AS last_code"))
 
 
-def _with_factors(offsets: Lookup, factors: DataFrame, side: str) -> DataFrame:
-    coded = factors.selectExpr(f"id AS {side}_code", "CAST(features AS array<double>) AS factors")
-    return materialize(offsets.onto(coded, f"{side}_code").select(f"{side}_id", "offset", "factors"))
+def _with_factors(offsets: Lookup, factors: DataFrame, rank: int) -> DataFrame:
+    key = offsets.rows.columns[0]
+    copies = offsets.rows.withColumn("id", F.expr("explode(sequence(last_code - copies + 1, last_code))"))
+    mean = F.array(*[F.avg(F.col("features")[at]) for at in range(rank)]).alias("factors")
+    return materialize(copies.join(factors, "id").groupBy(key, "offset").agg(mean))

@@ -93,9 +93,9 @@ class Table:
         untouched = join_null_safe(rows, newest, key, "left_anti")
         return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED, _ORDER))
 
-    def last_appended(self) -> DataFrame:
-        """The rows of the latest append."""
-        manifest = self._versions.manifest()
+    def appended_in(self, version: int) -> DataFrame:
+        """The rows of the append that made this version."""
+        manifest = self._versions.manifest(version)
         return self._scan(manifest, manifest["base"][-1:], StructType.fromJson(manifest["schema"]))
 
     def replace(self, rows: DataFrame, describe: Describe = dict) -> None:

@@ -9,8 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from landreel.operators.similarity import nearest
-from landreel.operators.similarity.factors import fit_factors
+from landreel.operators.similarity import factors, nearest
 from landreel.operators.similarity.neighbours import Thresholds, all_pairs, correlated_neighbours
 from landreel.operators.similarity.pairs import (
     PAIR,
@@ -139,6 +138,7 @@ def test_store_equals_pairing_everything_at_once(spark, output, monkeypatch):
     columns = ["movie_a", "movie_b", "score", "strength"]
     assert_same(store.similarities().select(columns), all_pairs(deliveries[0]).select(columns))
 
+    Table(spark, f"{output}/cells").compact()
     store.add(deliveries[2], Delivery("c"))
     store.add(deliveries[1], Delivery("b"))
     at_once = all_pairs(frame(spark, RATINGS, ratings))
@@ -204,14 +204,18 @@ def test_factors_beat_the_mean_on_held_out_ratings(spark, data_dir, output):
     assert_same(again.select(predictions.columns), predictions)
 
 
-def test_factor_neighbours_recover_planted_tastes_under_huge_ids(spark):
+@pytest.mark.parametrize(("first_id", "cells_per_block"), [(2**40, 100_000), (0, 1)])
+def test_factors_recover_planted_tastes_with_huge_ids_or_a_split_hit(
+    spark, monkeypatch, first_id, cells_per_block
+):
+    monkeypatch.setattr(factors, "CELLS_PER_BLOCK", cells_per_block)
     random = np.random.default_rng(10)
     ratings = [
-        (2**50 + user, 2**40 + movie, 5.0 if user % 3 == movie % 3 else 1.5)
-        for user in range(600)
-        for movie in random.choice(60, 15, replace=False).tolist()
+        (first_id + user, first_id + movie, 5.0 if user % 3 == movie % 3 else 1.5)
+        for user in range(1500)
+        for movie in {0, *random.choice(60, 6, replace=False).tolist()}
     ]
-    found = fit_factors(frame(spark, RATINGS, ratings)).similar_movies(10).toPandas()
+    found = factors.fit_factors(frame(spark, RATINGS, ratings)).similar_movies(10).toPandas()
     assert len(found) == 600
     assert (found["movie_id"] % 3 == found["neighbour_id"] % 3).all()
 
