@@ -16,8 +16,8 @@ from landreel.sources.cover import (
     POSITION,
     block_cells,
     block_tiles,
-    by_tile,
     current_blocks,
+    current_by_tile,
     is_developed,
     of_year,
 )
@@ -28,7 +28,7 @@ _BLOCK = ["block_x", "block_y"]
 def cells_in_box(blocks: DataFrame, box: Box) -> DataFrame:
     """The current cells whose centre lies in the box. Only the blocks around it are read."""
     near = blocks.where(COVER_GRID.around(box).coarsened(BLOCK_SIZE).condition(*_BLOCK))
-    return mask(block_tiles(current_blocks(near)), COVER_GRID, box).cells("cell_x", "cell_y", "land_cover")
+    return mask(block_tiles(near), COVER_GRID, box).cells("cell_x", "cell_y", "land_cover")
 
 
 def aggregate_cover(blocks: DataFrame, factor: int = 10) -> DataFrame:
@@ -40,7 +40,7 @@ def aggregate_cover(blocks: DataFrame, factor: int = 10) -> DataFrame:
     coarse = [floor_div(F.col(f"cell_{axis}"), factor).alias(f"coarse_{axis}") for axis in "xy"]
     developed = F.sum(F.when(is_developed(F.col("land_cover")), F.col("count")).otherwise(0))
     return (
-        block_cells(by_tile(current_blocks(blocks)))
+        block_cells(current_by_tile(blocks))
         .groupBy("map_year", *coarse, "land_cover")
         .count()
         .groupBy("map_year", "coarse_x", "coarse_y")

@@ -10,7 +10,7 @@ from landreel.operators.ranking import running_totals
 from landreel.operators.raster.distance import cells_with_distance
 from landreel.operators.raster.patches import connected_patches
 from landreel.runtime import materialize
-from landreel.sources.cover import COVER_GRID, block_tiles, current_blocks, is_developed, of_year
+from landreel.sources.cover import COVER_GRID, block_tiles, is_developed, of_year
 
 _DISTANCE = "developped_dist"
 _ROLES = Roles(covariates=(_DISTANCE, "land_cover"))
@@ -20,7 +20,7 @@ class MapPair:
     """The current maps of two years, tiled and materialized once for all that is derived from them."""
 
     def __init__(self, blocks: DataFrame, earlier: int, later: int):
-        tiles = materialize(block_tiles(current_blocks(of_year(blocks, earlier, later))).frame())
+        tiles = materialize(block_tiles(of_year(blocks, earlier, later)).frame())
         self._earlier, self._later = of_year(tiles, earlier), of_year(tiles, later)
 
     def observations(self) -> DataFrame:

@@ -19,13 +19,7 @@ from landreel.operators.raster.resample import pyramid
 from landreel.plans.cover_layers import mercator_cover
 from landreel.plans.loading import set_aside
 from landreel.runtime import together
-from landreel.sources.cover import (
-    COVER_GRID,
-    HECTARES_PER_CELL,
-    block_tiles,
-    current_blocks,
-    of_year,
-)
+from landreel.sources.cover import COVER_GRID, HECTARES_PER_CELL, block_tiles, of_year
 from landreel.storage.table import Table, clustered, save_table
 
 
@@ -38,7 +32,7 @@ def _fruitless(areas: DataFrame, results: DataFrame) -> DataFrame:
 
 def measure_areas(blocks: DataFrame, areas: DataFrame, output: str) -> DataFrame:
     """Write the land ``cover`` in each area's box per map year, and list the areas ``skipped``."""
-    tiles = block_tiles(current_blocks(blocks)).frame()
+    tiles = block_tiles(blocks).frame()
     counts = class_counts(tiles, COVER_GRID, areas, "map_year")
     measures = counts.withColumn("hectares", F.col("cells") * HECTARES_PER_CELL)
     cover = save_table(with_share(measures, "cells", ["area_id", "map_year"]), f"{output}/cover")
@@ -49,7 +43,7 @@ def measure_areas(blocks: DataFrame, areas: DataFrame, output: str) -> DataFrame
 def cut_outlines(blocks: DataFrame, year: int, areas: DataFrame, output: str) -> DataFrame:
     """Write the ``cutouts`` of a map by each outline, sorted by area, and list those ``skipped``."""
     spark = blocks.sparkSession
-    tiles = block_tiles(current_blocks(of_year(blocks, year))).frame()
+    tiles = block_tiles(of_year(blocks, year)).frame()
     pieces = clustered(outline_cutouts(tiles, COVER_GRID, areas).frame(), "area_id", *TILE)
     unusable = areas.where(~has_outline()).select("area_id", "area_name")
     cutouts = Table(spark, f"{output}/cutouts")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from landreel.functions.numbers import floor_div
 from landreel.functions.projection import ALBERS
+from landreel.operators.joins import Lookup
 from landreel.operators.ranking import top_per_group
 from landreel.operators.raster.grid import TILE_SIZE, Grid
 from landreel.operators.raster.piece import TILE, Piece, with_nodata
@@ -28,6 +29,7 @@ HECTARES_PER_CELL = 0.09
 # The classes of developed land run from open space to high intensity.
 FIRST_DEVELOPED, LAST_DEVELOPED = 21, 24
 MAX_MAP_YEARS = 1000
+MAX_SHUFFLED_ISSUES = 16
 
 
 def is_developed(classes: Column | np.ndarray) -> Column | np.ndarray:
@@ -74,16 +76,26 @@ def block_cells(current: DataFrame) -> DataFrame:
     )
 
 
-def by_tile(current: DataFrame) -> DataFrame:
-    """Bring the blocks of each year and tile together."""
-    per_side = TILE_SIZE // BLOCK_SIZE
-    tile = {f"tile_{axis}": floor_div(F.col(f"block_{axis}"), per_side) for axis in "xy"}
-    placed = current.select(*POSITION, F.coalesce("cells", F.array()).alias("cells"))
-    return spread(placed.withColumns(tile), "map_year", *TILE).sortWithinPartitions("map_year", *TILE)
+def current_by_tile(blocks: DataFrame) -> DataFrame:
+    """Like ``current_blocks``, with the blocks of each year and tile together, in a single shuffle.
+
+    A scan of the positions alone finds any that were issued very often. Only those are reduced to
+    their latest issue beforehand, so that no task receives a pile of copies.
+    """
+    issues = blocks.groupBy(*POSITION).count()
+    crowded = Lookup.of(issues.where(F.col("count") > MAX_SHUFFLED_ISSUES).drop("count"))
+    thinned = crowded.onto(blocks, POSITION, "left_anti").unionByName(
+        current_blocks(crowded.onto(blocks, POSITION, "left_semi"))
+    )
+    tile = {f"tile_{axis}": floor_div(F.col(f"block_{axis}"), TILE_SIZE // BLOCK_SIZE) for axis in "xy"}
+    key = ["map_year", *TILE]
+    gathered = spread(thinned.withColumns(tile), *key)
+    latest = top_per_group(gathered, [*key, "block_x", "block_y"], [F.desc("block_id")], 1)
+    return latest.sortWithinPartitions(*key).select(*POSITION, F.coalesce("cells", F.array()).alias("cells"))
 
 
-def block_tiles(current: DataFrame, nodata_as: int | None = None) -> Raster:
-    """Recut current blocks into tiles of the map's own grid, labelled with their ``map_year``.
+def block_tiles(blocks: DataFrame, nodata_as: int | None = None) -> Raster:
+    """Recut the latest issues into tiles of the map's own grid, labelled with their ``map_year``.
 
     With ``nodata_as``, the NoData inside a block becomes that value, to tell it from no block.
     """
@@ -95,7 +107,7 @@ def block_tiles(current: DataFrame, nodata_as: int | None = None) -> Raster:
             for (year, x, y), values in zip(positions, squares, strict=True):
                 yield Piece(x * BLOCK_SIZE, y * BLOCK_SIZE, values, {"map_year": year})
 
-    blocks = Raster(by_tile(current), read, {"map_year": "int"})
+    blocks = Raster(current_by_tile(blocks), read, {"map_year": "int"})
     return blocks.map_partitions(lambda pieces: merge_runs(pieces, ["map_year"]))
 
 

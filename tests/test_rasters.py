@@ -101,7 +101,7 @@ def test_a_box_in_metres_includes_its_edges_and_prunes_the_scan(blocks):
 
 
 def test_masking_twice_equals_masking_once(blocks):
-    once = mask(block_tiles(current_blocks(blocks)), COVER_GRID, DEFAULT_BOX)
+    once = mask(block_tiles(blocks), COVER_GRID, DEFAULT_BOX)
     assert_same(mask(once, COVER_GRID, DEFAULT_BOX).frame(), once.frame())
 
 
