@@ -1,4 +1,4 @@
-"""NumPy helpers for expanding many ranges at once, in steps of bounded size."""
+"""NumPy helpers for the work within one tile or batch."""
 
 import numpy as np
 
@@ -12,3 +12,17 @@ def budgeted_slices(costs: np.ndarray, budget: int) -> list[slice]:
     """Cut a sequence into slices that exceed ``budget`` by at most their first element's cost."""
     cuts = (np.flatnonzero(np.diff(costs.cumsum() // budget)) + 1).tolist()
     return list(map(slice, [0, *cuts], [*cuts, len(costs)]))
+
+
+def lowest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``count - 1`` and edges held in arrays, the lowest node each one reaches."""
+    root = np.arange(count)
+    while True:
+        first, second = root[first], root[second]
+        apart = first != second
+        if not apart.any():
+            return root
+        first, second = first[apart], second[apart]
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+        while not np.array_equal(higher := root[root], root):
+            root = higher

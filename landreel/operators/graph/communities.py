@@ -1,107 +1,90 @@
 """Communities of high modularity within each connected component of a weighted graph.
 
 Modularity is taken against the component's own weight, so components are independent of each other
-and adding unrelated data never coarsens a community. Components of bounded size are divided side by
-side with the Louvain method (Blondel et al., 2008). A larger one is first shrunk by distributed
-steps in which nodes join the neighbour that raises modularity most.
+and adding unrelated data never coarsens a community. The method is Louvain's (Blondel et al., 2008)
+with simultaneous moves (Hamann et al., 2018). Nodes move between communities, the communities become
+the nodes of a coarser graph, and on the way back every node may leave the group it was merged into.
 """
 
-from collections import defaultdict
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landreel.operators.graph.components import connected_components
-from landreel.operators.graph.edges import TASK_EDGES, directed, merge_nodes
+from landreel.operators.graph.edges import directed, merge_nodes
 from landreel.operators.joins import Lookup, lookup_join
-from landreel.runtime import materialize, spread, staged
+from landreel.runtime import materialize, observed, staged
 
-_MIN_GAIN = 1e-9
+# Moves that are still open after this many sweeps are left to the next level and the way back.
+SWEEPS_PER_LEVEL = 8
+# Gains are compared at this many decimals, so that the order of summation decides nothing.
+GAIN_DECIMALS = 9
 
 
-def communities(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` and ``community`` for every node; both are named after some node."""
-    edges = materialize(edges)
-    components = Lookup.of(connected_components(edges, task_edges))
-    links = components.renamed("source", "component").onto(directed(edges), "source")
-    return components.onto(_divide(links, task_edges, 0), "node")
-
-
-def _divide(links: DataFrame, task_edges: int, step: int) -> DataFrame:
-    """``links`` run in both directions; a loop holds the weight inside a merged node."""
-    links = staged(links)
-    oversized = Lookup.of(
-        links.groupBy("component")
-        .agg(F.count("*").alias("links"), F.sum("weight").alias("total"))
-        .where(F.col("links") > 2 * task_edges)
-        .drop("links")
+    edges = materialize(edges.where("source != target"))
+    links = directed(edges)
+    degrees = links.groupBy(F.expr("source AS node")).agg(F.sum("weight").alias("degree"))
+    nodes = staged(degrees.join(connected_components(edges), "node"))
+    totals = nodes.groupBy("component").agg(F.sum("degree").alias("total"))
+    alone = lookup_join(nodes, totals, "component").selectExpr("node", "degree", "total", "node AS community")
+    divided = _divide(links, Lookup.of(alone), 0)
+    return divided.onto(nodes, "node").select("node", "component", "community")
+
+
+def _divide(links: DataFrame, alone: Lookup, level: int) -> Lookup:
+    """Group the nodes of ``alone``, which have a ``degree`` and their component's ``total`` degree."""
+    grouped = _move_nodes(links, alone, level)
+    if grouped is alone:
+        return alone
+    groups = grouped.rows.groupBy("community").agg(F.sum("degree").alias("degree"), F.max("total").alias("total"))
+    coarse_links = (
+        merge_nodes(links, grouped.reduced(lambda rows: rows.select("node", "community")))
+        .where("source != target")
+        .groupBy("source", "target")
+        .agg(F.sum("weight").alias("weight"))
     )
-    settled = (
-        spread(oversized.onto(links, "component", "left_anti"), "component")
-        .groupBy("component")
-        .applyInPandas(_louvain, "node bigint, community bigint")
+    coarse_alone = Lookup.of(groups.withColumn("node", F.col("community")))
+    coarse = _divide(staged(coarse_links), coarse_alone, level + 1)
+    mergers = coarse.reduced(lambda rows: rows.selectExpr("node AS community", "community AS merged"))
+    merged = mergers.onto(grouped.rows, "community").selectExpr("node", "degree", "total", "merged AS community")
+    return _move_nodes(links, Lookup.of(merged), -1 - level)
+
+
+def _move_nodes(links: DataFrame, members: Lookup, seed: int) -> Lookup:
+    """Let nodes move to the community that suits them best; ``members`` itself if none wants to."""
+    for sweep in range(SWEEPS_PER_LEVEL):
+        toss = f"{seed}, {sweep}"
+        # Between two communities nodes move in one direction only, so that neighbours cannot swap
+        # places, and a few sit out, so that nodes with equal ties do not swing back and forth together.
+        moves = f"xxhash64(choice, {toss}) < xxhash64(community, {toss}) AND xxhash64({toss}, node) % 8 != 0"
+        choices, seen = observed(_choices(links, members), restless=F.expr("count_if(choice != community)"))
+        moved = Lookup.of(
+            choices.selectExpr("node", "degree", "total", f"if({moves}, choice, community) AS community")
+        )
+        if not moved.count or not seen.get["restless"]:
+            break
+        members = moved
+    return members
+
+
+def _choices(links: DataFrame, members: Lookup) -> DataFrame:
+    """Add each node's ``choice``: the community in which it adds most to modularity, its own on a tie."""
+    homes = members.reduced(lambda rows: rows.selectExpr("node AS target", "community AS option"))
+    volumes = members.reduced(
+        lambda rows: rows.groupBy(F.expr("community AS option")).agg(F.sum("degree").alias("volume"))
     )
-    if not oversized.count:
-        return settled
-
-    large = oversized.onto(links, "component")
-    choices = materialize(_best_neighbours(large))
-    if choices.where("choice IS NOT NULL").isEmpty():
-        return settled.unionByName(choices.selectExpr("node", "node AS community"))
-    # A coin toss lets a node either move or be moved to, so that merges cannot chain or swap.
-    moves = f"xxhash64(node, {step}) < 0 AND choice IS NOT NULL AND xxhash64(choice, {step}) >= 0"
-    leaders = Lookup.of(choices.selectExpr("node", f"if({moves}, choice, node) AS leader"))
-    merged = (
-        merge_nodes(large, leaders)
-        .groupBy("component", "source", "target")
-        .agg(F.sum("weight").alias("weight"))
+    ties = (
+        homes.onto(links, "target")
+        .selectExpr("source AS node", "option", "weight")
+        .union(members.rows.selectExpr("node", "community", "0d"))
+        .groupBy("node", "option")
+        .agg(F.sum("weight").alias("tie"))
+    )
+    others = "volume - if(option = community, degree, 0)"
+    gain = f"round(tie - degree * ({others}) / total, {GAIN_DECIMALS})"
+    return (
+        members.onto(volumes.onto(ties, "option"), "node")
+        .groupBy("node", "degree", "total", "community")
+        .agg(F.expr(f"max_by(option, struct({gain}, option = community, xxhash64(option))) AS choice"))
     )
-    of_leaders = _divide(merged, task_edges, step + 1).withColumnRenamed("node", "leader")
-    return settled.unionByName(lookup_join(leaders.rows, of_leaders, "leader").drop("leader"))
-
-
-def _best_neighbours(links: DataFrame) -> DataFrame:
-    """Per ``node`` the ``choice`` of neighbour whose merger gains most, or null if none gains."""
-    degrees = Lookup.of(links.groupBy("source").agg(F.sum("weight")))
-    for end in ("source", "target"):
-        links = degrees.renamed(end, f"{end}_degree").onto(links, end)
-    gains = links.withColumn("gain", F.expr("weight - source_degree * target_degree / total"))
-    option = f"if(source != target AND gain > {_MIN_GAIN}, struct(gain, target), NULL)"
-    return gains.groupBy(F.expr("source AS node")).agg(F.expr(f"max({option}).target AS choice"))
-
-
-def _louvain(links: pd.DataFrame) -> pd.DataFrame:
-    nodes = np.unique(links["source"])
-    community = pd.Series(nodes, index=nodes)
-    while True:
-        ends = [links["source"].map(community), links["target"].map(community)]
-        moved = _move_nodes(links["weight"].groupby(ends).sum())
-        if len(set(moved.values())) == len(moved):
-            return pd.DataFrame({"node": nodes, "community": community.to_numpy()})
-        community = community.map(moved)
-
-
-def _move_nodes(weights: pd.Series) -> dict[int, int]:
-    """Move one node at a time to the community that suits it best, until all are content."""
-    neighbours = defaultdict(dict)
-    for (source, target), weight in weights.items():
-        neighbours[source][target] = weight
-    degree = {node: sum(around.values()) for node, around in neighbours.items()}
-    home = {node: node for node in degree}
-    volume, total = dict(degree), sum(degree.values())
-    restless = True
-    while restless:
-        restless = False
-        for node, around in neighbours.items():
-            volume[home[node]] -= degree[node]
-            pull = defaultdict(float, {home[node]: 0.0})
-            for other, weight in around.items():
-                pull[home[other]] += weight if other != node else 0.0
-            gain = {place: tie - volume[place] * degree[node] / total for place, tie in pull.items()}
-            best = max(gain, key=gain.get)
-            if gain[best] > gain[home[node]] + _MIN_GAIN:
-                home[node], restless = best, True
-            volume[home[node]] += degree[node]
-    return home

@@ -1,66 +1,41 @@
-"""Connected components by randomised merging (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by local contraction (Łącki, Mirrokni and Włodarczyk, 2018)."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landreel.operators.graph.edges import TASK_EDGES, directed, merge_nodes
+from landreel.operators.graph.edges import directed, merge_nodes
 from landreel.operators.joins import Lookup, lookup_join
-from landreel.runtime import counted
+from landreel.runtime import counted, staged
 
 
-def lowest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For nodes 0 to ``count - 1`` and edges held in arrays, the lowest node each one reaches."""
-    root = np.arange(count)
-    while True:
-        first, second = root[first], root[second]
-        apart = first != second
-        if not apart.any():
-            return root
-        first, second = first[apart], second[apart]
-        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
-
-
-def _label_remainder(edges: pa.Table) -> pa.Table:
-    ends = np.stack([edges["source"].to_numpy(), edges["target"].to_numpy()])
-    nodes, indices = np.unique(ends, return_inverse=True)
-    return pa.table({"node": nodes, "component": nodes[lowest_connected(len(nodes), *indices)]})
-
-
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node with an edge to another; a component is named after
     one of its nodes.
 
-    In each step every node joins the lowest-hashing node around it. That removes a constant share
-    of the nodes whatever the graph's shape, so long chains cost no more than compact clusters, and
-    a giant component is never gathered in one place.
+    In each step every node joins the lowest-hashing node within two edges of it. That removes a
+    constant share of the nodes whatever the graph's shape, and a star or a clique at once. A giant
+    component is never gathered in one place.
     """
-    return _components(edges.select("source", "target").where("source != target"), task_edges, 0)
+    return _components(staged(edges.select("source", "target").where("source != target")), 0)
 
 
-def _components(edges: DataFrame, task_edges: int, step: int) -> DataFrame:
-    edges, count = counted(edges)
-    if count <= task_edges:
-        remainder = edges.groupBy(F.lit("all").alias("remainder"))
-        return remainder.applyInArrow(_label_remainder, "node bigint, component bigint")
+def _components(edges: DataFrame, step: int) -> DataFrame:
+    def lowest(offers: DataFrame) -> Lookup:
+        chosen = F.min_by("leader", F.xxhash64("leader", F.lit(step))).alias("leader")
+        return Lookup.of(offers.groupBy(F.col("source").alias("node")).agg(chosen))
 
-    lower = f"if(xxhash64(source, {step}) < xxhash64(target, {step}), source, target)"
-    leaders = Lookup.of(
-        directed(edges)
-        .selectExpr("source AS node", f"{lower} AS leader")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(leader, xxhash64(leader, {step})) AS leader"))
-    )
-    merged = (
+    links = directed(edges)
+    adjacent = lowest(links.selectExpr("source", "explode(array(source, target)) AS leader"))
+    leaders = lowest(adjacent.renamed("target", "leader").onto(links, "target"))
+    merged, remaining = counted(
         merge_nodes(edges, leaders)
         .where("source != target")
         .selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         .distinct()
     )
-    of_leaders = _components(merged, task_edges, step + 1).withColumnRenamed("node", "leader")
+    if not remaining:
+        return leaders.rows.toDF("node", "component")
+    of_leaders = _components(merged, step + 1).withColumnRenamed("node", "leader")
     return lookup_join(leaders.rows, of_leaders, "leader", "left").selectExpr(
         "node", "coalesce(component, leader) AS component"
     )

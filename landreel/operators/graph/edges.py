@@ -8,10 +8,6 @@ from pyspark.sql import DataFrame
 
 from landreel.operators.joins import Lookup
 
-# A graph that has been counted at no more edges than this is finished in a single task, where a
-# step takes microseconds instead of a shuffle.
-TASK_EDGES = 200_000
-
 
 def directed(edges: DataFrame) -> DataFrame:
     """Each edge in both directions."""

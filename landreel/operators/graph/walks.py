@@ -3,15 +3,13 @@
 import math
 from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landreel.operators.graph.components import connected_components
-from landreel.operators.graph.edges import TASK_EDGES, directed
+from landreel.operators.graph.edges import directed
 from landreel.operators.joins import Lookup, lookup_join
-from landreel.runtime import counted, materialize
+from landreel.runtime import materialize, staged
 
 
 def _blend_weights(damping: float, tolerance: float) -> Iterator[float]:
@@ -28,60 +26,32 @@ def _blend_weights(damping: float, tolerance: float) -> Iterator[float]:
         yield weight
 
 
-def visit_shares(
-    edges: DataFrame,
-    start: int,
-    restart: float = 0.15,
-    tolerance: float = 1e-12,
-    task_edges: int = TASK_EDGES,
-) -> DataFrame:
+def visit_shares(edges: DataFrame, start: int, restart: float = 0.15, tolerance: float = 1e-12) -> DataFrame:
     """``node`` and long-run ``visit_share`` for every node that can be reached from ``start``.
 
     The walker returns to the start with chance ``restart``, and otherwise follows an edge chosen
     in proportion to its weight. A start without edges gives no rows.
     """
-    edges = materialize(edges)
-    components = materialize(connected_components(edges, task_edges))
-    own = components.where(F.col("node") == start).select("component").scalar()
-    reachable = components.where(F.col("component") == own).selectExpr("node AS source")
-    links = directed(edges)
-    totals = links.groupBy("source").agg(F.sum("weight").alias("total")).join(reachable, "source")
-    moves, count = counted(
-        lookup_join(links, totals, "source").select(
-            "source", "target", ((1 - restart) * F.col("weight") / F.col("total")).alias("chance")
-        )
-    )
-    weights = list(_blend_weights(1 - restart, tolerance))
-    iterate = _iterate_in_task if count <= 2 * task_edges else _iterate_with_joins
-    shares = iterate(moves, start, restart, weights)
-    return shares.select("node", F.greatest("share", F.lit(0.0)).alias("visit_share"))
-
-
-def _iterate_with_joins(moves: DataFrame, start: int, restart: float, weights: list[float]) -> DataFrame:
+    moves = _reachable_moves(materialize(edges), start)
     at_start = (F.col("source") == start).cast("double")
-    nodes = moves.select("source").distinct()
-    state = Lookup.of(nodes.withColumns({"share": at_start, "before": at_start}))
-    for weight in weights:
+    state = Lookup.of(moves.select("source").distinct().withColumns({"share": at_start, "before": at_start}))
+    for weight in _blend_weights(1 - restart, tolerance) if state.count else ():
         flows = state.onto(moves, "source").selectExpr("target AS source", "share * chance AS flow")
-        stepped = F.sum("flow") + restart * at_start
+        stepped = (1 - restart) * F.sum("flow") + restart * at_start
         blended = weight * stepped + (1 - weight) * F.sum("before")
         state = Lookup.of(
             flows.unionByName(state.rows, allowMissingColumns=True)
             .groupBy("source")
             .agg(blended.alias("share"), F.sum("share").alias("before"))
         )
-    return state.rows.selectExpr("source AS node", "share")
-
+    return state.rows.selectExpr("source AS node", "greatest(share, 0d) AS visit_share")
 
-def _iterate_in_task(moves: DataFrame, start: int, restart: float, weights: list[float]) -> DataFrame:
-    def iterate(table: pa.Table) -> pa.Table:
-        nodes, sources = np.unique(table["source"].to_numpy(), return_inverse=True)
-        targets = np.searchsorted(nodes, table["target"].to_numpy())
-        chances = table["chance"].to_numpy()
-        share = before = at_start = (nodes == start).astype(float)
-        for weight in weights:
-            stepped = np.bincount(targets, share[sources] * chances) + restart * at_start
-            share, before = weight * stepped + (1 - weight) * before, share
-        return pa.table({"node": nodes, "share": share})
 
-    return moves.groupBy(F.lit("all").alias("graph")).applyInArrow(iterate, "node bigint, share double")
+def _reachable_moves(edges: DataFrame, start: int) -> DataFrame:
+    """The ``chance`` of going from ``source`` to ``target``, within the component of ``start``."""
+    components = materialize(connected_components(edges))
+    own = components.where(F.col("node") == start).select("component").scalar()
+    reachable = components.where(F.col("component") == own).selectExpr("node AS source")
+    links = directed(edges)
+    totals = links.groupBy("source").agg(F.sum("weight").alias("total")).join(reachable, "source")
+    return staged(lookup_join(links, totals, "source").selectExpr("source", "target", "weight / total AS chance"))

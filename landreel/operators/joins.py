@@ -1,12 +1,12 @@
 """Joins that stay balanced when a single key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
 from landreel.runtime import measured, task_count
 
@@ -30,6 +30,14 @@ def _byte_size(value: Column, data_type: DataType) -> Column | int:
     return 8
 
 
+def _is_hashable(data_type: DataType) -> bool:
+    if isinstance(data_type, StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return _is_hashable(data_type.elementType)
+    return not isinstance(data_type, MapType | VariantType)
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of a join, materialized and measured.
@@ -61,6 +69,10 @@ class Lookup:
         """The same lookup under other column names."""
         return replace(self, rows=self.rows.toDF(*names))
 
+    def reduced(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """A projection, selection or aggregate of this lookup, which is no larger than it."""
+        return replace(self, rows=step(self.rows))
+
     def onto(self, facts: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """``facts`` joined with this lookup; ``how`` is inner or one of the left joins."""
         keys = [on] if isinstance(on, str) else list(on)
@@ -89,8 +101,9 @@ def with_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A shuffle join that deals the facts of each hot key over several tasks.
 
-    The lookup rows of those keys are copied to each of the tasks. The salt is the number of the
-    partition a fact comes from, which also separates identical rows and is the same on a retry.
+    The lookup rows of those keys are copied to each of the tasks. The salt hashes a fact's values,
+    which splits a key that arrives in one partition, and that partition's number, which splits
+    identical rows. Both are the same on a retry.
     """
     salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(task_count(facts.sparkSession)))
     hot_keys, found = measured(
@@ -105,12 +118,13 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     if not found["count"]:
         return facts.join(lookup, keys, how)
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.join(F.broadcast(hot_keys), keys, "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_salts")
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt).drop("_salts")
 
-    dealt = salted(facts, "pmod(spark_partition_id(), coalesce(_salts, 1))")
-    copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    values = [field.name for field in facts.schema if _is_hashable(field.dataType)]
+    ways = F.coalesce("_salts", F.lit(1))
+    dealt = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *values), ways))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landreel.operators.graph.components import connected_components, lowest_connected
+from landreel.functions.arrays import lowest_connected
+from landreel.operators.graph.components import connected_components
 from landreel.operators.raster.grid import TILE_SIZE
 from landreel.operators.raster.piece import Piece
 from landreel.operators.raster.raster import Raster, band, with_band

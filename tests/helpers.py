@@ -2,7 +2,7 @@
 
 import io
 from collections.abc import Iterable
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -56,3 +56,15 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

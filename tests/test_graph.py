@@ -1,4 +1,4 @@
-"""The graph algorithms, with their distributed steps forced by a tiny limit on a task's edges."""
+"""The graph algorithms against searches and linear algebra in memory."""
 
 from collections import defaultdict
 from itertools import combinations
@@ -8,7 +8,6 @@ import pytest
 
 from landreel.operators.graph.communities import communities
 from landreel.operators.graph.components import connected_components
-from landreel.operators.graph.edges import TASK_EDGES
 from landreel.operators.graph.walks import visit_shares
 from landreel.operators.similarity.families import taste_communities
 from landreel.queries import similarity
@@ -54,8 +53,7 @@ def good_pairs(data_dir) -> list[tuple]:
     return [tuple(row.values())[:3] for row in run_sql(data_dir, STREAM_SIMILAR_MOVIES).to_pylist()]
 
 
-@pytest.mark.parametrize("task_edges", [0, 40, TASK_EDGES])
-def test_components_of_a_chain_a_star_and_scattered_edges(spark, task_edges):
+def test_components_of_a_chain_a_star_and_scattered_edges(spark):
     scattered = np.random.default_rng(1).integers(5000, 5400, (220, 2)).tolist()
     edges = [
         *[(node, node + 1, 1.0) for node in range(700)],
@@ -63,17 +61,16 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark, task_edges):
         *[(a, b, 1.0) for a, b in scattered if a != b],
     ]
     around = adjacency(edges)
-    found = connected_components(frame(spark, EDGES, edges), task_edges).collect()
+    found = connected_components(frame(spark, EDGES, edges)).collect()
     assert len(found) == len(around)
     assert partition(found) == set(map(frozenset, flood(around, around.get)))
 
 
-@pytest.mark.parametrize(("task_edges", "tolerance"), [(TASK_EDGES, 1e-12), (30, 1e-6)])
-def test_walk_shares_solve_the_balance_equations(spark, task_edges, tolerance):
+def test_walk_shares_solve_the_balance_equations(spark):
     chain = [(node, node + 1, 1 + node % 3) for node in range(70)]
     edges = [*chain, (0, 2, 0.5), (1, 5, 4.0), (200, 201, 1.0)]
-    found = visit_shares(frame(spark, EDGES, edges), 1, tolerance=tolerance, task_edges=task_edges)
-    assert dict(found.collect()) == pytest.approx(solved_shares(edges, 1), abs=tolerance)
+    found = visit_shares(frame(spark, EDGES, edges), 1)
+    assert dict(found.collect()) == pytest.approx(solved_shares(edges, 1), abs=1e-12)
 
 
 def test_a_start_without_edges_gives_no_rows(spark):
@@ -85,16 +82,24 @@ def test_walk_rank_of_the_sample(spark, data_dir, good_pairs):
     assert found == pytest.approx(solved_shares(good_pairs, 50), abs=1e-11)
 
 
-@pytest.mark.parametrize("task_edges", [TASK_EDGES, 60, 0])
-def test_communities_are_the_cliques_of_a_ring(spark, task_edges):
+def test_communities_are_the_cliques_of_a_ring(spark):
     cliques = [frozenset(range(first, first + 7)) for first in range(0, 60, 10)]
     edges = [(a, b, 1.0) for clique in cliques for a, b in combinations(clique, 2)]
     edges += [(first, (first + 11) % 50, 1.0) for first in range(0, 50, 10)]
-    found = communities(frame(spark, EDGES, edges), task_edges).collect()
+    found = communities(frame(spark, EDGES, edges)).collect()
     assert partition((row.node, row.community) for row in found) == set(cliques)
     assert len({row.component for row in found}) == 2
 
 
+def test_communities_recover_noisy_planted_groups(spark):
+    chance = np.random.default_rng(3)
+    pairs = combinations(range(300), 2)
+    edges = [(a, b, 1.0) for a, b in pairs if chance.random() < (0.3 if a // 50 == b // 50 else 0.03)]
+    found = partition(communities(frame(spark, EDGES, edges)).select("node", "community").collect())
+    assert found == partition((node, node // 50) for node in range(300))
+    assert modularity(edges, found) >= 0.48
+
+
 def test_a_tightly_knit_family_stays_whole(spark):
     prism = [(0, 1), (1, 2), (0, 2), (3, 4), (4, 5), (3, 5), (0, 3), (1, 4), (2, 5)]
     pairs = frame(spark, "movie_a bigint, movie_b bigint, score double", [(*pair, 1.0) for pair in prism])

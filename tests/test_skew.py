@@ -7,11 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from landreel.operators import joins
-from landreel.operators.joins import Lookup, lookup_join
+from landreel.operators.joins import Lookup, lookup_join, salted_join
 from landreel.operators.ranking import running_totals, top_per_group, with_rank
 from landreel.queries import forecasts, forecasts_sql, loading, loading_sql, similarity, similarity_sql
-from landreel.runtime import shared_folder
-from tests.helpers import assert_same, frame, plan_of, run_sql
+from landreel.runtime import shared_folder, staged
+from tests.helpers import assert_same, frame, plan_of, run_sql, spark_settings
 
 
 @pytest.fixture
@@ -35,6 +35,15 @@ def test_a_salted_join_equals_a_plain_one(spark, facts, how):
     assert_same(salted, facts.join(lookup, "key", how))
 
 
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_a_hot_key_from_a_single_partition_is_dealt_out(spark, facts):
+    lookup = spark.range(700).selectExpr("id AS key").hint("merge")
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(staged(facts.coalesce(1)), lookup, ["key"], "inner")
+        tasks = joined.select("key", F.spark_partition_id()).distinct().collect()
+    assert sum(key == 0 for key, _ in tasks) > 3
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
