@@ -1,6 +1,6 @@
 """Byte streams for tasks that read or write files piece by piece."""
 
-from urllib.parse import urlsplit
+from urllib.parse import quote, unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -12,7 +12,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     address = urlsplit(uri)
     scheme = _ARROW_SCHEMES.get(address.scheme, address.scheme)
-    return fs.FileSystem.from_uri(f"{scheme}://{address.netloc}{address.path}")
+    return fs.FileSystem.from_uri(f"{scheme}://{address.netloc}{quote(unquote(address.path))}")
 
 
 def open_to_read(uri: str) -> pa.NativeFile:
