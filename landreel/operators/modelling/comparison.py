@@ -1,6 +1,5 @@
-"""Analyses that fit many variants of the classifier: by penalty, by covariate and by region."""
+"""Analyses that fit many variants of the classifier: by penalty and by covariate."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -10,19 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landreel.functions.numbers import floor_to_multiple, log_loss
-from landreel.operators.joins import lookup_join
 from landreel.operators.modelling.curves import area_under_roc, threshold_counts
 from landreel.operators.modelling.features import FeatureSpace, summarise
 from landreel.operators.modelling.joint_fit import Candidate, fit_jointly
 from landreel.operators.modelling.linear import ElasticNet, LinearModel, margins
 from landreel.operators.modelling.roles import Roles, held_out_rows, training_rows
-from landreel.runtime import counted, literal_rows, materialize
+from landreel.runtime import literal_rows
 
 PENALTIES = (0.3, 0.1, 0.03, 0.01, 0.001)
 FOLDS = 5
 FOLD_BLOCK_METRES = 1500.0
-# Group models are fitted in waves of about this many, which bounds what a pass sends and returns.
-GROUPS_PER_WAVE = 20_000
 
 
 def spatial_fold(block: float = FOLD_BLOCK_METRES, folds: int = FOLDS) -> Column:
@@ -96,46 +92,3 @@ def covariate_importance(examples: DataFrame, roles: Roles) -> DataFrame:
         .groupBy("dropped")
         .agg((F.sum(loss) / F.sum(positives + negatives)).alias("log_loss"), area_under_roc().alias("auc"))
     )
-
-
-def models_by_group(examples: DataFrame, roles: Roles, group: str, min_per_label: int = 10) -> DataFrame:
-    """The default classifier fitted apart for each group with enough rows of both labels.
-
-    Rows are never gathered by group: every task adds to the sums of whichever groups it holds, so a
-    group with most of the rows is no slower than many small ones. Effects are per standard deviation
-    within the group, and the covariates must be measures.
-    """
-    if roles.categorical:
-        raise ValueError("Group models report one effect per covariate and take measures only.")
-    ones = F.sum(roles.target)
-    groups, n_groups = counted(
-        examples.where(F.col(group).isNotNull())
-        .groupBy(group)
-        .agg(F.least(ones, F.count("*") - ones).alias("rarer"))
-        .where(F.col("rarer") >= min_per_label)
-        .select(group)
-    )
-    waves = max(math.ceil(n_groups / GROUPS_PER_WAVE), 1)
-    fitted = []
-    for wave in range(waves):
-        members = groups.where(F.pmod(F.xxhash64(group), waves) == wave)
-        effects = _fit_groups(lookup_join(examples, members, group, "left_semi"), roles, group)
-        fitted.append(materialize(effects) if waves > 1 else effects)
-    return reduce(DataFrame.union, fitted)
-
-
-def _fit_groups(rows: DataFrame, roles: Roles, group: str) -> DataFrame:
-    spaces = {key: FeatureSpace.pool(own, roles) for key, own in summarise(rows, roles, F.col(group)).items()}
-    models = fit_jointly(rows, [Candidate.ridge(space, key) for key, space in spaces.items()], F.col(group))
-    results = []
-    for key, model in zip(spaces, models, strict=True):
-        n_rows, effects = model.space.n_rows, model.standardised_weights
-        n_changed = round(model.space.target.mean * n_rows)
-        loss = model.objective - math.sumprod(effects, effects) / 2 / n_rows
-        results.append((key, n_rows, n_changed, model.intercept, *effects, loss))
-    columns = [
-        f"`{group}` {dict(rows.dtypes)[group]}, n_rows bigint, n_changed bigint, intercept double",
-        *[f"`{name}_effect` double" for name in roles.covariates],
-        "log_loss double",
-    ]
-    return literal_rows(rows.sparkSession, results, ", ".join(columns))

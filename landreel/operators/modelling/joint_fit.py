@@ -1,9 +1,8 @@
 """Many small logistic regressions that share their passes over the data.
 
 MLlib fits one model at a time with some dozens of passes each, so a penalty grid under
-cross-validation costs about a thousand, and it has no way to fit a model per group. With few
-features, one Spark aggregation can return loss, gradient and curvature of all models at once, and
-Newton steps then finish every one of them in about seven passes.
+cross-validation costs about a thousand. With few features, one Spark aggregation can return loss,
+gradient and curvature of all models at once, and Newton steps then finish them in about seven passes.
 """
 
 import math
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from landreel.operators.modelling.features import WHOLE, FeatureSpace
 from landreel.operators.modelling.linear import ElasticNet, LinearModel
 from landreel.operators.modelling.roles import Roles
-from landreel.runtime import cached, widened
+from landreel.runtime import cached
 
 MAX_PASSES = 100
 # Newton's method squares the error, so after a step this small the coefficients are good to 1e-9.
@@ -69,7 +68,7 @@ def fit_jointly(
         (F.lit(1) if weight is None else F.col(weight)).alias("_weight"),
         *layout.columns,
     )
-    with cached(layout.pack(widened(inputs))) as blocks:
+    with cached(layout.pack(inputs)) as blocks:
         for _ in range(MAX_PASSES):
             for i, sums in _evaluate(blocks, layout, searches).items():
                 if searches[i].advance(sums) < STEP_TOLERANCE:

@@ -1,21 +1,18 @@
-"""Latent taste factors: a mean, an offset per user and movie, and MLlib's ALS on what is left."""
+"""Latent taste factors: a mean, an offset per user and movie, and alternating least squares on the rest."""
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landreel.functions.linear_algebra import solved, summed_matrix, summed_vector
 from landreel.operators.joins import Lookup, lookup_join
-from landreel.operators.ranking import running_totals
 from landreel.operators.similarity.nearest import nearest_neighbours
 from landreel.runtime import materialize, measured
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 # An offset is shrunk as if this many further ratings had been exactly as expected.
 OFFSET_DAMPING = 5.0
-CELLS_PER_BLOCK = 100_000
 
 
 @dataclass(frozen=True)
@@ -58,65 +55,36 @@ def fit_factors(
 ) -> FactorModel:
     """Learn offsets and factors. A user's repeated ratings of a movie count once, as their mean.
 
-    ALS keeps all ratings of an id in one block. So an id with more than half a block of them is
-    fitted as several copies that share its ratings, and gets the mean of their factors.
+    Each id's normal equations are summed by partial aggregation, which splits a hit over all tasks
+    exactly; MLlib's ALS would keep its ratings in one block. The penalty grows with an id's ratings
+    (Zhou et al., 2008). The start depends on the ids and the seed alone, and so does the result.
     """
     cells, totals = measured(
         ratings.groupBy("user_id", "movie_id").agg(F.avg(_on_scale("rating")).alias("rating")),
-        count=F.count("*"),
         mean=F.avg("rating"),
     )
-    if not totals["count"]:
-        users, movies = (
-            cells.selectExpr(key, "rating AS offset", "array(rating) AS factors")
-            for key in ("user_id", "movie_id")
-        )
-        return FactorModel((LOWEST_RATING + HIGHEST_RATING) / 2, users, movies)
-
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    block_size = max(CELLS_PER_BLOCK, math.ceil(totals["count"] / cores))
-    residuals, offsets = cells.withColumn("residual", F.col("rating") - totals["mean"]), {}
+    mean = totals["mean"] or (LOWEST_RATING + HIGHEST_RATING) / 2
+    residuals, offsets = cells.withColumn("residual", F.col("rating") - mean), {}
     for key in ("movie_id", "user_id"):
-        offsets[key] = _offsets(residuals, key, block_size / 2)
-        code = F.expr("int(last_code - pmod(xxhash64(user_id, movie_id), copies))")
-        residuals = (
-            offsets[key]
-            .onto(residuals, key)
-            .withColumns({"residual": F.expr("residual - offset"), f"{key}_code": code})
-            .drop("offset", "copies", "last_code")
-        )
-
-    als = ALS(
-        userCol="user_id_code",
-        itemCol="movie_id_code",
-        ratingCol="residual",
-        rank=rank,
-        regParam=penalty,
-        maxIter=iterations,
-        seed=seed,
+        damped = F.sum("residual") / (F.count("*") + OFFSET_DAMPING)
+        offsets[key] = Lookup.of(residuals.groupBy(key).agg(damped.alias("offset")))
+        joined = offsets[key].onto(residuals, key)
+        residuals = joined.selectExpr("user_id", "movie_id", "residual - offset AS residual")
+
+    start = F.array(*[F.xxhash64(F.lit(seed), F.lit(at), "movie_id") / 2.0**63 for at in range(rank)])
+    movies = Lookup.of(offsets["movie_id"].rows.select("movie_id", start.alias("factors")))
+    for _ in range(iterations):
+        users = _best_factors(movies.onto(residuals, "movie_id"), "user_id", rank, penalty)
+        movies = _best_factors(users.onto(residuals, "user_id"), "movie_id", rank, penalty)
+    learned = {"user_id": users, "movie_id": movies}
+    return FactorModel(mean, *[materialize(own.onto(offsets[key].rows, key)) for key, own in learned.items()])
+
+
+def _best_factors(residuals: DataFrame, key: str, rank: int, penalty: float) -> Lookup:
+    """Each id's ridge regression of its residuals on the other side's ``factors``."""
+    others = [f"factors[{at}]" for at in range(rank)]
+    systems = residuals.groupBy(key).agg(
+        summed_matrix(others, "1", [f"{penalty!r}D * count(*)"] * rank).alias("matrix"),
+        summed_vector(others, "residual").alias("vector"),
     )
-    model = als.setNumBlocks(math.ceil(totals["count"] / block_size)).fit(residuals)
-    users = _with_factors(offsets["user_id"], model.userFactors, rank)
-    return FactorModel(totals["mean"], users, _with_factors(offsets["movie_id"], model.itemFactors, rank))
-
-
-def _offsets(residuals: DataFrame, key: str, ratings_per_copy: float) -> Lookup:
-    """Per id its damped mean residual, and the 32-bit codes up to ``last_code`` for its ``copies``."""
-    offsets, codes = measured(
-        residuals.groupBy(key).agg(
-            (F.sum("residual") / (F.count("*") + OFFSET_DAMPING)).alias("offset"),
-            F.ceil(F.count("*") / ratings_per_copy).alias("copies"),
-        ),
-        can_be_ids=F.expr(f"every(copies = 1 AND try_cast({key} AS int) IS NOT NULL)"),
-    )
-    if codes["can_be_ids"]:
-        return Lookup.of(offsets.withColumn("last_code", F.col(key)))
-    numbered = running_totals(offsets, [], [key], ["copies"])
-    return Lookup.of(numbered.selectExpr(*offsets.columns, "copies_so_far AS last_code"))
-
-
-def _with_factors(offsets: Lookup, factors: DataFrame, rank: int) -> DataFrame:
-    key = offsets.rows.columns[0]
-    copies = offsets.rows.withColumn("id", F.expr("explode(sequence(last_code - copies + 1, last_code))"))
-    mean = F.array(*[F.avg(F.col("features")[at]) for at in range(rank)]).alias("factors")
-    return materialize(copies.join(factors, "id").groupBy(key, "offset").agg(mean))
+    return Lookup.of(systems.select(key, solved("matrix", "vector", rank).alias("factors")))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landreel.operators.modelling.comparison import covariate_importance, models_by_group
+from landreel.operators.modelling.comparison import covariate_importance
+from landreel.operators.modelling.group_fit import models_by_group
 from landreel.operators.modelling.curves import roc_curve
 from landreel.operators.modelling.joint_fit import fit_classifier
 from landreel.operators.modelling.nonlinear import fit_forest, fit_network

@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from landreel.functions.holdout import Holdout
-from landreel.operators.modelling import comparison
 from landreel.operators.modelling.features import FeatureSpace
+from landreel.operators.modelling.group_fit import models_by_group
 from landreel.operators.modelling.joint_fit import Candidate, fit_classifier, fit_jointly
 from landreel.operators.modelling.linear import ElasticNet, fit_logistic
 from landreel.operators.modelling.nonlinear import fit_forest, fit_network
@@ -190,9 +190,7 @@ def test_penalty_search_scores_each_fold_with_the_others(spark, data_dir, cells,
     np.testing.assert_allclose([saved.intercept, *saved.standardised_weights], refit, atol=1e-6)
 
 
-@pytest.mark.parametrize("per_wave", [comparison.GROUPS_PER_WAVE, 2])
-def test_each_county_gets_its_own_fit(spark, data_dir, monkeypatch, per_wave):
-    monkeypatch.setattr(comparison, "GROUPS_PER_WAVE", per_wave)
+def test_each_county_gets_its_own_fit(spark, data_dir):
     rows = pd.read_parquet(f"{data_dir}/land_cells.parquet").dropna(subset=MEASURES).query("change in (0, 1)")
     expected = {}
     for county, own in rows.groupby("county"):
@@ -208,7 +206,7 @@ def test_no_group_influences_another(spark):
     units = {"plain": (1, 0), "huge": (1e12, 1e15), "tiny": (1e-9, 0), "constant": (0, 0.1)}
     scaled = [(name, slope * unit + origin, y) for name, (unit, origin) in units.items() for slope, y in rows]
     table = frame(spark, "county string, slope double, change int", scaled)
-    effects = dict(tuples(comparison.models_by_group(table, ONE_MEASURE, "county"), "county", "slope_effect"))
+    effects = dict(tuples(models_by_group(table, ONE_MEASURE, "county"), "county", "slope_effect"))
     assert effects.pop("constant") == 0
     assert list(effects.values()) == pytest.approx([effects["plain"]] * 3)
 
