@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from landreel.operators.joins import Lookup, lookup_join
 from landreel.operators.ranking import top_per_group
 from landreel.operators.similarity.pairs import cosine, pair_sums, rating_cells, target_pair_sums
-from landreel.operators.similarity.strong_pairs import estimated_pair_sums, strong_pair_sums
+from landreel.operators.similarity.sampled_pairs import estimated_pair_sums
+from landreel.operators.similarity.strong_pairs import strong_pair_sums
 from landreel.runtime import staged
 
 DEFAULT_TARGET = 50
@@ -19,8 +20,8 @@ NEIGHBOURS = 10
 MIN_SCORE = 0.97
 MIN_STRENGTH = 50
 
-# A variance this far below the mean square it was subtracted from is only floating-point noise.
-_NOISE = 1e-12
+# A sampled score this far below the threshold may still belong to a good pair.
+_SCORE_SLACK = 0.01
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,9 @@ def good_pairs(ratings: DataFrame, thresholds: Thresholds = Thresholds()) -> Dat
 
 
 def estimated_good_pairs(ratings: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """The good pairs as they look when each movie's few heaviest raters are not paired at all."""
-    sums = estimated_pair_sums(rating_cells(ratings), thresholds.min_strength)
+    """The good pairs as estimated from a sample of the heavy raters' co-ratings."""
+    hopeful = cosine() > thresholds.min_score - _SCORE_SLACK
+    sums = estimated_pair_sums(rating_cells(ratings), thresholds.min_strength, hopeful)
     return passing(sums, thresholds).selectExpr(
         "movie_a", "movie_b", "score AS score_estimate", "double(strength) AS strength_estimate"
     )
@@ -92,7 +94,7 @@ def neighbours_of(
     k: int = NEIGHBOURS,
 ) -> DataFrame:
     """The best good partners of one movie: ``rank``, ``movie_id``, ``score`` and ``strength``."""
-    pairs = passing(target_pair_sums(rating_cells(ratings), target), thresholds)
+    pairs = passing(target_pair_sums(ratings, target), thresholds)
     best = _best_neighbours(pairs, "target", k).where(F.col("target") == target)
     return best.selectExpr("rank", "neighbour_id AS movie_id", "score", "strength")
 
@@ -108,15 +110,15 @@ def correlated_neighbours(
     ratings: DataFrame, min_strength: int = MIN_STRENGTH, k: int = NEIGHBOURS
 ) -> DataFrame:
     """The partners of every movie with the highest positive Pearson correlation over co-ratings."""
-    # Measuring each movie from one of its own ratings keeps the sums small, whatever the scale.
-    origins = ratings.groupBy("movie_id").agg(F.expr("min_by(rating, xxhash64(user_id)) AS origin"))
+    # Measuring each movie from its median keeps the sums small, whatever the scale and the outliers.
+    origins = ratings.groupBy("movie_id").agg(F.expr("approx_percentile(rating, 0.5, 100) AS origin"))
     shifted = lookup_join(ratings, origins, "movie_id").withColumn("rating", F.expr("rating - origin"))
-    sums = strong_pair_sums(rating_cells(shifted), min_strength)
+    sums = strong_pair_sums(rating_cells(shifted, extremes=True), min_strength)
     spreads = sums.selectExpr(
         "*",
         "strength * sum_xx - sum_x * sum_x AS spread_x",
         "strength * sum_yy - sum_y * sum_y AS spread_y",
-    ).where(f"spread_x > {_NOISE} * strength * sum_xx AND spread_y > {_NOISE} * strength * sum_yy")
+    ).where("min_x < max_x AND min_y < max_y")
     pairs = spreads.selectExpr(
         "item_a",
         "item_b",

@@ -5,7 +5,8 @@ ratings, their ``total`` and the sum of their ``squares``. Usually a group is a
 movie. Folding repeats into cells first means that any number of copies of a rating costs one row.
 
 The output has one row per pair, ``item_a < item_b``, with ``strength`` (the number of co-ratings)
-and ``sum_x``, ``sum_y``, ``sum_xx``, ``sum_yy`` and ``sum_xy``, where x rates ``item_a``.
+and ``sum_x``, ``sum_y``, ``sum_xx``, ``sum_yy`` and ``sum_xy``, where x rates ``item_a``. Cells that
+also hold their ``lowest`` and ``highest`` rating give ``min_x``, ``min_y``, ``max_x`` and ``max_y`` too.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,20 +21,27 @@ BLOCK_ITEMS = 256
 PAIR = ("item_a", "item_b")
 SUMS = ("strength", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 CELL_VALUES = ("item_id", "n", "total", "squares")
+_EXTREMES = {"lowest": "min", "highest": "max"}
 
 
-def fold_ratings(ratings: DataFrame) -> DataFrame:
+def fold_ratings(ratings: DataFrame, extremes: bool = False) -> DataFrame:
     """Fold ratings into cells, with users as groups and movies as items."""
     return ratings.groupBy(F.expr("user_id AS group_id"), F.expr("movie_id AS item_id")).agg(
         F.expr("count(*) AS n"),
         F.expr("sum(rating) AS total"),
         F.expr("sum(rating * rating) AS squares"),
+        *[F.expr(f"{function}(rating) AS {name}") for name, function in _EXTREMES.items() if extremes],
     )
 
 
-def rating_cells(ratings: DataFrame) -> DataFrame:
+def rating_cells(ratings: DataFrame, extremes: bool = False) -> DataFrame:
     """The cells of ``ratings``, staged, since the pairing functions read them repeatedly."""
-    return staged(fold_ratings(ratings))
+    return staged(fold_ratings(ratings, extremes))
+
+
+def cell_values(cells: DataFrame) -> list[str]:
+    """The columns that pairing carries along."""
+    return [*CELL_VALUES, *[name for name in _EXTREMES if name in cells.columns]]
 
 
 def cosine() -> Column:
@@ -46,7 +54,7 @@ def as_other(cells: DataFrame, *keys: str) -> DataFrame:
     return cells.toDF(*[name if name in keys else f"other_{name}" for name in cells.columns])
 
 
-def co_rating_terms(joined: DataFrame) -> DataFrame:
+def co_rating_terms(joined: DataFrame, *more: str) -> DataFrame:
     """What each cell and the ``other_`` cell joined to it add to the sums of their pair."""
 
     def by_side(own: str, other: str, lower: str, higher: str) -> list[str]:
@@ -55,18 +63,27 @@ def co_rating_terms(joined: DataFrame) -> DataFrame:
             f"if(item_id < other_item_id, {other}, {own}) AS {higher}",
         ]
 
+    extremes = [
+        term
+        for name, function in _EXTREMES.items()
+        if name in joined.columns
+        for term in by_side(name, f"other_{name}", f"{function}_x", f"{function}_y")
+    ]
     return joined.selectExpr(
         *by_side("item_id", "other_item_id", *PAIR),
         "n * other_n AS strength",
         *by_side("total * other_n", "other_total * n", "sum_x", "sum_y"),
         *by_side("squares * other_n", "other_squares * n", "sum_xx", "sum_yy"),
         "total * other_total AS sum_xy",
+        *extremes,
+        *more,
     )
 
 
 def add_up(terms: DataFrame) -> DataFrame:
     """Total the terms, or partial sums, of each pair."""
-    return terms.groupBy(*PAIR).agg(*[F.expr(f"sum({name}) AS {name}") for name in SUMS])
+    functions = {name: name[:3] if name[:3] in ("min", "max") else "sum" for name in terms.columns[2:]}
+    return terms.groupBy(*PAIR).agg(*[F.expr(f"{total}({name}) AS {name}") for name, total in functions.items()])
 
 
 def large_groups(cells: DataFrame, min_items: int) -> Lookup:
@@ -103,7 +120,7 @@ def join_within_groups(
 
 def sized_pair_sums(sized: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """``pair_sums`` for cells that already carry the ``items`` of their group."""
-    joined = join_within_groups(sized.select("group_id", "items", *CELL_VALUES), block_items)
+    joined = join_within_groups(sized.select("group_id", "items", *cell_values(sized)), block_items)
     return add_up(co_rating_terms(joined.where("item_id < other_item_id")))
 
 
@@ -117,11 +134,16 @@ def pair_sums(cells: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     return sized_pair_sums(sized, block_items)
 
 
-def target_pair_sums(cells: DataFrame, target: int) -> DataFrame:
-    """The sums of the pairs that contain ``target``, at one joined row per cell."""
-    is_target = F.col("item_id") == target
-    anchors = as_other(cells.where(is_target), "group_id")
-    return add_up(co_rating_terms(lookup_join(cells.where(~is_target), anchors, "group_id")))
+def target_pair_sums(ratings: DataFrame, target: int) -> DataFrame:
+    """The sums of the pairs that contain ``target``, straight from the ratings.
+
+    Only the target's ratings are folded. Every other rating meets its user's cell of the target, if any.
+    """
+    anchors = as_other(fold_ratings(ratings.where(F.col("movie_id") == target)), "group_id")
+    others = ratings.where(F.col("movie_id") != target).selectExpr(
+        "user_id AS group_id", "movie_id AS item_id", "1L AS n", "rating AS total", "rating * rating AS squares"
+    )
+    return add_up(co_rating_terms(lookup_join(others, anchors, "group_id")))
 
 
 def added_pair_sums(fresh: DataFrame, earlier: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:

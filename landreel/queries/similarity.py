@@ -125,7 +125,7 @@ def movie_taste_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_movies_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the good pairs that leaves the heaviest raters unpaired."""
+    """An estimate of the good pairs from a sample of the heavy raters' co-ratings."""
     return neighbours.estimated_good_pairs(_ratings(spark, data_dir))
 
 

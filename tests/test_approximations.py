@@ -2,13 +2,16 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from landreel.operators.modelling.curves import approximate_auc
+from landreel.operators.similarity import sampled_pairs
 from landreel.operators.similarity.diagnostics import estimated_audiences
+from landreel.operators.similarity.neighbours import all_pairs, estimated_good_pairs
 from landreel.queries import forecasts, forecasts_sql, profiling, similarity, similarity_sql
 from tests.brute_force import auc
-from tests.helpers import run_sql
+from tests.helpers import assert_same, run_sql
 
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
@@ -21,10 +24,31 @@ def test_estimated_pairs_are_close_to_the_true_ones(spark, tables):
     true = run_sql(tables, similarity_sql.MOVIE_PAIR_SIMILARITIES).to_pandas().set_index(key)
     found = similarity.similar_movies_approx(spark, tables).toPandas().set_index(key).join(true)
     assert true.query("score > 0.98 and strength > 100").index.isin(found.index).mean() >= 0.95
-    assert (found["strength"] - found["strength_estimate"]).between(0, 10).all()
+    assert found["strength"].notna().all()
+    assert (found["strength_estimate"] / found["strength"]).between(0.75, 1.25).mean() >= 0.98
     assert ((found["score"] - found["score_estimate"]).abs() <= 0.01).mean() >= 0.9
 
 
+def test_sampling_heavy_raters_forms_few_co_ratings_and_stays_close(spark, monkeypatch):
+    random = np.random.default_rng(1)
+    values = np.where(np.arange(600) < 30, random.choice([4.0, 4.5], (260, 600)), random.integers(1, 6, (260, 600)))
+    users, movies = np.nonzero(random.random(values.shape) < np.linspace(0.7, 0.3, 600))
+    table = pd.DataFrame({"user_id": users, "movie_id": movies, "rating": values[users, movies]})
+    ratings, key = spark.createDataFrame(pa.table(table)), ["movie_a", "movie_b"]
+    true = all_pairs(ratings).toArrow().to_pandas().set_index(key)
+    formed, terms = [], sampled_pairs.co_rating_terms
+    monkeypatch.setattr(sampled_pairs, "co_rating_terms", lambda *given: formed.append(terms(*given)) or formed[-1])
+
+    estimates = estimated_good_pairs(ratings)
+
+    assert sum(rows.count() for rows in formed) < true["strength"].sum() / 3.5
+    found = estimates.toPandas().set_index(key).join(true)
+    assert true.query("score > 0.98 and strength > 100").index.isin(found.index).mean() >= 0.95
+    assert (found["strength_estimate"] / found["strength"]).between(0.75, 1.25).mean() >= 0.9
+    assert ((found["score"] - found["score_estimate"]).abs() <= 0.01).mean() >= 0.9
+    assert_same(estimated_good_pairs(ratings.repartition(3)), estimates)
+
+
 def test_estimated_audiences_are_close(spark, tables):
     true = run_sql(tables, similarity_sql.MOVIE_RATING_STATS).to_pandas().sort_values("movie_id")
     found = similarity.movie_audience_approx(spark, tables).toPandas().sort_values("movie_id")
