@@ -33,7 +33,7 @@ from landreel.plans.similarity_store import SimilarityStore
 from landreel.queries.catalogue import all_queries
 from landreel.sources.geotiff import read_raster_files
 from landreel.sources.lines import read_lines, stream_lines
-from landreel.sources.observations import OBSERVATION_FIELDS
+from landreel.sources.observations import OBSERVATION_FIELDS, Fields
 from landreel.sources.tables import read_csv
 from landreel.storage.images import write_images
 from landreel.storage.layers import Layer, read_window
@@ -74,6 +74,27 @@ _ZOOM = _option("--zoom", "finest zoom level", type=int, default=DEFAULT_ZOOM)
 _EVERY = _option("--every", "keep running at this interval, such as '1 minute'")
 _BOUNDS = {"type": float, "nargs": 4, "metavar": ("WEST", "SOUTH", "EAST", "NORTH")}
 _BOX_EPSG = _option("--box-epsg", "system of the box", type=int, choices=SUPPORTED, default=DEGREES)
+_ROLES = (
+    _option("--covariates", "columns to predict from", nargs="+", default=Roles.covariates),
+    _option("--categorical", "covariates that are classes", nargs="*"),
+    _option("--target", "0/1 column to predict", default=Roles.target),
+    _option("--key", "column that decides a row's split", default=Roles.key),
+)
+
+
+def _roles(args: Arguments) -> Roles:
+    usual = [name for name in Roles.categorical if name in args.covariates]
+    categorical = usual if args.categorical is None else args.categorical
+    return Roles(tuple(args.covariates), tuple(categorical), args.target, args.key)
+
+
+def _fields(roles: Roles) -> Fields:
+    """The usual observation fields if they hold all the roles, and else a type that suits each role."""
+    suited = dict.fromkeys([roles.key, *roles.categorical], "string") | dict.fromkeys(roles.continuous, "double")
+    suited[roles.target] = "bigint"
+    if suited.keys() <= OBSERVATION_FIELDS.keys():
+        return OBSERVATION_FIELDS
+    return {name: OBSERVATION_FIELDS.get(name, kind) for name, kind in suited.items()}
 
 
 @_command(
@@ -132,29 +153,26 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
     return _LOADERS[args.kind](read_lines(spark, args.input), args.output, strict=args.strict).table
 
 
-@_command(_INPUT, _OUTPUT)
+@_command(_INPUT, _OUTPUT, *_ROLES)
 def profile_observations(spark: SparkSession, args: Arguments) -> None:
     """Profile well-formed observation CSV files, inferring their column types."""
-    change_model.write_profile(read_csv(spark, args.input), args.output)
+    change_model.write_profile(read_csv(spark, args.input), args.output, _roles(args))
 
 
 @_command(
     _INPUT,
     _OUTPUT,
-    _option("--covariates", "columns to predict from", nargs="+", default=Roles.covariates),
-    _option("--categorical", "covariates that are classes", nargs="*", default=Roles.categorical),
-    _option("--target", "0/1 column to predict", default=Roles.target),
-    _option("--key", "column that decides a row's split", default=Roles.key),
-    _option("--fields", "the files' columns as name:bigint, name:double or name:string", nargs="+"),
+    *_ROLES,
+    _option("--fields", "other types, as name:bigint, name:double or name:string", nargs="+", default=()),
     _option("--holdout-share", "share of rows to test on", type=float, default=Holdout.share),
     _option("--seed", "seed of the split", type=int, default=Holdout.seed),
 )
 def model_land_change(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Fit and assess the land-change classifier from observation CSV files."""
-    roles = Roles(tuple(args.covariates), tuple(args.categorical), args.target, args.key)
-    fields = dict(field.split(":") for field in args.fields) if args.fields else OBSERVATION_FIELDS
-    lines, holdout = read_lines(spark, args.input, numbered=False), Holdout(args.holdout_share, args.seed)
-    return change_model.model_land_change(lines, args.output, roles, holdout, fields).rows
+    """Fit and assess the land-change classifier from CSV files, whose columns are found by name."""
+    roles, holdout = _roles(args), Holdout(args.holdout_share, args.seed)
+    fields = {**_fields(roles), **dict(field.split(":") for field in args.fields)}
+    lines = read_lines(spark, args.input)
+    return change_model.model_land_change(lines, args.output, roles, holdout, fields, by_header=True).rows
 
 
 @_command(_INPUT, _option("model", "folder of a saved model"), _OUTPUT)
@@ -169,11 +187,11 @@ def catalogue_rasters(spark: SparkSession, args: Arguments) -> DataFrame:
     return geotiff_layers.catalogue_files(read_raster_files(spark, args.input), args.output)
 
 
-@_command(_INPUT, _OUTPUT, _option("--waves", "number of separate commits", type=int, default=1))
+@_command(_INPUT, _OUTPUT, _option("--wave-bytes", "size of the files in one commit", type=int))
 def ingest_rasters(spark: SparkSession, args: Arguments) -> None:
     """Decode the GeoTIFF files that the output does not hold yet."""
     files = read_raster_files(spark, args.input, in_delivery_order=False)
-    geotiff_layers.ingest_files(files, args.output, args.waves)
+    geotiff_layers.ingest_files(files, args.output, args.wave_bytes)
 
 
 @_command(

@@ -88,16 +88,6 @@ def lookup_join(
     return Lookup.of(lookup).onto(facts, on, how)
 
 
-def with_stored(changes: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Left-join a delivery with a far larger table that has the same unique ``key``.
-
-    A delivery that proves small picks its rows out during the scan, so the table is not shuffled.
-    """
-    delivery = Lookup.of(changes)
-    matching = delivery.onto(stored, key, "left_semi") if delivery.is_small else stored
-    return delivery.rows.join(matching, list(key), "left")
-
-
 def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A shuffle join that deals the facts of each hot key over several tasks.
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import NumericType
 
 from landreel.functions.numbers import finite_or_null, floor_to_multiple, is_finite
 from landreel.operators.ranking import with_share
-from landreel.runtime import measured
+from landreel.runtime import materialize, measured
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -19,9 +19,8 @@ def _one_row_each(rows: DataFrame, summaries: list[Column]) -> DataFrame:
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def table_shape(rows: DataFrame) -> DataFrame:
-    """Per column its position, name, type and nulls, and the table's number of rows."""
-    columns = [
+def _shapes(rows: DataFrame) -> list[Column]:
+    return [
         F.struct(
             F.lit(position).alias("position"),
             F.lit(name).alias("column_name"),
@@ -31,7 +30,11 @@ def table_shape(rows: DataFrame) -> DataFrame:
         )
         for position, (name, data_type) in enumerate(rows.dtypes, 1)
     ]
-    return _one_row_each(rows, columns)
+
+
+def table_shape(rows: DataFrame) -> DataFrame:
+    """Per column its position, name, type and nulls, and the table's number of rows."""
+    return _one_row_each(rows, _shapes(rows))
 
 
 def preview(rows: DataFrame, key: str, n: int = 5) -> DataFrame:
@@ -45,21 +48,33 @@ def preview(rows: DataFrame, key: str, n: int = 5) -> DataFrame:
     )
 
 
-def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, gaps, mean, sample deviation and range of the finite values of numeric columns."""
+def _statistics(rows: DataFrame, columns: Sequence[str] | None) -> tuple[DataFrame, list[Column]]:
+    """The rows with the finite values of each column added, and a summary of each."""
     if columns is None:
         columns = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    finite = [finite_or_null(F.col(name).cast("double")).alias(f"v{i}") for i, name in enumerate(columns)]
+    finite = {f"_finite_{i}": finite_or_null(F.col(name).cast("double")) for i, name in enumerate(columns)}
     summaries = [
         F.expr(
-            f"""struct({i} AS position, count(v{i}) AS n_values, count(*) - count(v{i}) AS n_missing,
-                       avg(v{i}) AS mean, stddev_samp(v{i}) AS stddev,
-                       min(v{i}) AS minimum, max(v{i}) AS maximum)"""
+            f"""struct(string(X'{name.encode().hex()}') AS column_name,
+                       count({value}) AS n_values, count(*) - count({value}) AS n_missing,
+                       avg({value}) AS mean, stddev_samp({value}) AS stddev,
+                       min({value}) AS minimum, max({value}) AS maximum)"""
         )
-        for i in range(len(columns))
+        for name, value in zip(columns, finite, strict=True)
     ]
-    name = F.get(F.lit(list(columns)), "position").alias("column_name")
-    return _one_row_each(rows.select(*finite), summaries).select(name, "*").drop("position")
+    return rows.withColumns(finite), summaries
+
+
+def describe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Count, gaps, mean, sample deviation and range of the finite values of numeric columns."""
+    return _one_row_each(*_statistics(rows, columns))
+
+
+def shape_and_statistics(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``table_shape`` and ``describe`` from a single scan."""
+    finite, statistics = _statistics(rows, None)
+    both = materialize(finite.agg(F.array(*_shapes(rows)).alias("shape"), F.array(*statistics).alias("values")))
+    return both.select(F.inline("shape")), both.select(F.inline("values"))
 
 
 def class_means(rows: DataFrame, label: str, measures: Sequence[str]) -> DataFrame:

@@ -7,7 +7,6 @@ from landreel.functions.numbers import finite_or_null, floor_div
 from landreel.operators.ranking import with_share
 from landreel.operators.raster.grid import Box
 from landreel.operators.raster.resample import mask
-from landreel.runtime import spread
 from landreel.sources.cover import (
     BLOCK_CELLS,
     BLOCK_SIZE,
@@ -56,8 +55,9 @@ def aggregate_cover(blocks: DataFrame, factor: int = 10) -> DataFrame:
 def transitions(blocks: DataFrame, earlier: int, later: int) -> DataFrame:
     """Cells, hectares and share of the earlier class for each pair of classes; null is NoData."""
     names = [f"class_{earlier}", f"class_{later}"]
+    # The latest issues are picked under the key of the join, which therefore needs no shuffle of its own.
     first, second = (
-        spread(current_blocks(of_year(blocks, year)), *_BLOCK).select(*_BLOCK, F.col("cells").alias(name))
+        current_blocks(of_year(blocks, year), _BLOCK).select(*_BLOCK, F.col("cells").alias(name))
         for year, name in zip((earlier, later), names, strict=True)
     )
     counts = (

@@ -26,9 +26,9 @@ from landreel.operators.modelling.linear import (
 from landreel.operators.modelling.nonlinear import Classifier
 from landreel.operators.modelling.roles import UNLABELLED, Roles, held_out_rows, training_rows
 from landreel.operators.modelling.sparse import fit_sparse_logistic
-from landreel.plans.loading import set_aside
-from landreel.runtime import staged, together
-from landreel.sources.observations import HEADER, OBSERVATION_FIELDS, Fields, parse_observation_lines
+from landreel.plans.loading import check_headers, set_aside
+from landreel.runtime import together
+from landreel.sources.observations import HEADER, OBSERVATION_FIELDS, Fields, stage_observations
 from landreel.sources.tables import InMemoryTable, as_frame
 from landreel.sources.vectors import IGNORABLE, parse_vector_lines
 from landreel.storage.models import load_linear_model, save_classifier, save_linear_model
@@ -53,16 +53,19 @@ def model_land_change(
     roles: Roles = Roles(),
     holdout: Holdout = Holdout(),
     fields: Fields = OBSERVATION_FIELDS,
+    by_header: bool = False,
 ) -> Outcome:
     """From CSV lines to a fitted classifier and its ``assessment`` on both splits.
 
-    Also writes ``quarantine``, a ``profile`` of the sound lines, the ``model``, its
+    The ``fields`` are read in their declared order, or ``by_header`` under their names. Also writes
+    ``quarantine``, ``header_differences``, a ``profile`` of the sound lines, the ``model``, its
     ``coefficients``, the ``probabilities``, their ``histogram`` and the test ``roc``.
     """
     spark = lines.sparkSession
     usable = roles.is_complete() & roles.is_labelled() & F.col(roles.key).isNotNull()
-    parsed = parse_observation_lines(lines, fields)
-    parsed = replace(parsed, typed=staged(parsed.typed))
+    parsed, _ = together(
+        spark, lambda: stage_observations(lines, fields, by_header), lambda: check_headers(lines, output, fields)
+    )
     examples = parsed.requiring(usable, "incomplete")
     (_, n_set_aside), assessment, _ = together(
         spark,
@@ -75,12 +78,9 @@ def model_land_change(
 
 def write_profile(rows: DataFrame, output: str, roles: Roles = Roles()) -> None:
     """Write the ``columns`` with the row count, their ``statistics``, and the ``classes``."""
-    tables = {
-        "columns": profiling.table_shape(rows),
-        "statistics": profiling.describe(rows),
-        "classes": profiling.class_profile(rows, roles.target, roles.continuous),
-    }
-    save_tables(tables, output)
+    columns, statistics = profiling.shape_and_statistics(rows)
+    classes = profiling.class_profile(rows, roles.target, roles.continuous)
+    save_tables({"columns": columns, "statistics": statistics, "classes": classes}, output)
 
 
 def _fit_and_assess(rows: DataFrame, output: str, roles: Roles, holdout: Holdout) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landreel.operators.joins import with_stored
-from landreel.runtime import together
+from landreel.runtime import staged, together
 from landreel.sources.ratings import parse_rating_lines, usable_ratings
 from landreel.storage.table import Delivery, Table
 
@@ -34,13 +33,14 @@ class CurrentRatings:
     def merge(self, lines: DataFrame, name: str) -> None:
         """Insert the new keys of a named delivery of rating lines and update the outdated ones.
 
-        Only those rows are written. A merge that stops leaves the table as it was.
+        Only the parts that hold those keys are touched. A merge that stops leaves the table as it was.
         """
         delivery, parsed = Delivery(name), parse_rating_lines(lines)
         newer = _winners(parsed.sound, "delivered")
         if self.table.exists():
-            held = self.table.read().selectExpr(*_KEY, f"{_PRECEDENCE} AS held")
-            newer = with_stored(newer, held, _KEY).where(f"held IS NULL OR {_PRECEDENCE} > held").drop("held")
+            newer = staged(newer)
+            held = self.table.around(newer).selectExpr(*_KEY, f"{_PRECEDENCE} AS held")
+            newer = newer.join(held, _KEY, "left").where(f"held IS NULL OR {_PRECEDENCE} > held").drop("held")
         together(
             lines.sparkSession,
             lambda: self.table.upsert(newer, delivery),

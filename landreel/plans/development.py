@@ -21,11 +21,11 @@ from landreel.storage.versions import new_version, save_document
 
 
 def export_observations(maps: MapPair, output: str) -> DataFrame:
-    """Write the ``observations`` derived from two maps as CSV files with a header."""
+    """Write the ``observations`` derived from two maps as CSV files with a header, and read them back."""
     observations = maps.observations()
     with new_version(observations.sparkSession, f"{output}/observations") as folder:
         observations.write.csv(folder, header=True)
-    return observations
+    return observations.sparkSession.read.csv(folder, observations.schema, header=True)
 
 
 def project_development(maps: MapPair, output: str) -> DataFrame:
@@ -48,7 +48,7 @@ def backtest_projection(maps: MapPair, files: DataFrame, output: str) -> DataFra
     def observe() -> DataFrame:
         decoded = decode_files(files)
         set_aside(decoded.unreadable, f"{output}/unreadable")
-        return materialize(mosaic(decoded.pieces, COVER_GRID).merged(["file_id"]).frame())
+        return materialize(mosaic(decoded.raster, COVER_GRID).merged(["file_id"]).frame())
 
     model, outcome = together(spark, maps.fit, observe)
     cells = save_table(maps.project(model, observed=outcome), f"{output}/cells")

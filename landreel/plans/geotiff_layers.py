@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landreel.operators.joins import lookup_join
+from landreel.operators.ranking import running_totals
 from landreel.operators.raster.grid import DEFAULT_ZOOM, Box, mercator_grid
 from landreel.operators.raster.resample import mask, mosaic, pyramid
 from landreel.plans.loading import set_aside
-from landreel.runtime import together
+from landreel.runtime import staged, together
 from landreel.sources.geotiff import decode_files, file_catalogue
+from landreel.sources.tables import batch_bytes
 from landreel.storage.layers import Layer
 from landreel.storage.table import Table, save_table
 
@@ -23,11 +25,12 @@ def catalogue_files(files: DataFrame, output: str) -> DataFrame:
     return catalogue
 
 
-def ingest_files(files: DataFrame, output: str, waves: int = 1) -> DataFrame:
+def ingest_files(files: DataFrame, output: str, wave_bytes: int | None = None) -> DataFrame:
     """Append the files not yet in ``cells`` or ``quarantine`` to one of the two; return ``cells``.
 
-    All pieces of a file appear in one commit, so a stopped run loses no more than the wave it was
-    in, and the next run takes up exactly the files that are still missing.
+    The files are committed in waves of about ``wave_bytes``, by default a gibibyte per core. All pieces
+    of a file appear in one commit, so a stopped run loses no more than the wave it was in, and the
+    next run takes up exactly the files that are still missing.
     """
     spark = files.sparkSession
     cells, quarantine = Table(spark, f"{output}/cells"), Table(spark, f"{output}/quarantine")
@@ -35,8 +38,8 @@ def ingest_files(files: DataFrame, output: str, waves: int = 1) -> DataFrame:
         if table.exists():
             done = table.read().select("file_id").distinct()
             files = lookup_join(files, done, "file_id", "left_anti")
-    for wave in range(waves):
-        decoded = decode_files(files.where(F.pmod(F.xxhash64("file_id"), waves) == wave))
+    for wave in _waves(files, wave_bytes or batch_bytes(spark)) or [files]:
+        decoded = decode_files(wave)
         together(
             spark,
             partial(cells.append, decoded.pieces),
@@ -45,6 +48,15 @@ def ingest_files(files: DataFrame, output: str, waves: int = 1) -> DataFrame:
     return cells.read()
 
 
+def _waves(files: DataFrame, wave_bytes: int) -> list[DataFrame]:
+    """The files cut into ranges of ids, so that the scan for one wave can skip the others."""
+    size = "file_bytes" if "file_bytes" in files.columns else "ifnull(length(content), 0) AS file_bytes"
+    summed = running_totals(staged(files.selectExpr("file_id", size)), [], ["file_id"], ["file_bytes"])
+    waves = summed.groupBy(F.expr(f"(file_bytes_so_far - file_bytes) div {wave_bytes} AS wave"))
+    bounds = sorted(waves.agg(F.min("file_id"), F.max("file_id")).collect())
+    return [files.where(F.col("file_id").between(first, last)) for _, first, last in bounds]
+
+
 def build_layer(
     files: DataFrame,
     catalogue: str,
@@ -61,7 +73,7 @@ def build_layer(
     spark, grid, levels = files.sparkSession, mercator_grid(zoom), range(min_zoom, zoom + 1)
     layer = Layer(spark, catalogue, name)
     decoded = decode_files(files, within=box)
-    pieces = mosaic(decoded.pieces, grid)
+    pieces = mosaic(decoded.raster, grid)
     if box is not None:
         pieces = mask(pieces, grid, box)
     tiles = pyramid(pieces, zoom, levels).merged(precedence=["file_id"])

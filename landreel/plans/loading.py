@@ -87,17 +87,23 @@ def load_observations(
 ) -> ObservationLoad:
     """Write ``observations``, ``quarantine``, ``headers`` and ``header_differences``."""
     parsed = parse_observation_files(lines, fields)
-    load, headers, (differences, n_differences) = together(
+    load, headers, differences = together(
         lines.sparkSession,
         lambda: _store(parsed.sound, parsed.rejected(HEADER), output, "observations", strict),
         lambda: save_table(parsed.unsound.where(F.col("status") == HEADER), f"{output}/headers"),
-        lambda: set_aside(header_differences(lines, fields), f"{output}/header_differences"),
+        lambda: check_headers(lines, output, fields),
     )
-    if n_differences:
-        log.warning("%d header fields differ from the schema; see %s", n_differences, output)
     return ObservationLoad(load.table, load.quarantine, load.n_quarantined, headers, differences)
 
 
+def check_headers(lines: DataFrame, output: str, fields: Fields) -> DataFrame:
+    """Write the ``header_differences`` between the files and the declared fields, and warn of any."""
+    differences, count = set_aside(header_differences(lines, fields), f"{output}/header_differences")
+    if count:
+        log.warning("%d header fields differ from the schema; see %s", count, output)
+    return differences
+
+
 def load_vectors(lines: DataFrame, output: str, strict: bool = False) -> Load:
     """Write a ``label`` and sparse ``features`` per sound line to ``vectors``, ready for MLlib."""
     parsed = parse_vector_lines(lines)

@@ -18,7 +18,7 @@ from landreel.operators.raster.piece import TILE
 from landreel.operators.raster.resample import pyramid
 from landreel.plans.cover_layers import mercator_cover
 from landreel.plans.loading import set_aside
-from landreel.runtime import together
+from landreel.runtime import literal_rows, together
 from landreel.sources.cover import COVER_GRID, HECTARES_PER_CELL, block_tiles, of_year
 from landreel.storage.table import Table, clustered, save_table
 
@@ -59,7 +59,7 @@ class AreaCatalogue:
     """A masked zoom pyramid per area.
 
     A folder per area would mean millions of tiny files, so all pyramids share one table that is
-    partitioned by zoom, sorted by area, and upserted area by area.
+    upserted area by area, and whose parts are sorted by zoom and area.
     """
 
     def __init__(self, spark: SparkSession, folder: str, zoom: int = DEFAULT_ZOOM):
@@ -74,13 +74,17 @@ class AreaCatalogue:
         cutouts = box_cutouts(mercator_cover(blocks, year, self._zoom).frame(), grid, areas)
         tiles = pyramid(cutouts, self._zoom).merged().frame()
         self._table.upsert(
-            clustered(tiles, "zoom", "area_id", *TILE),
+            tiles,
             removed=areas,
             describe=lambda: {"grid": asdict(grid), "tile_size": TILE_SIZE},
         )
-        self._skipped.upsert(_fruitless(areas, self.tiles(zoom=self._zoom)), removed=areas)
+        self._skipped.upsert(_fruitless(areas, self._table.around(areas)), removed=areas)
 
     def tiles(self, area_id: int | None = None, zoom: int | None = None) -> DataFrame:
         """The stored tiles, of one area and one level if these are given."""
-        rows = self._table.read(None if area_id is None else F.col("area_id") == area_id)
+        if area_id is None:
+            rows = self._table.read()
+        else:
+            area = literal_rows(self._table.spark, [(area_id,)], "area_id bigint")
+            rows = self._table.around(area).where(F.col("area_id") == area_id)
         return rows if zoom is None else rows.where(F.col("zoom") == zoom)

@@ -15,8 +15,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CONCURRENT_ACTIONS = 8
-TRIVIAL_BYTES = 128 << 10
-BYTES_PER_CORE = 2 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -76,6 +74,15 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return staged(rows), observation.get["count"]
 
 
+def pinned(rows: DataFrame) -> DataFrame:
+    """Fix how a scan is split without storing it, so that several passes see the same partitions.
+
+    Spark sizes the splits anew for each query, by the number of cores that it has at that moment.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a few actions; lost partitions are recomputed."""
@@ -100,20 +107,6 @@ def spread(rows: DataFrame, *keys: str | Column) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def widened(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input so small that Spark would read it in a task or two.
-
-    This pays ahead of parsing or fitting. Larger inputs pass through, and so do trivial ones.
-    """
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if TRIVIAL_BYTES < estimated_bytes < cores * BYTES_PER_CORE:
-        return rows.repartition(cores, *rows.columns)
-    return rows
-
-
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

@@ -1,6 +1,6 @@
 """Land-cover maps delivered as blocks of 32 by 32 cells, any of which may be issued again."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +50,9 @@ def map_years(blocks: DataFrame) -> list[int]:
     return sorted(row.map_year for row in years)
 
 
-def current_blocks(blocks: DataFrame) -> DataFrame:
+def current_blocks(blocks: DataFrame, position: Sequence[str] = POSITION) -> DataFrame:
     """The latest issue of each block, once and as a whole, even if its cells are null."""
-    return top_per_group(blocks, POSITION, [F.desc("block_id")], 1).drop("rank")
+    return top_per_group(blocks, position, [F.desc("block_id")], 1).drop("rank")
 
 
 def newer_blocks(blocks: DataFrame, held: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""GeoTIFF deliveries as rows of ``file_id``, ``file_name`` and ``content``, and their decoding."""
+"""GeoTIFF deliveries and their decoding.
+
+A delivery has rows of ``file_id``, ``file_name`` and either the file's ``content`` or its ``uri``. A
+file with an address is never loaded whole: its directory is read first, and then each task fetches
+the byte ranges that it decodes.
+"""
 
 import math
 import zlib
@@ -7,46 +12,57 @@ from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landreel.operators.joins import Lookup, lookup_join
+from landreel.operators.joins import Lookup
 from landreel.operators.ranking import with_rank
 from landreel.operators.raster.grid import Box, CellRange
-from landreel.operators.raster.piece import PIECE_SCHEMA, Piece, split_by_tile, with_nodata
-from landreel.operators.raster.raster import Batches, Record, map_to_records, records
+from landreel.operators.raster.piece import Piece, split_by_tile, with_nodata
+from landreel.operators.raster.raster import Batches, Raster, Record, map_to_records, records
 from landreel.runtime import materialize, spread
 from landreel.sources.tiff import TiffHeader, UnreadableFile, read_header
+from landreel.storage.streams import open_to_read
 
 # A file is decoded in segments of about this side, or this many cells if its strips are wider.
 SEGMENT_SIDE = 512
 SEGMENT_CELLS = 2**21
 
 _GRID = "epsg int, x_min double, y_max double, cell_width double, cell_height double"
-_FILE = f"file_id bigint, file_name string, reason string, {_GRID}"
+_FAULT = "file_id bigint, file_name string, reason string"
 _STORAGE = "width int, height int, compression string, layout string, nodata int"
-_CHUNKS = "x0 bigint, y0 bigint, chunk_width int, chunk_height int, chunks array<binary>"
-_SEGMENT = f"{_FILE}, {_STORAGE}, {_CHUNKS}, wanted array<bigint>"
+_PLACE = "x0 bigint, y0 bigint, chunk_width int, chunk_height int, wanted array<bigint>"
+_BYTES = "chunks array<binary>, uri string, ranges array<array<bigint>>"
+_SEGMENT = f"{_FAULT}, {_GRID}, {_STORAGE}, {_PLACE}, {_BYTES}"
+_LABELS = dict(field.split() for field in f"file_id bigint, {_GRID}".split(", "))
 
 
 def read_raster_files(spark: SparkSession, path: str, in_delivery_order: bool = True) -> DataFrame:
-    """The files under ``path``, each at most 2 GB.
+    """The files under ``path``, with their ``uri`` and ``file_bytes`` but not their content.
 
     In delivery order the ids rise with modification time and then name, which decides overlaps in a
     mosaic. Otherwise the id is a hash of the path and stays the same when other files arrive.
     """
-    files = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "file_name")
-    if not in_delivery_order:
-        return files.select(F.xxhash64("file_name").alias("file_id"), "file_name", "content")
-    order = ["modificationTime", "file_name"]
-    ids = with_rank(files.select(*order), [], order).selectExpr("rank AS file_id", "file_name")
-    return lookup_join(files, ids, "file_name").select("file_id", "file_name", "content")
+    files = spark.read.format("binaryFile").load(path)
+    files = files.selectExpr(
+        "modificationTime", "path AS file_name", "_metadata.file_path AS uri", "length AS file_bytes"
+    )
+    if in_delivery_order:
+        files = with_rank(files, [], ["modificationTime", "file_name"])
+    file_id = F.col("rank") if in_delivery_order else F.xxhash64("file_name")
+    return spread(files.select(file_id.alias("file_id"), "file_name", "uri", "file_bytes"), "file_id")
+
+
+def _open(file: Record) -> pa.NativeFile:
+    return open_to_read(file["uri"]) if "uri" in file else pa.BufferReader(file["content"] or b"")
 
 
 def _inspect(batches: Batches) -> Iterator[tuple[Record, TiffHeader | None]]:
     for file in records(batches):
         try:
-            header = read_header(file["content"])
+            with _open(file) as opened:
+                header = read_header(opened)
         except UnreadableFile as error:
             yield file | {"reason": str(error)}, None
         else:
@@ -56,26 +72,32 @@ def _inspect(batches: Batches) -> Iterator[tuple[Record, TiffHeader | None]]:
 def file_catalogue(files: DataFrame) -> DataFrame:
     """Per file its grid, size and storage, or the ``reason`` why it is not ``readable``."""
     described = map_to_records(
-        files, lambda batches: (file for file, _ in _inspect(batches)), f"{_FILE}, {_STORAGE}"
+        files, lambda batches: (file for file, _ in _inspect(batches)), f"{_FAULT}, {_GRID}, {_STORAGE}"
     )
     return described.withColumn("readable", F.isnull("reason"))
 
 
 @dataclass(frozen=True)
 class Decoded:
-    """``pieces`` carry their ``file_id`` and grid. ``unreadable`` has a ``reason`` per file."""
+    """A ``raster`` with a row per segment, whose pieces carry their ``file_id`` and grid, and a
+    ``reason`` for each ``unreadable`` file.
+    """
 
-    pieces: DataFrame
+    raster: Raster
     unreadable: DataFrame
 
+    @property
+    def pieces(self) -> DataFrame:
+        """One row per decoded piece."""
+        return replace(self.raster, rows=_dealt_out(self.raster.rows)).frame()
+
 
 def decode_files(files: DataFrame, within: Box | None = None) -> Decoded:
     """Decode files of any mix of sizes in evenly loaded tasks.
 
-    A first step only slices each file into segments of still compressed strips or tiles. These are
-    shuffled and then inflated, so one large scene is shared by all tasks. If any segment fails, the
-    whole file is left out. Given a box ``within``, only the cells around it are kept, and files
-    wholly outside it are not inflated.
+    Each file is cut into segments of still compressed strips or tiles, so one large scene is shared
+    by all tasks. If any segment fails, the whole file is left out; a trial run finds those, which
+    costs less than storing the cells. Given a box ``within``, only the segments around it are touched.
     """
 
     def slice_files(batches: Batches) -> Iterator[Record]:
@@ -85,36 +107,42 @@ def decode_files(files: DataFrame, within: Box | None = None) -> Decoded:
                 continue
             whole = CellRange(0, 0, header.width, header.height)
             if wanted := whole if within is None else whole.overlap(header.grid.around(within)):
-                yield from _segments(file | {"wanted": wanted}, header)
+                yield from _segments(file, header, wanted)
+
+    segments = materialize(map_to_records(files, slice_files, _SEGMENT))
+    damaged = map_to_records(_dealt_out(segments.where("compression = 'deflate'")), _find_damage, _FAULT)
+    faults = segments.where("reason IS NOT NULL").select(damaged.columns).union(damaged)
+    unreadable = Lookup.of(faults.groupBy("file_id", "file_name").agg(F.min("reason").alias("reason")))
+    return Decoded(Raster(unreadable.onto(segments, "file_id", "left_anti"), _decode, _LABELS), unreadable.rows)
 
-    segments = spread(map_to_records(files, slice_files, _SEGMENT), "file_id", "x0", "y0")
-    results = materialize(map_to_records(segments, _decode, f"{_FILE}, {PIECE_SCHEMA}"))
-    failures = results.where("reason IS NOT NULL").groupBy("file_id", "file_name")
-    unreadable = Lookup.of(failures.agg(F.min("reason").alias("reason")))
-    pieces = results.where("reason IS NULL").drop("reason", "file_name")
-    return Decoded(unreadable.onto(pieces, "file_id", "left_anti"), unreadable.rows)
 
+def _dealt_out(segments: DataFrame) -> DataFrame:
+    return spread(segments, "file_id", "x0", "y0")
 
-def _segments(file: Record, header: TiffHeader) -> Iterator[Record]:
-    """Rectangles of whole chunks."""
+
+def _segments(file: Record, header: TiffHeader, wanted: CellRange) -> Iterator[Record]:
+    """Rectangles of whole chunks that cover the ``wanted`` cells."""
     oversized = header.chunk_width * header.chunk_height > SEGMENT_CELLS
     if oversized and (header.layout, header.compression) == ("strips", "none"):
         header = _row_by_row(header)
     chunk_width, chunk_height = header.chunk_width, header.chunk_height
     across = math.ceil(min(SEGMENT_SIDE, header.width) / chunk_width)
     down = math.ceil(min(SEGMENT_SIDE, SEGMENT_CELLS / (across * chunk_width)) / chunk_height)
+    tops = range(wanted.y0 // chunk_height, math.ceil(wanted.y1 / chunk_height), down)
+    lefts = range(wanted.x0 // chunk_width, math.ceil(wanted.x1 / chunk_width), across)
     spans = np.column_stack([header.offsets, np.add(header.offsets, header.byte_counts)])
-    spans = spans.reshape(-1, math.ceil(header.width / chunk_width), 2)
-    for top, left in product(range(0, spans.shape[0], down), range(0, spans.shape[1], across)):
-        x0, y0 = left * chunk_width, top * chunk_height
-        own = spans[top : top + down, left : left + across].reshape(-1, 2)
+    spans = spans.reshape(-1, math.ceil(header.width / chunk_width), 2)[: tops.stop, : lefts.stop]
+    for top, left in product(tops, lefts):
+        x0, y0, own = left * chunk_width, top * chunk_height, spans[top : top + down, left : left + across]
+        ranges = own.reshape(-1, 2).tolist()
         yield file | {
             "x0": x0,
             "y0": y0,
-            "width": min(across * chunk_width, header.width - x0),
-            "height": min(down * chunk_height, header.height - y0),
+            "width": min(own.shape[1] * chunk_width, header.width - x0),
+            "height": min(own.shape[0] * chunk_height, header.height - y0),
             "chunk_height": chunk_height,
-            "chunks": [file["content"][start:end] for start, end in own],
+            "wanted": wanted,
+            **({"ranges": ranges} if "uri" in file else {"chunks": [file["content"][a:b] for a, b in ranges]}),
         }
 
 
@@ -125,27 +153,40 @@ def _row_by_row(header: TiffHeader) -> TiffHeader:
     return replace(header, chunk_height=1, offsets=offsets, byte_counts=[header.width] * len(offsets))
 
 
-def _decode(batches: Batches) -> Iterator[Record]:
+def _find_damage(batches: Batches) -> Iterator[Record]:
     for segment in records(batches):
-        if segment["reason"]:
-            yield segment
-            continue
+        chunks = _chunks(segment)
         try:
-            values = _inflate(segment)
+            _inflate(segment, chunks)
         except (zlib.error, ValueError):
             yield segment | {"reason": "a strip or tile is damaged"}
-            continue
+
+
+def _decode(batches: Batches) -> Iterator[Piece]:
+    for segment in records(batches):
+        values = _inflate(segment, _chunks(segment))
         nodata = -1 if segment["nodata"] is None else segment["nodata"]
         whole = Piece(segment["x0"], segment["y0"], with_nodata(values, values != nodata), segment)
         wanted = whole.clipped(CellRange(*segment["wanted"]))
         parts = (wanted.clipped(part).trimmed() for part in split_by_tile(wanted.extent))
-        yield from (part.to_row() for part in parts if part.values.size)
+        yield from (part for part in parts if part.values.size)
+
+
+def _chunks(segment: Record) -> list[bytes]:
+    """A segment's strips or tiles as they are stored. Those that adjoin in a file are fetched in one read."""
+    if segment["uri"] is None:
+        return segment.pop("chunks")
+    ranges, chunks = np.array(segment["ranges"]), []
+    with open_to_read(segment["uri"]) as file:
+        for run in np.split(ranges, np.flatnonzero(ranges[1:, 0] != ranges[:-1, 1]) + 1):
+            stored = file.read_at(run[-1, 1] - run[0, 0], run[0, 0])
+            chunks += [stored[start:end] for start, end in run - run[0, 0]]
+    return chunks
 
 
-def _inflate(segment: Record) -> np.ndarray:
+def _inflate(segment: Record, chunks: list[bytes]) -> np.ndarray:
     """The cells of a segment, without the padding of edge tiles."""
     width, height = segment["chunk_width"], segment["chunk_height"]
-    chunks = segment.pop("chunks")
     raw = map(zlib.decompress, chunks) if segment["compression"] == "deflate" else iter(chunks)
     bands = []
     for top in range(0, segment["height"], height):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from landreel.functions.text import with_parsed
 from landreel.operators.joins import lookup_join
 from landreel.operators.ranking import running_totals
-from landreel.runtime import materialize
+from landreel.runtime import materialize, pinned
 from landreel.sources.tables import batch_bytes
 
 LINE_SCHEMA = "line_no bigint, file_name string, line string"
@@ -62,27 +62,28 @@ def _without_numbers(text: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, path: str | list[str], numbered: bool = True) -> DataFrame:
     """One row per line. Bytes that are not valid UTF-8 are kept as they are.
 
-    ``line_no`` counts from 1 through all files in the order of their names. That takes a stored
-    copy of the text, so jobs to which the order means nothing can leave it null.
+    ``line_no`` counts from 1 through all files in the order of their names. That takes a pass
+    to count the lines, so jobs to which the order means nothing can leave it null.
     """
     text = spark.read.text(path)
     if not numbered:
         return _without_numbers(text)
     # Spark reads a file in splits, and within one split these ids are consecutive.
-    lines = materialize(
+    lines = pinned(
         text.selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS split_start",
             "monotonically_increasing_id() AS id",
-            "value AS line",
+            "binary(value) AS line",
         )
     )
     split = ["file_name", "split_start"]
-    sizes = lines.groupBy(*split).agg(F.max("id").alias("last_id"), F.count("*").alias("lines"))
+    sizes = materialize(lines.groupBy(*split).agg(F.max("id").alias("last_id"), F.count("*").alias("lines")))
     shifts = running_totals(sizes, [], split, ["lines"]).selectExpr(
         *split, "lines_so_far - last_id AS shift"
     )
-    return lookup_join(lines, shifts, split).selectExpr("id + shift AS line_no", "file_name", "line")
+    numbered_lines = lookup_join(lines, shifts, split)
+    return numbered_lines.selectExpr("id + shift AS line_no", "file_name", "string(line) AS line")
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from landreel.functions.text import (
     with_parsed,
 )
 from landreel.operators.joins import Lookup
-from landreel.runtime import widened
+from landreel.runtime import staged
 from landreel.sources.lines import OK, Parsed, sound_lines, unsound_lines
 
 Fields = Mapping[str, str]
@@ -57,7 +57,7 @@ def parse_observation_lines(lines: DataFrame, fields: Fields = OBSERVATION_FIELD
     ``parse_observation_files`` also checks its place.
     """
     status = _status(fields, may_be_header=F.lit(True))
-    return Parsed(_typed(sound_lines(widened(lines), status), fields), unsound_lines(lines, status))
+    return Parsed(_typed(sound_lines(lines, status), fields), unsound_lines(lines, status))
 
 
 def parse_observation_files(lines: DataFrame, fields: Fields = OBSERVATION_FIELDS) -> Parsed:
@@ -65,21 +65,52 @@ def parse_observation_files(lines: DataFrame, fields: Fields = OBSERVATION_FIELD
     first_lines = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     marks = Lookup.of(first_lines.selectExpr("line_no", "true AS _first"))
     status = _status(fields, F.col("_first"))
-    sound = sound_lines(marks.onto(widened(lines), "line_no", "left"), status)
+    sound = sound_lines(marks.onto(lines, "line_no", "left"), status)
     unsound = unsound_lines(marks.onto(lines, "line_no", "left"), status)
     return Parsed(_typed(sound.drop("_first"), fields), unsound.drop("_first"))
 
 
+def stage_observations(lines: DataFrame, fields: Fields, by_header: bool = False) -> Parsed:
+    """Like ``parse_observation_lines``, but parsed once and stored, for jobs with many passes.
+
+    With ``by_header``, a field is the column of that name in its file's first line, and is missing
+    if there is none. Files may then order their columns in any way and have further ones.
+    """
+    if by_header:
+        judged = _judged_by_header(lines, fields)
+    else:
+        judged = with_parsed(lines, status=_status(fields, F.lit(True)), _values=F.col("line"))
+    stored = staged(_typed(judged, fields, "_values").select(*lines.columns, "status", *fields))
+    is_sound = F.col("status") == OK
+    return Parsed(stored.where(is_sound).drop("status"), stored.where(~is_sound).drop(*fields))
+
+
+def _judged_by_header(lines: DataFrame, fields: Fields) -> DataFrame:
+    """Add each line's ``status``, and as ``_values`` the line with just the declared fields, in order."""
+    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in fields])
+    headers = file_headers(lines).select("file_name", "line_no", F.size("names"), places)
+    headers = Lookup.of(headers.toDF("file_name", "_header_no", "_width", "_places"))
+    split = with_parsed(headers.onto(lines, "file_name"), _parts=F.split("line", ","))
+    aligned = with_parsed(split, _values=F.expr("array_join(transform(_places, at -> get(_parts, at)), ',', '')"))
+    status = (
+        F.when(F.expr("line_no = _header_no"), HEADER)
+        .when(matches(F.col("line"), PADDING), "blank")
+        .when(F.expr("size(_parts) != _width"), "field_count")
+        .otherwise(_status(fields, F.lit(True), "_values"))
+    )
+    return with_parsed(aligned, status=status)
+
+
 def _line_pattern(fields: Fields, number: str) -> str:
     values = dict(zip(TYPES, (INTEGER, number, "[^,]++"), strict=True))
     return ",".join(f"{PADDING}(?:{values[kind]}|{MISSING})?+{PADDING}" for kind in fields.values())
 
 
-def _status(fields: Fields, may_be_header: Column) -> Column:
-    line, parts = F.col("line"), F.split("line", ",")
+def _status(fields: Fields, may_be_header: Column, column: str = "line") -> Column:
+    line, parts = F.col(column), F.split(column, ",")
     names_first_column = line.rlike(rf"\A{PADDING}{re.escape(next(iter(fields)))}{PADDING}(?:,|\z)")
     infinite = (
-        F.expr(f"abs(try_cast(split_part(line, ',', {at}) AS double)) = double('inf')")
+        F.expr(f"abs(try_cast(split_part({column}, ',', {at}) AS double)) = double('inf')")
         for at, kind in enumerate(fields.values(), 1)
         if kind == "double"
     )
@@ -93,14 +124,14 @@ def _status(fields: Fields, may_be_header: Column) -> Column:
     )
 
 
-def _typed(sound: DataFrame, fields: Fields) -> DataFrame:
+def _typed(lines: DataFrame, fields: Fields, column: str = "line") -> DataFrame:
     def value(at: int, kind: str) -> Column:
         # Casts ignore blanks themselves, so only text needs the slower trimming of tabs.
-        text = rf"btrim(_fields[{at}], ' \t')" if kind == "string" else f"trim(_fields[{at}])"
+        text = rf"btrim(get(_fields, {at}), ' \t')" if kind == "string" else f"trim(get(_fields, {at}))"
         return F.expr(f"if({text} IN ('', '{MISSING}'), NULL, try_cast({text} AS {kind}))")
 
     values = {name: value(at, kind) for at, (name, kind) in enumerate(fields.items())}
-    return with_parsed(with_parsed(sound, _fields=F.split("line", ",")), **values).drop("_fields")
+    return with_parsed(with_parsed(lines, _fields=F.split(column, ",")), **values).drop("_fields")
 
 
 def header_differences(lines: DataFrame, fields: Fields = OBSERVATION_FIELDS) -> DataFrame:
@@ -120,7 +151,7 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     A file's data rows are the lines after its first that have as many fields as that one.
     """
     headers = Lookup.of(file_headers(lines).withColumnRenamed("line_no", "header_no"))
-    split = with_parsed(headers.onto(widened(lines), "file_name"), fields=F.split("line", ","))
+    split = with_parsed(headers.onto(lines, "file_name"), fields=F.split("line", ","))
     text = F.col("col")
     type_index = (
         F.when(matches(text, f"{PADDING}{INTEGER}{PADDING}"), 0)

@@ -14,7 +14,6 @@ from landreel.functions.text import (
     with_parsed,
     words,
 )
-from landreel.runtime import widened
 from landreel.sources.lines import OK, Parsed, sound_lines, unsound_lines
 
 RATING_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_at timestamp, loaded_on date"
@@ -38,7 +37,7 @@ def parse_rating_lines(lines: DataFrame) -> Parsed:
         .otherwise(OK)
     )
     typed = with_parsed(
-        with_parsed(sound_lines(widened(lines), status), fields=fields),
+        with_parsed(sound_lines(lines, status), fields=fields),
         user_id=F.expr("try_cast(fields[0] AS bigint)"),
         movie_id=F.expr("try_cast(fields[1] AS bigint)"),
         rating=F.expr("try_cast(fields[2] AS double)"),

@@ -7,6 +7,7 @@ from enum import IntEnum
 from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 
 from landreel.functions.projection import SUPPORTED
 from landreel.operators.raster.grid import Grid
@@ -65,15 +66,16 @@ class TiffHeader:
     byte_counts: list[int]
 
 
-def read_header(content: bytes | None) -> TiffHeader:
-    """Parse and check a file's first image, without touching its cells."""
-    _require(content, "no content")
-    _require(content[:4] in _SIGNATURES, "not a classic TIFF file")
+def read_header(file: pa.NativeFile) -> TiffHeader:
+    """Parse and check a file's first image, reading nothing but its directory."""
+    _require(file.size(), "no content")
+    order = _SIGNATURES.get(file.read_at(4, 0))
+    _require(order, "not a classic TIFF file")
     try:
-        header = _describe(_read_tags(content, _SIGNATURES[content[:4]]))
-    except (struct.error, LookupError, ValueError, TypeError) as error:
+        header = _describe(_read_tags(file, order))
+    except (LookupError, ValueError, TypeError) as error:
         raise UnreadableFile("the image directory is damaged or cut short") from error
-    _check_chunks(header, len(content))
+    _check_chunks(header, file.size())
     return header
 
 
@@ -82,16 +84,21 @@ def _require(condition: object, reason: str) -> None:
         raise UnreadableFile(reason)
 
 
-def _read_tags(content: bytes, order: str) -> Tags:
-    (directory,) = struct.unpack_from(f"{order}I", content, 4)
-    (n_entries,) = struct.unpack_from(f"{order}H", content, directory)
+def _read_tags(file: pa.NativeFile, order: str) -> Tags:
+    def read(start: int, size: int) -> bytes:
+        if start + size > file.size():
+            raise ValueError("The range lies beyond the end of the file.")
+        return file.read_at(size, start)
+
+    (directory,) = struct.unpack(f"{order}I", read(4, 4))
+    (n_entries,) = struct.unpack(f"{order}H", read(directory, 2))
     tags = {}
-    for entry in range(directory + 2, directory + 2 + 12 * n_entries, 12):
-        tag, field_type, count, pointer = struct.unpack_from(f"{order}HHII", content, entry)
+    for tag, field_type, count, inline in struct.iter_unpack(f"{order}HHI4s", read(directory + 2, 12 * n_entries)):
         if tag in Tag:
             kind = np.dtype(order + _FIELD_TYPES[field_type])
-            start = entry + 8 if count * kind.itemsize <= 4 else pointer
-            tags[tag] = np.frombuffer(content, kind, count, start).tolist()
+            size = count * kind.itemsize
+            values = inline if size <= 4 else read(*struct.unpack(f"{order}I", inline), size)
+            tags[tag] = np.frombuffer(values, kind, count).tolist()
     return tags
 
 

@@ -1,6 +1,6 @@
 """Parquet tables that can be replaced, appended to and upserted without ever being half-written."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
@@ -9,14 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landreel.operators.joins import join_null_safe
-from landreel.runtime import materialize, together
+from landreel.runtime import materialize, staged, task_count, together
+from landreel.storage.files import Folder
 from landreel.storage.versions import Manifest, Versions
 
-# Readers resolve upserts on the fly; after this many they are folded into the base.
-MAX_PENDING_UPSERTS = 12
-
-_REMOVED = "_removed"
-_ORDER = "_order"
+_PART = "key_part"
 
 Properties = dict[str, Any]
 # Called once the rows are written, so that it can report what was observed on the way.
@@ -31,10 +28,11 @@ class Delivery(NamedTuple):
 
 
 class Table:
-    """A table made of Parquet subfolders that its current manifest lists.
+    """A table made of the plain Parquet folders that its current manifest lists.
 
-    An upsert writes only the changed rows, so its cost follows the change and not the table. It
-    replaces all earlier rows with the same ``key``, which need not be unique.
+    A table with a ``key``, which need not be unique, is partitioned by the key's hash into as many
+    parts as the session that creates it has tasks. An upsert reads and rewrites only the parts that
+    its keys fall into. There ``partition_by`` orders the rows of a part instead of dividing it further.
     """
 
     def __init__(
@@ -70,37 +68,26 @@ class Table:
         applied = self._versions.manifest()["deliveries"].get(delivery.source)
         return applied is not None and applied >= delivery.sequence
 
-    def read(self, where: Column | None = None, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the current one.
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The current rows, or those that meet a condition."""
+        manifest = self._versions.manifest()
+        rows = self._scan(manifest, manifest["folders"])
+        return rows if where is None else rows.where(where)
 
-        ``where`` is a condition on key columns; it also prunes the pending upserts.
-        """
+    def around(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows of the parts that these keys fall into, in a version that is by default the current one."""
         manifest = self._versions.manifest(version)
-        schema = StructType.fromJson(manifest["schema"])
-        rows = self._scan(manifest, manifest["base"], schema, where)
-        if not manifest["upserts"]:
-            return rows
-        key = manifest["key"]
-        flagged = StructType(list(schema)).add(_REMOVED, "boolean")
-        upserts = [
-            self._scan(manifest, [folder], flagged, where).withColumn(_ORDER, F.lit(order))
-            for order, folder in enumerate(manifest["upserts"])
-        ]
-        changes = reduce(DataFrame.unionByName, upserts)
-        newest = changes.groupBy(*key).agg(F.max(_ORDER).alias(_ORDER))
-        if len(upserts) > 1:
-            changes = join_null_safe(changes, newest, [*key, _ORDER], "left_semi")
-        untouched = join_null_safe(rows, newest, key, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED, _ORDER))
+        return self._scan(manifest, _folders_of(keys, manifest))
 
     def appended_in(self, version: int) -> DataFrame:
         """The rows of the append that made this version."""
         manifest = self._versions.manifest(version)
-        return self._scan(manifest, manifest["base"][-1:], StructType.fromJson(manifest["schema"]))
+        earlier = self._versions.manifest(version - 1)["folders"] if version > 1 else []
+        return self._scan(manifest, set(manifest["folders"]).difference(earlier))
 
     def replace(self, rows: DataFrame, describe: Describe = dict) -> None:
         """Make ``rows`` the whole table."""
-        self._commit(self.version, self._empty_manifest(rows), "base", rows, None, describe)
+        self._commit(self.version, self._empty_manifest(rows), rows, None, describe)
 
     def append(
         self, rows: DataFrame, delivery: Delivery | None = None, describe: Describe = dict
@@ -108,11 +95,9 @@ class Table:
         """Add ``rows``, unless their delivery has been applied before."""
         if self.holds(delivery):
             return
-        if self.exists() and self._versions.manifest()["upserts"]:
-            self.compact()
         version = self.version
         manifest = self._versions.manifest(version) if version else self._empty_manifest(rows)
-        self._commit(version, manifest, "base", self._conform(rows, manifest), delivery, describe)
+        self._commit(version, manifest, self._conform(rows, manifest), delivery, describe)
 
     def upsert(
         self,
@@ -122,39 +107,35 @@ class Table:
         describe: Describe = dict,
     ) -> None:
         """Drop the stored rows whose key occurs in ``rows`` or ``removed``, then add ``rows``."""
-        if not self._key:
-            raise ValueError("Only a table with a key can be upserted.")
-        if not self.exists():
+        version = self.version
+        manifest = self._versions.manifest(version) if version else self._empty_manifest(rows)
+        if not (key := manifest["key"]):
+            raise ValueError("Only a table that was created with a key can be upserted.")
+        if not manifest["folders"] or self.holds(delivery):
             self.append(rows, delivery, describe)
             return
-        if self.holds(delivery):
-            return
-        version = self.version
-        manifest = self._versions.manifest(version) | {"key": self._key}
-        changes = self._conform(rows, manifest).withColumn(_REMOVED, F.lit(False))
-        if removed is not None:
-            markers = removed.select(*self._key, F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        self._commit(version, manifest, "upserts", changes, delivery, describe)
-        if len(manifest["upserts"]) >= MAX_PENDING_UPSERTS:
-            self.compact()
+        rows = staged(self._conform(rows, manifest))
+        keys = rows.select(*key) if removed is None else rows.select(*key).union(removed.select(*key))
+        touched = _folders_of(keys, manifest)
+        kept = join_null_safe(self._scan(manifest, touched), keys.distinct(), key, "left_anti")
+        untouched = {"folders": [name for name in manifest["folders"] if name not in touched]}
+        self._commit(version, manifest | untouched, kept.unionByName(rows), delivery, describe)
 
     def compact(self) -> None:
-        """Rewrite the table as one subfolder of well-sized files, with the same content."""
+        """Rewrite the many small files of a table that is only appended to as few well-sized ones."""
         version = self.version
-        rows = self.read(version=version).hint("rebalance", *self._partition_by)
-        if self._key:
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._key)
-        manifest = self._versions.manifest(version) | {"base": [], "upserts": []}
-        self._commit(version, manifest, "base", rows, None, dict)
+        manifest = self._versions.manifest(version)
+        rows = self._scan(manifest, manifest["folders"])
+        rows = rows if manifest["key"] else rows.hint("rebalance", *manifest["partition_by"])
+        self._commit(version, manifest | {"folders": []}, rows, None, dict)
 
     def _empty_manifest(self, rows: DataFrame) -> Manifest:
         return {
             "schema": rows.schema.toNullable().jsonValue(),
             "key": self._key,
+            "parts": task_count(self.spark) if self._key else None,
             "partition_by": self._partition_by,
-            "base": [],
-            "upserts": [],
+            "folders": [],
             "deliveries": {},
             "properties": {},
         }
@@ -167,37 +148,48 @@ class Table:
         return rows
 
     def _commit(
-        self,
-        after: int,
-        manifest: Manifest,
-        section: str,
-        rows: DataFrame,
-        delivery: Delivery | None,
-        describe: Describe,
+        self, after: int, manifest: Manifest, rows: DataFrame, delivery: Delivery | None, describe: Describe
     ) -> None:
-        subfolder = self._versions.new_subfolder()
-        writer = rows.write.partitionBy(manifest["partition_by"])
-        writer.parquet(f"{self._versions.path}/{subfolder}")
         updates = {
-            section: [*manifest[section], subfolder],
+            "folders": manifest["folders"] + self._write(rows, manifest),
             "deliveries": manifest["deliveries"] | dict([delivery] if delivery else []),
             "properties": manifest["properties"] | describe(),
         }
         self._versions.publish(manifest | updates, after)
 
-    def _scan(
-        self,
-        manifest: Manifest,
-        subfolders: list[str],
-        schema: StructType,
-        where: Column | None = None,
-    ) -> DataFrame:
-        paths = [f"{self._versions.path}/{name}" for name in subfolders]
+    def _write(self, rows: DataFrame, manifest: Manifest) -> list[str]:
+        """Store rows in a new subfolder, and return the folders that the manifest is to list."""
+        subfolder = self._versions.new_subfolder()
+        path = f"{self._versions.path}/{subfolder}"
+        if not manifest["key"]:
+            rows.write.partitionBy(manifest["partition_by"]).parquet(path)
+            return [subfolder]
+        # Rebalancing gives a part to one task, but splits it if a hot key makes it large.
+        parted = rows.withColumn(_PART, _part(manifest)).hint("rebalance", _PART)
+        ordered = parted.sortWithinPartitions(_PART, *manifest["partition_by"], *manifest["key"])
+        ordered.write.partitionBy(_PART).parquet(path)
+        return [f"{subfolder}/{name}" for name in Folder(self.spark, path).subfolders() if name.startswith(_PART)]
+
+    def _scan(self, manifest: Manifest, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(manifest["schema"])
+        paths = [f"{self._versions.path}/{name}" for name in sorted(folders)]
+        if not paths:
+            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         # Spark discovers partition folders below one root at a time.
-        groups = [[path] for path in paths] if manifest["partition_by"] else [paths]
+        groups = [[path] for path in paths] if manifest["partition_by"] and not manifest["key"] else [paths]
         scans = [self.spark.read.schema(schema).parquet(*group) for group in groups]
-        rows = reduce(DataFrame.unionByName, scans).select(*schema.names)
-        return rows if where is None else rows.where(where)
+        return reduce(DataFrame.unionByName, scans).select(*schema.names)
+
+
+def _part(manifest: Manifest) -> Column:
+    schema = StructType.fromJson(manifest["schema"])
+    key = [F.col(name).cast(schema[name].dataType) for name in manifest["key"]]
+    return F.pmod(F.xxhash64(*key), manifest["parts"])
+
+
+def _folders_of(keys: DataFrame, manifest: Manifest) -> set[str]:
+    parts = {f"{_PART}={part}" for (part,) in keys.select(_part(manifest)).distinct().collect()}
+    return {name for name in manifest["folders"] if name.rpartition("/")[2] in parts}
 
 
 def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -11,12 +11,12 @@ from landreel.streaming.batches import start_batches
 def track_cover(blocks: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Upsert into ``blocks`` each arriving block that is later than the one stored for its position.
 
-    The comparison reads only the stored positions and ids, never the stored cells.
+    Only the parts of the table that hold those positions are read and rewritten.
     """
 
     def apply(batch: DataFrame, delivery: Delivery) -> None:
         stored = Table(batch.sparkSession, f"{output}/blocks", key=POSITION)
-        winners = newer_blocks(batch, stored.read()) if stored.exists() else current_blocks(batch)
+        winners = newer_blocks(batch, stored.around(batch)) if stored.exists() else current_blocks(batch)
         stored.upsert(winners, delivery)
 
     return start_batches(blocks, apply, f"{output}/checkpoint", every)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landreel.runtime import literal_rows
 from landreel.sources.lines import LINE_SCHEMA
+from landreel.storage.table import Table
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
@@ -68,3 +69,16 @@ def spark_settings(spark: SparkSession, settings: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def parts_read(monkeypatch) -> set[Path]:
+    """A set that from now on gathers the folders of stored tables that are scanned."""
+    folders, scan = set(), Table._scan
+
+    def recording(table: Table, *arguments) -> DataFrame:
+        rows = scan(table, *arguments)
+        folders.update(Path(name.removeprefix("file://")).parent for name in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", recording)
+    return folders

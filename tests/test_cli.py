@@ -14,7 +14,7 @@ from landreel.queries import loading_sql, models, rasters, rasters_sql, similari
 from landreel.storage.layers import Layer
 from landreel.storage.table import load_table
 from landreel.storage.versions import current_folder
-from tests.helpers import assert_same, run_sql
+from tests.helpers import assert_same, run_sql, tuples
 
 BOX = ["--box", "-75.229225", "40.003686", "-75.107345", "40.084375"]
 
@@ -85,12 +85,29 @@ def test_land_jobs(spark, tables, files, output):
 def test_a_model_of_other_columns(spark, tmp_path, output):
     lines = [f"{plot},{'wet' if plot % 3 else 'dry'},{plot % 7},{int(plot % 7 > 4)}" for plot in range(200)]
     (tmp_path / "plots.csv").write_text("\n".join(["plot,soil,depth,flooded", *lines]))
-    fields = "--fields plot:bigint soil:string depth:double flooded:bigint"
     roles = "--covariates soil depth --categorical soil --target flooded --key plot --holdout-share 0.5"
-    run("model-land-change", tmp_path / "plots.csv", output, *fields.split(), *roles.split())
+    run("model-land-change", tmp_path / "plots.csv", output, *roles.split())
     assert [row.auc for row in load_table(spark, f"{output}/assessment").collect()] == [1, 1]
 
 
+def test_columns_are_found_by_their_header(spark, files, tmp_path, output):
+    (tmp_path / "reordered").mkdir()
+    for path in (files / "land_lines").iterdir():
+        lines = [",".join(["note", *reversed(line.split(","))]) for line in path.read_text().splitlines()]
+        (tmp_path / "reordered" / path.name).write_text("\n".join(lines))
+    run("model-land-change", files / "land_lines", f"{output}/usual")
+    run("model-land-change", tmp_path / "reordered", f"{output}/reordered")
+    assert_same(*(load_table(spark, f"{output}/{kind}/coefficients") for kind in ("usual", "reordered")), 1e-6)
+    assert load_table(spark, f"{output}/usual/header_differences").isEmpty()
+    assert not load_table(spark, f"{output}/reordered/header_differences").isEmpty()
+
+
+def test_a_profile_of_other_columns(spark, tmp_path, output):
+    (tmp_path / "plots.csv").write_text("depth,flooded\n1,0\n3,0\n8,1\n")
+    run("profile-observations", tmp_path / "plots.csv", output, "--covariates", "depth", "--target", "flooded")
+    assert tuples(load_table(spark, f"{output}/classes"), "flooded", "mean_depth") == [(0, 2), (1, 8)]
+
+
 def test_profile_infers_the_types(spark, tmp_path, output):
     (tmp_path / "cells.csv").write_text("slope,roads_dist,developped_dist,change\n1.5,2,NA,0\n2.5,4,6,1\n")
     run("profile-observations", tmp_path / "cells.csv", output)
@@ -108,7 +125,7 @@ def test_geotiff_jobs(spark, tables, files, output, capsys):
     assert "only showing top 20 rows" in capsys.readouterr().out
 
     run("catalogue-rasters", files / "raster_files", f"{output}/files")
-    run("ingest-rasters", files / "raster_files", f"{output}/files", "--waves", 2)
+    run("ingest-rasters", files / "raster_files", f"{output}/files", "--wave-bytes", 20_000)
     readable = load_table(spark, f"{output}/files/catalogue").where("readable").count()
     assert load_table(spark, f"{output}/files/cells").select("file_id").distinct().count() == readable
 

@@ -5,6 +5,7 @@ The lines here are made up for the tests, and the malformed ones are so on purpo
 
 from datetime import UTC, date, datetime
 from itertools import permutations
+from pathlib import Path
 
 import pytest
 from pyspark.ml.linalg import SparseVector
@@ -15,7 +16,7 @@ from landreel.sources.lines import read_lines
 from landreel.sources.ratings import RATING_SCHEMA
 from landreel.sources.titles import movie_titles
 from landreel.storage.table import Table
-from tests.helpers import frame, text_lines, tuples
+from tests.helpers import frame, parts_read, text_lines, tuples
 
 
 def test_lines_are_numbered_through_split_files(spark, tmp_path):
@@ -81,3 +82,14 @@ def test_merges_give_the_same_rows_in_any_order_and_when_repeated(spark, output)
             (1, 4, 2.0, None, "delivered"),
         ]
         assert current.quarantine.read().count() == 1
+
+
+def test_a_one_row_delivery_reads_and_rewrites_one_part(spark, output, monkeypatch):
+    current = CurrentRatings(spark, output)
+    current.merge(text_lines(spark, [f"{user} 1 3 10" for user in range(200)]), "history")
+    before, read = set(Path(output).glob("ratings/*/key_part=*")), parts_read(monkeypatch)
+    current.merge(text_lines(spark, ["7 1 5 20"]), "one row")
+    written = set(Path(output).glob("ratings/*/key_part=*")) - before
+    assert len(before) >= 8 and len(written) == 1
+    assert [part.name for part in read & before] == [part.name for part in written]
+    assert tuples(current.table.read(), "user_id", "rating") == [(u, 5 if u == 7 else 3) for u in range(200)]

@@ -14,6 +14,7 @@ from landreel.functions.projection import ALBERS, DEGREES, MERCATOR, convert
 from landreel.operators.raster import areas, cover
 from landreel.operators.raster.grid import DEFAULT_BOX, Box, mercator_grid, natural_zoom
 from landreel.operators.raster.piece import Piece, overlay, with_nodata
+from landreel.operators.raster.raster import Raster
 from landreel.operators.raster.resample import mask
 from landreel.operators.raster.summaries import tile_checksums
 from landreel.plans import cover_layers, study_areas
@@ -115,16 +116,25 @@ def test_a_stopped_pyramid_keeps_its_finished_levels(spark, blocks, output, monk
 
     with monkeypatch.context() as stopped, pytest.raises(InterruptedError):
         stopped.setattr(Versions, "publish", stop_before_the_third_commit)
-        cover_layers.complete_pyramid(blocks, 2011, output, levels_per_commit=1)
+        cover_layers.complete_pyramid(blocks, 2011, output)
     half_done = Layer(spark, output, "2011")
     assert half_done.zooms == [11, 12] and half_done.tiles(10).isEmpty()
 
-    resumed = cover_layers.complete_pyramid(blocks.limit(0), 2011, output)
+    finished = set(half_done.tiles().inputFiles())
+    resumed = cover_layers.complete_pyramid(blocks.union(blocks), 2011, output)
+    assert finished < set(resumed.tiles().inputFiles())
     at_once = cover_layers.store_pyramid(blocks, 2011, f"{output}/other")
-    assert resumed.properties == at_once.properties
+    assert at_once.properties.items() <= resumed.properties.items()
     assert_same(resumed.tiles(), at_once.tiles())
 
 
+def test_a_finished_pyramid_is_rebuilt_for_corrected_blocks(spark, output):
+    issues = [(issue, 2011, 4310, 1270, ISSUED, [value] * 1024) for issue, value in ((1, 41), (2, 22))]
+    for count, value in ((1, 41), (2, 22)):
+        layer = cover_layers.complete_pyramid(frame(spark, BLOCK_SCHEMA, issues[:count]), 2011, output, zoom=9)
+        assert set(tuples(Raster.of(layer.tiles()).cells("px", "py", "value"), "value")) == {(value,)}
+
+
 def test_refresh_equals_a_rebuild_and_removes_emptied_tiles(spark, output):
     def issues(*rows):
         return frame(spark, BLOCK_SCHEMA, [(issue, 2011, x, 1270, ISSUED, cells) for issue, x, cells in rows])

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from landreel.operators.similarity import factors, nearest
+from landreel.operators.similarity import factors, nearest, strong_pairs
 from landreel.operators.similarity.neighbours import Thresholds, all_pairs, correlated_neighbours
 from landreel.operators.similarity.pairs import (
     PAIR,
@@ -28,7 +28,7 @@ from landreel.queries import similarity
 from landreel.storage.models import load_factor_model
 from landreel.storage.table import Delivery, Table, load_table
 from tests.brute_force import is_held_out
-from tests.helpers import assert_same, frame, text_lines, tuples
+from tests.helpers import assert_same, frame, parts_read, spark_settings, text_lines, tuples
 
 RATINGS = "user_id bigint, movie_id bigint, rating double"
 
@@ -104,6 +104,20 @@ def test_deferring_heavy_users_loses_nothing(spark, seed, min_strength, heavy_it
     assert expected and tuples(sums, *PAIR, *SUMS) == expected
 
 
+@pytest.mark.parametrize("hits", [41, 50])
+def test_shared_hits_up_to_the_threshold_form_no_pairs(spark, monkeypatch, hits):
+    formed, pair = [], strong_pairs.sized_pair_sums
+    monkeypatch.setattr(strong_pairs, "sized_pair_sums", lambda cells: formed.append(pair(cells)) or formed[-1])
+    # Beside the hits, each two neighbouring users share twelve movies of their own.
+    movies = f"concat(sequence(1, {hits}), sequence(100 * (id div 2 + 1), 100 * (id div 2 + 1) + 11))"
+    cells = spark.range(2100).selectExpr(
+        f"explode({movies}) AS group_id", "id AS item_id", "1L AS n", "3D AS total", "9D AS squares"
+    )
+    found = tuples(strong_pair_sums(cells, 50), *PAIR, "strength")
+    assert found == [(user, user + 1, hits + 12) for user in range(0, 2100, 2)]
+    assert [pairs.count() for pairs in formed] == [1050]
+
+
 def test_repeats_can_make_a_rare_movie_strong(spark):
     cells = rating_cells(frame(spark, RATINGS, [(1, 1, 4.0)] * 60 + [(1, 2, 3.0)]))
     assert tuples(strong_pair_sums(cells, 50), *PAIR, "strength") == [(1, 2, 60)]
@@ -111,7 +125,7 @@ def test_repeats_can_make_a_rare_movie_strong(spark):
 
 def test_pairs_of_one_target(spark):
     ratings = skewed_ratings(6)
-    sums = target_pair_sums(rating_cells(frame(spark, RATINGS, ratings)), 7)
+    sums = target_pair_sums(frame(spark, RATINGS, ratings), 7)
     assert tuples(sums, *PAIR, *SUMS) == [row for row in brute_force_sums(ratings) if 7 in row[:2]]
 
 
@@ -123,6 +137,24 @@ def test_correlation_ignores_a_shift_and_skips_constant_movies(spark):
     assert_same(correlated_neighbours(shifted, min_strength=10), plain)
 
 
+def test_an_outlier_from_someone_else_leaves_a_correlation_alone(spark):
+    shared = [(user, movie, 1 + user % 4 + (movie == 2 and user % 3 == 0)) for user in range(80) for movie in (1, 2)]
+    outliers = [(user, 1, 1e9) for user in range(1000, 1070)]
+    alone, disturbed = (correlated_neighbours(frame(spark, RATINGS, rows)) for rows in (shared, shared + outliers))
+    assert alone.count() == 2
+    assert_same(disturbed, alone)
+
+
+def test_one_new_rating_touches_one_part_of_each_stored_table(spark, output, monkeypatch):
+    store = SimilarityStore(spark, output)
+    store.add(frame(spark, RATINGS, [*skewed_ratings(8), (999, 0, 4.0)]), Delivery("history"))
+    before, read = set(Path(output).glob("*/*/key_part=*")), parts_read(monkeypatch)
+    store.add(frame(spark, RATINGS, [(999, 1, 5.0)]), Delivery("one rating"))
+    written = set(Path(output).glob("*/*/key_part=*")) - before
+    assert len(before) >= 16 and len(read & before) == len(written) == 2
+    assert tuples(store.similarities().where("added_strength > 0"), "movie_a", "movie_b") == [(0, 1)]
+
+
 def test_store_equals_pairing_everything_at_once(spark, output, monkeypatch):
     ratings = skewed_ratings(8)
     deliveries = [frame(spark, RATINGS, ratings[start::3]) for start in range(3)]
@@ -204,11 +236,27 @@ def test_factors_beat_the_mean_on_held_out_ratings(spark, data_dir, output):
     assert_same(again.select(predictions.columns), predictions)
 
 
-@pytest.mark.parametrize(("first_id", "cells_per_block"), [(2**40, 100_000), (0, 1)])
-def test_factors_recover_planted_tastes_with_huge_ids_or_a_split_hit(
-    spark, monkeypatch, first_id, cells_per_block
-):
-    monkeypatch.setattr(factors, "CELLS_PER_BLOCK", cells_per_block)
+def test_the_baseline_is_the_plain_mean_of_the_training_rows(spark, output):
+    ratings = [*skewed_ratings(12), *[(user, 0, 10.0) for user in range(20)] * 9]
+    similar_movies.train_factor_model(frame(spark, RATINGS, ratings), output)
+    mean = np.mean([rating for user, movie, rating in ratings if not is_held_out(user, movie)])
+    actual = load_table(spark, f"{output}/predictions").where("known").toPandas()["actual"]
+    reported = load_table(spark, f"{output}/errors").where("known").first().mean_rmse
+    assert reported == pytest.approx(np.sqrt(np.mean((actual - mean) ** 2)))
+
+
+def test_factors_do_not_depend_on_the_parallelism(spark):
+    rows = [(user, movie, 1 + user * (movie + 2) % 5) for user in range(900) for movie in (0, 1 + user % 7, 9 + user % 11)]
+    fits = []
+    for tasks in (1, 13):
+        settings = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
+        with spark_settings(spark, settings):
+            fits.append(tuples(factors.fit_factors(frame(spark, RATINGS, rows), iterations=3).movies))
+    np.testing.assert_allclose(*([row[2] for row in fit] for fit in fits), atol=1e-9)
+
+
+def test_factors_recover_planted_tastes_with_huge_ids_and_a_hit(spark):
+    first_id = 2**40
     random = np.random.default_rng(10)
     ratings = [
         (first_id + user, first_id + movie, 5.0 if user % 3 == movie % 3 else 1.5)

@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from landreel.storage import table as table_module
 from landreel.storage.table import Delivery, Table, load_table, save_table
 from landreel.storage.versions import Versions, current_folder, load_document, new_version, save_document
 from tests.helpers import frame, tuples
@@ -49,9 +48,7 @@ def test_replacing_deletes_nothing(spark, rows, output):
 
 
 @pytest.mark.parametrize("partition_by", [(), ("key",)])
-@pytest.mark.parametrize("pending", [1, 12])
-def test_upserts_replace_remove_and_restore_keys(spark, rows, output, monkeypatch, partition_by, pending):
-    monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", pending)
+def test_upserts_replace_remove_and_restore_keys(spark, rows, output, partition_by):
     table = Table(spark, output, key=["key"], partition_by=partition_by)
     table.upsert(rows((1, "a"), (1, "b"), (2, "a"), (3, "a"), (None, "a")))
     table.upsert(rows((1, "c"), (None, "c"), (4, "c")), Delivery("feed", 0), removed=rows((2, ""), (3, "")))
@@ -63,6 +60,13 @@ def test_upserts_replace_remove_and_restore_keys(spark, rows, output, monkeypatc
     assert tuples(table.read(F.col("key") == 2)) == [(2, "f")]
 
 
+def test_removing_every_key_leaves_an_empty_table(spark, rows, output):
+    table = Table(spark, output, key=["key"])
+    table.upsert(rows((1, "a")))
+    table.upsert(rows(), removed=rows((1, "")))
+    assert table.read().dtypes == rows().dtypes and table.read().isEmpty()
+
+
 def test_a_failed_write_leaves_the_table_readable_and_can_be_repeated(spark, rows, output):
     table = Table(spark, output)
     table.append(rows((1, "a")))
