@@ -1,6 +1,7 @@
 """Column expressions that several operators share. None of them runs Python on the executors."""
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,13 +75,30 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     Appending to an accumulator would copy it for every element, which is quadratic.
     """
 
-    def widen(partial: Column, stride: Column) -> Column:
+    def widen(so_far: Column, stride: Column) -> Column:
         return F.transform(
-            partial, lambda own, i: F.when(i < stride, own).otherwise(combine(F.get(partial, i - stride), own))
+            so_far, lambda own, i: F.when(i < stride, own).otherwise(combine(F.get(so_far, i - stride), own))
         )
 
-    def all_strides(first: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.log2(F.size(first) + 1).cast("int"))
-        return F.aggregate(F.transform(levels, lambda level: F.pow(2, level).cast("int")), first, widen)
+    return let(values, lambda first: F.aggregate(_strides(first), first, widen))
 
-    return let(values, all_strides)
+
+def with_membership(values: Column, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``body(contains)``, where ``contains`` finds a value among ``values`` by bisection instead of a scan."""
+
+    def bisecting(ordered: Column, strides: Column) -> Column:
+        def contains(wanted: Column) -> Column:
+            def advance(at: Column, stride: Column) -> Column:
+                return F.when(F.get(ordered, at + stride) <= wanted, at + stride).otherwise(at)
+
+            return F.get(ordered, F.aggregate(strides, F.lit(0), advance)) == wanted
+
+        return body(lambda value: let(value, contains))
+
+    return let(F.sort_array(values), lambda own: let(F.reverse(_strides(own)), partial(bisecting, own)))
+
+
+def _strides(values: Column) -> Column:
+    """The powers of two up to about an array's length."""
+    levels = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
+    return F.transform(levels, lambda level: F.pow(2, level).cast("int"))

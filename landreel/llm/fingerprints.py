@@ -11,6 +11,7 @@ A sketch is kept as the array of its non-empty cells, so its cost follows the te
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landreel.functions.text import with_parsed
 from landreel.llm.columns import WHITE_SPACE, let, restored, set_aside, text_of, with_fields
 
 ROWS = 3
@@ -158,10 +159,9 @@ def compare_versions(pairs: DataFrame, old_column: str, new_column: str) -> Data
     """
     outputs = ["old_fingerprint", "new_fingerprint", "removed", "added", "complete", "sketch_width", "likeness"]
     texts = set_aside(pairs, outputs, old_text=text_of(old_column), new_text=text_of(new_column))
-    digests = [paragraph_digests(F.col(f"{side}_text")).alias(side) for side in ("old", "new")]
-    sketches = [_sketch(F.col(side), F.lit(WIDTH)).alias(f"{side}_sketch") for side in ("old", "new")]
-    sketched = with_fields(with_fields(texts, F.struct(*digests)), F.struct(*sketches))
     old, new = F.col("old"), F.col("new")
+    sets = with_parsed(texts, old=paragraph_digests(F.col("old_text")), new=paragraph_digests(F.col("new_text")))
+    sketched = with_parsed(sets, old_sketch=_sketch(old, F.lit(WIDTH)), new_sketch=_sketch(new, F.lit(WIDTH)))
 
     def retry(last: Column, width: Column) -> Column:
         wider = _peeled(_sketch(old, width), _sketch(new, width), width)

@@ -7,13 +7,15 @@ corpus' documents. A term that gives away too much is generalised to its stem, u
 away too much as well; then it is removed.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landreel.llm.columns import digest, let, restored, running, set_aside, text_of, with_fields
+from landreel.functions.text import with_parsed
+from landreel.llm.columns import digest, let, restored, running, set_aside, text_of, with_membership
 from landreel.llm.entities import BASE_KINDS, entity_spans
 from landreel.llm.spans import gaps, matches, ordered, placeholder, redacted
 from landreel.operators.joins import Lookup, lookup_join, salted_join
@@ -28,13 +30,14 @@ class Policy:
     """When a term counts as revealing an entity.
 
     It must give away ``max_disclosure`` of the entity's information or more, and stand within
-    ``window`` terms of it in at least ``min_texts`` different texts; one text and its copies are no
-    evidence. A term's stem is its first ``stem_length`` characters.
+    ``window`` terms of it in at least ``min_texts`` different texts. With one text, a surname that
+    occurs nowhere but beside an address goes too; more spare the rare words that are there by chance.
+    A term's stem is its first ``stem_length`` characters.
     """
 
     max_disclosure: float = 0.9
     window: int = 25
-    min_texts: int = 2
+    min_texts: int = 1
     stem_length: int = 3
 
     def stem(self, term: Column) -> Column:
@@ -62,8 +65,8 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), *, text_column: str = "
     marked = _with_entities(lookup_join(texts, revealing, "text_key", "left"))
 
     text, entities, spans = F.col("text"), F.col("entities"), F.col("found")
-    with_terms = ordered(F.concat(entities, _term_spans(text, entities, F.col("revealing"), policy)), KINDS)
-    found = F.when(F.col("revealing").isNull(), entities).otherwise(with_terms)
+    terms = with_membership(F.col("revealing"), lambda is_risky: _term_spans(text, entities, is_risky, policy))
+    found = F.when(F.col("revealing").isNull(), entities).otherwise(ordered(F.concat(entities, terms), KINDS))
 
     def replacement(span: Column) -> Column:
         return F.when(span.kind == "generalised", policy.stem(span.value)).otherwise(placeholder(span))
@@ -71,12 +74,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy(), *, text_column: str = "
     def location(span: Column) -> Column:
         return F.struct(*[span[field].alias(field) for field in ("kind", "start", "end")])
 
-    judged = with_fields(marked, F.struct(found.alias("found")))
+    judged = with_parsed(marked, found=found)
     return restored(judged, spans=F.transform(spans, location), sanitised=redacted(text, spans, replacement))
 
 
 def _with_entities(texts: DataFrame) -> DataFrame:
-    return with_fields(texts, F.struct(entity_spans(F.col("text")).alias("entities")))
+    return with_parsed(texts, entities=entity_spans(F.col("text")))
 
 
 def _terms(text: Column) -> Column:
@@ -86,7 +89,7 @@ def _terms(text: Column) -> Column:
 def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
     """Rows of ``text_key`` and a hashed ``form`` that stands in that text near an entity it reveals.
 
-    Entities and forms are hashed before anything is stored or shuffled.
+    Entities and forms are hashed, so the tables in the shared folder hold no personal data in the clear.
     """
     mentions = staged(_mentions(texts, policy))
     entities = Lookup.of(
@@ -138,11 +141,11 @@ def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
     return different.select("text_key", "copies", F.inline(let(between, contexts)))
 
 
-def _term_spans(text: Column, entities: Column, revealing: Column, policy: Policy) -> Column:
-    """The spans of the terms outside ``entities`` whose own form or stem is among the ``revealing``."""
+def _term_spans(text: Column, entities: Column, is_risky: Callable[[Column], Column], policy: Policy) -> Column:
+    """The spans of the terms outside ``entities`` for which the hash of their own form or stem is risky."""
 
     def reveals(form: Column) -> Column:
-        return F.array_contains(revealing, F.xxhash64(form))
+        return is_risky(F.xxhash64(form))
 
     def in_gap(gap: Column) -> Column:
         def judged(term: Column) -> Column:

@@ -21,7 +21,8 @@ def documents(spark, rows):
 
 def test_every_stage_takes_effect(spark):
     clean = [(id, prose(id, 100, LANGUAGES[id % 3]), LANGUAGES[id % 3], SOURCES[id % 4]) for id in range(60)]
-    unlabelled, private = (60, prose(60, 50), None, "web"), (61, f"{prose(61, 50)} x@y.org", "north", None)
+    unlabelled = (60, prose(60, 50), None, "web")
+    private = (61, f"{'th er ' * 24}wh Zylberg x@y.org", "north", None)
     letterless = [(70, None, "north", "web"), (71, "1 2 3", "north", "web")]
     copies = [clean[0], (80, *clean[1][1:]), (81, clean[2][1] + " ко", *clean[2][2:])]
     docs, kept = documents(spark, [*clean, unlabelled, private, *letterless, *copies]), []
@@ -33,7 +34,7 @@ def test_every_stage_takes_effect(spark):
 
     assert [row.doc_id for row in known] == [0, *range(62), 80, 81]
     assert [row[:4] for row in unique] == [*clean, (*unlabelled[:2], "north", "web"), private]
-    assert sanitised[:61] == unique[:61] and sanitised[61].text == f"{prose(61, 50)} [EMAIL]"
+    assert sanitised[:61] == unique[:61] and sanitised[61].text == f"{'th er ' * 24}wh [REMOVED] [EMAIL]"
     words = Counter()
     for row in mixed:
         assert sanitised[row.doc_id].text.startswith(row.text) and row.n_chars == len(row.text)

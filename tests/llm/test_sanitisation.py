@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from landreel.llm import queries
@@ -57,7 +58,14 @@ def test_entities_are_replaced_and_the_rest_is_kept(spark):
         "z@" + "b." * 100_000 + "c": "[EMAIL]",
         "".join(f"é u{number}@x.org " for number in range(10_000)): "é [EMAIL] " * 10_000,
     }
-    assert [row.sanitised for row in by_id(sanitise(numbered(spark, list(expected))))] == list(expected.values())
+    found = by_id(sanitise(numbered(spark, list(expected)), Policy(min_texts=2)))
+    assert [row.sanitised for row in found] == list(expected.values())
+
+
+def test_every_name_in_a_long_list_of_contacts_is_generalised(spark):
+    contacts = "".join(f"name{number} at u{number}@x.org\n" for number in range(10_000))
+    found = by_id(sanitise(numbered(spark, [contacts, "a name at last", "at the name"])))
+    assert [row.sanitised for row in found] == ["nam* at [EMAIL]\n" * 10_000, "a name at last", "at the name"]
 
 
 def test_revealing_terms_are_generalised_or_removed(spark):
@@ -68,11 +76,13 @@ def test_revealing_terms_are_generalised_or_removed(spark):
         **{f"the hard way {number}": f"the hard way {number}" for number in range(40)},
     }
     texts = [*expected, "the quixotic q@port.org"]
-    assert [row.sanitised for row in by_id(sanitise(numbered(spark, texts)))] == [expected[text] for text in texts]
+    found = by_id(sanitise(numbered(spark, texts), Policy(min_texts=2)))
+    assert [row.sanitised for row in found] == [expected[text] for text in texts]
 
 
-def test_disclosure_equals_counting_in_memory(spark):
-    policy, chance = Policy(max_disclosure=0.5, window=6, stem_length=5), random.Random(2)
+@pytest.mark.parametrize("min_texts", [1, 2])
+def test_disclosure_equals_counting_in_memory(spark, min_texts):
+    policy, chance = Policy(max_disclosure=0.5, window=6, min_texts=min_texts, stem_length=5), random.Random(2)
     halves = [(prose(seed, 12).split(), prose(-seed, 12).split()) for seed in range(1, 250)]
     docs = [(*both, chance.choice([*"abcdefgh", *[None] * 8])) for both in halves]
     docs += [doc for doc in docs if doc[2]][:3] * 4
@@ -93,7 +103,7 @@ def test_disclosure_equals_counting_in_memory(spark):
     def reveals(form, doc):
         both = with_both[doc[2], form] if doc[2] and form in near(doc) else []
         information = math.log(len(docs) / with_entity[doc[2]])
-        return len(set(both)) >= 2 and math.log(len(both) / with_form[form]) >= -0.5 * information
+        return len(set(both)) >= min_texts and math.log(len(both) / with_form[form]) >= -0.5 * information
 
     def rewritten(term, doc):
         stem = term[:5] + "*"
