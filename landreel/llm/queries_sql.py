@@ -2,9 +2,9 @@
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS steps
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS steps
     FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scores AS (
     SELECT query.vec_id AS query_id, other.vec_id, list_dot_product(query.steps, other.steps)::BIGINT AS score
     FROM (SELECT DISTINCT * FROM vectors WHERE vec_id % 20 = 0) query
@@ -21,7 +21,7 @@ WITH RECURSIVE split AS (
     FROM documents
 ), sets AS (
     SELECT doc_id, list_distinct(list_transform(
-        range(greatest(len(words) - 4, 1)), i -> coalesce(array_to_string(words[i + 1:i + 5], ' '), '')
+        range(greatest(len(words) - 4, 1)), lambda i: coalesce(array_to_string(words[i + 1:i + 5], ' '), '')
     )) AS shingles
     FROM split
 ), postings AS (
@@ -46,8 +46,9 @@ WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest
     FROM pages
 ), linked AS (
-    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS original
+    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER copies, page_id), NULL) AS original
     FROM payloads
+    WINDOW copies AS (PARTITION BY payload_digest)
 )
 SELECT page_id, payload_bytes, payload_digest, if(original IS NULL, 'response', 'revisit') AS record_type,
        original AS refers_to, NULL::VARCHAR AS error

@@ -48,7 +48,8 @@ def test_a_long_text_is_judged_as_a_whole(spark, model):
 
 
 def test_texts_without_letters_and_models_without_languages_give_no_verdict(spark, model):
-    assert {row[2:] for row in identify_languages(numbered(spark, [None, "", "1 + ²"]), model).collect()} == {("und", 0)}
+    letterless = numbered(spark, [None, "", "1 + ²"])
+    assert {row[2:] for row in identify_languages(letterless, model).collect()} == {("und", 0)}
     untrained = fit_language_model(frame(spark, LABELLED, [("words", None)]))
     assert untrained.predict(["words"]) == [("und", 0)]
 
