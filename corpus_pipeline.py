@@ -8,8 +8,9 @@ lost executor costs no earlier stage.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landreel.functions.text import with_parsed
 from landreel.llm import bpe
-from landreel.llm.columns import text_of, with_fields, word_count
+from landreel.llm.columns import text_of, word_count
 from landreel.llm.jaccard import JaccardJoin
 from landreel.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from landreel.llm.mixing import mix_sources, repeat_documents, rotating_weights
@@ -52,7 +53,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document has a row for each use, at most three and none if it is empty. One per source is cut short.
     """
-    sized = with_fields(docs.select(COLUMNS), F.struct(word_count(text_of("text")).alias("size")))
+    sized = with_parsed(docs.select(COLUMNS), size=word_count(text_of("text")))
     return _with_text(repeat_documents(mix_sources(sized, rotating_weights(docs))), F.col("text"))
 
 
