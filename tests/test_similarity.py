@@ -246,7 +246,8 @@ def test_the_baseline_is_the_plain_mean_of_the_training_rows(spark, output):
 
 
 def test_factors_do_not_depend_on_the_parallelism(spark):
-    rows = [(user, movie, 1 + user * (movie + 2) % 5) for user in range(900) for movie in (0, 1 + user % 7, 9 + user % 11)]
+    cells = [(user, movie) for user in range(900) for movie in (0, 1 + user % 7, 9 + user % 11)]
+    rows = [(user, movie, 1 + user * (movie + 2) % 5) for user, movie in cells]
     fits = []
     for tasks in (1, 13):
         settings = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.enabled": "false"}
