@@ -4,39 +4,32 @@ Equal texts are collapsed into one *node* first. Nodes that share a MinHash band
 A bucket is cut into blocks of bounded size, and each two blocks form a *tile* that one task can
 hold, so no bucket is capped or gathered. Tiles are visited twice: with signatures only, to prune,
 and then with the texts of the survivors, to verify. Pairs stay in arrays within a tile's rows.
+
+A flood of near copies would still make quadratic work. But the Jaccard distance is a metric, so all
+texts within half the allowed distance of one pivot are linked to each other. Such a *clique* is found
+with one comparison per member, and its links are counted without being formed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import cached_property, partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from landreel.functions.arrays import budgeted_slices, concatenated_ranges, lowest_connected
-from landreel.llm.batches import group_starts, in_slices, whole_groups
+from landreel.llm import tiles
+from landreel.llm.batches import in_slices, whole_groups
 from landreel.llm.columns import digest, named, restored, set_aside, text_of
 from landreel.llm.minhash import VALUE_TYPE, Similarity
+from landreel.llm.tiles import TILE
 from landreel.operators.graph.components import connected_components
 from landreel.operators.joins import Lookup, lookup_join
 from landreel.runtime import spread, staged
 
-PAIRS_AT_ONCE = 1 << 16
-_TILE = ["bucket", "low", "high"]
-_CANDIDATES = "bucket bigint, low bigint, high bigint, node bigint, candidates array<bigint>"
-_LINKS = pa.schema(
-    {
-        "node": pa.int64(),
-        "root": pa.int64(),
-        "linked_rows": pa.int64(),
-        "partners": pa.list_(pa.int64()),
-        "jaccards": pa.list_(pa.float64()),
-    }
-)
+# Keeps rounding from admitting a text to a clique that lies just outside it.
+_ROUNDING_MARGIN = 1e-12
 
 
 @dataclass(frozen=True)
@@ -46,11 +39,16 @@ class Blocks:
     texts: int = 512
     text_bytes: int = 1 << 20
 
+    @property
+    def load(self) -> str:
+        """SQL for what a text of ``size`` bytes takes of a block's ``text_bytes``."""
+        return f"least(greatest(size, {max(self.text_bytes // self.texts, 1)}), {self.text_bytes})"
+
 
 class JaccardJoin:
-    """All links between the documents of a table, found once and offered in several forms.
+    """The links between the documents of a table, offered in several forms.
 
-    Every link is verified on the shingles themselves, so none is false; ``similarity`` bounds the
+    Every link is established on the shingles themselves, so none is false; ``similarity`` bounds the
     chance of missing one. Null, empty and blank texts are all linked to each other. A repeated row is
     a document of its own. Ids need not be unique, and a null id comes after all others.
     """
@@ -66,25 +64,21 @@ class JaccardJoin:
     ):
         text = text_of(text_column)
         self._keyed = partial(set_aside, docs, id=named(id_column), text=text, text_key=digest(text))
-        texts = self._keyed([]).select("id", "text", "text_key")
-        self._nodes = staged(_nodes(texts, similarity))
-        candidates = staged(_in_tiles(_tiles(self._nodes, similarity, blocks), _prune, similarity, _CANDIDATES))
-        wanted = self._nodes.join(candidates.select("node").distinct(), "node").select("text_key", "node", "copies")
-        contents = lookup_join(texts.drop("id"), wanted, "text_key").select("node", "copies", "text").distinct()
-        self._links = staged(
-            _in_tiles(candidates.join(contents, "node"), _verify, similarity, from_arrow_schema(_LINKS))
-        )
+        self._similarity, self._blocks = similarity, blocks
+        self._nodes = staged(self._different_texts())
+        self._entries = staged(self._bucket_entries())
 
     def pairs(self) -> DataFrame:
         """``first_id``, ``second_id`` and ``jaccard`` for every link between two different texts.
 
         A text stands under its smallest id; ``copies`` gives the documents behind it.
         """
-        links = self._links.select("node", F.inline(F.arrays_zip("partners", "jaccards"))).toDF("a", "b", "jaccard")
-        names = Lookup.of(self._nodes.join(self._links, "node", "left_semi").select("node", "id"))
-        links = names.renamed("b", "b_id").onto(names.renamed("a", "a_id").onto(links, "a"), "b")
+        links = staged(self._links(self._no_cliques()))
+        names = Lookup.of(self._nodes.join(links, "node", "left_semi").select("node", "id"))
+        pairs = links.select("node", F.inline(F.arrays_zip("partners", "jaccards"))).toDF("a", "b", "jaccard")
+        pairs = names.renamed("b", "b_id").onto(names.renamed("a", "a_id").onto(pairs, "a"), "b")
         ids = F.array_sort(F.array("a_id", "b_id"))
-        return links.select(ids[0].alias("first_id"), ids[1].alias("second_id"), "jaccard")
+        return pairs.select(ids[0].alias("first_id"), ids[1].alias("second_id"), "jaccard")
 
     def copies(self) -> DataFrame:
         """The documents with ``copy_of``, the smallest id that has the same text."""
@@ -98,7 +92,7 @@ class JaccardJoin:
         """
         keyed = self._keyed(["class_id", "n_links", "class_size"]).drop("text")
         return restored(
-            lookup_join(keyed, self._members(), "text_key", "left"),
+            self._members.onto(keyed, "text_key", "left"),
             class_id=F.coalesce("class_id", "id"),
             n_links=F.coalesce("n_links", F.lit(0)),
             class_size=F.coalesce("class_size", F.lit(1)),
@@ -106,15 +100,22 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """One document of each class: that with the smallest id, and among those the smallest digest."""
-        keyed, members = self._keyed([]).drop("text"), Lookup.of(self._members())
+        keyed, members = self._keyed([]).drop("text"), self._members
         leaders = members.reduced(lambda rows: rows.where("leads")).onto(keyed, "text_key").where("id <=> class_id")
         unique = members.onto(keyed, "text_key", "left_anti")
         return restored(unique).union(restored(leaders.dropDuplicates(["text_key"])))
 
-    def _members(self) -> DataFrame:
+    @cached_property
+    def _members(self) -> Lookup:
         """A row for each text in a class of several documents."""
-        components = connected_components(self._links.selectExpr("node AS source", "root AS target").distinct())
-        degrees = self._links.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
+        cliques = self._cliques()
+        sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("rows"))
+        within = lookup_join(cliques, sizes, "clique").selectExpr("node", "clique", "rows - copies")
+        across = self._links(cliques).select("node", "root", "linked_rows")
+        links = staged(across.union(within).where("linked_rows > 0"))
+
+        components = connected_components(links.selectExpr("node AS source", "root AS target").distinct())
+        degrees = links.groupBy("node").agg(F.sum("linked_rows").alias("linked_rows"))
         members = staged(
             self._nodes.join(degrees.join(components, "node"), "node", "left")
             .where("copies > 1 OR linked_rows > 0")
@@ -129,119 +130,106 @@ class JaccardJoin:
         classes = members.groupBy("component").agg(
             F.expr("min(struct(id IS NULL AS unnamed, id, text_key)) AS leader"), F.sum("copies").alias("class_size")
         )
-        return lookup_join(members, classes, "component").selectExpr(
-            "text_key", "leader.id AS class_id", "n_links", "class_size", "text_key = leader.text_key AS leads"
+        return Lookup.of(
+            lookup_join(members, classes, "component").selectExpr(
+                "text_key", "leader.id AS class_id", "n_links", "class_size", "text_key = leader.text_key AS leads"
+            )
+        )
+
+    def _different_texts(self) -> DataFrame:
+        """A row for each node. Signing copies too is cheaper than shuffling all texts."""
+        signature = in_slices(self._similarity.signatures, F.col("text"), "binary")
+        return (
+            self._keyed([])
+            .withColumns({"signature": signature, "size": F.octet_length("text")})
+            .groupBy("text_key", "signature", "size")
+            .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+
+    def _bucket_entries(self) -> DataFrame:
+        """A row for each node in each bucket that it shares. ``crowd`` is the load of them all."""
+        width = self._similarity.band_values * VALUE_TYPE.itemsize
+        bands = F.explode(F.lit(list(range(self._similarity.bands))))
+        entries = self._nodes.withColumn("band", bands).selectExpr(
+            "node",
+            "band",
+            f"{self._blocks.load} AS load",
+            f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket",
         )
+        buckets = entries.groupBy("bucket").agg(F.count("*").alias("texts"), F.sum("load").alias("crowd"))
+        return lookup_join(entries, buckets.where("texts > 1").drop("texts"), "bucket")
 
+    def _with_texts(self, nodes: DataFrame) -> DataFrame:
+        """``copies`` and ``text`` added to rows with different values of ``node``."""
+        wanted = self._nodes.select("node", "text_key", "copies").join(nodes, "node")
+        return lookup_join(self._keyed([]).select("text_key", "text"), wanted, "text_key").drop("text_key").distinct()
 
-def _nodes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A row for each different text. Signing copies too is cheaper than shuffling all texts."""
-    signature = in_slices(similarity.signatures, F.col("text"), "binary")
-    return (
-        texts.withColumns({"signature": signature, "size": F.octet_length("text")})
-        .groupBy("text_key", "signature", "size")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-
-
-def _tiles(nodes: DataFrame, similarity: Similarity, blocks: Blocks) -> DataFrame:
-    """A row with its signature for every node in every tile. Most buckets hold one node and have none."""
-    width = similarity.band_values * VALUE_TYPE.itemsize
-    entries = nodes.withColumn("band", F.expr(f"explode(sequence(0, {similarity.bands - 1}))")).selectExpr(
-        "node", "size", "band", f"xxhash64(band, substring(signature, band * {width} + 1, {width})) AS bucket"
-    )
-    needed = f"ceil(greatest(texts / {blocks.texts}, text_bytes / {blocks.text_bytes}))"
-    buckets = (
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("texts"), F.sum("size").alias("text_bytes"))
-        .where("texts > 1")
-        .selectExpr("bucket", f"least({needed}, texts) AS blocks")
-    )
-    places = (
-        lookup_join(entries.drop("size"), buckets, "bucket")
-        .groupBy("node")
-        .agg(F.expr("collect_list(struct(band, bucket, blocks)) AS places"))
-    )
-    return (
-        nodes.join(places, "node")
-        .selectExpr("node", "signature", "text_key", "inline(places)")
-        .selectExpr("*", "pmod(xxhash64(text_key), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other")
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .selectExpr(*_TILE, "int(block > low) AS side", "band", "node", "signature")
-    )
-
-
-def _in_tiles(rows: DataFrame, step, similarity: Similarity, schema) -> DataFrame:
-    """Apply ``step`` to tables of whole tiles, whose rows are ordered by side and node."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tiles in whole_groups(batches, _TILE):
-            yield from step(tiles, similarity).to_batches()
-
-    order = [name for name in (*_TILE, "side", "node") if name in rows.columns]
-    return spread(rows, *_TILE).sortWithinPartitions(*order).mapInArrow(apply, schema)
-
-
-def _group_ends(rows: pa.Table, keys: list[str]) -> np.ndarray:
-    """For each row, where its run of equal ``keys`` ends."""
-    bounds = np.r_[group_starts(rows, keys), len(rows)]
-    return np.repeat(bounds[1:], np.diff(bounds))
-
-
-def _prune(tiles: pa.Table, similarity: Similarity) -> pa.Table:
-    """The nodes that are in a surviving pair; one node of each pair lists the other in ``candidates``."""
-    rows, band = np.arange(len(tiles)), tiles["band"].to_numpy()
-    signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), VALUE_TYPE).reshape(len(tiles), -1)
-    # A row meets the later rows of a tile of one block, and the second block's rows in a tile of two.
-    one_block = tiles["low"].to_numpy() == tiles["high"].to_numpy()
-    begins = np.where(one_block, rows + 1, _group_ends(tiles, [*_TILE, "side"]))
-    counts = _group_ends(tiles, _TILE) - begins
-    first, second = np.hstack(
-        [
-            similarity.prune(
-                signatures, band, np.repeat(rows[some], counts[some]), concatenated_ranges(begins[some], counts[some])
+    def _cliques(self) -> DataFrame:
+        """The nodes that are close enough to their pivot, with that as ``clique`` and their ``copies``.
+
+        Only buckets of several blocks are worth it. Their pivot is the member that is in the most and
+        largest of them, since that is the one nearest to the text that the others vary.
+        """
+        similarity, crowded = self._similarity, self._entries.where(F.col("crowd") > self._blocks.text_bytes)
+        if crowded.isEmpty():
+            return self._no_cliques()
+        central = crowded.join(crowded.groupBy("node").agg(F.sum("crowd").alias("centrality")), "node")
+        offers = central.groupBy("bucket").agg(F.expr("max(struct(centrality, node)) AS offer"))
+        chosen = lookup_join(crowded, offers, "bucket").groupBy("node").agg(F.expr("max(offer).node AS clique"))
+        texts = staged(self._with_texts(chosen))
+        pivots = texts.selectExpr("node AS clique", "text AS pivot").join(texts.select("clique").distinct(), "clique")
+        jaccard = F.arrow_udf(lambda text, pivot: tiles.pivot_jaccards(text, pivot, similarity), "double")
+        is_close = jaccard("text", "pivot") > (1 + similarity.threshold) / 2 + _ROUNDING_MARGIN
+        return staged(lookup_join(texts, pivots, "clique").where(is_close).select("node", "clique", "copies"))
+
+    def _no_cliques(self) -> DataFrame:
+        return self._nodes.selectExpr("node", "node AS clique", "copies").limit(0)
+
+    def _links(self, cliques: DataFrame) -> DataFrame:
+        """The verified links, as ``tiles.verify`` gives them, between nodes that are not of one clique."""
+        candidates = staged(self._in_tiles(self._tile_rows(cliques), ["side"], tiles.prune, tiles.CANDIDATES))
+        texts = self._with_texts(candidates.select("node").distinct())
+        return self._in_tiles(candidates.join(texts, "node"), ["node"], tiles.verify, tiles.LINKS)
+
+    def _tile_rows(self, cliques: DataFrame) -> DataFrame:
+        """A row with its signature for every node in every tile.
+
+        A bucket's largest clique has blocks of its own, after the ``outer`` ones, and meets only those.
+        """
+        # A node outside all cliques is given one of its own, under a number that no pivot has.
+        entries = self._entries.join(cliques, "node", "left").withColumn("clique", F.expr("ifnull(clique, ~node)"))
+        layouts = (
+            entries.groupBy("bucket", F.expr("greatest(clique, -1) AS clique"))
+            .agg(F.sum("load").alias("load"))
+            .groupBy("bucket")
+            .agg(F.sum("load").alias("load"), F.expr("max(if(clique >= 0, struct(load, clique), NULL)) AS main"))
+            .selectExpr(
+                "bucket",
+                "main.clique AS main_clique",
+                f"ceil((load - ifnull(main.load, 0)) / {self._blocks.text_bytes}) AS outer",
+                f"ceil(ifnull(main.load, 0) / {self._blocks.text_bytes}) AS inner",
             )
-            for some in budgeted_slices(counts, PAIRS_AT_ONCE)
-        ]
-    )
-    offsets = np.searchsorted(first, np.arange(len(tiles) + 1))
-    listed = pa.ListArray.from_arrays(offsets, tiles["node"].to_numpy()[second])
-    return tiles.select([*_TILE, "node"]).append_column("candidates", listed).take(np.union1d(first, second))
+            .where("outer > 0")
+        )
+        block = "if(clique = main_clique, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))"
+        return (
+            lookup_join(entries, layouts, "bucket")
+            .join(self._nodes.select("node", "signature"), "node")
+            .withColumn("block", F.expr(block))
+            .withColumn("other", F.expr("explode(sequence(0, if(block < outer, outer + inner, outer) - 1))"))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .selectExpr(*TILE, "int(block > low) AS side", "band", "node", "clique", "signature")
+        )
 
+    def _in_tiles(
+        self, rows: DataFrame, order: list[str], step: Callable[[pa.Table, Similarity], pa.Table], schema: pa.Schema
+    ) -> DataFrame:
+        """Apply ``step`` to tables of whole tiles, the rows of each in this ``order``."""
+        similarity = self._similarity
 
-def _verify(tiles: pa.Table, similarity: Similarity) -> pa.Table:
-    """Per linked node and tile: a ``root`` that it is connected to, the rows of the table that it is
-    linked to, and the ``partners`` among its candidates with their ``jaccards``.
-    """
-    nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
-    listed = tiles["candidates"].combine_chunks()
-    first, others = listed.value_parent_indices().to_numpy(), listed.flatten().to_numpy()
-    second, jaccards = np.zeros_like(first), np.zeros(len(first))
-    for start, end in pairwise([*group_starts(tiles, _TILE).tolist(), len(tiles)]):
-        own = slice(*np.searchsorted(first, [start, end]))
-        second[own] = start + np.searchsorted(nodes[start:end], others[own])
-        texts = tiles["text"][start:end].to_pylist()
-        jaccards[own] = _jaccards(map(similarity.shingles, texts), first[own] - start, second[own] - start)
-
-    linked = jaccards >= similarity.threshold
-    first, second = first[linked], second[linked]
-    linked_rows = np.bincount(np.r_[first, second], copies[np.r_[second, first]], len(tiles)).astype(np.int64)
-    offsets = np.searchsorted(first, np.arange(len(tiles) + 1))
-    lists = [pa.ListArray.from_arrays(offsets, values) for values in (nodes[second], jaccards[linked])]
-    roots = nodes[lowest_connected(len(tiles), first, second)]
-    return pa.table([nodes, roots, linked_rows, *lists], schema=_LINKS).filter(linked_rows > 0)
-
-
-def _jaccards(shingle_sets: Iterator[set], first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The exact similarity of pairs of sets, given by their positions and ordered by the first."""
-    numbers = {}
-    sets = [np.array([numbers.setdefault(shingle, len(numbers)) for shingle in own]) for own in shingle_sets]
-    sizes, shared = np.array(list(map(len, sets))), np.zeros(len(first), np.int64)
-    holder = np.full(len(numbers), -1)
-    for one, start, count in zip(*np.unique(first, return_index=True, return_counts=True), strict=True):
-        others = second[start : start + count]
-        holder[sets[one]] = one
-        in_both = holder[np.concatenate([sets[other] for other in others])] == one
-        shared[start : start + count] = np.add.reduceat(in_both, sizes[others].cumsum() - sizes[others])
-    return shared / (sizes[first] + sizes[second] - shared)
+        def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for table in whole_groups(batches, TILE):
+                yield from step(table, similarity).to_batches()
+
+        return spread(rows, *TILE).sortWithinPartitions(*TILE, *order).mapInArrow(apply, from_arrow_schema(schema))

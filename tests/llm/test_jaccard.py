@@ -28,7 +28,8 @@ def texts() -> list[str | None]:
     at_threshold = [" ".join(counting[300:end]) for end in (324, 320, 319)]
     boilerplate = [f"{prose(2, 30)} {prose(seed, 12, 'south')}" for seed in range(30)]
     short = [None, "", " \n", "one two", "ONE\ttwo", "one two three"]
-    return [*cloud, *chain, *at_threshold, *boilerplate, *short, *[cloud[3]] * 60]
+    serials = [" ".join([*base, f"page{number}"]) for number in range(40)]
+    return [*cloud, *serials, *chain, *at_threshold, *boilerplate, *short, *[cloud[3]] * 60]
 
 
 @pytest.mark.parametrize("cramped", [False, True])
@@ -44,15 +45,27 @@ def test_links_and_classes_equal_all_pairs(spark, texts, cramped, monkeypatch):
         monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"} if cramped else {}):
         join = JaccardJoin(numbered(spark, texts), blocks=Blocks(8, 4000) if cramped else Blocks())
+        classes = tuples(join.classes().drop("text"))
 
-    assert tuples(join.classes().drop("text")) == sorted(
-        (id, min(group), len(around[id]), len(group)) for group in groups for id in group
-    )
+    assert classes == sorted((id, min(group), len(around[id]), len(group)) for group in groups for id in group)
     assert tuples(join.pairs()) == [(a, b, score) for (a, b), score in links.items() if (first[a], first[b]) == (a, b)]
     assert tuples(join.copies(), "doc_id", "copy_of") == list(enumerate(first))
     assert tuples(join.deduplicated()) == sorted((min(group), texts[min(group)]) for group in groups)
 
 
+def test_a_flood_of_near_copies_is_counted_without_being_paired(spark, monkeypatch):
+    page, stepped, in_tiles = prose(1, 100), [], JaccardJoin._in_tiles
+
+    def counting(join, rows, *step):
+        stepped.append(rows.count())
+        return in_tiles(join, rows, *step)
+
+    monkeypatch.setattr(JaccardJoin, "_in_tiles", counting)
+    texts = [f"{page} serial{number}" for number in range(5000)]
+    classes = JaccardJoin(numbered(spark, texts)).classes().drop("doc_id", "text")
+    assert tuples(classes.distinct()) == [(0, 4999, 5000)] and stepped == [0, 0]
+
+
 def test_one_row_of_a_class_stays_whatever_the_ids(spark):
     a, b, c, d = (prose(seed, 80) for seed in range(4))
     rows = [(5, a), (5, a), (None, a + " x"), (None, b), (None, b), (7, c), (7, c + " x"), (7, d)]
