@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from landreel.llm.batches import in_slices
 from landreel.llm.columns import named, restored, set_aside, text_of, with_fields
-from landreel.operators.ranking import top_per_group
 from landreel.runtime import counted, literal_rows
 
 UNDETERMINED = "und"
@@ -41,7 +40,7 @@ class Training:
     """How a model is fitted.
 
     It sees about ``examples_per_language`` different texts of each language, picked by their hash.
-    The languages share the ``landmarks`` equally, so there must be at least one for each.
+    The first of each language in that order are the ``landmarks``; allow several for every language.
     """
 
     examples_per_language: int = 1000
@@ -103,8 +102,8 @@ class LanguageModel:
         verdicts = []
         for text, outputs in zip(texts, self.outputs(texts), strict=True):
             if self.languages and _WORD.search(text):
-                votes = outputs.clip(min=0)
-                verdicts.append((self.languages[outputs.argmax()], round(votes.max() / (votes.sum() or 1), 4)))
+                share = max(outputs.max(), 0) / (outputs.clip(min=0).sum() or 1)
+                verdicts.append((self.languages[outputs.argmax()], round(float(share), 4)))
             else:
                 verdicts.append((UNDETERMINED, 0.0))
         return verdicts
@@ -132,7 +131,7 @@ def fit_language_model(
         return LanguageModel((), np.zeros((1 << FEATURE_BITS, 0), np.float32), training.longest_gram)
 
     middle = in_slices(lambda texts: [own[len(own) // 2] for own in map(passages, texts)], F.col("text"), "string")
-    chosen = top_per_group(sample, ["label"], ["draw"], training.landmarks // len(languages))
+    chosen = sample.orderBy("place", "label").limit(training.landmarks)
     landmarks = sorted(part for (part,) in chosen.select(middle).collect())
     held, norms = presence(landmarks, training.longest_gram)
     gram, moments = np.hsplit(_normal_equations(sample, count, landmarks, len(languages), training), [len(landmarks)])
@@ -146,15 +145,19 @@ def fit_language_model(
 
 
 def _sample(examples: DataFrame, training: Training) -> tuple[tuple[str, ...], DataFrame, int]:
-    """The languages, the sampled rows with their language's number as ``label``, and how many they are."""
+    """The languages, the sampled rows and their number. A row has its language's number as ``label``
+    and, as ``place``, about its rank by hash among that language's different texts.
+    """
     sizes = examples.groupBy("language").agg(F.approx_count_distinct("draw"))
     sizes = sorted(sizes.limit(training.landmarks + 1).collect())
     if len(sizes) > training.landmarks:
         raise ValueError(f"There are more languages than the {training.landmarks} landmarks.")
-    rates = [(name, label, training.examples_per_language / size) for label, (name, size) in enumerate(sizes)]
-    rates = literal_rows(examples.sparkSession, rates, "language string, label int, rate double")
-    drawn = examples.join(F.broadcast(rates), "language").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("rate"))
-    return tuple(name for name, _ in sizes), *counted(drawn.select("label", "draw", "text").distinct())
+    listed = [(name, label, size) for label, (name, size) in enumerate(sizes)]
+    known = literal_rows(examples.sparkSession, listed, "language string, label int, size bigint")
+    place = (F.col("draw") / 2.0**64 + 0.5) * F.col("size")
+    placed = examples.join(F.broadcast(known), "language").select("label", place.alias("place"), "text")
+    drawn = placed.where(F.col("place") <= training.examples_per_language)
+    return tuple(name for name, _ in sizes), *counted(drawn.distinct())
 
 
 def _normal_equations(
