@@ -5,13 +5,13 @@ import uuid
 from itertools import count
 
 import numpy as np
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from landreel.operators.raster.piece import Piece
 from landreel.operators.raster.raster import Raster, Record
 from landreel.storage.files import Folder
 from landreel.storage.png import decode_png, encode_png
+from landreel.storage.streams import locate
 from landreel.storage.versions import new_version
 
 # Colours of the land-cover classes: blue water, red development, green forest, yellow farmland.
@@ -74,7 +74,7 @@ def _render(tile: Piece, legend: dict[int, int]) -> bytes:
 
 def _write_image(tile: Piece, legend: dict[int, int], uri: str) -> Record:
     zoom, (tile_x, tile_y) = tile.labels["zoom"], tile.tile
-    files, root = FileSystem.from_uri(uri)
+    files, root = locate(uri)
     column = f"{root}/{zoom}/{tile_x}"
     files.create_dir(column)
     # A retried or speculative task writes the same bytes; the rename keeps the two from mixing.

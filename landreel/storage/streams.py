@@ -9,20 +9,21 @@ from pyarrow import fs
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a full, percent-encoded address such as ``Folder.uri`` gives."""
     address = urlsplit(uri)
     scheme = _ARROW_SCHEMES.get(address.scheme, address.scheme)
     return fs.FileSystem.from_uri(f"{scheme}://{address.netloc}{quote(unquote(address.path))}")
 
 
 def open_to_read(uri: str) -> pa.NativeFile:
-    """A seekable file at a full, percent-encoded address such as ``Folder.uri`` gives."""
-    files, path = _locate(uri)
+    """The seekable file at an address."""
+    files, path = locate(uri)
     return files.open_input_file(path)
 
 
 def open_to_write(uri: str) -> pa.NativeFile:
-    """A new file at such an address, whose bytes are stored as they are written."""
-    files, path = _locate(uri)
+    """A new file at an address, whose bytes are stored as they are written."""
+    files, path = locate(uri)
     files.create_dir(path.rpartition("/")[0])
     return files.open_output_stream(path, compression=None)
