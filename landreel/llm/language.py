@@ -99,14 +99,14 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> list[tuple[str, float]]:
         """The language with the highest output, and its share of all positive outputs."""
-        verdicts = []
+        predictions = []
         for text, outputs in zip(texts, self.outputs(texts), strict=True):
             if self.languages and _WORD.search(text):
                 share = max(outputs.max(), 0) / (outputs.clip(min=0).sum() or 1)
-                verdicts.append((self.languages[outputs.argmax()], round(float(share), 4)))
+                predictions.append((self.languages[outputs.argmax()], round(float(share), 4)))
             else:
-                verdicts.append((UNDETERMINED, 0.0))
-        return verdicts
+                predictions.append((UNDETERMINED, 0.0))
+        return predictions
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
@@ -116,8 +116,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_column: st
     score 0. A tie goes to the language that sorts first. Equal texts get equal results.
     """
     texts = set_aside(docs, ["lang_pred", "score"], text=text_of(text_column))
-    verdict = in_slices(model.predict, F.col("text"), "struct<lang_pred string, score double>")
-    return restored(with_fields(texts, verdict), "lang_pred", "score")
+    prediction = in_slices(model.predict, F.col("text"), "struct<lang_pred string, score double>")
+    return restored(with_fields(texts, prediction), "lang_pred", "score")
 
 
 def fit_language_model(

@@ -129,7 +129,7 @@ def write_archives(
     payload = F.coalesce(named(html_column).cast("binary"), F.lit(b""))
     rows = pages.select(
         named(id_column).cast("bigint").alias("page_id"),
-        F.coalesce(named(url_column), F.lit("about:blank")).alias("url"),
+        F.coalesce(F.make_valid_utf8(named(url_column)), F.lit("about:blank")).alias("url"),
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )

@@ -47,7 +47,7 @@ def test_a_long_text_is_judged_as_a_whole(spark, model):
     assert row.lang_pred == "south" and 0.7 < row.score < 0.95
 
 
-def test_texts_without_letters_and_models_without_languages_give_no_verdict(spark, model):
+def test_texts_without_letters_and_models_without_languages_give_no_prediction(spark, model):
     letterless = numbered(spark, [None, "", "1 + ²"])
     assert {row[2:] for row in identify_languages(letterless, model).collect()} == {("und", 0)}
     untrained = fit_language_model(frame(spark, LABELLED, [("words", None)]))
