@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -175,6 +176,12 @@ def model_land_change(spark: SparkSession, args: Arguments) -> DataFrame:
     return change_model.model_land_change(lines, args.output, roles, holdout, fields, by_header=True).rows
 
 
+@_command(_INPUT, _OUTPUT, *_ROLES)
+def model_by_header(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Profile CSV files of any columns, inferring their types, and fit the classifier to the named ones."""
+    return change_model.model_by_header(read_lines(spark, args.input), args.output, _roles(args)).rows
+
+
 @_command(_INPUT, _option("model", "folder of a saved model"), _OUTPUT)
 def score_cells(spark: SparkSession, args: Arguments) -> DataFrame:
     """Score a Parquet table of cells with a saved land-change model."""
@@ -194,6 +201,16 @@ def ingest_rasters(spark: SparkSession, args: Arguments) -> None:
     geotiff_layers.ingest_files(files, args.output, args.wave_bytes)
 
 
+@_command(
+    _INPUT,
+    _OUTPUT,
+    _option("--partitions", "tasks that share the files", type=int, default=geotiff_layers.SCENE_PARTITIONS),
+)
+def store_windows(spark: SparkSession, args: Arguments) -> None:
+    """Cut GeoTIFF files of any size into a table of georeferenced windows."""
+    geotiff_layers.store_windows(read_raster_files(spark, args.input), args.output, args.partitions)
+
+
 @_command(
     _INPUT,
     _CATALOGUE,
@@ -217,6 +234,17 @@ def complete_pyramids(spark: SparkSession, args: Arguments) -> None:
     cover_layers.for_each_year(cover_layers.complete_pyramid, blocks, args.catalogue)
 
 
+@_command(
+    _BLOCKS,
+    _CATALOGUE,
+    _option("--radius", "metres around each cell", type=float, default=cover_layers.NEIGHBOUR_METRES),
+)
+def store_developed_shares(spark: SparkSession, args: Arguments) -> None:
+    """Store for every map year how much of the land around each cell is developed."""
+    store = partial(cover_layers.store_developed_shares, radius=args.radius)
+    cover_layers.for_each_year(store, spark.read.parquet(args.blocks), args.catalogue)
+
+
 @_command(_BLOCKS, _YEAR, _CATALOGUE, _ZOOM)
 def refresh_pyramid(spark: SparkSession, args: Arguments) -> DataFrame | None:
     """Apply corrected blocks to a year's pyramid, or build it on the first call."""

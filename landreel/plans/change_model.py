@@ -12,6 +12,7 @@ from landreel.functions.holdout import Holdout
 from landreel.functions.numbers import is_finite
 from landreel.operators import profiling
 from landreel.operators.modelling import curves
+from landreel.operators.modelling.autocorrelation import correlogram
 from landreel.operators.modelling.comparison import search_penalty, spatial_fold
 from landreel.operators.modelling.distributions import histogram
 from landreel.operators.modelling.features import FeatureSpace
@@ -28,7 +29,15 @@ from landreel.operators.modelling.roles import UNLABELLED, Roles, held_out_rows,
 from landreel.operators.modelling.sparse import fit_sparse_logistic
 from landreel.plans.loading import check_headers, set_aside
 from landreel.runtime import together
-from landreel.sources.observations import HEADER, OBSERVATION_FIELDS, Fields, stage_observations
+from landreel.sources.lines import Parsed
+from landreel.sources.observations import (
+    HEADER,
+    OBSERVATION_FIELDS,
+    Fields,
+    absent_columns,
+    profile_named_columns,
+    stage_observations,
+)
 from landreel.sources.tables import InMemoryTable, as_frame
 from landreel.sources.vectors import IGNORABLE, parse_vector_lines
 from landreel.storage.models import load_linear_model, save_classifier, save_linear_model
@@ -61,17 +70,46 @@ def model_land_change(
     ``quarantine``, ``header_differences``, a ``profile`` of the sound lines, the ``model``, its
     ``coefficients``, the ``probabilities``, their ``histogram`` and the test ``roc``.
     """
-    spark = lines.sparkSession
-    usable = roles.is_complete() & roles.is_labelled() & F.col(roles.key).isNotNull()
     parsed, _ = together(
-        spark, lambda: stage_observations(lines, fields, by_header), lambda: check_headers(lines, output, fields)
+        lines.sparkSession,
+        lambda: stage_observations(lines, fields, by_header),
+        lambda: check_headers(lines, output, fields),
+    )
+    profile = partial(write_profile, parsed.sound.select(*fields), f"{output}/profile", roles)
+    return _model_parsed(parsed, output, roles, holdout, profile)
+
+
+def model_by_header(lines: DataFrame, output: str, roles: Roles = Roles(), holdout: Holdout = Holdout()) -> Outcome:
+    """Like ``model_land_change`` for files of any columns in any order, given nothing but the roles.
+
+    Only the roles' columns decide whether a line is usable. The ``profile`` covers every column found,
+    and ``absent_columns`` lists the files that lack one of the roles.
+    """
+    spark, needed = lines.sparkSession, [roles.key, *roles.covariates, roles.target]
+    columns, _ = together(
+        spark,
+        lambda: save_table(profile_named_columns(lines), f"{output}/profile/columns"),
+        lambda: set_aside(absent_columns(lines, needed), f"{output}/absent_columns"),
     )
+    inferred = columns.where(F.col("column_name").isin(needed)).select("column_name", "data_type").collect()
+    types = {**dict(inferred), **OBSERVATION_FIELDS, **dict.fromkeys(roles.continuous, "double")}
+    fields = {name: types.get(name, "string") for name in needed} | {roles.target: "bigint"}
+    parsed = stage_observations(lines, fields, by_header=True)
+
+    def write_classes() -> None:
+        save_table(profiling.class_profile(parsed.sound, roles.target, roles.continuous), f"{output}/profile/classes")
+
+    return _model_parsed(parsed, output, roles, holdout, write_classes)
+
+
+def _model_parsed(parsed: Parsed, output: str, roles: Roles, holdout: Holdout, profile: Callable[[], None]) -> Outcome:
+    usable = roles.is_complete() & roles.is_labelled() & F.col(roles.key).isNotNull()
     examples = parsed.requiring(usable, "incomplete")
     (_, n_set_aside), assessment, _ = together(
-        spark,
+        parsed.typed.sparkSession,
         lambda: set_aside(examples.rejected(HEADER), f"{output}/quarantine"),
         lambda: _fit_and_assess(examples.sound, output, roles, holdout),
-        lambda: write_profile(parsed.sound.select(*fields), f"{output}/profile", roles),
+        profile,
     )
     return Outcome(assessment, n_set_aside)
 
@@ -193,6 +231,17 @@ def tune_penalty(rows: DataFrame, output: str, roles: Roles = Roles()) -> DataFr
     return search.losses
 
 
+def residual_autocorrelation(rows: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """Fit the classifier to all placed cells, and compare how the target and the ``residual`` cluster in space.
+
+    Clustering that remains in the residuals points to a missing covariate. Without both labels there are no rows.
+    """
+    cells = rows.where(roles.is_complete() & roles.is_labelled() & is_finite("x", "y"))
+    model = fit_classifier(cells, roles)
+    residuals = cells.withColumn("residual", F.col(roles.target) - model.probability())
+    return correlogram(residuals, [roles.target, "residual"]).where(F.lit(model.objective is not None))
+
+
 def train_rival(
     rows: DataFrame,
     output: str,

@@ -16,6 +16,8 @@ from landreel.sources.tables import batch_bytes
 from landreel.storage.layers import Layer
 from landreel.storage.table import Table, save_table
 
+SCENE_PARTITIONS = 100
+
 
 def catalogue_files(files: DataFrame, output: str) -> DataFrame:
     """Write the ``catalogue`` of all files, and list the ``unreadable`` ones with their reason."""
@@ -57,6 +59,17 @@ def _waves(files: DataFrame, wave_bytes: int) -> list[DataFrame]:
     return [files.where(F.col("file_id").between(first, last)) for _, first, last in bounds]
 
 
+def store_windows(files: DataFrame, output: str, partitions: int = SCENE_PARTITIONS) -> DataFrame:
+    """Write each file's ``windows`` of a tile each, on its own grid, and list the files that are ``unreadable``."""
+    decoded = decode_files(files)
+    windows, _ = together(
+        files.sparkSession,
+        lambda: save_table(decoded.windows(partitions), f"{output}/windows"),
+        lambda: set_aside(decoded.unreadable, f"{output}/unreadable"),
+    )
+    return windows
+
+
 def build_layer(
     files: DataFrame,
     catalogue: str,

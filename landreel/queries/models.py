@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from landreel.operators.modelling.comparison import covariate_importance
-from landreel.operators.modelling.group_fit import models_by_group
 from landreel.operators.modelling.curves import roc_curve
+from landreel.operators.modelling.group_fit import models_by_group
 from landreel.operators.modelling.joint_fit import fit_classifier
 from landreel.operators.modelling.nonlinear import fit_forest, fit_network
 from landreel.operators.modelling.roles import MEASURES, Roles, held_out_rows, training_rows
 from landreel.plans import change_model
 from landreel.runtime import scratch_folder
 from landreel.sources.tables import read_table
+from landreel.storage.models import load_linear_model
 
 
 def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +24,14 @@ def land_change_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_model.model_land_change(lines, scratch_folder(spark, "land-change")).rows
 
 
+def land_model_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coefficients of the classifier fitted to CSV lines whose columns are picked by header name."""
+    output = scratch_folder(spark, "land-change")
+    change_model.model_by_header(read_table(spark, data_dir, "land_lines"), output)
+    model = load_linear_model(spark, f"{output}/model")
+    return model.coefficients(spark).selectExpr("term", "coefficient", f"{model.space.n_rows}L AS n_train")
+
+
 def land_value_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elastic-net regression of market value, per unit of each covariate."""
     model = change_model.train_value_model(_cells(spark, data_dir), scratch_folder(spark, "land-value"))
@@ -79,6 +88,11 @@ def change_covariate_importance(spark: SparkSession, data_dir: str) -> DataFrame
     return covariate_importance(Roles().examples(_cells(spark, data_dir)), Roles())
 
 
+def change_residual_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the spatial clustering of change remains in the model's errors, up to 750 m."""
+    return change_model.residual_autocorrelation(_cells(spark, data_dir))
+
+
 def change_neural_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """A small neural network's probability of change for each test cell."""
     scores = change_model.train_rival(_cells(spark, data_dir), scratch_folder(spark, "network"), fit_network)

@@ -71,6 +71,14 @@ def raster_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.withColumnsRenamed({"x_sum": "column_sum", "y_sum": "row_sum"})
 
 
+def raster_scene_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file cut into stored, georeferenced windows of 256 by 256 cells, empty ones included."""
+    windows = geotiff_layers.store_windows(_files(spark, data_dir), scratch_folder(spark, "windows"))
+    checksums = tile_checksums(windows.withColumn("size", F.struct("width", "height")))
+    place = ["int(tile_x) AS window_x", "int(tile_y) AS window_y", "epsg", "x_min", "y_max", "size.*"]
+    return checksums.selectExpr("file_id", *place, "pixels AS cells", "checksum")
+
+
 def cover_reproject(spark: SparkSession, data_dir: str) -> DataFrame:
     """The later map resampled onto Web Mercator pixels."""
     pixels = cover_layers.mercator_cover(_blocks(spark, data_dir), LATER_YEAR, DEFAULT_ZOOM)
@@ -176,6 +184,14 @@ def change_observations_from_maps(spark: SparkSession, data_dir: str) -> DataFra
     return development.export_observations(_maps(spark, data_dir), output)
 
 
+def developed_neighbourhood_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's stored layer of how much of the land within 150 m of a cell is developed."""
+    blocks, catalogue = _blocks(spark, data_dir), scratch_folder(spark, "catalogue")
+    layers = cover_layers.for_each_year(cover_layers.store_developed_shares, blocks, catalogue)
+    means = tile_means(_tiles_by_year(spark, layers))
+    return means.selectExpr("map_year", "tile_x", "tile_y", "pixels AS cells", "mean AS mean_share", "checksum")
+
+
 def developed_patches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected patches of developed land, and how much of each is new."""
     return _maps(spark, data_dir).patches()

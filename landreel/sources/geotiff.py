@@ -7,9 +7,9 @@ the byte ranges that it decodes.
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import product
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from landreel.operators.joins import Lookup
 from landreel.operators.ranking import with_rank
 from landreel.operators.raster.grid import Box, CellRange
-from landreel.operators.raster.piece import Piece, split_by_tile, with_nodata
+from landreel.operators.raster.piece import TILE, Piece, overlay, split_by_tile, with_nodata
 from landreel.operators.raster.raster import Batches, Raster, Record, map_to_records, records
-from landreel.runtime import materialize, spread
+from landreel.runtime import literal_rows, materialize, spread
 from landreel.sources.tiff import TiffHeader, UnreadableFile, read_header
 from landreel.storage.streams import open_to_read
 
@@ -35,6 +35,8 @@ _STORAGE = "width int, height int, compression string, layout string, nodata int
 _PLACE = "x0 bigint, y0 bigint, chunk_width int, chunk_height int, wanted array<bigint>"
 _BYTES = "chunks array<binary>, uri string, ranges array<array<bigint>>"
 _SEGMENT = f"{_FAULT}, {_GRID}, {_STORAGE}, {_PLACE}, {_BYTES}"
+_SEGMENT_KEY = ("file_id", "x0", "y0")
+_DAMAGED = {"reason": "a strip or tile is damaged"}
 _LABELS = dict(field.split() for field in f"file_id bigint, {_GRID}".split(", "))
 
 
@@ -44,10 +46,14 @@ def read_raster_files(spark: SparkSession, path: str, in_delivery_order: bool =
     In delivery order the ids rise with modification time and then name, which decides overlaps in a
     mosaic. Otherwise the id is a hash of the path and stays the same when other files arrive.
     """
-    files = spark.read.format("binaryFile").load(path)
-    files = files.selectExpr(
+    found = spark.read.format("binaryFile").load(path)
+    files = found.selectExpr(
         "modificationTime", "path AS file_name", "_metadata.file_path AS uri", "length AS file_bytes"
     )
+    # Spark lists empty files but gives them no row. They are to be reported like any unreadable file.
+    listed = [(uri.replace(":///", ":/"),) for uri in found.inputFiles()]
+    empty = literal_rows(spark, listed, "uri string").join(files, "uri", "left_anti")
+    files = files.unionByName(empty.selectExpr("uri", "uri AS file_name", "0L AS file_bytes"), allowMissingColumns=True)
     if in_delivery_order:
         files = with_rank(files, [], ["modificationTime", "file_name"])
     file_id = F.col("rank") if in_delivery_order else F.xxhash64("file_name")
@@ -79,17 +85,38 @@ def file_catalogue(files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Decoded:
-    """A ``raster`` with a row per segment, whose pieces carry their ``file_id`` and grid, and a
-    ``reason`` for each ``unreadable`` file.
-    """
+    """The checked ``segments`` of the readable files, and a ``reason`` for each ``unreadable`` one."""
 
-    raster: Raster
+    segments: DataFrame
     unreadable: DataFrame
 
+    @property
+    def raster(self) -> Raster:
+        """The pieces with data, each with its ``file_id`` and grid."""
+        return Raster(self.segments, _decode, _LABELS).flat_map(lambda piece: [piece.trimmed()])
+
     @property
     def pieces(self) -> DataFrame:
-        """One row per decoded piece."""
-        return replace(self.raster, rows=_dealt_out(self.raster.rows)).frame()
+        """One row per such piece."""
+        return replace(self.raster, rows=spread(self.segments, *_SEGMENT_KEY)).frame()
+
+    def windows(self, partitions: int) -> DataFrame:
+        """A piece for every tile of every file's own grid, with or without data, cut off at the file's edges.
+
+        ``x_min`` and ``y_max`` are the window's own corner, and ``nodata`` is what its file declares.
+        """
+        labels, key = _LABELS | {"nodata": "int"}, ["file_id", *TILE]
+        dealt = self.segments.repartition(partitions, *_SEGMENT_KEY)
+        parts = Raster(dealt, _decode, labels | {"wanted": "array<bigint>"}).frame()
+
+        def assemble(pieces: Iterable[Piece]) -> Iterator[Piece]:
+            for _, own in groupby(pieces, lambda piece: (piece.labels["file_id"], piece.tile)):
+                window = overlay(own)
+                yield window.clipped(CellRange(*window.labels["wanted"]))
+
+        gathered = Raster.of(parts.repartition(partitions, *key).sortWithinPartitions(*key))
+        corner = {"x_min": F.expr("x_min + x0 * cell_width"), "y_max": F.expr("y_max - y0 * cell_height")}
+        return gathered.map_partitions(assemble, labels).frame().withColumns(corner)
 
 
 def decode_files(files: DataFrame, within: Box | None = None) -> Decoded:
@@ -110,20 +137,19 @@ def decode_files(files: DataFrame, within: Box | None = None) -> Decoded:
                 yield from _segments(file, header, wanted)
 
     segments = materialize(map_to_records(files, slice_files, _SEGMENT))
-    damaged = map_to_records(_dealt_out(segments.where("compression = 'deflate'")), _find_damage, _FAULT)
+    damaged = map_to_records(spread(segments.where("compression = 'deflate'"), *_SEGMENT_KEY), _find_damage, _FAULT)
     faults = segments.where("reason IS NOT NULL").select(damaged.columns).union(damaged)
     unreadable = Lookup.of(faults.groupBy("file_id", "file_name").agg(F.min("reason").alias("reason")))
-    return Decoded(Raster(unreadable.onto(segments, "file_id", "left_anti"), _decode, _LABELS), unreadable.rows)
-
-
-def _dealt_out(segments: DataFrame) -> DataFrame:
-    return spread(segments, "file_id", "x0", "y0")
+    return Decoded(unreadable.onto(segments, "file_id", "left_anti"), unreadable.rows)
 
 
 def _segments(file: Record, header: TiffHeader, wanted: CellRange) -> Iterator[Record]:
     """Rectangles of whole chunks that cover the ``wanted`` cells."""
     oversized = header.chunk_width * header.chunk_height > SEGMENT_CELLS
-    if oversized and (header.layout, header.compression) == ("strips", "none"):
+    if oversized and (header.layout, header.compression) == ("strips", "deflate"):
+        yield from _band_by_band(file | {"wanted": wanted}, header, wanted)
+        return
+    if oversized and header.layout == "strips":
         header = _row_by_row(header)
     chunk_width, chunk_height = header.chunk_width, header.chunk_height
     across = math.ceil(min(SEGMENT_SIDE, header.width) / chunk_width)
@@ -153,13 +179,47 @@ def _row_by_row(header: TiffHeader) -> TiffHeader:
     return replace(header, chunk_height=1, offsets=offsets, byte_counts=[header.width] * len(offsets))
 
 
+def _band_by_band(file: Record, header: TiffHeader, wanted: CellRange) -> Iterator[Record]:
+    """A Deflate strip can only be read from its start, so stream through it and pass it on in small strips."""
+    width, strip_rows, band_rows = header.width, header.chunk_height, max(SEGMENT_CELLS // header.width, 1)
+    with _open(file) as opened:
+        for strip in range(wanted.y0 // strip_rows, math.ceil(wanted.y1 / strip_rows)):
+            stored = opened.get_stream(header.offsets[strip], header.byte_counts[strip])
+            y0, end = strip * strip_rows, min((strip + 1) * strip_rows, header.height)
+            try:
+                for cells in _inflated_pieces(stored, band_rows * width):
+                    if wanted.y0 - band_rows < y0 < min(wanted.y1, end):
+                        place = {"x0": 0, "y0": y0, "height": min(band_rows, end - y0), "chunk_height": band_rows}
+                        yield file | place | {"chunks": [zlib.compress(cells, 1)]}
+                    y0 += band_rows
+            except zlib.error:
+                y0 = -1
+            if y0 < end:
+                yield file | _DAMAGED | {"compression": None}
+                return
+
+
+def _inflated_pieces(stored: pa.NativeFile, size: int) -> Iterator[bytes]:
+    """What a zlib stream inflates to, ``size`` bytes at a time."""
+    inflater, cells = zlib.decompressobj(), b""
+    while not inflater.eof:
+        pending = inflater.unconsumed_tail or stored.read(SEGMENT_CELLS)
+        more = inflater.decompress(pending, size - len(cells))
+        if not (pending or more):
+            raise zlib.error("The stream ends early.")
+        cells += more
+        if cells and (len(cells) == size or inflater.eof):
+            yield cells
+            cells = b""
+
+
 def _find_damage(batches: Batches) -> Iterator[Record]:
     for segment in records(batches):
         chunks = _chunks(segment)
         try:
             _inflate(segment, chunks)
         except (zlib.error, ValueError):
-            yield segment | {"reason": "a strip or tile is damaged"}
+            yield segment | _DAMAGED
 
 
 def _decode(batches: Batches) -> Iterator[Piece]:
@@ -168,13 +228,12 @@ def _decode(batches: Batches) -> Iterator[Piece]:
         nodata = -1 if segment["nodata"] is None else segment["nodata"]
         whole = Piece(segment["x0"], segment["y0"], with_nodata(values, values != nodata), segment)
         wanted = whole.clipped(CellRange(*segment["wanted"]))
-        parts = (wanted.clipped(part).trimmed() for part in split_by_tile(wanted.extent))
-        yield from (part for part in parts if part.values.size)
+        yield from map(wanted.clipped, split_by_tile(wanted.extent))
 
 
 def _chunks(segment: Record) -> list[bytes]:
     """A segment's strips or tiles as they are stored. Those that adjoin in a file are fetched in one read."""
-    if segment["uri"] is None:
+    if segment["ranges"] is None:
         return segment.pop("chunks")
     ranges, chunks = np.array(segment["ranges"]), []
     with open_to_read(segment["uri"]) as file:

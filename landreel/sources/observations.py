@@ -1,7 +1,7 @@
 """Land observations delivered as CSV files with a header and without quoting."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
@@ -39,6 +39,7 @@ MISSING = "NA"
 HEADER = "header"
 # The types that a column can have, from the narrowest to the widest.
 TYPES = ("bigint", "double", "string")
+MAX_MISFIT_SHARE = 0.05
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -145,24 +146,61 @@ def header_differences(lines: DataFrame, fields: Fields = OBSERVATION_FIELDS) ->
     )
 
 
-def infer_file_schemas(lines: DataFrame) -> DataFrame:
-    """The columns of each file: name, narrowest type that fits every value, rows and gaps.
+def absent_columns(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A row of ``file_name`` and ``column_name`` for each of these names that a file's header lacks."""
+    absent = F.array_except(F.lit(list(names)), "names")
+    return file_headers(lines).select("file_name", F.explode(absent).alias("column_name"))
 
-    A file's data rows are the lines after its first that have as many fields as that one.
-    """
-    headers = Lookup.of(file_headers(lines).withColumnRenamed("line_no", "header_no"))
-    split = with_parsed(headers.onto(lines, "file_name"), fields=F.split("line", ","))
-    text = F.col("col")
-    type_index = (
+
+def _type_index(text: Column) -> Column:
+    """The place in ``TYPES`` of the narrowest type that holds a field; null if it is missing."""
+    return (
         F.when(matches(text, f"{PADDING}{INTEGER}{PADDING}"), 0)
         .when(matches(text, f"{PADDING}{PLAIN_NUMBER}{PADDING}"), 1)
         .when(as_number(trimmed(text)).isNotNull(), 1)
         .when(~trimmed(text).isin("", MISSING), 2)
     )
+
+
+def _data_fields(lines: DataFrame, headers: Lookup) -> DataFrame:
+    """Each field ``col`` at ``pos`` of the lines after a file's first that have as many fields as that one."""
+    named = headers.renamed("file_name", "header_no", "names").onto(lines, "file_name")
+    split = with_parsed(named, fields=F.split("line", ","))
+    rows = split.where("line_no != header_no AND size(fields) = size(names)")
+    return rows.select("file_name", "names", F.posexplode("fields"))
+
+
+def profile_named_columns(lines: DataFrame) -> DataFrame:
+    """Per column name in any file: its type, rows, gaps and misfits, and the statistics of its numbers.
+
+    The type is the narrowest that nearly all values have, so that a few slips do not turn a column into text.
+    """
+    fields = _data_fields(lines, Lookup.of(file_headers(lines))).where("array_position(names, names[pos]) = pos + 1")
+    typed = with_parsed(fields.selectExpr("names[pos] AS column_name", "col"), kind=_type_index(F.col("col")))
+    number = F.expr("if(kind < 2, try_cast(col AS double), NULL)")
+    counts = typed.groupBy("column_name").agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(*) - count(kind) AS n_missing"),
+        F.expr("array(count_if(kind > 0), count_if(kind > 1), 0) AS misfits"),
+        F.avg(number).alias("mean"),
+        F.stddev_samp(number).alias("stddev"),
+        F.min(number).alias("minimum"),
+        F.max(number).alias("maximum"),
+    )
+    narrowest = F.expr(f"size(filter(misfits, count -> count > {MAX_MISFIT_SHARE} * (n_rows - n_missing)))")
+    inferred = {"data_type": F.get(F.lit(list(TYPES)), narrowest), "n_misfits": F.get("misfits", narrowest)}
+    return counts.withColumns(inferred).drop("misfits")
+
+
+def infer_file_schemas(lines: DataFrame) -> DataFrame:
+    """The columns of each file: name, narrowest type that fits every value, rows and gaps.
+
+    A file's data rows are the lines after its first that have as many fields as that one.
+    """
+    headers = Lookup.of(file_headers(lines))
     seen = (
-        split.where("line_no != header_no AND size(fields) = size(names)")
-        .select("file_name", F.posexplode("fields"))
-        .withColumn("type_index", type_index)
+        _data_fields(lines, headers)
+        .withColumn("type_index", _type_index(F.col("col")))
         .groupBy("file_name", "pos")
         .agg(
             F.count("*").alias("n_rows"),

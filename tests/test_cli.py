@@ -82,11 +82,12 @@ def test_land_jobs(spark, tables, files, output):
         assert load_table(spark, f"{output}/{scores}").where("probability BETWEEN 0 AND 1").count() > 400
 
 
-def test_a_model_of_other_columns(spark, tmp_path, output):
+@pytest.mark.parametrize("job", ["model-land-change", "model-by-header"])
+def test_a_model_of_other_columns(spark, tmp_path, output, job):
     lines = [f"{plot},{'wet' if plot % 3 else 'dry'},{plot % 7},{int(plot % 7 > 4)}" for plot in range(200)]
     (tmp_path / "plots.csv").write_text("\n".join(["plot,soil,depth,flooded", *lines]))
     roles = "--covariates soil depth --categorical soil --target flooded --key plot --holdout-share 0.5"
-    run("model-land-change", tmp_path / "plots.csv", output, *roles.split())
+    run(job, tmp_path / "plots.csv", output, *roles.split())
     assert [row.auc for row in load_table(spark, f"{output}/assessment").collect()] == [1, 1]
 
 
@@ -128,6 +129,8 @@ def test_geotiff_jobs(spark, tables, files, output, capsys):
     run("ingest-rasters", files / "raster_files", f"{output}/files", "--wave-bytes", 20_000)
     readable = load_table(spark, f"{output}/files/catalogue").where("readable").count()
     assert load_table(spark, f"{output}/files/cells").select("file_id").distinct().count() == readable
+    run("store-windows", files / "raster_files", f"{output}/scenes", "--partitions", 4)
+    assert load_table(spark, f"{output}/scenes/windows").select("file_id").distinct().count() == readable
 
 
 def test_block_jobs(spark, tables, output):
@@ -140,6 +143,8 @@ def test_block_jobs(spark, tables, output):
     run("build-area-layers", blocks, 2011, f"{tables}/study_areas.parquet", output)
     area_tiles = tile_checksums(load_table(spark, f"{output}/tiles"))
     assert_same(area_tiles, run_sql(tables, rasters_sql.AREA_LAYERS))
+    run("store-developed-shares", blocks, output, "--radius", 60)
+    assert Layer(spark, output, "developed-2001").properties["radius"] == 60
     run("project-development", blocks, 2001, 2011, output)
     assert load_table(spark, f"{output}/probabilities").count()
 

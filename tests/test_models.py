@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landreel.functions.holdout import Holdout
+from landreel.operators.modelling import autocorrelation
 from landreel.operators.modelling.features import FeatureSpace
 from landreel.operators.modelling.group_fit import models_by_group
 from landreel.operators.modelling.joint_fit import Candidate, fit_classifier, fit_jointly
@@ -15,7 +16,8 @@ from landreel.operators.modelling.roles import Roles, training_rows
 from landreel.plans import change_model
 from landreel.queries import models, streams
 from landreel.queries.loading_sql import OBSERVED, SPARSE_VECTORS_LOAD
-from landreel.sources.tables import read_table
+from landreel.sources.lines import LINE_SCHEMA
+from landreel.sources.tables import as_frame, read_table
 from landreel.storage.models import load_classifier, load_linear_model, save_linear_model
 from landreel.storage.table import load_table
 from tests import brute_force
@@ -201,6 +203,46 @@ def test_each_county_gets_its_own_fit(spark, data_dir):
     assert {row[0]: row[1:] for row in tuples(models.change_models_by_county(spark, data_dir))} == expected
 
 
+def test_columns_are_picked_by_header_whatever_else_the_files_hold(spark, cells, output):
+    used = cells.query("split != 'unlabelled'").astype({"change": int}).assign(note="any text")
+    needed = ["cell_id", "land_cover", *MEASURES, "change"]
+    files = {
+        "plain": used[::2][needed],
+        "shuffled": used[1::2][["note", *needed[::-1], "mv"]].rename(columns={"mv": "slope"}),
+        "lacking": used[:9][needed[1:]],
+    }
+    lines = [(name, line) for name, rows in files.items() for line in rows.to_csv(index=False).splitlines()]
+    table = frame(spark, LINE_SCHEMA, [(number, *line) for number, line in enumerate([*lines, ("plain", "1,2")])])
+    train = used[used["split"] == "train"]
+
+    outcome = change_model.model_by_header(table, output)
+
+    fit, found = logistic(train, Design(train)), load_table(spark, f"{output}/coefficients")
+    expected = dict(zip(fit.design.terms, fit.coefficients, strict=True))
+    assert dict(tuples(found, "term", "coefficient")) == pytest.approx(expected, abs=1e-7)
+    assert outcome.n_set_aside == 10
+    assert tuples(load_table(spark, f"{output}/absent_columns")) == [("lacking", "cell_id")]
+    profile = {row.column_name: row for row in load_table(spark, f"{output}/profile/columns").collect()}
+    assert [profile[name].data_type for name in ("note", "slope", "change")] == ["string", "double", "bigint"]
+    assert (profile["cell_id"].n_rows, profile["slope"].maximum) == (len(used), used["slope"].max())
+
+
+@pytest.mark.parametrize("block_sites", [autocorrelation.BLOCK_SITES, 7])
+def test_autocorrelation_equals_going_through_all_pairs(spark, data_root, monkeypatch, block_sites):
+    monkeypatch.setattr(autocorrelation, "BLOCK_SITES", block_sites)
+    rows = complete_cells(pd.read_parquet(data_root / "sf0.001/land_cells.parquet")).query("split != 'unlabelled'")
+    rows = pd.concat([rows, *[rows[:2]] * 200])
+    residuals = rows["change"] - logistic(rows, Design(rows)).probability(rows)
+    distances = np.sqrt(sum(np.subtract.outer(*[rows[axis].to_numpy()] * 2) ** 2 for axis in "xy"))
+    expected = []
+    for end in range(150, 751, 150):
+        pairs = (distances > end - 150) & (distances <= end)
+        centred = [(values - values.mean()).to_numpy() for values in (rows["change"], residuals)]
+        expected.append((end, pairs.sum() / 2, *[z @ pairs @ z / pairs.sum() / z.var() for z in centred]))
+    found = change_model.residual_autocorrelation(as_frame(spark, rows))
+    np.testing.assert_allclose(tuples(found), expected, atol=1e-8)
+
+
 def test_no_group_influences_another(spark):
     rows = [(float(n % 17), int(n % 17 + n % 5 > 12)) for n in range(200)]
     units = {"plain": (1, 0), "huge": (1e12, 1e15), "tiny": (1e-9, 0), "constant": (0, 0.1)}

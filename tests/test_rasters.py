@@ -135,6 +135,24 @@ def test_a_finished_pyramid_is_rebuilt_for_corrected_blocks(spark, output):
         assert set(tuples(Raster.of(layer.tiles()).cells("px", "py", "value"), "value")) == {(value,)}
 
 
+@pytest.mark.parametrize("radius", [150, 70])
+def test_developed_shares_reach_across_tiles_and_skip_nodata(spark, output, radius):
+    random = np.random.default_rng(radius)
+    squares = {(x, y): random.choice([22, 41, None], 1024).tolist() for x, y in [(-1, -1), (-1, 0), (0, 0), (7, 0)]}
+    squares[20, 20] = [22]
+    issues = frame(spark, BLOCK_SCHEMA, [(1, 2011, *place, ISSUED, cells) for place, cells in squares.items()])
+    classes = {(row.cell_x, row.cell_y): row.land_cover for row in block_cells(issues).collect()}
+    steps = [(dx, dy) for dx in range(-5, 6) for dy in range(-5, 6) if 0 < 900 * (dx * dx + dy * dy) <= radius**2]
+    around = {(x, y): [classes.get((x + dx, y + dy)) for dx, dy in steps] for x, y in classes}
+    expected = {cell: near.count(22) / (len(near) - near.count(None)) for cell, near in around.items() if any(near)}
+
+    layer = cover_layers.store_developed_shares(issues, 2011, output, radius)
+
+    shares = Raster.of(layer.tiles()).cells("x", "y", "share", "double").collect()
+    assert {(row.x, row.y): row.share for row in shares} == expected
+    assert layer.grid(0) == COVER_GRID
+
+
 def test_refresh_equals_a_rebuild_and_removes_emptied_tiles(spark, output):
     def issues(*rows):
         return frame(spark, BLOCK_SCHEMA, [(issue, 2011, x, 1270, ISSUED, cells) for issue, x, cells in rows])
