@@ -198,24 +198,25 @@ class JaccardJoin:
         A bucket's largest clique has blocks of its own, after the ``outer`` ones, and meets only those.
         """
         # A node outside all cliques is given one of its own, under a number that no pivot has.
-        entries = self._entries.join(cliques, "node", "left").withColumn("clique", F.expr("ifnull(clique, ~node)"))
-        layouts = (
-            entries.groupBy("bucket", F.expr("greatest(clique, -1) AS clique"))
+        signed = self._nodes.join(cliques.drop("copies"), "node", "left")
+        signed = signed.selectExpr("node", "signature", "ifnull(clique, ~node) AS clique")
+        largest = (
+            self._entries.join(cliques, "node")
+            .groupBy("bucket", "clique")
             .agg(F.sum("load").alias("load"))
             .groupBy("bucket")
-            .agg(F.sum("load").alias("load"), F.expr("max(if(clique >= 0, struct(load, clique), NULL)) AS main"))
-            .selectExpr(
-                "bucket",
-                "main.clique AS main_clique",
-                f"ceil((load - ifnull(main.load, 0)) / {self._blocks.text_bytes}) AS outer",
-                f"ceil(ifnull(main.load, 0) / {self._blocks.text_bytes}) AS inner",
-            )
-            .where("outer > 0")
+            .agg(F.expr("max(struct(load, clique)) AS main"))
         )
-        block = "if(clique = main_clique, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))"
+        layout = {
+            "outer": F.expr(f"ceil((crowd - ifnull(main.load, 0)) / {self._blocks.text_bytes})"),
+            "inner": F.expr(f"ceil(ifnull(main.load, 0) / {self._blocks.text_bytes})"),
+        }
+        block = "if(clique = main.clique, outer + pmod(xxhash64(node), inner), pmod(xxhash64(node), outer))"
         return (
-            lookup_join(entries, layouts, "bucket")
-            .join(self._nodes.select("node", "signature"), "node")
+            lookup_join(self._entries, largest, "bucket", "left")
+            .withColumns(layout)
+            .where("outer > 0")
+            .join(signed, "node")
             .withColumn("block", F.expr(block))
             .withColumn("other", F.expr("explode(sequence(0, if(block < outer, outer + inner, outer) - 1))"))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})

@@ -108,6 +108,19 @@ SELECT map_year, cell_x >> 8 AS tile_x, cell_y >> 8 AS tile_y, count(*) AS cells
        sum(land_cover * (256 * (cell_y & 255) + (cell_x & 255) + 1))::BIGINT AS checksum
 FROM cells GROUP BY map_year, tile_x, tile_y"""
 
+DEVELOPED_NEIGHBOURHOOD_LAYER = f"""
+WITH {_cells()},
+visits AS (
+    SELECT map_year, cell_x + dx AS cell_x, cell_y + dy AS cell_y, land_cover BETWEEN 21 AND 24 AS developed
+    FROM cells, range(-5, 6) across(dx), range(-5, 6) down(dy)
+    WHERE dx * dx + dy * dy BETWEEN 1 AND 25),
+shares AS (
+    SELECT map_year, cell_x, cell_y, avg(developed::INT) AS share
+    FROM visits SEMI JOIN cells USING (map_year, cell_x, cell_y) GROUP BY ALL)
+SELECT map_year, cell_x >> 8 AS tile_x, cell_y >> 8 AS tile_y, count(*) AS cells, avg(share) AS mean_share,
+       sum(share * (256 * (cell_y & 255) + (cell_x & 255) + 1)) AS checksum
+FROM shares GROUP BY map_year, tile_x, tile_y"""
+
 COVER_MASK = f"WITH {_PLACED} SELECT map_year, cell_x, cell_y, land_cover FROM placed WHERE {_IN_BOX}"
 
 COVER_PYRAMID_FULL = f"WITH {_PIXELS} {_pyramid('pixels', 'map_year,')}"
