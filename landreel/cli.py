@@ -81,6 +81,10 @@ _ROLES = (
     _option("--target", "0/1 column to predict", default=Roles.target),
     _option("--key", "column that decides a row's split", default=Roles.key),
 )
+_HOLDOUT = (
+    _option("--holdout-share", "share of rows to test on", type=float, default=Holdout.share),
+    _option("--seed", "seed of the split", type=int, default=Holdout.seed),
+)
 
 
 def _roles(args: Arguments) -> Roles:
@@ -165,8 +169,7 @@ def profile_observations(spark: SparkSession, args: Arguments) -> None:
     _OUTPUT,
     *_ROLES,
     _option("--fields", "other types, as name:bigint, name:double or name:string", nargs="+", default=()),
-    _option("--holdout-share", "share of rows to test on", type=float, default=Holdout.share),
-    _option("--seed", "seed of the split", type=int, default=Holdout.seed),
+    *_HOLDOUT,
 )
 def model_land_change(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit and assess the land-change classifier from CSV files, whose columns are found by name."""
@@ -176,10 +179,11 @@ def model_land_change(spark: SparkSession, args: Arguments) -> DataFrame:
     return change_model.model_land_change(lines, args.output, roles, holdout, fields, by_header=True).rows
 
 
-@_command(_INPUT, _OUTPUT, *_ROLES)
+@_command(_INPUT, _OUTPUT, *_ROLES, *_HOLDOUT)
 def model_by_header(spark: SparkSession, args: Arguments) -> DataFrame:
     """Profile CSV files of any columns, inferring their types, and fit the classifier to the named ones."""
-    return change_model.model_by_header(read_lines(spark, args.input), args.output, _roles(args)).rows
+    roles, holdout = _roles(args), Holdout(args.holdout_share, args.seed)
+    return change_model.model_by_header(read_lines(spark, args.input), args.output, roles, holdout).rows
 
 
 @_command(_INPUT, _option("model", "folder of a saved model"), _OUTPUT)
