@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 from landreel.functions.projection import ALBERS, MERCATOR, convert
 from landreel.operators.raster.development import MapPair, allocation_cutoff, backtest_scores
 from landreel.operators.raster.distance import squared_distances
+from landreel.operators.raster.piece import Piece
+from landreel.plans.cover_layers import store_developed_shares
 from landreel.plans.development import export_observations
 from landreel.queries import rasters
 from landreel.sources.cover import BLOCK_SCHEMA
@@ -125,3 +127,27 @@ def test_risk_pyramid_averages_cells_at_every_level(spark, data_dir):
         for tile, own in pixels.groupby(lambda pixel: (pixel[0] // 256, pixel[1] // 256)):
             expected.append((zoom, *tile, own["count"].sum(), len(own), own["mean"].mean()))
     np.testing.assert_allclose(tuples(rasters.change_risk_pyramid(spark, data_dir)), expected, rtol=1e-7)
+
+
+@pytest.mark.parametrize("radius", [20.0, 30.0, 100.0])
+def test_developed_shares_cross_tile_borders_at_any_radius(spark, output, radius):
+    random, issued = np.random.default_rng(5), datetime(2024, 1, 1, tzinfo=UTC)
+    around_a_corner = [(-1, -1), (0, -1), (0, 0)]
+    rows = [
+        (block_id, 2001, x, y, issued, random.choice([22, 41, None], 1024).tolist())
+        for block_id, (x, y) in enumerate(around_a_corner)
+    ]
+    blocks = frame(spark, BLOCK_SCHEMA, rows)
+    cover, expected = dense_map(blocks.toPandas(), 2001), {}
+    disc = [(dx, dy) for dx in range(-4, 5) for dy in range(-4, 5) if 0 < 30 * math.hypot(dx, dy) <= radius]
+    for x, y in cover:
+        if around := [cover[x + dx, y + dy] in DEVELOPED for dx, dy in disc if (x + dx, y + dy) in cover]:
+            expected[x, y] = sum(around) / len(around)
+
+    tiles = store_developed_shares(blocks, 2001, output, radius).tiles(zoom=0).toArrow().to_pylist()
+    stored = {
+        (tile.x0 + column, tile.y0 + row): tile.values[row, column]
+        for tile in map(Piece.from_row, tiles)
+        for row, column in np.argwhere(tile.has_data()).tolist()
+    }
+    assert stored == pytest.approx(expected)
