@@ -9,6 +9,7 @@ Token ids are stored as little-endian unsigned 32-bit integers in one binary val
 which is the layout that training loaders map into memory.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
@@ -25,12 +26,29 @@ from landreel.llm.vocabulary import Vocabulary
 
 # The standard split of byte-level BPE: contractions, letters, numbers, other signs and white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The letters and numbers added after Unicode 16. The ``tokenizers`` library splits them as other signs.
+_RECENT_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+    16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+    1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT_CLASS = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _RECENT_CODE_POINTS)
+# One wide range comes first, since most characters then fail after a single comparison.
+_RECENT = re.compile(f"[{_RECENT_CLASS[0]}-{_RECENT_CLASS[-1]}](?<=[{_RECENT_CLASS}])")
 # A task remembers encoded words up to about this much memory, and then starts afresh.
 MEMO_BYTES = 64 << 20
 _MEMO_ENTRY_BYTES = 160
 _ID = np.dtype("<u4")
 
 
+def split_words(text: str) -> list[str]:
+    """The pieces of a text across whose borders nothing is merged."""
+    masked, recent = _RECENT.subn("?", text)
+    return [text[word.start() : word.end()] for word in WORD.finditer(masked)] if recent else WORD.findall(text)
+
+
 def _prefix_table(tokens: dict[bytes, int]) -> dict[bytes, int]:
     """For every beginning of a token, the longest token that it starts with."""
     longest = {}
@@ -85,7 +103,7 @@ class Codec:
 
     def _words(self, text: str) -> Iterator[list[str]]:
         for part in self._special_pattern.split(text):
-            yield [part] if part in self._special else WORD.findall(part)
+            yield [part] if part in self._special else split_words(part)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed token ids of each text."""

@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 from itertools import pairwise, product
 from pathlib import Path
 
@@ -41,12 +42,24 @@ def pack(ids: list[int]) -> bytes:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from(AWKWARD_PIECES) | st.characters(exclude_categories=["Cs", "Cn"])).map("".join))
+@given(st.lists(st.sampled_from(AWKWARD_PIECES) | st.characters(exclude_categories=["Cs"])).map("".join))
 def test_any_text_encodes_like_the_library_and_decodes_to_itself(codec, library, text):
     assert codec.encode([text]) == [pack(library.encode(text, add_special_tokens=False).ids)]
     assert codec.decode(codec.encode([text])) == [text]
 
 
+def test_every_code_point_is_split_like_the_library(library):
+    text = "".join(chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    sizes = [len(spelled) for spelled, _ in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert [len(word.encode()) for word in bpe.split_words(text)] == sizes
+
+
+@pytest.mark.parametrize("recent", ["\u0558", "\U00011de0", "\U000323b0"])
+def test_recent_letters_and_numbers_encode_like_the_library(codec, library, recent):
+    text = f"a{recent}'s 1{recent}2 {recent}!"
+    assert codec.encode([text]) == [pack(library.encode(text, add_special_tokens=False).ids)]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(0, 300) | st.integers(50_000, 50_300)))
 def test_any_ids_decode_like_the_library(codec, library, ids):
