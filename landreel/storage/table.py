@@ -1,7 +1,7 @@
 """Parquet tables that can be replaced, appended to and upserted without ever being half-written."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -175,10 +175,9 @@ class Table:
         paths = [f"{self._versions.path}/{name}" for name in sorted(folders)]
         if not paths:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        # Spark discovers partition folders below one root at a time.
-        groups = [[path] for path in paths] if manifest["partition_by"] and not manifest["key"] else [paths]
-        scans = [self.spark.read.schema(schema).parquet(*group) for group in groups]
-        return reduce(DataFrame.unionByName, scans).select(*schema.names)
+        # Without this option, Spark refuses partition folders that lie below different roots.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        return reader.parquet(*paths).select(*schema.names)
 
 
 def _part(manifest: Manifest) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landreel.storage.table import Delivery, Table, load_table, save_table
 from landreel.storage.versions import Versions, current_folder, load_document, new_version, save_document
-from tests.helpers import frame, tuples
+from tests.helpers import frame, plan_of, tuples
 
 
 @pytest.fixture
@@ -84,3 +84,12 @@ def test_rows_of_another_schema_are_refused(spark, rows, output):
     table.append(rows())
     with pytest.raises(ValueError, match="holds"):
         table.append(rows().withColumn("key", F.lit("text")))
+
+
+def test_all_appends_to_a_partitioned_table_are_read_in_one_scan(spark, rows, output):
+    table = Table(spark, output, partition_by=["key"])
+    for added in ([(1, "a"), (2, "b")], [], [(2, "c"), (None, "d")]):
+        table.append(rows(*added))
+    assert {value: key for key, value in table.read().collect()} == {"a": 1, "b": 2, "c": 2, "d": None}
+    assert tuples(table.read(F.col("key") == 2)) == [(2, "b"), (2, "c")]
+    assert "Union" not in plan_of(table.read())
