@@ -9,16 +9,15 @@ away too much as well; then it is removed.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landreel.functions.text import with_parsed
-from landreel.llm.columns import digest, let, restored, running, set_aside, text_of, with_membership
+from landreel.llm.columns import digest, let, restored, set_aside, text_of, with_membership
 from landreel.llm.entities import BASE_KINDS, entity_spans
 from landreel.llm.spans import gaps, matches, ordered, placeholder, redacted
-from landreel.operators.joins import Lookup, lookup_join, salted_join
+from landreel.operators.joins import lookup_join
 from landreel.runtime import staged
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
@@ -29,14 +28,13 @@ KINDS = (*BASE_KINDS, "number", "generalised", "removed")
 class Policy:
     """When a term counts as revealing an entity.
 
-    It must give away ``max_disclosure`` of the entity's information or more, and stand within
-    ``window`` terms of it in at least ``min_texts`` different texts. With one text, a surname that
+    It must give away ``max_disclosure`` of the entity's information or more, and occur with it,
+    at any distance, in at least ``min_texts`` different texts. With one text, a surname that
     occurs nowhere but beside an address goes too; more spare the rare words that are there by chance.
     A term's stem is its first ``stem_length`` characters.
     """
 
     max_disclosure: float = 0.9
-    window: int = 25
     min_texts: int = 1
     stem_length: int = 3
 
@@ -53,7 +51,7 @@ class Policy:
 def sanitise(docs: DataFrame, policy: Policy = Policy(), *, text_column: str = "text") -> DataFrame:
     """Add each text's ``spans`` (``kind``, ``start``, ``end``) and the ``sanitised`` text.
 
-    Entities become placeholders such as ``[EMAIL]``. A term that stands near an entity it reveals is
+    Entities become placeholders such as ``[EMAIL]``. A term that reveals an entity of its document is
     ``generalised`` or ``removed`` everywhere in that document. A document without an entity is left
     alone. Null and empty texts have no spans and come out empty. Every copy of a row counts as a
     document, and equal texts get equal results. No column but the text is read.
@@ -86,59 +84,74 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(TERM), 0)
 
 
+def _hashed_forms(terms: Column, policy: Policy) -> Column:
+    return F.transform(policy.forms(terms), lambda form: F.xxhash64(form))
+
+
 def _disclosures(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Rows of ``text_key`` and a hashed ``form`` that stands in that text near an entity it reveals.
+    """Rows of ``text_key`` and a hashed ``form`` of that text that reveals one of its entities.
 
     Entities and forms are hashed, so the tables in the shared folder hold no personal data in the clear.
     """
-    mentions = staged(_mentions(texts, policy))
-    entities = Lookup.of(
-        mentions.select("entity", "text_key", "copies")
-        .distinct()
-        .groupBy("entity")
-        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-        .drop("texts")
+    information = F.log(F.lit(float(texts.count())) / F.col("with_entity"))
+
+    def reveals(with_both: Column) -> Column:
+        disclosed = information + F.log(with_both / F.col("with_form"))
+        return (disclosed > 0) & (disclosed >= policy.max_disclosure * information)
+
+    exposed = staged(_exposed(texts, policy))
+    forms = exposed.select("text_key", F.explode(F.concat("forms", "attached")).alias("form"))
+    counted = lookup_join(forms, _frequencies(texts, exposed, policy), "form")
+    # A pair shares no more documents than its rarer half has. If even that many are harmless, it needs no count.
+    candidates = staged(
+        lookup_join(counted, _mentions(exposed, policy), "text_key").where(reveals(F.least("with_entity", "with_form")))
     )
-    sightings = entities.onto(mentions, "entity").withColumn("form", F.explode("near")).drop("near")
-    together = staged(
-        sightings.distinct()
-        .groupBy("entity", "with_entity", "form")
+    risky = (
+        candidates.groupBy("entity", "with_entity", "form", "with_form")
         .agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
+        .where((F.col("texts") >= policy.min_texts) & reveals(F.col("with_both")))
     )
-    every_form = texts.select(F.explode(policy.forms(_terms(F.col("text"))))).selectExpr("xxhash64(col) AS form")
-    frequencies = every_form.groupBy("form").agg(F.count("*").alias("with_form"))
-    counts = salted_join(together, frequencies, ["form"], "inner")
-    documents = F.lit(float(texts.count()))
-    information = F.log(documents / F.col("with_entity"))
-    disclosed = information + F.log(F.col("with_both") / F.col("with_form"))
-    risky = counts.where((disclosed > 0) & (disclosed >= policy.max_disclosure * information))
-    return lookup_join(sightings, risky.select("entity", "form"), ["entity", "form"], "left_semi")
-
-
-def _mentions(texts: DataFrame, policy: Policy) -> DataFrame:
-    """A row for each mention in each different text: the ``entity``, the forms ``near`` it, and
-    the number of ``copies`` of the text.
+    return lookup_join(candidates, risky.select("entity", "form"), ["entity", "form"], "left_semi")
+
+
+def _exposed(texts: DataFrame, policy: Policy) -> DataFrame:
+    """A row for each different text with an entity: its number of ``copies``, its ``entities`` and ``forms``,
+    and the further forms of terms that are ``attached`` to an entity, as in ``host10.0.0.1``.
     """
+    found = _with_entities(texts).where("size(entities) > 0")
+    different = found.groupBy("text_key", "text", "entities").agg(F.count("*").alias("copies"))
+    text, entities = F.col("text"), F.col("entities")
+    between = F.flatten(F.transform(gaps(text, entities), lambda gap: _terms(gap.text)))
+    parsed = with_parsed(different, forms=_hashed_forms(_terms(text), policy), between=_hashed_forms(between, policy))
+    hashed = F.array_distinct(F.transform(entities, lambda span: F.xxhash64(span.kind, span.value)))
+    attached = F.array_except("between", "forms")
+    return parsed.select("text_key", "copies", "forms", attached.alias("attached"), hashed.alias("entities"))
+
 
-    def contexts(between: Column) -> Column:
-        def around(terms: Column) -> Column:
-            def mention(span: Column, terms_before: Column) -> Column:
-                first = F.greatest(terms_before - policy.window, F.lit(0))
-                window = F.slice(terms, first + 1, terms_before - first + policy.window)
-                near = F.transform(policy.forms(window), lambda form: F.xxhash64(form))
-                return F.struct(F.xxhash64(span.kind, span.value).alias("entity"), near.alias("near"))
+def _frequencies(texts: DataFrame, exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``form`` and the number of documents ``with_form``."""
+    plain = texts.select(F.explode(policy.forms(_terms(F.col("text"))))).selectExpr("xxhash64(col)", "1L")
+    every_form = plain.union(exposed.select(F.explode("attached"), "copies")).toDF("form", "copies")
+    return every_form.groupBy("form").agg(F.sum("copies").alias("with_form"))
 
-            places = running(F.transform(between, lambda part: F.size(part)), add)
-            return F.zip_with("entities", F.slice(places, 1, F.size("entities")), mention)
 
-        return let(F.flatten(between), around)
+def _mentions(exposed: DataFrame, policy: Policy) -> DataFrame:
+    """Rows of a text's ``text_key`` and ``copies``, an ``entity`` in it, and the documents ``with_entity``.
 
-    exposed = _with_entities(texts).where("size(entities) > 0")
-    different = exposed.groupBy("text_key", "text", "entities").agg(F.count("*").alias("copies"))
-    between = F.transform(gaps(F.col("text"), F.col("entities")), lambda gap: _terms(gap.text))
-    return different.select("text_key", "copies", F.inline(let(between, contexts)))
+    Entities that occur in the very same texts are revealed by the same forms, so one stands for them all.
+    A list of addresses that occur nowhere else is thus judged once.
+    """
+    mentions = exposed.select("text_key", "copies", F.explode("entities").alias("entity"))
+    # Sixteen bytes stand for an entity's set of texts, which may be too large for a row.
+    text_set = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "text_key")).alias(half) for half in ("low", "high")])
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("copies").alias("with_entity"), F.count("*").alias("texts"), text_set.alias("text_set"))
+        .where(F.col("texts") >= policy.min_texts)
+        .groupBy("text_set", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return lookup_join(mentions, entities.drop("text_set"), "entity")
 
 
 def _term_spans(text: Column, entities: Column, is_risky: Callable[[Column], Column], policy: Policy) -> Column:

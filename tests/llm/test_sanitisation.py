@@ -80,9 +80,75 @@ def test_revealing_terms_are_generalised_or_removed(spark):
     assert [row.sanitised for row in found] == [expected[text] for text in texts]
 
 
+FILLER = " and so on" * 40
+
+
+@pytest.mark.parametrize(
+    "expected",
+    [
+        {f"Zylberg{FILLER} z@port.org": f"[REMOVED]{FILLER} [EMAIL]"},
+        {f"Zylberg{FILLER * times} z@port.org": f"[REMOVED]{FILLER * times} [EMAIL]" for times in range(6)},
+        {
+            f"Zylberg{FILLER} z@port.org": f"[REMOVED]{FILLER} [EMAIL]",
+            **{f"Zylberg z@port.org{FILLER * times}": f"[REMOVED] [EMAIL]{FILLER * times}" for times in range(9)},
+        },
+        {
+            "Zylberg zylberg@port.org": "[REMOVED] [EMAIL]",
+            **{f"zylberg@port.org{FILLER * times}": f"[EMAIL]{FILLER * times}" for times in range(5)},
+        },
+        {"zylberg10.0.0.1": "[REMOVED][IP]"},
+    ],
+    ids=["far", "mostly far", "mostly adjacent", "mostly inside the address", "attached"],
+)
+def test_a_term_reveals_an_entity_from_anywhere_in_the_document(spark, expected):
+    found = by_id(sanitise(numbered(spark, [*expected, *[FILLER] * 60])))
+    assert [row.sanitised for row in found] == [*expected.values(), *[FILLER] * 60]
+
+
+@pytest.mark.parametrize("policy", [Policy(), Policy(max_disclosure=0.6, min_texts=2)])
+def test_long_texts_with_shared_entities_equal_counting_every_pair(spark, policy):
+    chance = random.Random(3)
+    words = ["".join(chance.choices("abcdefgh", k=5)) for _ in range(3000)]
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    lists = [[f"u{number}n{place}@x.org" for place in range(1 + number % 3)] for number in range(80)]
+    docs = [
+        chance.choices(words, weights, k=120) + sum(chance.sample(lists, chance.randint(0, 3)), []) for _ in range(120)
+    ]
+    texts = [" ".join(doc) for doc in docs + docs[:5] * 2]
+
+    def forms(text):
+        return {form for term in re.findall(r"\w+", text) for form in (term, term[:3] + "*")}
+
+    def entities(text):
+        return {word for word in text.split() if "@" in word}
+
+    holders = defaultdict(set)
+    for number, text in enumerate(texts):
+        for item in forms(text) | entities(text):
+            holders[item].add(number)
+
+    def reveals(form, entity):
+        both = holders[form] & holders[entity]
+        information = math.log(len(texts) / len(holders[entity]))
+        disclosed = information + math.log(len(both) / len(holders[form]))
+        return len({texts[n] for n in both}) >= policy.min_texts and disclosed >= policy.max_disclosure * information
+
+    def rewritten(word, own):
+        stem = word[:3] + "*"
+        if word in own:
+            return "[EMAIL]"
+        if any(reveals(stem, entity) for entity in own):
+            return "[REMOVED]"
+        return stem if any(reveals(word, entity) for entity in own) else word
+
+    expected = [" ".join(rewritten(word, entities(text)) for word in text.split()) for text in texts]
+    assert "*" in "".join(expected) and "[REMOVED]" in "".join(expected)
+    assert [row.sanitised for row in by_id(sanitise(numbered(spark, texts), policy))] == expected
+
+
 @pytest.mark.parametrize("min_texts", [1, 2])
 def test_disclosure_equals_counting_in_memory(spark, min_texts):
-    policy, chance = Policy(max_disclosure=0.5, window=6, min_texts=min_texts, stem_length=5), random.Random(2)
+    policy, chance = Policy(max_disclosure=0.5, min_texts=min_texts, stem_length=5), random.Random(2)
     halves = [(prose(seed, 12).split(), prose(-seed, 12).split()) for seed in range(1, 250)]
     docs = [(*both, chance.choice([*"abcdefgh", *[None] * 8])) for both in halves]
     docs += [doc for doc in docs if doc[2]][:3] * 4
@@ -90,18 +156,18 @@ def test_disclosure_equals_counting_in_memory(spark, min_texts):
     def forms(terms):
         return {*terms, *(term[:5] + "*" for term in terms)}
 
-    def near(doc):
-        return forms(doc[0][-6:] + doc[1][:6])
+    def held(doc):
+        return forms(doc[0] + doc[1])
 
     texts = [" ".join([*before, *([f"{name}@x.y"] if name else []), *after]) for before, after, name in docs]
     with_form = Counter(form for before, after, _ in docs for form in forms(before + after))
     with_entity, with_both = Counter(doc[2] for doc in docs), defaultdict(list)
     for doc, text in zip(docs, texts, strict=True):
-        for form in near(doc):
+        for form in held(doc):
             with_both[doc[2], form].append(text)
 
     def reveals(form, doc):
-        both = with_both[doc[2], form] if doc[2] and form in near(doc) else []
+        both = with_both[doc[2], form] if doc[2] and form in held(doc) else []
         information = math.log(len(docs) / with_entity[doc[2]])
         return len(set(both)) >= min_texts and math.log(len(both) / with_form[form]) >= -0.5 * information
 
