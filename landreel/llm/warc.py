@@ -35,6 +35,8 @@ _RECORDS = pa.schema(
         "headers": pa.map_(pa.string(), pa.string()),
         "http_headers": pa.string(),
         "payload": pa.binary(),
+        "payload_bytes": pa.int64(),
+        "payload_digest": pa.string(),
         "error": pa.string(),
     }
 )
@@ -50,9 +52,13 @@ def read_archives(files: DataFrame, max_record_bytes: int = 256 << 20) -> DataFr
     """A row for each record in the files whose address is in ``path``.
 
     It has the ``path``, ``offset`` and compressed ``length``, the WARC ``headers`` by lower-case name,
-    the ``http_headers`` if any, and the ``payload`` as stored. A record that is damaged, longer than
-    the limit, or at odds with its length or digests has an ``error`` instead of a payload, and costs
-    no other record. A null path or an empty file gives no rows, and a repeated path is read once.
+    the ``http_headers`` if any, and the ``payload`` as stored with its ``payload_bytes`` and SHA-256
+    ``payload_digest``. A record that is damaged, or at odds with its length or digests, has an ``error``
+    instead of these three, and costs no other record. A null path or an empty file gives no rows, and
+    a repeated path is read once.
+
+    A record longer than the limit is verified and measured like any other, but its ``payload`` is null.
+    It is an error only if its headers alone exceed both the limit and 1 MiB.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,8 +87,8 @@ def index_records(records: DataFrame) -> DataFrame:
     own = staged(
         records.selectExpr(
             "try_cast(headers['warc-page-id'] AS bigint) AS page_id",
-            "bigint(length(payload)) AS payload_bytes",
-            "sha2(payload, 256) AS payload_digest",
+            "payload_bytes",
+            "payload_digest",
             "headers['warc-type'] AS record_type",
             "headers['warc-record-id'] AS record_id",
             "headers['warc-refers-to'] AS original_id",

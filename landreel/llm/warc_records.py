@@ -6,9 +6,12 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import BinaryIO
 
 READ_BYTES = 1 << 16
+# Room for a record's headers, however little of its payload is wanted.
+MIN_HEADER_BYTES = 1 << 20
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
@@ -19,7 +22,7 @@ _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 @dataclass(frozen=True)
 class Record:
     """What ``length`` bytes at ``offset`` of a file hold: ``headers`` by lower-case name and the
-    ``payload``, or an ``error`` and no payload.
+    ``payload`` with its size and SHA-256, or an ``error`` and none of these three.
     """
 
     offset: int
@@ -27,6 +30,8 @@ class Record:
     headers: dict[str, str] = field(default_factory=dict)
     http_headers: str | None = None
     payload: bytes | None = None
+    payload_bytes: int | None = None
+    payload_digest: str | None = None
     error: str | None = None
 
 
@@ -45,34 +50,74 @@ def compress_record(headers: dict[str, object], block: bytes, level: int) -> byt
 def read_records(file: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
     """The records of a seekable file in order, holding one at a time in memory.
 
+    A record over ``max_record_bytes`` is verified as it streams by, and lacks only its ``payload``.
     A stretch that cannot be inflated is one record with an error, and reading goes on at the next member.
     """
     offset, pending = 0, b""
     while pending := pending or file.read(READ_BYTES):
+        member = _Member(file, pending)
         try:
-            member, pending = _inflate_member(file, pending, max_record_bytes)
+            fields = _parse(member, max_record_bytes)
+            pending = member.finish()
         except (zlib.error, EOFError):
             end, pending = _next_member(file, offset + 1), b""
             yield Record(offset, end - offset, error="damaged gzip member")
         else:
             end = file.tell() - len(pending)
-            fields = _parse(member) if len(member) <= max_record_bytes else {"error": "record too large"}
             yield Record(offset, end - offset, **fields)
         offset = end
 
 
-def _inflate_member(file: BinaryIO, pending: bytes, limit: int) -> tuple[bytes, bytes]:
-    """One member's content, of which little more than ``limit`` is kept, and the bytes read beyond it."""
-    inflater, member = zlib.decompressobj(_GZIP_WINDOW), bytearray()
-    while not inflater.eof:
-        pending = pending or file.read(READ_BYTES)
-        piece = inflater.decompress(pending, READ_BYTES)
-        if not (pending or piece):
-            raise EOFError
-        if len(member) <= limit:
-            member += piece
-        pending = inflater.unconsumed_tail
-    return bytes(member), inflater.unused_data
+class _Member:
+    """The content of the gzip member that starts with ``pending``. Iterating gives the pieces not yet taken."""
+
+    def __init__(self, file: BinaryIO, pending: bytes):
+        self._file, self._pending = file, pending
+        self._inflater = zlib.decompressobj(_GZIP_WINDOW)
+
+    def __iter__(self) -> Iterator[bytes]:
+        while not self._inflater.eof:
+            pending = self._pending or self._file.read(READ_BYTES)
+            piece = self._inflater.decompress(pending, READ_BYTES)
+            if not (pending or piece):
+                raise EOFError
+            self._pending = self._inflater.unconsumed_tail
+            yield piece
+
+    def take(self, limit: int) -> bytes:
+        """All that is left, or little more than ``limit`` of it."""
+        taken = bytearray()
+        for piece in self:
+            taken += piece
+            if len(taken) > limit:
+                break
+        return bytes(taken)
+
+    def finish(self) -> bytes:
+        """Skip to the member's end, and return the bytes read beyond it."""
+        for _ in self:
+            pass
+        return self._inflater.unused_data
+
+
+class _Digests:
+    """Hashes data that comes in pieces, by the algorithm of a ``stated`` digest header and ``also`` by others."""
+
+    def __init__(self, stated: str, *also: str):
+        label, _, self._value = stated.lower().partition(":")
+        self._algorithm = label.replace("-", "")
+        self.hashes = {name: hashlib.new(name) for name in {self._algorithm, *also} if name in _DIGEST_ALGORITHMS}
+
+    def update(self, piece: bytes) -> None:
+        for running in self.hashes.values():
+            running.update(piece)
+
+    def fit(self) -> bool:
+        """Whether ``algorithm:value`` in hex or Base32 fits. A missing digest or unknown algorithm passes."""
+        if self._algorithm not in self.hashes:
+            return True
+        actual, value = self.hashes[self._algorithm].digest(), self._value
+        return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
 def _next_member(file: BinaryIO, start: int) -> int:
@@ -87,8 +132,12 @@ def _next_member(file: BinaryIO, start: int) -> int:
     return file.tell()
 
 
-def _parse(member: bytes) -> dict:
-    head, _, rest = member.partition(_BLANK_LINE)
+def _parse(member: _Member, limit: int) -> dict:
+    start = member.take(max(limit, MIN_HEADER_BYTES))
+    is_small = len(start) <= limit
+    head, blank_line, rest = start.partition(_BLANK_LINE)
+    if not (blank_line or is_small):
+        return {"error": "record too large"}
     version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
     if not version.startswith("WARC/"):
         return {"error": "not a WARC record"}
@@ -96,27 +145,42 @@ def _parse(member: bytes) -> dict:
     headers = {name.strip().lower(): value.strip() for name, _, value in fields}
 
     declared = headers.get("content-length", "")
-    if not re.fullmatch("[0-9]{1,18}", declared) or rest[int(declared) :] != _BLANK_LINE:
+    if not re.fullmatch("[0-9]{1,18}", declared):
         return {"headers": headers, "error": "content length mismatch"}
-    payload = block = rest[: int(declared)]
-    if not _has_digest(block, headers.get("warc-block-digest", "")):
-        return {"headers": headers, "error": "block digest mismatch"}
+    size = int(declared)
 
-    http_headers = None
+    http_headers, payload_at = None, 0
     if headers.get("content-type", "").lower().startswith("application/http"):
-        message_head, *body = _END_OF_HTTP_HEADERS.split(block, 1)
-        http_headers, payload = message_head.decode("latin-1"), b"".join(body)
+        divider = _END_OF_HTTP_HEADERS.search(rest, 0, size)
+        if not (divider or is_small or size <= len(rest)):
+            return {"headers": headers, "error": "record too large"}
+        headers_end, payload_at = divider.span() if divider else (size, size)
+        http_headers = rest[:headers_end].decode("latin-1")
+
     # A revisit or a truncated record states the digest of a payload that it does not hold.
     is_whole = headers.get("warc-type") != "revisit" and "warc-truncated" not in headers
-    if is_whole and not _has_digest(payload, headers.get("warc-payload-digest", "")):
-        return {"headers": headers, "error": "payload digest mismatch"}
-    return {"headers": headers, "http_headers": http_headers, "payload": payload}
-
+    of_block = _Digests(headers.get("warc-block-digest", ""))
+    of_payload = _Digests(headers.get("warc-payload-digest", "") if is_whole else "", "sha256")
+    seen, ending = 0, b""
+    for piece in chain([rest], member):
+        in_block = piece[: size - seen]
+        of_block.update(in_block)
+        of_payload.update(in_block[max(payload_at - seen, 0) :])
+        seen += len(in_block)
+        ending += piece[len(in_block) :]
+        if len(ending) > len(_BLANK_LINE):
+            break
 
-def _has_digest(data: bytes, stated: str) -> bool:
-    """Whether ``algorithm:value`` in hex or Base32 fits. A missing digest or unknown algorithm passes."""
-    label, _, value = stated.lower().partition(":")
-    if (algorithm := label.replace("-", "")) not in _DIGEST_ALGORITHMS:
-        return True
-    actual = hashlib.new(algorithm, data).digest()
-    return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
+    if ending != _BLANK_LINE:
+        return {"headers": headers, "error": "content length mismatch"}
+    if not of_block.fit():
+        return {"headers": headers, "error": "block digest mismatch"}
+    if not of_payload.fit():
+        return {"headers": headers, "error": "payload digest mismatch"}
+    return {
+        "headers": headers,
+        "http_headers": http_headers,
+        "payload": rest[payload_at:size] if is_small else None,
+        "payload_bytes": size - payload_at,
+        "payload_digest": of_payload.hashes["sha256"].hexdigest(),
+    }

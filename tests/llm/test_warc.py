@@ -56,6 +56,26 @@ def test_damage_costs_only_its_own_record(monkeypatch, read_bytes, bad, error):
     assert {(record.error, record.payload) for record in damaged} == {(error, None)}
 
 
+@pytest.mark.parametrize("read_bytes", [1, 7, 1 << 16])
+@pytest.mark.parametrize(
+    ("large", "error"),
+    [
+        (SOUND, None),
+        (altered(b"Content-Length: 3", b"Content-Length: 2"), "content length mismatch"),
+        (altered(b"Content-Length: 3", b"Content-Length: 4"), "content length mismatch"),
+        (altered(BLOCK[2900:2904], b"flip"), "block digest mismatch"),
+        (altered(b"WARC-Type", b"WARC-Payload-Digest: sha1:AAAA\r\nWARC-Type"), "payload digest mismatch"),
+    ],
+    ids=["sound", "short", "long", "block", "payload"],
+)
+def test_a_record_over_the_limit_is_verified_to_its_end(monkeypatch, read_bytes, large, error):
+    monkeypatch.setattr(warc_records, "READ_BYTES", read_bytes)
+    monkeypatch.setattr(warc_records, "MIN_HEADER_BYTES", 0)
+    first, last = read(large + SOUND, 500)
+    assert (first.headers["warc-type"], first.payload, first.error) == ("resource", None, error)
+    assert (last.payload_bytes, last.payload_digest) == (len(BLOCK), hashlib.sha256(BLOCK).hexdigest())
+
+
 def test_an_empty_file_and_one_that_ends_early():
     assert read(b"") == []
     assert [record.error for record in read(SOUND + SOUND[:40])] == [None, "damaged gzip member"]
@@ -95,6 +115,16 @@ def test_pages_round_trip_with_repeated_payloads_stored_once(spark, tmp_path):
     assert sum(gzip.decompress(path.read_bytes()).count(b"WARC/1.1\r\n") for path in folder.glob("*.gz")) == 199
 
 
+def test_a_page_over_the_limit_keeps_its_identity_and_its_revisits(spark, output):
+    page = "é" * 1_000_000
+    files = warc.write_archives(frame(spark, PAGES, [(1, "u", page), (2, "u", page)]), output)
+    index = warc.index_records(warc.read_archives(files, max_record_bytes=10_000))
+    assert sorted(tuples(index, "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")) == [
+        (1, 2_000_000, sha256(page), "response", None, None),
+        (2, 2_000_000, sha256(page), "revisit", 1, None),
+    ]
+
+
 def test_files_of_a_lost_attempt_are_not_read(spark, output):
     files = warc.write_archives(frame(spark, PAGES, [(1, "u", "page")]), output)
     Path(output, "part-abandoned.warc.gz").write_bytes(SOUND + SOUND[:99])
