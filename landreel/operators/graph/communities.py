@@ -48,7 +48,7 @@ def _divide(links: DataFrame, alone: Lookup, level: int) -> Lookup:
     coarse = _divide(staged(coarse_links), coarse_alone, level + 1)
     mergers = coarse.reduced(lambda rows: rows.selectExpr("node AS community", "community AS merged"))
     merged = mergers.onto(grouped.rows, "community").selectExpr("node", "degree", "total", "merged AS community")
-    return _move_nodes(links, Lookup.of(merged), -1 - level)
+    return _move_nodes(links, Lookup.of(merged, staged), -1 - level)
 
 
 def _move_nodes(links: DataFrame, members: Lookup, seed: int) -> Lookup:
@@ -60,7 +60,7 @@ def _move_nodes(links: DataFrame, members: Lookup, seed: int) -> Lookup:
         moves = f"xxhash64(choice, {toss}) < xxhash64(community, {toss}) AND xxhash64({toss}, node) % 8 != 0"
         choices, seen = observed(_choices(links, members), restless=F.expr("count_if(choice != community)"))
         moved = Lookup.of(
-            choices.selectExpr("node", "degree", "total", f"if({moves}, choice, community) AS community")
+            choices.selectExpr("node", "degree", "total", f"if({moves}, choice, community) AS community"), staged
         )
         if not moved.count or not seen.get["restless"]:
             break

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-from landreel.runtime import measured, task_count
+from landreel.runtime import materialize, measured, observed, task_count
 
 BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 32
@@ -50,11 +50,12 @@ class Lookup:
     n_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Self:
-        """Materialize and measure ``rows``."""
+    def of(cls, rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> Self:
+        """Store and measure ``rows``. A loop that joins its lookup with itself must store it ``staged``."""
         width = sum(_byte_size(F.col(field.name), field.dataType) for field in rows.schema)
         n_bytes = F.sum(F.lit(ROW_OVERHEAD_BYTES) + width)
-        stored, size = measured(rows, count=F.count("*"), n_bytes=n_bytes)
+        rows, seen = observed(rows, count=F.count("*"), n_bytes=n_bytes)
+        stored, size = store(rows), seen.get
         if not size["count"]:
             # Known to be empty, so the optimizer removes the joins with it.
             return cls(stored.limit(0), 0, 0)

@@ -1,5 +1,6 @@
 """The graph algorithms against searches and linear algebra in memory."""
 
+import re
 from collections import defaultdict
 from itertools import combinations
 
@@ -91,6 +92,13 @@ def test_communities_are_the_cliques_of_a_ring(spark):
     assert len({row.component for row in found}) == 2
 
 
+def test_size_estimates_do_not_compound_from_sweep_to_sweep(spark, capsys):
+    edges = [(a, b, 1.0) for first in (0, 4) for a, b in combinations(range(first, first + 4), 2)]
+    communities(frame(spark, EDGES, [*edges, (0, 4, 1.0)])).explain("cost")
+    exponents = re.findall(r"sizeInBytes=[\d.]+(?:E\+(\d+))?", capsys.readouterr().out)
+    assert exponents and max(int(exponent or 0) for exponent in exponents) < 40
+
+
 def test_communities_recover_noisy_planted_groups(spark):
     chance = np.random.default_rng(3)
     pairs = combinations(range(300), 2)
