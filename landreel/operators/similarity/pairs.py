@@ -9,19 +9,25 @@ and ``sum_x``, ``sum_y``, ``sum_xx``, ``sum_yy`` and ``sum_xy``, where x rates `
 also hold their ``lowest`` and ``highest`` rating give ``min_x``, ``min_y``, ``max_x`` and ``max_y`` too.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landreel.operators.joins import Lookup, lookup_join
-from landreel.runtime import materialize, spread, staged
+from landreel.runtime import measured, observed, spread, staged, task_count
 
 # Groups with more items are cut into blocks of about this size, and paired block by block.
 BLOCK_ITEMS = 256
+# The items in the most groups are the hits. Any other item holds less than 1 / HITS of the cells.
+HITS = 256
 
 PAIR = ("item_a", "item_b")
 SUMS = ("strength", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 CELL_VALUES = ("item_id", "n", "total", "squares")
 _EXTREMES = {"lowest": "min", "highest": "max"}
+# The values of a cell with a single rating. They travel as nulls, which take next to no space.
+_USUAL = {"n": "1", "squares": "{total} * {total}", "lowest": "{total}", "highest": "{total}"}
 
 
 def fold_ratings(ratings: DataFrame, extremes: bool = False) -> DataFrame:
@@ -80,10 +86,12 @@ def co_rating_terms(joined: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def add_up(terms: DataFrame) -> DataFrame:
-    """Total the terms, or partial sums, of each pair."""
-    functions = {name: name[:3] if name[:3] in ("min", "max") else "sum" for name in terms.columns[2:]}
-    return terms.groupBy(*PAIR).agg(*[F.expr(f"{total}({name}) AS {name}") for name, total in functions.items()])
+def add_up(terms: DataFrame, *dealt_by: str) -> DataFrame:
+    """Total the terms, or partial sums, of each pair. Naming the columns they are ``dealt_by`` saves the shuffle."""
+    values = terms.drop(*PAIR, *dealt_by).columns
+    functions = {name: name[:3] if name[:3] in ("min", "max") else "sum" for name in values}
+    totals = [F.expr(f"{total}({name}) AS {name}") for name, total in functions.items()]
+    return terms.groupBy(*PAIR, *dealt_by).agg(*totals).drop(*dealt_by)
 
 
 def large_groups(cells: DataFrame, min_items: int) -> Lookup:
@@ -93,14 +101,14 @@ def large_groups(cells: DataFrame, min_items: int) -> Lookup:
 
 
 def join_within_groups(
-    sized: DataFrame, block_items: int = BLOCK_ITEMS, left_side: Column | None = None
+    sized: DataFrame, block_items: int = BLOCK_ITEMS, left_side: Column | None = None, work: float = 0
 ) -> DataFrame:
     """Join cells with the ``other_`` cells of their group, in units of bounded size.
 
     ``items`` is the size of a cell's group, or null if that is small. A large group is hashed into
     blocks, and every two blocks meet under a join key of their own. So no key holds much more than
     two blocks, and the work for one heavy group is shared by all tasks. ``left_side`` selects the
-    cells to find partners for.
+    cells to find partners for, and ``work`` is the number of rows to expect.
     """
     keys = ("group_id", "low", "high")
     values = [name for name in sized.columns if name not in ("group_id", "items")]
@@ -112,16 +120,114 @@ def join_within_groups(
             "group_id", "least(block, met) AS low", "greatest(block, met) AS high", "block", *values
         )
     )
-    meetings = spread(meetings, *keys)
+    meetings = spread(meetings, *keys, work=work)
     left = meetings if left_side is None else meetings.where(left_side)
     joined = left.join(as_other(meetings, *keys).hint("merge"), list(keys))
     return joined.where("low = high OR block != other_block")
 
 
+def find_hits(cells: DataFrame) -> tuple[list[int], int]:
+    """The ids of the hits, and the number of all cells."""
+    audiences, totals = measured(cells.groupBy("item_id").count(), cells=F.sum("count"))
+    hits = audiences.orderBy(F.desc("count"), "item_id").take(HITS)
+    return [hit.item_id for hit in hits], totals["cells"] or 0
+
+
+def pair_owner(hits: Sequence[int]) -> Column:
+    """The item in whose task a pair is summed: the lower one, unless only that one is a hit."""
+    return F.when(F.col("item_a").isin(hits) & ~F.col("item_b").isin(hits), F.col("item_b")).otherwise(F.col("item_a"))
+
+
+def sum_over_pairs(sized: DataFrame, terms: Callable[..., DataFrame], block_items: int = BLOCK_ITEMS) -> DataFrame:
+    """Total, per pair of items, the ``terms`` of all groups; that function works like ``co_rating_terms``.
+
+    Co-ratings are never shuffled as rows. Each cell takes the list of its partners to its item's task,
+    where the pairs that the item owns are summed to the end (the "stripes" of Lin and Dyer, 2010). There
+    are as many tasks as the co-ratings call for. Hits own only their few pairs with each other, and
+    those are summed partially where they arise, so no task receives a hit's audience.
+    """
+    sized = sized.where("group_id IS NOT NULL AND item_id IS NOT NULL")
+    values = sized.drop("group_id", "items", "item_id").columns
+    lists, seen = observed(
+        _block_lists(sized, values, block_items), work=F.expr("sum(pow(size(item_id), 2) * blocks / 2)")
+    )
+    stripes = _stripes(staged(lists), values)
+    tasks = task_count(sized.sparkSession, seen.get["work"] or 0)
+    owned = stripes.where("NOT hit").withColumn("task", F.expr(f"int(pmod(xxhash64(item_id), {tasks}))"))
+    of_owners = terms(_unpacked(owned.repartitionById(tasks, "task"), values, "task"), "task")
+    of_hits = terms(_unpacked(stripes.where("hit"), values))
+    return add_up(of_owners, "task").unionByName(add_up(of_hits))
+
+
+def _block_lists(sized: DataFrame, values: Sequence[str], block_items: int) -> DataFrame:
+    """A row per block of each group, with an array per value: ``n_plain`` other items, then the hits, by id."""
+    hits, n_cells = find_hits(sized)
+    packed = [
+        f"nullif({name}, {_USUAL[name].format(total='total')}) AS {name}" if name in _USUAL else name for name in values
+    ]
+    blocked = (
+        sized.withColumn("blocks", F.expr(f"int(coalesce(ceil(items / {block_items}), 1))"))
+        .withColumn("hit", F.col("item_id").isin(hits))
+        .selectExpr("group_id", "blocks", "pmod(hash(item_id), blocks) AS block", "hit", "item_id", *packed)
+    )
+    return (
+        spread(blocked, "group_id", "block", work=n_cells)
+        .groupBy("group_id", "block", "blocks")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("hit", "item_id", *values))).alias("cells"),
+            F.expr("count_if(NOT hit) AS n_plain"),
+        )
+        .select("group_id", "block", "blocks", "n_plain", *[f"cells.{name}" for name in ("item_id", *values)])
+    )
+
+
+def _stripes(lists: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Each cell, once per block of its group, with arrays of the ``other_`` cells that follow it there."""
+
+    def cut(meetings: DataFrame, passed: str) -> DataFrame:
+        return (
+            meetings.selectExpr("*", "posexplode(item_id) AS (place, own_id)")
+            .withColumn("hit", F.expr("place >= n_plain"))
+            .withColumn("passed", F.expr(passed))
+            .selectExpr(
+                "hit",
+                "own_id AS item_id",
+                *[f"{name}[place] AS {name}" for name in values],
+                *[f"slice({name}, passed + 1, size({name})) AS {name}" for name in arrays],
+            )
+        )
+
+    arrays = [f"other_{name}" for name in ("item_id", *values)]
+    others = [f"{name} AS other_{name}" for name in ("n_plain", "item_id", *values)]
+    large, keys = lists.where("blocks > 1"), ["group_id", "block", "met"]
+    every_block = "explode(sequence(0, blocks - 1))"
+    visiting = large.selectExpr("*", f"{every_block} AS met")
+    visited = large.withColumnRenamed("block", "met").selectExpr("group_id", "met", f"{every_block} AS block", *others)
+    across = spread(visiting, *keys).join(spread(visited, *keys).hint("merge"), keys)
+    precedes = "if(at < other_n_plain, hit OR id <= own_id, hit AND id <= own_id)"
+    return cut(lists.where("blocks = 1").selectExpr("*", *others), "place + 1").unionByName(
+        cut(across, f"size(filter(other_item_id, (id, at) -> {precedes}))")
+    )
+
+
+def _unpacked(stripes: DataFrame, values: Sequence[str], *kept: str) -> DataFrame:
+    """A row for each cell and each of its ``other_`` cells."""
+    rows = stripes.selectExpr("*", "posexplode(other_item_id) AS (at, partner)").selectExpr(
+        *kept, "item_id", *values, "partner AS other_item_id", *[f"other_{name}[at] AS other_{name}" for name in values]
+    )
+    return rows.withColumns(
+        {
+            side + name: F.expr(f"coalesce({side}{name}, {usual.format(total=f'{side}total')})")
+            for side in ("", "other_")
+            for name, usual in _USUAL.items()
+            if name in values
+        }
+    )
+
+
 def sized_pair_sums(sized: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
     """``pair_sums`` for cells that already carry the ``items`` of their group."""
-    joined = join_within_groups(sized.select("group_id", "items", *cell_values(sized)), block_items)
-    return add_up(co_rating_terms(joined.where("item_id < other_item_id")))
+    return sum_over_pairs(sized.select("group_id", "items", *cell_values(sized)), co_rating_terms, block_items)
 
 
 def pair_sums(cells: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:
@@ -155,10 +261,9 @@ def added_pair_sums(fresh: DataFrame, earlier: DataFrame, block_items: int = BLO
     history = touched.groupBy("group_id", "item_id").agg(
         *[F.sum(name).alias(name) for name in ("n", "total", "squares")]
     )
-    cells = materialize(
-        fresh.withColumn("fresh", F.lit(True)).unionByName(history.withColumn("fresh", F.lit(False)))
-    )
+    cells = staged(fresh.withColumn("fresh", F.lit(True)).unionByName(history.withColumn("fresh", F.lit(False))))
+    (work,) = cells.groupBy("group_id").agg(F.expr("count_if(fresh) * count(*) AS rows")).agg(F.sum("rows")).first()
     sized = large_groups(cells, block_items).onto(cells, "group_id", "left")
-    joined = join_within_groups(sized, block_items, left_side=F.col("fresh"))
+    joined = join_within_groups(sized, block_items, left_side=F.col("fresh"), work=work or 0)
     once = "item_id < other_item_id OR (item_id > other_item_id AND NOT other_fresh)"
     return add_up(co_rating_terms(joined.where(once)))
