@@ -3,10 +3,8 @@
 All functions take usable ratings: rows with ``user_id``, ``movie_id`` and a finite ``rating``.
 """
 
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from landreel.operators.ranking import top_per_group
 from landreel.operators.similarity.pairs import cosine, pair_sums, rating_cells, target_pair_sums
 from landreel.operators.similarity.sampled_pairs import estimated_pair_sums
 from landreel.operators.similarity.strong_pairs import strong_pair_sums
-from landreel.runtime import staged, task_count, together
+from landreel.runtime import counted, staged, task_count
 
 DEFAULT_TARGET = 50
 NEIGHBOURS = 10
@@ -55,20 +53,12 @@ def all_pairs(ratings: DataFrame) -> DataFrame:
 def sorted_pairs(ratings: DataFrame) -> DataFrame:
     """Score and strength of every co-rated movie pair, in order of the movies across all partitions.
 
-    A plain sort would compute all pairs once more just to sample them, so the ranges come from the
-    movies. A movie's pairs grow about as the root of its raters, and low ids lead more of theirs.
+    The pairs are staged, so that ranges of bounded size can be cut from a sample of the pairs themselves.
+    The pairs of one movie may thus span several partitions.
     """
-    spark, cells = ratings.sparkSession, rating_cells(ratings)
-    tasks = task_count(spark)
-    fractions = [1 - math.sqrt(1 - task / tasks) for task in range(tasks)]
-    weighted = cells.groupBy("item_id").count().selectExpr("explode(array_repeat(item_id, int(sqrt(count)))) AS id")
-    sums, starts = together(
-        spark, lambda: pair_sums(cells), lambda: weighted.approxQuantile("id", fractions, 0.1 / tasks)
-    )
-    ranges = Bucketizer(splits=[-math.inf, *sorted({*starts} or {0}), math.inf], inputCol="movie_a", outputCol="range")
-    ranged = ranges.transform(scored_movie_pairs(sums).select("movie_a", "movie_b", "score", "strength"))
-    dealt = ranged.repartitionById(tasks, F.expr("int(greatest(range - 1, 0))"))
-    return dealt.drop("range").sortWithinPartitions("movie_a", "movie_b")
+    pairs, count = counted(all_pairs(ratings).select("movie_a", "movie_b", "score", "strength"))
+    ranged = pairs.repartitionByRange(task_count(ratings.sparkSession, count), "movie_a", "movie_b")
+    return ranged.sortWithinPartitions("movie_a", "movie_b")
 
 
 def passing(sums: DataFrame, thresholds: Thresholds) -> DataFrame:

@@ -214,6 +214,14 @@ def test_export_is_ordered_across_files_and_replaced_by_a_rerun(spark, output):
     assert tuples(similar_movies.read_export(spark, output)) == [(9, 10, 1.0, 1)]
 
 
+def test_the_exported_pairs_of_one_movie_are_shared_by_all_tasks(spark, output):
+    lines = [f"{user} {movie} 3" for user in range(1, 2001) for movie in (0, user)]
+    export = similar_movies.export_similarities(text_lines(spark, lines), output)
+    files = [part.read_text().splitlines() for part in sorted(Path(export.folder).glob("part-*"))]
+    assert [line for own in files for line in own] == [f"0\t{movie}\t1.0\t1" for movie in range(1, 2001)]
+    assert max(map(len, files)) < 500
+
+
 def test_factors_beat_the_mean_on_held_out_ratings(spark, data_dir, output):
     ratings = pd.read_parquet(f"{data_dir}/ratings.parquet").dropna(subset=["user_id", "movie_id", "rating"])
     ratings = ratings.astype({"user_id": int, "movie_id": int})
