@@ -16,7 +16,7 @@ from landreel.operators.similarity.pairs import (
     add_up,
     as_other,
     co_rating_terms,
-    join_within_groups,
+    sum_over_pairs,
 )
 from landreel.operators.similarity.strong_pairs import promising_cells
 from landreel.runtime import materialize
@@ -36,7 +36,8 @@ def estimated_pair_sums(cells: DataFrame, min_strength: int, matters: Column) ->
     sized, _ = promising_cells(cells, min_strength, LOT_ITEMS)
     lotted = sized.withColumn("lots", F.expr(f"least(ceil(ifnull(items, 1) / {LOT_ITEMS}), {MAX_LOTS})"))
     lotted = lotted.withColumn("lot", F.expr("pmod(xxhash64(group_id, item_id), lots)"))
-    sampled = add_up(_sampled_terms(lotted))
+    lots = lotted.selectExpr("struct(group_id, lot) AS group_id", "items / lots AS items", "lots", *CELL_VALUES)
+    sampled = sum_over_pairs(lots, _sampled_terms)
     estimates = materialize(sampled.where((F.col("strength") > min_strength) & matters))
     doubtful = estimates.where(f"sqrt(variance) > {MAX_RELATIVE_ERROR} * strength").select(*PAIR)
     corrected = add_up(estimates.drop("variance").union(_corrections(doubtful, lotted.where("lots > 1"))))
@@ -47,10 +48,9 @@ def _weighted(weight: str) -> list[str]:
     return [*PAIR, *[f"{name} * {weight} AS {name}" for name in SUMS]]
 
 
-def _sampled_terms(lotted: DataFrame) -> DataFrame:
-    lots = lotted.selectExpr("struct(group_id, lot) AS group_id", "items / lots AS items", "lots", *CELL_VALUES)
-    terms = co_rating_terms(join_within_groups(lots).where("item_id < other_item_id"), "lots")
-    return terms.selectExpr(*_weighted("lots"), "pow(strength, 2) * lots * (lots - 1) AS variance")
+def _sampled_terms(joined: DataFrame, *more: str) -> DataFrame:
+    terms = co_rating_terms(joined, "lots", *more)
+    return terms.selectExpr(*_weighted("lots"), "pow(strength, 2) * lots * (lots - 1) AS variance", *more)
 
 
 def _corrections(pairs: DataFrame, large: DataFrame) -> DataFrame:

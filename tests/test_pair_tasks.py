@@ -13,6 +13,7 @@ OPERATORS = {
     "all pairs": neighbours.all_pairs,
     "threshold sweep": diagnostics.threshold_sweep,
     "walk": lambda ratings: families.walk_rank(neighbours.good_pairs(ratings)),
+    "estimates": neighbours.estimated_good_pairs,
     "correlation": neighbours.correlated_neighbours,
     "audiences": neighbours.audience_neighbours,
     "cosine": neighbours.cosine_neighbours,
