@@ -26,11 +26,21 @@ def solved(matrix: Column | str, vector: Column | str, size: int) -> Column:
     """The solution of each row's positive definite system, given in the two forms above."""
 
     def solve(triangles: pa.Array, vectors: pa.Array) -> pa.Array:
-        rows, columns = np.triu_indices(size)
-        systems = np.empty((len(vectors), size, size))
-        systems[:, rows, columns] = triangles.flatten().to_numpy().reshape(-1, len(rows))
-        systems[:, columns, rows] = systems[:, rows, columns]
-        solutions = np.linalg.solve(systems, vectors.flatten().to_numpy().reshape(-1, size, 1))
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * size, solutions.ravel())
+        matrices = triangles.flatten().to_numpy().reshape(-1, size * (size + 1) // 2)
+        return as_lists(solutions(matrices, vectors.flatten().to_numpy().reshape(-1, size)))
 
     return F.arrow_udf(solve, "array<double>")(matrix, vector)
+
+
+def solutions(triangles: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """``solved`` within a task, for arrays with a row per system."""
+    size = vectors.shape[1]
+    rows, columns = np.triu_indices(size)
+    systems = np.empty((len(vectors), size, size))
+    systems[:, rows, columns] = systems[:, columns, rows] = triangles
+    return np.linalg.solve(systems, vectors[:, :, None])[:, :, 0]
+
+
+def as_lists(rows: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as Arrow lists."""
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())

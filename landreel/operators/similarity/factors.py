@@ -1,6 +1,7 @@
 """Latent taste factors: a mean, an offset per user and movie, and alternating least squares on the rest."""
 
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,14 @@ from pyspark.sql import functions as F
 from landreel.functions.linear_algebra import solved, summed_matrix, summed_vector
 from landreel.operators.joins import Lookup, lookup_join
 from landreel.operators.similarity.nearest import nearest_neighbours
-from landreel.runtime import materialize, measured
+from landreel.operators.similarity.user_blocks import user_blocks
+from landreel.runtime import observed, spread, staged
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 # An offset is shrunk as if this many further ratings had been exactly as expected.
 OFFSET_DAMPING = 5.0
+# A user who has rated more movies is not kept in one block, but summed partially by all tasks.
+LONG_HISTORY = 200_000
 
 
 @dataclass(frozen=True)
@@ -55,29 +59,51 @@ def fit_factors(
 ) -> FactorModel:
     """Learn offsets and factors. A user's repeated ratings of a movie count once, as their mean.
 
-    Each id's normal equations are summed by partial aggregation, which splits a hit over all tasks
-    exactly; MLlib's ALS would keep its ratings in one block. The penalty grows with an id's ratings
-    (Zhou et al., 2008). The start depends on the ids and the seed alone, and so does the result.
+    The ratings are dealt by user once, and only the movies' factors and equations travel after that.
+    A hit is summed partially in every block, exactly; MLlib's ALS would keep its ratings in one. The
+    penalty grows with an id's ratings (Zhou et al., 2008). The start depends on the ids and the seed
+    alone, and so does the result.
     """
-    cells, totals = measured(
+    cells, totals = observed(
         ratings.groupBy("user_id", "movie_id").agg(F.avg(_on_scale("rating")).alias("rating")),
         mean=F.avg("rating"),
+        count=F.count("*"),
     )
-    mean = totals["mean"] or (LOWEST_RATING + HIGHEST_RATING) / 2
+    cells = staged(cells)
+    mean, count = totals.get["mean"] or (LOWEST_RATING + HIGHEST_RATING) / 2, totals.get["count"]
     residuals, offsets = cells.withColumn("residual", F.col("rating") - mean), {}
     for key in ("movie_id", "user_id"):
         damped = F.sum("residual") / (F.count("*") + OFFSET_DAMPING)
-        offsets[key] = Lookup.of(residuals.groupBy(key).agg(damped.alias("offset")))
-        joined = offsets[key].onto(residuals, key)
-        residuals = joined.selectExpr("user_id", "movie_id", "residual - offset AS residual")
+        offsets[key] = Lookup.of(residuals.groupBy(key).agg(damped.alias("offset"), F.count("*").alias("n")), staged)
+        joined = offsets[key].onto(residuals.drop("n"), key)
+        residuals = joined.selectExpr("user_id", "movie_id", "residual - offset AS residual", "n")
+    is_long = F.col("n") > LONG_HISTORY
+    short, long = residuals.where(~is_long).drop("n"), residuals.where(is_long).drop("n")
+    long = None if offsets["user_id"].rows.where(is_long).isEmpty() else staged(long)
 
     start = F.array(*[F.xxhash64(F.lit(seed), F.lit(at), "movie_id") / 2.0**63 for at in range(rank)])
-    movies = Lookup.of(offsets["movie_id"].rows.select("movie_id", start.alias("factors")))
-    for _ in range(iterations):
-        users = _best_factors(movies.onto(residuals, "movie_id"), "user_id", rank, penalty)
-        movies = _best_factors(users.onto(residuals, "user_id"), "movie_id", rank, penalty)
-    learned = {"user_id": users, "movie_id": movies}
-    return FactorModel(mean, *[materialize(own.onto(offsets[key].rows, key)) for key, own in learned.items()])
+    movies = Lookup.of(offsets["movie_id"].rows.select("movie_id", start.alias("factors")), staged)
+    with user_blocks(short, count, rank, penalty) as blocks:
+        for _ in range(iterations):
+            users, terms = blocks.user_factors(movies), blocks.movie_terms(movies)
+            if long is not None:
+                heavy = _best_factors(movies.onto(long, "movie_id"), "user_id", rank, penalty)
+                users = users.unionByName(heavy.rows)
+                terms = terms.unionByName(heavy.onto(long, "user_id").drop("user_id"), allowMissingColumns=True)
+            movies = _from_terms(spread(terms, "movie_id", work=count), rank, penalty)
+        learned = {"user_id": users, "movie_id": movies.rows}
+        return FactorModel(mean, *[staged(offsets[key].rows.drop("n").join(own, key)) for key, own in learned.items()])
+
+
+def _from_terms(terms: DataFrame, rank: int, penalty: float) -> Lookup:
+    """Like ``_best_factors`` for the movies, where some rows stand for ``n`` ratings and hold their ``sums``."""
+    places = list(combinations_with_replacement(range(rank), 2))
+    products = [f"factors[{i}] * factors[{j}]" for i, j in places] + [f"residual * factors[{i}]" for i in range(rank)]
+    totals = [F.expr(f"sum(coalesce(sums[{at}], {product}))") for at, product in enumerate(products)]
+    ridge = penalty * F.expr("sum(coalesce(n, 1))")
+    matrix = [totals[at] + ridge if i == j else totals[at] for at, (i, j) in enumerate(places)]
+    systems = terms.groupBy("movie_id").agg(F.array(*matrix).alias("matrix"), F.array(*totals[-rank:]).alias("vector"))
+    return Lookup.of(systems.select("movie_id", solved("matrix", "vector", rank).alias("factors")), staged)
 
 
 def _best_factors(residuals: DataFrame, key: str, rank: int, penalty: float) -> Lookup:
