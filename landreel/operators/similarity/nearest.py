@@ -2,7 +2,7 @@
 
 The directions are divided into the Voronoi cells of sampled pivots. Each vector first searches its
 own cell, which tells how far its last neighbour can be at most. It then visits only the other cells
-whose border is nearer than that.
+whose border is nearer than that, and brings back only the vectors that are as near.
 """
 
 import math
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from landreel.operators.joins import Lookup
 from landreel.operators.ranking import top_per_group
-from landreel.runtime import counted, materialize, spread
+from landreel.runtime import counted, materialize, observed, spread, staged
 
 CELL_VECTORS = 512
 # One task compares at most this many vectors with as many others at a time.
@@ -38,16 +38,16 @@ def nearest_neighbours(vectors: DataFrame, k: int, cell_vectors: int = CELL_VECT
     sample = units.orderBy(F.xxhash64("id")).limit(min(math.ceil(count / cell_vectors), MAX_PIVOTS))
     pivots = np.unique([row.vector for row in sample.collect()], axis=0)
 
-    at_home = materialize(_with_cells(units, pivots, _own_cell))
+    at_home, _ = _with_cells(units.withColumn("bound", F.lit(-1.0)), pivots, _own_cell)
     # Of any number of equal vectors, only the lowest ids can be anyone's neighbours.
     members = materialize(top_per_group(at_home, ["vector"], ["id"], k + 1).drop("rank"))
     order = [F.desc("similarity"), "neighbour_id"]
-    nearby = materialize(top_per_group(_compare(at_home, members, k), ["id"], order, k))
+    nearby = staged(top_per_group(_compare(at_home, members, k, count), ["id"], order, k))
 
-    bounds = nearby.where(F.col("rank") == k).select("id", "similarity")
-    bounded = units.join(bounds, "id", "left").fillna(-1.0, ["similarity"])
-    visits = materialize(_with_cells(bounded, pivots, _other_cells))
-    found = nearby.drop("rank").unionByName(_compare(visits, members, k))
+    bounds = nearby.where(F.col("rank") == k).selectExpr("id", "similarity AS bound")
+    bounded = units.join(bounds, "id", "left").fillna(-1.0, ["bound"])
+    visits, n_visits = _with_cells(bounded, pivots, _other_cells)
+    found = nearby.drop("rank").unionByName(_compare(visits, members, k, n_visits))
     return top_per_group(found, ["id"], order, k).select("id", "rank", "neighbour_id", "similarity")
 
 
@@ -65,15 +65,18 @@ def _own_cell(batch: pd.DataFrame, closeness: np.ndarray, pivots: np.ndarray) ->
 def _other_cells(batch: pd.DataFrame, closeness: np.ndarray, pivots: np.ndarray) -> Picks:
     """The cells whose bisecting plane with the own cell cuts the ball holding the neighbours."""
     rows, own = _own_cell(batch, closeness, pivots)
-    radius = np.sqrt(np.maximum(2 - 2 * batch["similarity"].to_numpy(), 0)) + _MARGIN
+    radius = np.sqrt(np.maximum(2 - 2 * batch["bound"].to_numpy(), 0)) + _MARGIN
     pivot_gaps = np.sqrt(np.maximum(2 - 2 * pivots[own] @ pivots.T, 0)) + _MARGIN
     reachable = closeness[rows, own][:, None] - closeness <= radius[:, None] * pivot_gaps
     reachable[rows, own] = False
     return reachable.nonzero()
 
 
-def _with_cells(units: DataFrame, pivots: np.ndarray, choose: Callable[..., Picks]) -> DataFrame:
-    """One row of ``cell``, ``id`` and ``vector`` for each cell that ``choose`` picks for a vector."""
+def _with_cells(units: DataFrame, pivots: np.ndarray, choose: Callable[..., Picks]) -> tuple[DataFrame, int]:
+    """A row of ``units`` for each ``cell`` that ``choose`` picks for it, and the number of these rows.
+
+    A vector is stored once, with the list of its cells. Its ``bound`` is the least similarity worth finding.
+    """
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for whole in batches:
@@ -81,12 +84,15 @@ def _with_cells(units: DataFrame, pivots: np.ndarray, choose: Callable[..., Pick
                 batch = whole.iloc[start : start + _PIVOT_BATCH]
                 closeness = (np.stack(batch["vector"]) @ pivots.T).round(12)
                 rows, cells = choose(batch, closeness, pivots)
-                yield batch.iloc[rows][["id", "vector"]].assign(cell=cells)
+                lists = np.split(cells, rows.searchsorted(np.arange(1, len(batch))))
+                yield batch.assign(cells=pd.Series(lists, batch.index, object))
 
-    return units.mapInPandas(assign, "id bigint, vector array<double>, cell bigint")
+    listed = units.mapInPandas(assign, "id bigint, vector array<double>, bound double, cells array<bigint>")
+    listed, seen = observed(listed, picks=F.sum(F.size("cells")))
+    return staged(listed).selectExpr("id", "vector", "bound", "explode(cells) AS cell"), seen.get["picks"] or 0
 
 
-def _compare(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
+def _compare(visitors: DataFrame, members: DataFrame, k: int, n_visitors: int) -> DataFrame:
     """Each visitor's best ``k`` per shard of its cell. Crowded cells are sharded on both sides."""
 
     def shards(rows: DataFrame, name: str) -> DataFrame:
@@ -97,7 +103,7 @@ def _compare(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
         copied = placed.withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
         keys = ("cell", "visitor_shard", "member_shard")
         # Fresh column identities, as both sides of the cogroup descend from the same rows.
-        return spread(copied.toDF(*copied.columns), *keys).groupBy(*keys)
+        return spread(copied.toDF(*copied.columns), *keys, work=n_visitors).groupBy(*keys)
 
     layout = Lookup.of(shards(visitors, "visitor_shard").join(shards(members, "member_shard"), "cell"))
     meetings = dealt(visitors, "visitor_shard", "member_shard").cogroup(
@@ -110,13 +116,16 @@ def _compare(visitors: DataFrame, members: DataFrame, k: int) -> DataFrame:
 
 
 def _closest(asking: pd.DataFrame, offered: pd.DataFrame, k: int) -> pd.DataFrame:
-    """For each asking vector, the offered ones above its k-th best and the first ``k`` equal to that."""
+    """For each asking vector, the offered ones above its k-th best and the first ``k`` equal to that.
+
+    Those below its ``bound`` are left out, as ``k`` better ones are known already.
+    """
     if asking.empty or offered.empty:
         return pd.DataFrame()
     offered, kth = offered.sort_values("id"), -min(k, len(offered))
     own_ids, other_ids = asking["id"].to_numpy(), offered["id"].to_numpy()
     similarity = (np.stack(asking["vector"]) @ np.stack(offered["vector"]).T).round(_DECIMALS)
-    similarity[own_ids[:, None] == other_ids] = -np.inf
+    similarity[(own_ids[:, None] == other_ids) | (similarity < asking[["bound"]].to_numpy())] = -np.inf
     last = np.partition(similarity, kth, axis=1)[:, [kth]]
     tied = (similarity == last) & np.isfinite(last)
     rows, columns = ((similarity > last) | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= k))).nonzero()
