@@ -21,13 +21,22 @@ from landreel.runtime import measured, observed, spread, staged, task_count
 BLOCK_ITEMS = 256
 # The items in the most groups are the hits. Any other item holds less than 1 / HITS of the cells.
 HITS = 256
+# A task buffers the partner lists that it sends. This many of their entries weigh about as much as a row.
+ENTRIES_PER_ROW = 8
 
 PAIR = ("item_a", "item_b")
 SUMS = ("strength", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 CELL_VALUES = ("item_id", "n", "total", "squares")
 _EXTREMES = {"lowest": "min", "highest": "max"}
-# The values of a cell with a single rating. They travel as nulls, which take next to no space.
-_USUAL = {"n": "1", "squares": "{total} * {total}", "lowest": "{total}", "highest": "{total}"}
+# The values of a cell with a single rating in half stars, which a byte of ``halves`` stands for. They travel
+# as nulls, which take next to no space; any others travel in full. Each may build on those before it.
+_USUAL = {
+    "total": "CAST({side}halves / 2 AS {kind})",
+    "n": "1",
+    "squares": "{side}total * {side}total",
+    "lowest": "{side}total",
+    "highest": "{side}total",
+}
 
 
 def fold_ratings(ratings: DataFrame, extremes: bool = False) -> DataFrame:
@@ -147,24 +156,34 @@ def sum_over_pairs(sized: DataFrame, terms: Callable[..., DataFrame], block_item
     those are summed partially where they arise, so no task receives a hit's audience.
     """
     sized = sized.where("group_id IS NOT NULL AND item_id IS NOT NULL")
-    values = sized.drop("group_id", "items", "item_id").columns
+    sized = sized.withColumn("halves", F.expr("try_cast(total * 2D AS tinyint)"))
+    values, long_ids = sized.drop("group_id", "items", "item_id").columns, dict(sized.dtypes)["item_id"] == "bigint"
     lists, seen = observed(
-        _block_lists(sized, values, block_items), work=F.expr("sum(pow(size(item_id), 2) * blocks / 2)")
+        _block_lists(sized, values, block_items),
+        work=F.expr("sum(pow(size(item_id), 2) * blocks / 2)"),
+        ids_fit=F.every(F.expr("forall(item_id, id -> try_cast(id AS int) IS NOT NULL)" if long_ids else "false")),
     )
-    stripes = _stripes(staged(lists), values)
-    tasks = task_count(sized.sparkSession, seen.get["work"] or 0)
+    lists, work = staged(lists), seen.get["work"] or 0
+    stripes, tasks = _stripes(lists, values, work / ENTRIES_PER_ROW), task_count(sized.sparkSession, work)
     owned = stripes.where("NOT hit").withColumn("task", F.expr(f"int(pmod(xxhash64(item_id), {tasks}))"))
+    if seen.get["ids_fit"]:
+        owned = owned.withColumn("other_item_id", F.col("other_item_id").cast("array<int>"))
     of_owners = terms(_unpacked(owned.repartitionById(tasks, "task"), values, "task"), "task")
     of_hits = terms(_unpacked(stripes.where("hit"), values))
     return add_up(of_owners, "task").unionByName(add_up(of_hits))
 
 
+def _usual_values(cells: DataFrame, side: str = "") -> dict[str, str]:
+    """What a null stands for in those of the columns that start with ``side``."""
+    kinds = dict(cells.dtypes)
+    return {side + name: usual.format(side=side, kind=kinds[name]) for name, usual in _USUAL.items() if name in kinds}
+
+
 def _block_lists(sized: DataFrame, values: Sequence[str], block_items: int) -> DataFrame:
     """A row per block of each group, with an array per value: ``n_plain`` other items, then the hits, by id."""
     hits, n_cells = find_hits(sized)
-    packed = [
-        f"nullif({name}, {_USUAL[name].format(total='total')}) AS {name}" if name in _USUAL else name for name in values
-    ]
+    usual = _usual_values(sized)
+    packed = [f"nullif({name}, {usual[name]}) AS {name}" if name in usual else name for name in values]
     blocked = (
         sized.withColumn("blocks", F.expr(f"int(coalesce(ceil(items / {block_items}), 1))"))
         .withColumn("hit", F.col("item_id").isin(hits))
@@ -181,8 +200,11 @@ def _block_lists(sized: DataFrame, values: Sequence[str], block_items: int) -> D
     )
 
 
-def _stripes(lists: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Each cell, once per block of its group, with arrays of the ``other_`` cells that follow it there."""
+def _stripes(lists: DataFrame, values: Sequence[str], work: float) -> DataFrame:
+    """Each cell, once per block of its group, with arrays of the ``other_`` cells that follow it there.
+
+    These are many times the size of the ``lists``, so they are cut in as many tasks as the ``work`` calls for.
+    """
 
     def cut(meetings: DataFrame, passed: str) -> DataFrame:
         return (
@@ -199,30 +221,31 @@ def _stripes(lists: DataFrame, values: Sequence[str]) -> DataFrame:
 
     arrays = [f"other_{name}" for name in ("item_id", *values)]
     others = [f"{name} AS other_{name}" for name in ("n_plain", "item_id", *values)]
+    # An array of nothing but nulls is left out as a whole.
+    lists = lists.withColumns(
+        {name: F.expr(f"if(array_max({name}) IS NULL, NULL, {name})") for name in values if name in _USUAL}
+    )
+    small = spread(lists.where("blocks = 1"), "group_id", work=work)
     large, keys = lists.where("blocks > 1"), ["group_id", "block", "met"]
     every_block = "explode(sequence(0, blocks - 1))"
     visiting = large.selectExpr("*", f"{every_block} AS met")
     visited = large.withColumnRenamed("block", "met").selectExpr("group_id", "met", f"{every_block} AS block", *others)
-    across = spread(visiting, *keys).join(spread(visited, *keys).hint("merge"), keys)
+    across = spread(visiting, *keys, work=work).join(spread(visited, *keys, work=work).hint("merge"), keys)
     precedes = "if(at < other_n_plain, hit OR id <= own_id, hit AND id <= own_id)"
-    return cut(lists.where("blocks = 1").selectExpr("*", *others), "place + 1").unionByName(
+    return cut(small.selectExpr("*", *others), "place + 1").unionByName(
         cut(across, f"size(filter(other_item_id, (id, at) -> {precedes}))")
     )
 
 
 def _unpacked(stripes: DataFrame, values: Sequence[str], *kept: str) -> DataFrame:
     """A row for each cell and each of its ``other_`` cells."""
+    partner = f"CAST(partner AS {dict(stripes.dtypes)['item_id']}) AS other_item_id"
     rows = stripes.selectExpr("*", "posexplode(other_item_id) AS (at, partner)").selectExpr(
-        *kept, "item_id", *values, "partner AS other_item_id", *[f"other_{name}[at] AS other_{name}" for name in values]
-    )
-    return rows.withColumns(
-        {
-            side + name: F.expr(f"coalesce({side}{name}, {usual.format(total=f'{side}total')})")
-            for side in ("", "other_")
-            for name, usual in _USUAL.items()
-            if name in values
-        }
+        *kept, "item_id", *values, partner, *[f"other_{name}[at] AS other_{name}" for name in values]
     )
+    for name, usual in (_usual_values(rows) | _usual_values(rows, "other_")).items():
+        rows = rows.withColumn(name, F.expr(f"coalesce({name}, {usual})"))
+    return rows
 
 
 def sized_pair_sums(sized: DataFrame, block_items: int = BLOCK_ITEMS) -> DataFrame:

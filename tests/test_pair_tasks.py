@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from landreel import runtime
 from landreel.operators.similarity import diagnostics, families, neighbours, pairs, recommend
 from tests.helpers import assert_same, frame, tuples
+from tests.test_factor_blocks import shuffled_bytes
 from tests.test_similarity import RATINGS, brute_force_sums, skewed_ratings
 
 OPERATORS = {
@@ -48,3 +49,36 @@ def test_a_task_sums_a_bounded_number_of_co_ratings(spark, monkeypatch, operator
     with pytest.raises(InterruptedError):
         OPERATORS[operator](ratings)
     assert sum(loads) > 800_000 and max(loads) < 80_000
+
+
+def scattered_ratings(spark, count: int, per_user: int, movies: int) -> DataFrame:
+    return spark.range(count).selectExpr(
+        f"id div {per_user} AS user_id",
+        f"pmod(xxhash64(id), {movies}) AS movie_id",
+        "1 + pmod(hash(id), 9) / 2 AS rating",
+    )
+
+
+def test_a_co_rating_travels_in_a_few_bytes(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10_000)
+    sums = pairs.pair_sums(pairs.rating_cells(scattered_ratings(spark, 20_000, 100, 10**9)))
+    assert shuffled_bytes(spark, sums.write.format("noop").mode("append").save) < 5 * 200 * 4950
+
+
+def test_partner_lists_are_cut_in_tasks_of_bounded_size(spark, monkeypatch):
+    cut, made = pairs._stripes, []
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 4000)
+    monkeypatch.setattr(pairs, "_stripes", lambda *arguments: made.append(cut(*arguments)) or made[-1])
+    pairs.pair_sums(pairs.rating_cells(scattered_ratings(spark, 50_000, 40, 10**9)))
+    loads = made[0].groupBy(F.spark_partition_id()).agg(F.sum(F.size("other_item_id"))).collect()
+    assert sum(load for _, load in loads) == 1250 * 780 and max(load for _, load in loads) < 64_000
+
+
+@pytest.mark.parametrize("last_movie", [2**31 - 1, 2**31])
+def test_ids_and_ratings_that_cannot_be_narrowed_travel_in_full(spark, monkeypatch, last_movie):
+    monkeypatch.setattr(pairs, "HITS", 1)
+    movies, scores = [-(2**31), -1, 0, 7, last_movie], [0.3, -64.0, 63.5, 64.0, -64.5, 1e3, 0.0, 2.5]
+    rows = [(user, movie, scores[(user + at) % 8]) for user in range(8) for at, movie in enumerate(movies)]
+    cells = pairs.rating_cells(frame(spark, RATINGS, rows + rows[::7]), extremes=True)
+    joined = cells.join(pairs.as_other(cells, "group_id"), "group_id").where("item_id < other_item_id")
+    assert_same(pairs.pair_sums(cells), pairs.add_up(pairs.co_rating_terms(joined)))
