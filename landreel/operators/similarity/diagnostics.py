@@ -1,5 +1,6 @@
 """Profiles of the ratings and of the pairs they form, for choosing thresholds and sizing jobs."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import product
 
@@ -13,6 +14,7 @@ from landreel.operators.similarity.strong_pairs import strong_pair_sums
 
 # 2**13 retained hashes give a relative standard error of 1.1%, and exact counts below that.
 AUDIENCE_SKETCH_BITS = 13
+_WORD_BITS = 32
 
 
 def movie_statistics(ratings: DataFrame) -> DataFrame:
@@ -70,30 +72,36 @@ def threshold_sweep(
     def grade(value: str, thresholds: Sequence[float]) -> str:
         return " + ".join(f"int({value} > {threshold!r}D)" for threshold in thresholds)
 
-    # A pair's grades count the thresholds it exceeds. They leave few rows per movie to test further.
+    # A pair's grades count the thresholds it exceeds, and it has a bit for each choice that it passes.
+    choices = list(product(enumerate(scores), enumerate(strengths)))
+    places = [(f"passed_{at // _WORD_BITS}", 1 << at % _WORD_BITS) for at in range(len(choices))]
+    words = defaultdict(list)
+    for (word, bit), ((i, _), (j, _)) in zip(places, choices, strict=True):
+        words[word].append(f"if(score_grade > {i} AND strength_grade > {j}, {bit}L, 0L)")
     graded = passing(sums, Thresholds(scores[0], strengths[0])).selectExpr(
-        "explode(array(movie_a, movie_b)) AS item_id",
+        "movie_a",
+        "movie_b",
         f"{grade('score', scores)} AS score_grade",
         f"{grade('strength', strengths)} AS strength_grade",
     )
-    choices = {
-        f"degree_{i}_{j}": (score, strength, f"score_grade > {i} AND strength_grade > {j}")
-        for (i, score), (j, strength) in product(enumerate(scores), enumerate(strengths))
-    }
+    # A pair marks both its movies, and is counted under its grades alone. So a task sends one row per movie.
+    marks = graded.selectExpr("*", "explode(array(movie_a, movie_b, NULL)) AS item_id").selectExpr(
+        "item_id",
+        f"if(item_id IS NULL, score_grade * {len(strengths)} + strength_grade, NULL) AS grades",
+        *[f"{' + '.join(bits)} AS {word}" for word, bits in words.items()],
+    )
     # The cells bring in the movies that have no pair, which count towards the whole.
-    degrees = (
-        graded.unionByName(cells.select("item_id"), allowMissingColumns=True)
-        .groupBy(*graded.columns)
-        .count()
-        .groupBy("item_id")
-        .agg(*[F.expr(f"sum(if({passes}, count, 0)) AS {name}") for name, (*_, passes) in choices.items()])
+    reached = (
+        marks.unionByName(cells.select("item_id"), allowMissingColumns=True)
+        .groupBy("item_id", "grades")
+        .agg(F.count("grades").alias("pairs"), *[F.bit_or(word).alias(word) for word in words])
     )
-    outcomes = [
-        F.expr(
-            f"""struct({score!r}D AS min_score, int({strength}) AS min_strength,
-                       coalesce(sum({degree}), 0) DIV 2 AS pairs, count_if({degree} > 0) AS movies,
-                       try_divide(count_if({degree} > 0), count(*)) AS coverage)"""
-        )
-        for degree, (score, strength, _) in choices.items()
-    ]
-    return degrees.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    outcomes = []
+    for (word, bit), ((_, score), (_, strength)) in zip(places, choices, strict=True):
+        passes = f"({word} & {bit}L) > 0"
+        movies = f"count_if(grades IS NULL AND {passes})"
+        outcome = f"""struct({score!r}D AS min_score, int({strength}) AS min_strength,
+                             coalesce(sum(if({passes}, pairs, 0)), 0) AS pairs, {movies} AS movies,
+                             try_divide({movies}, count_if(grades IS NULL)) AS coverage)"""
+        outcomes.append(F.expr(outcome))
+    return reached.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

@@ -82,3 +82,20 @@ def test_ids_and_ratings_that_cannot_be_narrowed_travel_in_full(spark, monkeypat
     cells = pairs.rating_cells(frame(spark, RATINGS, rows + rows[::7]), extremes=True)
     joined = cells.join(pairs.as_other(cells, "group_id"), "group_id").where("item_id < other_item_id")
     assert_same(pairs.pair_sums(cells), pairs.add_up(pairs.co_rating_terms(joined)))
+
+
+def test_a_sweep_sends_a_row_per_movie_however_many_thresholds_it_tries(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "HITS", 0)
+    ratings, scores, strengths = scattered_ratings(spark, 12_000, 40, 400), [0.7, 0.8, 0.85, 0.9, 0.95, 0.99], range(6)
+    sweep, found = diagnostics.threshold_sweep(ratings, scores, strengths), []
+    every = neighbours.all_pairs(ratings).select("movie_a", "movie_b", "score", "strength").toPandas()
+    for score in scores:
+        for strength in strengths:
+            kept = every[(every["score"] > score) & (every["strength"] > strength)]
+            movies = len({*kept["movie_a"], *kept["movie_b"]})
+            found.append((score, strength, len(kept), movies, movies / 400))
+    assert tuples(sweep) == found
+
+    sums = runtime.staged(pairs.pair_sums(pairs.rating_cells(ratings))).coalesce(1)
+    monkeypatch.setattr(diagnostics, "pair_sums", lambda _: sums)
+    assert shuffled_bytes(spark, diagnostics.threshold_sweep(ratings.limit(1), scores, strengths).collect) < 400 * 40
