@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landreel.functions.linear_algebra import solved, summed_matrix, summed_vector
+from landreel.operators.grouping import fold_by
 from landreel.operators.joins import Lookup, lookup_join
 from landreel.operators.similarity.nearest import nearest_neighbours
 from landreel.operators.similarity.user_blocks import user_blocks
@@ -65,34 +66,36 @@ def fit_factors(
     alone, and so does the result.
     """
     cells, totals = observed(
-        ratings.groupBy("user_id", "movie_id").agg(F.avg(_on_scale("rating")).alias("rating")),
+        fold_by(ratings, ["user_id", "movie_id"], F.avg(_on_scale("rating")).alias("rating")),
         mean=F.avg("rating"),
         count=F.count("*"),
     )
     cells = staged(cells)
     mean, count = totals.get["mean"] or (LOWEST_RATING + HIGHEST_RATING) / 2, totals.get["count"]
-    residuals, offsets = cells.withColumn("residual", F.col("rating") - mean), {}
-    for key in ("movie_id", "user_id"):
-        damped = F.sum("residual") / (F.count("*") + OFFSET_DAMPING)
-        offsets[key] = Lookup.of(residuals.groupBy(key).agg(damped.alias("offset"), F.count("*").alias("n")), staged)
-        joined = offsets[key].onto(residuals.drop("n"), key)
-        residuals = joined.selectExpr("user_id", "movie_id", "residual - offset AS residual", "n")
-    is_long = F.col("n") > LONG_HISTORY
-    short, long = residuals.where(~is_long).drop("n"), residuals.where(is_long).drop("n")
-    long = None if offsets["user_id"].rows.where(is_long).isEmpty() else staged(long)
+    residuals, movie_offsets = _less_offsets(cells.withColumn("residual", F.col("rating") - mean), "movie_id")
+    busy = Lookup.of(cells.groupBy("user_id").count().where(F.col("count") > LONG_HISTORY).drop("count"))
+    short, long = busy.onto(residuals.where("user_id IS NOT NULL"), "user_id", "left_anti"), None
+    if busy.count:
+        long, long_offsets = _less_offsets(staged(busy.onto(residuals, "user_id", "left_semi")), "user_id")
 
     start = F.array(*[F.xxhash64(F.lit(seed), F.lit(at), "movie_id") / 2.0**63 for at in range(rank)])
-    movies = Lookup.of(offsets["movie_id"].rows.select("movie_id", start.alias("factors")), staged)
-    with user_blocks(short, count, rank, penalty) as blocks:
+    movies = Lookup.of(movie_offsets.select("movie_id", start.alias("factors")), staged)
+    with user_blocks(short, count, rank, penalty, OFFSET_DAMPING) as blocks:
         for _ in range(iterations):
             users, terms = blocks.user_factors(movies), blocks.movie_terms(movies)
             if long is not None:
                 heavy = _best_factors(movies.onto(long, "movie_id"), "user_id", rank, penalty)
-                users = users.unionByName(heavy.rows)
+                users = users.unionByName(long_offsets.join(heavy.rows, "user_id"))
                 terms = terms.unionByName(heavy.onto(long, "user_id").drop("user_id"), allowMissingColumns=True)
             movies = _from_terms(spread(terms, "movie_id", work=count), rank, penalty)
-        learned = {"user_id": users, "movie_id": movies.rows}
-        return FactorModel(mean, *[staged(offsets[key].rows.drop("n").join(own, key)) for key, own in learned.items()])
+        return FactorModel(mean, staged(users), staged(movie_offsets.join(movies.rows, "movie_id")))
+
+
+def _less_offsets(residuals: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """What is left of the residuals without each id's damped mean, and that ``offset`` per id."""
+    damped = F.sum("residual") / (F.count("*") + OFFSET_DAMPING)
+    offsets = Lookup.of(residuals.groupBy(key).agg(damped.alias("offset")), staged)
+    return offsets.onto(residuals, key).selectExpr("user_id", "movie_id", "residual - offset AS residual"), offsets.rows
 
 
 def _from_terms(terms: DataFrame, rank: int, penalty: float) -> Lookup:

@@ -1,6 +1,6 @@
 """Users' rating histories in blocks that stay in place while the movies' factors come and go.
 
-A block solves its own users, so their equations and factors are never shuffled. It answers with
+A block solves its own users, so their offsets, equations and factors are never shuffled. It answers with
 *terms* for the equations of its movies: the ``sums`` over ``n`` ratings, or, where a movie has so few
 that this is shorter, each rating's ``residual`` with its user's ``factors``.
 """
@@ -28,7 +28,7 @@ _RATINGS_AT_ONCE = 50_000
 
 @dataclass(frozen=True)
 class UserBlocks:
-    """``histories`` has a row per user in one of ``count`` blocks, with lists of movies and residuals."""
+    """``histories`` has a row per user in one of ``count`` blocks: an offset, and lists of movies and residuals."""
 
     histories: DataFrame
     count: int
@@ -36,9 +36,9 @@ class UserBlocks:
     penalty: float
 
     def user_factors(self, movies: Lookup) -> DataFrame:
-        """Each user's best ``factors``, given those of the ``movies``."""
+        """Each user's ``offset`` and best ``factors``, given those of the ``movies``."""
         id_type = dict(self.histories.dtypes)["user_id"]
-        return self._meet(movies, _user_factors, f"user_id {id_type}, factors array<double>")
+        return self._meet(movies, _user_factors, f"user_id {id_type}, offset double, factors array<double>")
 
     def movie_terms(self, movies: Lookup) -> DataFrame:
         """What the users, with those best factors, add to the equations of each movie."""
@@ -66,16 +66,22 @@ class UserBlocks:
 
 
 @contextmanager
-def user_blocks(residuals: DataFrame, n_ratings: int, rank: int, penalty: float) -> Iterator[UserBlocks]:
-    """Keep the ``residuals`` on the executors in a block per core, or as many more as keep blocks small."""
+def user_blocks(
+    residuals: DataFrame, n_ratings: int, rank: int, penalty: float, damping: float
+) -> Iterator[UserBlocks]:
+    """Keep the ``residuals`` on the executors in a block per core, or as many more as keep blocks small.
+
+    A user's offset is the mean of the residuals and ``damping`` zeros. The factors are fitted to the rest.
+    """
     cores = residuals.sparkSession.sparkContext.defaultParallelism
     count = cores * max(math.ceil(n_ratings / (cores * BLOCK_RATINGS)), 1)
+    offset = F.sum("residual") / (F.count("*") + damping)
     histories = (
         residuals.withColumn("block", F.expr(f"int(pmod(xxhash64(user_id), {count}))"))
         .repartitionById(count, "block")
         .groupBy("block", "user_id")
-        .agg(F.collect_list(F.struct("movie_id", "residual")).alias("rated"))
-        .select("block", "user_id", "rated.movie_id", "rated.residual")
+        .agg(F.collect_list(F.struct("movie_id", "residual")).alias("rated"), offset.alias("offset"))
+        .select("block", "user_id", "offset", "rated.movie_id", "rated.residual")
     )
     with cached(histories):
         # Spark relies on the partitioning of a cache only once that is filled.
@@ -100,7 +106,7 @@ def _solve_users(histories: pa.Table, movies: pa.Table, rank: int, penalty: floa
     """Per user the factors and number of ratings, and per rating the row among ``movies`` and the residual."""
     lengths = pc.list_value_length(histories["movie_id"]).to_numpy()
     rated = pc.index_in(pc.list_flatten(histories["movie_id"]), movies["movie_id"]).to_numpy()
-    residuals = pc.list_flatten(histories["residual"]).to_numpy()
+    residuals = pc.list_flatten(histories["residual"]).to_numpy() - histories["offset"].to_numpy().repeat(lengths)
     known = pc.list_flatten(movies["factors"]).to_numpy().reshape(-1, rank)
     diagonal = np.equal(*np.triu_indices(rank))
     factors = [
@@ -112,7 +118,7 @@ def _solve_users(histories: pa.Table, movies: pa.Table, rank: int, penalty: floa
 
 def _user_factors(histories: pa.Table, movies: pa.Table, rank: int, penalty: float) -> pa.Table:
     factors, *_ = _solve_users(histories, movies, rank, penalty)
-    return pa.table({"user_id": histories["user_id"], "factors": as_lists(factors)})
+    return pa.table({"user_id": histories["user_id"], "offset": histories["offset"], "factors": as_lists(factors)})
 
 
 def _movie_terms(histories: pa.Table, movies: pa.Table, rank: int, penalty: float) -> pa.Table:

@@ -70,3 +70,16 @@ def test_an_iteration_shuffles_neither_ratings_nor_users(spark):
     once = shuffled_bytes(spark, lambda: factors.fit_factors(many_users(spark), iterations=1))
     twice = shuffled_bytes(spark, lambda: factors.fit_factors(many_users(spark), iterations=2))
     assert 0 < twice - once < 97 * spark.sparkContext.defaultParallelism * 400
+
+
+def test_ratings_are_not_joined_with_their_users(spark, monkeypatch):
+    join, joined_on = joins.salted_join, []
+
+    def recording(facts, lookup, keys, *more):
+        joined_on.extend(keys)
+        return join(facts, lookup, keys, *more)
+
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "salted_join", recording)
+    assert factors.fit_factors(many_users(spark), iterations=1).users.count() == N_RATINGS // 4
+    assert joined_on == ["movie_id"]
