@@ -1,9 +1,15 @@
 """Aggregation into very many small groups: its results, and the size of its tasks."""
 
+from collections.abc import Callable
+
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landreel import runtime
 from landreel.operators import grouping
+from landreel.operators.similarity import pairs
+from landreel.queries import similarity
 from tests.helpers import assert_same
 
 
@@ -15,3 +21,31 @@ def test_heavy_and_null_keys_fold_like_any_other(spark, monkeypatch):
     total = F.sum("id").alias("total")
     assert_same(grouping.fold_by(rows, ["key", "kind"], total), rows.groupBy("key", "kind").agg(total))
     assert grouping.fold_by(rows.limit(0), ["key", "kind"], total).isEmpty()
+
+
+@pytest.fixture
+def rows_per_task(spark, tmp_path, monkeypatch) -> Callable[..., list[int]]:
+    """Run a query on 60,000 ratings up to a ``step``, and count the rows in each task of the step's last input."""
+    ratings = spark.range(60_000).selectExpr("id div 6 AS user_id", "id % 30000 AS movie_id", "1D + id % 5 AS rating")
+    ratings.write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.sql("SELECT 1L AS line_no, binary('1|Title') AS line").write.parquet(f"{tmp_path}/movie_lines.parquet")
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 2000)
+    loads = []
+
+    def weigh(*arguments):
+        rows = [argument for argument in arguments if isinstance(argument, DataFrame)][-1]
+        loads.extend(load for _, load in rows.groupBy(F.spark_partition_id()).count().collect())
+        raise InterruptedError
+
+    def run(query: Callable, module=pairs, step: str = "staged") -> list[int]:
+        monkeypatch.setattr(module, step, weigh)
+        with pytest.raises(InterruptedError):
+            query(spark, str(tmp_path))
+        return loads
+
+    return run
+
+
+def test_the_walk_folds_ratings_in_tasks_of_bounded_size(rows_per_task):
+    loads = rows_per_task(similarity.similarity_walk_rank)
+    assert sum(loads) == 60_000 and max(loads) < 3000
