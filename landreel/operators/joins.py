@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, VariantType
 
-from landreel.runtime import materialize, measured, observed, task_count
+from landreel.runtime import materialize, measured, observed, spread, task_count
 
 BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 32
@@ -79,7 +79,7 @@ class Lookup:
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return facts.join(F.broadcast(self.rows), keys, how)
-        return salted_join(facts, self.rows, keys, how)
+        return salted_join(facts, self.rows, keys, how, self.count)
 
 
 def lookup_join(
@@ -89,25 +89,37 @@ def lookup_join(
     return Lookup.of(lookup).onto(facts, on, how)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str, n_lookup: int = 0) -> DataFrame:
     """A shuffle join that deals the facts of each hot key over several tasks.
 
     The lookup rows of those keys are copied to each of the tasks. The salt hashes a fact's values,
     which splits a key that arrives in one partition, and that partition's number, which splits
-    identical rows. Both are the same on a retry.
+    identical rows. Both are the same on a retry. There are as many tasks as the facts and the
+    ``n_lookup`` rows of the lookup call for, so that none sorts much more than a million rows.
     """
-    salts = F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(task_count(facts.sparkSession)))
-    hot_keys, found = measured(
+    # All keys that are not hot are tallied together, under null.
+    tallies, found = measured(
         facts.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"), salts.alias("_salts"))
-        .where("_salts > 1")
+        .agg(F.count("*").alias("_rows"))
+        .groupBy(F.when(F.col("_rows") > ROWS_PER_SALT, F.struct(*keys)).alias("_key"))
+        .agg(F.sum("_rows").alias("_rows"))
         .orderBy(F.desc("_rows"))
-        .limit(MAX_SALTED_KEYS)
-        .drop("_rows"),
-        count=F.count("*"),
+        .limit(MAX_SALTED_KEYS + 1),
+        count=F.count("_key"),
+        n_facts=F.sum("_rows"),
     )
+    work = (found["n_facts"] or 0) + n_lookup
+    tasks = task_count(facts.sparkSession, work)
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks > task_count(facts.sparkSession):
+            left, right = spread(left, *on, work=work), spread(right, *on, work=work)
+        return left.join(right, on, how)
+
     if not found["count"]:
-        return facts.join(lookup, keys, how)
+        return joined(facts, lookup, keys)
+    salts = F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(tasks))
+    hot_keys = tallies.where("_key IS NOT NULL").select("_key.*", salts.alias("_salts"))
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt).drop("_salts")
@@ -116,7 +128,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     ways = F.coalesce("_salts", F.lit(1))
     dealt = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *values), ways))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), ways - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return joined(dealt, copied, [*keys, "_salt"]).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -97,3 +97,15 @@ def test_running_totals_are_summed_in_tasks_of_bounded_size(facts, monkeypatch):
     is_right = F.expr("count_if(id_so_far = id * (id + 1) / 2)")
     loads = totals.groupBy(F.spark_partition_id()).agg(is_right).collect()
     assert sum(load for _, load in loads) == 30_000 and max(load for _, load in loads) < 2000
+
+
+@pytest.mark.parametrize("rows_per_salt", [200, 10**6])
+@pytest.mark.usefixtures("nothing_fits_a_broadcast")
+def test_a_shuffled_join_has_tasks_of_bounded_size(spark, facts, monkeypatch, rows_per_salt):
+    monkeypatch.setattr("landreel.runtime.ROWS_PER_TASK", 600)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
+    facts = facts.where("key > 0 OR (key = 0 AND id < 900)")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = lookup_join(facts, spark.range(1000).selectExpr("id AS key"), "key")
+        loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == facts.count() and max(loads) < 1200
