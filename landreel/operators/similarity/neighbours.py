@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landreel.operators.grouping import fold_by
 from landreel.operators.joins import Lookup, lookup_join
 from landreel.operators.ranking import top_per_group
 from landreel.operators.similarity.pairs import cosine, pair_sums, rating_cells, target_pair_sums
@@ -122,9 +123,9 @@ def correlated_neighbours(
 ) -> DataFrame:
     """The partners of every movie with the highest positive Pearson correlation over co-ratings."""
     # Measuring each movie from its median keeps the sums small, whatever the scale and the outliers.
-    origins = ratings.groupBy("movie_id").agg(F.expr("approx_percentile(rating, 0.5, 100) AS origin"))
+    origins = fold_by(ratings, ["movie_id"], F.expr("approx_percentile(rating, 0.5, 100) AS origin"))
     shifted = lookup_join(ratings, origins, "movie_id").withColumn("rating", F.expr("rating - origin"))
-    sums = strong_pair_sums(rating_cells(shifted, extremes=True), min_strength)
+    sums = strong_pair_sums(rating_cells(shifted, extremes=True, like=ratings), min_strength)
     spreads = sums.selectExpr(
         "*",
         "strength * sum_xx - sum_x * sum_x AS spread_x",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landreel import runtime
 from landreel.operators import grouping
-from landreel.operators.similarity import pairs
+from landreel.operators.similarity import neighbours, pairs
 from landreel.queries import similarity
 from tests.helpers import assert_same
 
@@ -49,3 +49,8 @@ def rows_per_task(spark, tmp_path, monkeypatch) -> Callable[..., list[int]]:
 def test_the_walk_folds_ratings_in_tasks_of_bounded_size(rows_per_task):
     loads = rows_per_task(similarity.similarity_walk_rank)
     assert sum(loads) == 60_000 and max(loads) < 3000
+
+
+def test_medians_are_found_in_tasks_of_bounded_size(rows_per_task):
+    loads = rows_per_task(similarity.similar_movies_centred, neighbours, "lookup_join")
+    assert sum(loads) == 30_000 and max(loads) < 1500
