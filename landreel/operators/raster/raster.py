@@ -7,7 +7,7 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ from landreel.runtime import spread
 # Rows are unpacked and packed in batches of about this size, since each step copies its batch.
 BYTES_PER_BATCH = 1 << 20
 ROWS_PER_BATCH = 128
+RECEIVED_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Record = dict[str, Any]
@@ -25,6 +26,15 @@ Record = dict[str, Any]
 LabelTypes = Mapping[str, str]
 
 
+def request_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python workers ``BYTES_PER_BATCH`` at a time, unless the session names a size of its own.
+
+    Its default of 64 MB is meant for narrow rows. Tiles do fill such batches, and every worker holds several.
+    """
+    if spark.conf.get(RECEIVED_BYTES_SETTING, None) is None:
+        spark.conf.set(RECEIVED_BYTES_SETTING, BYTES_PER_BATCH)
+
+
 def small_batches(batches: Batches) -> Batches:
     """Views that cut Arrow batches down to about ``BYTES_PER_BATCH``."""
     for batch in batches:
@@ -117,6 +127,7 @@ class Raster:
 
     def to_rows(self, describe: Callable[[Piece], Iterable[Record]], schema: str) -> DataFrame:
         """The rows that ``describe`` gives for each piece."""
+        request_small_batches(self.rows.sparkSession)
         read = self.read
         return map_to_records(
             self.rows, lambda batches: chain.from_iterable(map(describe, read(batches))), schema
@@ -124,6 +135,7 @@ class Raster:
 
     def to_columns(self, describe: Callable[[Piece], list], schema: str) -> DataFrame:
         """Like ``to_rows`` for many rows a piece, given as one array per column."""
+        request_small_batches(self.rows.sparkSession)
         read, declared = self.read, StructType.fromDDL(schema)
         arrow_schema = to_arrow_schema(declared)
 

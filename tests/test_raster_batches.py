@@ -1,17 +1,21 @@
 """The memory that raster steps take in a Python worker, however large the batches that they receive."""
 
 import tracemalloc
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame
 
 from landreel.operators.raster.raster import map_to_records, records
+from landreel.queries import rasters
 from landreel.sources.cover import BLOCK_CELLS, BLOCK_SCHEMA, block_tiles
-from tests.helpers import frame
+from tests.helpers import frame, spark_settings
 
 TILE_BYTES = 256 * 256 * 8
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def with_peak_bytes(values: Iterable) -> tuple[list, int]:
@@ -43,3 +47,41 @@ def test_blocks_are_decoded_a_few_at_a_time(spark):
     read = block_tiles(frame(spark, BLOCK_SCHEMA, [])).read
     tiles, peak = with_peak_bytes((tile.tile[0], tile.values.mean()) for tile in read(iter([batch])))
     assert tiles == [(number, number % 90) for number in range(5000)] and peak < 8 << 20
+
+
+def test_a_session_keeps_its_own_batch_size(spark):
+    with spark_settings(spark, {BATCH_SETTING: "7000000"}):
+        block_tiles(frame(spark, BLOCK_SCHEMA, [])).frame()
+        assert spark.conf.get(BATCH_SETTING) == "7000000"
+
+
+@pytest.fixture
+def run_in_small_batches(spark, tmp_path, monkeypatch) -> Callable[[Callable], DataFrame]:
+    """Run a query on two maps that a single task tiles. It fails if a worker receives over 2 MB at once."""
+    spark.range(1152).selectExpr(
+        "id AS block_id",
+        "if(id < 576, 2001, 2011) AS map_year",
+        "int(4296 + id % 24) AS block_x",
+        "int(1256 + id % 576 div 24) AS block_y",
+        "TIMESTAMP '2024-08-01' AS issued_at",
+        "transform(sequence(0, 1023), at -> if(at % 50 <= id div 576, 21, 41 + at % 3)) AS cells",
+    ).write.parquet(f"{tmp_path}/cover_blocks.parquet")
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def watched(rows: DataFrame, step: Callable, schema) -> DataFrame:
+        def checked(batch: pa.RecordBatch) -> pa.RecordBatch:
+            if batch.nbytes > 2 << 20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes.")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: step(map(checked, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    monkeypatch.setattr("landreel.sources.cover.spread", lambda rows, *keys: rows.repartition(1))
+    spark.conf.unset(BATCH_SETTING)
+    return lambda query: query(spark, str(tmp_path))
+
+
+def test_a_projection_receives_small_batches(run_in_small_batches):
+    assert sum(row.cells for row in run_in_small_batches(rasters.change_projection).collect()) == 576 * (1024 - 42)
