@@ -20,7 +20,7 @@ from landreel.operators.joins import Lookup
 from landreel.operators.ranking import with_rank
 from landreel.operators.raster.grid import Box, CellRange
 from landreel.operators.raster.piece import TILE, Piece, overlay, split_by_tile, with_nodata
-from landreel.operators.raster.raster import Batches, Raster, Record, map_to_records, records
+from landreel.operators.raster.raster import Batches, Raster, Record, map_to_records, records, request_small_batches
 from landreel.runtime import literal_rows, materialize, spread
 from landreel.sources.tiff import TiffHeader, UnreadableFile, read_header
 from landreel.storage.streams import open_to_read
@@ -64,8 +64,18 @@ def _open(file: Record) -> pa.NativeFile:
     return open_to_read(file["uri"]) if "uri" in file else pa.BufferReader(file["content"] or b"")
 
 
+def _files(batches: Batches) -> Iterator[Record]:
+    """The rows of a delivery. A file's ``content`` is a view into its batch, since a scene is too large to copy."""
+    for batch in batches:
+        if "content" not in batch.schema.names:
+            yield from batch.to_pylist()
+            continue
+        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"], strict=True):
+            yield file | {"content": memoryview(content.as_buffer()) if content.is_valid else None}
+
+
 def _inspect(batches: Batches) -> Iterator[tuple[Record, TiffHeader | None]]:
-    for file in records(batches):
+    for file in _files(batches):
         try:
             with _open(file) as opened:
                 header = read_header(opened)
@@ -77,6 +87,7 @@ def _inspect(batches: Batches) -> Iterator[tuple[Record, TiffHeader | None]]:
 
 def file_catalogue(files: DataFrame) -> DataFrame:
     """Per file its grid, size and storage, or the ``reason`` why it is not ``readable``."""
+    request_small_batches(files.sparkSession)
     described = map_to_records(
         files, lambda batches: (file for file, _ in _inspect(batches)), f"{_FAULT}, {_GRID}, {_STORAGE}"
     )
@@ -136,6 +147,7 @@ def decode_files(files: DataFrame, within: Box | None = None) -> Decoded:
             if wanted := whole if within is None else whole.overlap(header.grid.around(within)):
                 yield from _segments(file, header, wanted)
 
+    request_small_batches(files.sparkSession)
     segments = materialize(map_to_records(files, slice_files, _SEGMENT))
     damaged = map_to_records(spread(segments.where("compression = 'deflate'"), *_SEGMENT_KEY), _find_damage, _FAULT)
     faults = segments.where("reason IS NOT NULL").select(damaged.columns).union(damaged)
@@ -168,7 +180,7 @@ def _segments(file: Record, header: TiffHeader, wanted: CellRange) -> Iterator[R
             "height": min(own.shape[0] * chunk_height, header.height - y0),
             "chunk_height": chunk_height,
             "wanted": wanted,
-            **({"ranges": ranges} if "uri" in file else {"chunks": [file["content"][a:b] for a, b in ranges]}),
+            **({"ranges": ranges} if "uri" in file else {"chunks": [bytes(file["content"][a:b]) for a, b in ranges]}),
         }
 
 

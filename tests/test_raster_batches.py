@@ -9,8 +9,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from landreel.operators.raster import resample
+from landreel.operators.raster.piece import Piece
 from landreel.operators.raster.raster import map_to_records, records
 from landreel.queries import rasters
+from landreel.sources import geotiff
 from landreel.sources.cover import BLOCK_CELLS, BLOCK_SCHEMA, block_tiles
 from tests.helpers import frame, spark_settings
 
@@ -85,3 +88,16 @@ def run_in_small_batches(spark, tmp_path, monkeypatch) -> Callable[[Callable], D
 
 def test_a_projection_receives_small_batches(run_in_small_batches):
     assert sum(row.cells for row in run_in_small_batches(rasters.change_projection).collect()) == 576 * (1024 - 42)
+
+
+def test_a_delivered_file_is_inspected_without_a_copy():
+    batch = pa.record_batch({"file_id": [1, 2, 3], "content": [bytes(20 << 20), b"", None]})
+    headers, peak = with_peak_bytes((file["file_id"], header) for file, header in geotiff._inspect(iter([batch])))
+    assert headers == [(1, None), (2, None), (3, None)] and peak < 2 << 20
+
+
+def test_covered_cells_are_remembered_compactly():
+    values = np.ones((3, 5), np.int8)
+    pieces = (Piece(256 * tile + shift, 9, values, {}) for shift in (7, 7, 8) for tile in range(500))
+    shifts, peak = with_peak_bytes(piece.x0 % 256 for piece in resample._visible(pieces))
+    assert shifts == [7] * 500 + [8] * 500 and peak < 8 << 20
