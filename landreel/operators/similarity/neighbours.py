@@ -147,9 +147,9 @@ def audience_neighbours(
     viewings: DataFrame, min_shared: int = MIN_STRENGTH, k: int = NEIGHBOURS
 ) -> DataFrame:
     """The partners of every movie by the Jaccard index of their audiences. Ratings play no part."""
-    cells = staged(
-        viewings.selectExpr("user_id AS group_id", "movie_id AS item_id").dropna().distinct()
-    ).selectExpr("*", "1L AS n", "1D AS total", "1D AS squares")
+    viewings = viewings.selectExpr("user_id AS group_id", "movie_id AS item_id").dropna()
+    seen = fold_by(viewings, viewings.columns, F.count("*")).select(viewings.columns)
+    cells = staged(seen).selectExpr("*", "1L AS n", "1D AS total", "1D AS squares")
     audiences = Lookup.of(cells.groupBy("item_id").count())
     pairs = strong_pair_sums(cells, min_shared)
     for side in "ab":
