@@ -101,3 +101,7 @@ def test_covered_cells_are_remembered_compactly():
     pieces = (Piece(256 * tile + shift, 9, values, {}) for shift in (7, 7, 8) for tile in range(500))
     shifts, peak = with_peak_bytes(piece.x0 % 256 for piece in resample._visible(pieces))
     assert shifts == [7] * 500 + [8] * 500 and peak < 8 << 20
+
+
+def test_observations_are_derived_from_small_batches(run_in_small_batches):
+    assert run_in_small_batches(rasters.change_observations_from_maps).count() == 576 * (1024 - 21)
