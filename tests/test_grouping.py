@@ -64,3 +64,8 @@ def test_audiences_are_listed_in_tasks_of_bounded_size(rows_per_task):
 def test_the_neighbour_table_folds_ratings_in_tasks_of_bounded_size(rows_per_task):
     loads = rows_per_task(similarity.similar_movies_all)
     assert sum(loads) == 60_000 and max(loads) < 3000
+
+
+def test_families_fold_ratings_in_tasks_of_bounded_size(rows_per_task):
+    loads = rows_per_task(similarity.similarity_components)
+    assert sum(loads) == 60_000 and max(loads) < 3000
