@@ -105,3 +105,9 @@ def test_covered_cells_are_remembered_compactly():
 
 def test_observations_are_derived_from_small_batches(run_in_small_batches):
     assert run_in_small_batches(rasters.change_observations_from_maps).count() == 576 * (1024 - 21)
+
+
+def test_area_layers_are_cut_from_small_batches(spark, tmp_path, run_in_small_batches):
+    schema = "area_id bigint, area_name string, west double, south double, east double, north double"
+    frame(spark, schema, [(1, "all", -120.0, 20.0, -60.0, 60.0)]).write.parquet(f"{tmp_path}/study_areas.parquet")
+    assert run_in_small_batches(rasters.area_layers).where("zoom = 12").count() >= 9
