@@ -111,3 +111,8 @@ def test_area_layers_are_cut_from_small_batches(spark, tmp_path, run_in_small_ba
     schema = "area_id bigint, area_name string, west double, south double, east double, north double"
     frame(spark, schema, [(1, "all", -120.0, 20.0, -60.0, 60.0)]).write.parquet(f"{tmp_path}/study_areas.parquet")
     assert run_in_small_batches(rasters.area_layers).where("zoom = 12").count() >= 9
+
+
+def test_a_pyramid_is_refreshed_from_small_batches(run_in_small_batches):
+    tiles = run_in_small_batches(rasters.pyramid_refresh).collect()
+    assert tiles and all(tile.changed_pixels == tile.pixels for tile in tiles)
