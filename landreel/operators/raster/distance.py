@@ -23,6 +23,8 @@ _LEVEL_BITS = 3
 # No cell is further from a site in its own tile than the diagonal; these tiles come that close.
 _NEIGHBOURS = [(x, y) for x in range(-2, 3) for y in range(-2, 3) if 0 < abs(x) + abs(y) < 4]
 _NODE = ["node_x", "node_y"]
+# Rims are measured in upright strips of this many tiles, the middle one of which holds all neighbours.
+_STRIP_TILES = 5
 _SAMPLING_STRIDE = 16
 _EXACT_IN_FLOAT32 = 2**24
 
@@ -43,7 +45,7 @@ def cells_with_distance(
         sites = tile.has_data() & is_site(tile.values)
         wanted = tile.has_data() & ~sites
         rows, columns = wanted.nonzero()
-        squared = squared_distances(sites, *_outside_sites(tile))[wanted].astype(float)
+        squared = _to_nearest_site(tile, sites)[wanted].astype(float)
         others = [band(tile, name) for name in names]
         return [
             columns + tile.x0,
@@ -122,21 +124,38 @@ def _rim(sites: np.ndarray) -> bytes | None:
     return np.flatnonzero(rim).astype(np.uint16).tobytes() or None
 
 
-def _outside_sites(tile: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """Columns and rows of the sites on the attached rims, counted from the piece's first cell."""
-    columns, rows = [np.empty(0, int)], [np.empty(0, int)]
+def _to_nearest_site(tile: Piece, sites: np.ndarray) -> np.ndarray:
+    """The squared distances to the tile's own ``sites`` or those on its attached rims, whichever is nearer.
+
+    The rims around an empty region can span the map, and each column with a site takes some 15 KB to
+    measure. So they are taken a strip at a time.
+    """
+    strips: dict[int, list[Record]] = {}
     for other in tile.labels["rims"] or []:
+        strips.setdefault((other["node_x"] - tile.tile[0] + _STRIP_TILES // 2) // _STRIP_TILES, []).append(other)
+    best = squared_distances(sites, *_outside_sites(tile, strips.pop(0, [])))
+    for rims in strips.values():
+        best = np.minimum(best, squared_distances(np.zeros_like(sites), *_outside_sites(tile, rims), best.max()))
+    return best
+
+
+def _outside_sites(tile: Piece, rims: Sequence[Record]) -> tuple[np.ndarray, np.ndarray]:
+    """Columns and rows of the sites on these rims, counted from the piece's first cell."""
+    columns, rows = [np.empty(0, int)], [np.empty(0, int)]
+    for other in rims:
         row, column = np.divmod(np.frombuffer(other["rim"], np.uint16).astype(int), TILE_SIZE)
         columns.append(column + other["node_x"] * TILE_SIZE - tile.x0)
         rows.append(row + other["node_y"] * TILE_SIZE - tile.y0)
     return np.concatenate(columns), np.concatenate(rows)
 
 
-def squared_distances(sites: np.ndarray, outside_x: np.ndarray, outside_y: np.ndarray) -> np.ndarray:
+def squared_distances(
+    sites: np.ndarray, outside_x: np.ndarray, outside_y: np.ndarray, up_to: float = np.inf
+) -> np.ndarray:
     """For each cell of a mask, the squared distance in cells to the nearest site in or outside it.
 
     The nearest site within each occupied column is found first, and each cell then takes the best
-    of the columns.
+    of the columns. Of a squared distance beyond ``up_to``, only that much is certain.
     """
     height, width = sites.shape
     own_y, own_x = sites.nonzero()
@@ -149,7 +168,7 @@ def squared_distances(sites: np.ndarray, outside_x: np.ndarray, outside_y: np.nd
     # The distances along a few lines bound all others, and with that how far any column matters.
     lines = range(0, width, _SAMPLING_STRIDE)
     sampled = max((vertical + horizontal[:, [x]]).min(axis=0).max() for x in lines)
-    limit = (np.sqrt(sampled) + _SAMPLING_STRIDE) ** 2
+    limit = min((np.sqrt(sampled) + _SAMPLING_STRIDE) ** 2, up_to)
     matters = horizontal + vertical.min(axis=1, keepdims=True) <= limit
     starts, counts = matters.argmax(axis=1), matters.sum(axis=1)
 

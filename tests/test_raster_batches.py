@@ -9,12 +9,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
-from landreel.operators.raster import resample
-from landreel.operators.raster.piece import Piece
-from landreel.operators.raster.raster import map_to_records, records
+from landreel.operators.raster import distance, resample
+from landreel.operators.raster.piece import PIECE_SCHEMA, Piece
+from landreel.operators.raster.raster import Raster, map_to_records, records
 from landreel.queries import rasters
 from landreel.sources import geotiff
-from landreel.sources.cover import BLOCK_CELLS, BLOCK_SCHEMA, block_tiles
+from landreel.sources.cover import BLOCK_CELLS, BLOCK_SCHEMA, block_tiles, is_developed
 from tests.helpers import frame, spark_settings
 
 TILE_BYTES = 256 * 256 * 8
@@ -107,6 +107,23 @@ def test_observations_are_derived_from_small_batches(run_in_small_batches):
     assert run_in_small_batches(rasters.change_observations_from_maps).count() == 576 * (1024 - 21)
 
 
+def test_a_long_shore_of_far_sites_is_measured_in_little_memory(spark, monkeypatch):
+    land = Piece(0, 0, np.full((256, 256), 41, np.int8), {})
+    shore = [Piece(256 * x, 256 * 500 + abs(x - 3) % 256, np.full((1, 256), 21, np.int8), {}) for x in range(-30, 30)]
+    shore.append(Piece(256 * 9, 256 * 500 - 17, np.full((1, 1), 21, np.int8), {}))
+    tiles = frame(spark, PIECE_SCHEMA, [tuple(piece.to_row().values()) for piece in [land, *shore]])
+
+    def in_process(raster: Raster, describe: Callable, _) -> tuple[list, int]:
+        batches = raster.rows.where("tile_y = 0").toArrow().to_batches()
+        return with_peak_bytes(map(describe, raster.read(iter(batches))))
+
+    monkeypatch.setattr(Raster, "to_columns", in_process)
+    [(x, y, _, found)], peak = distance.cells_with_distance(tiles, is_developed, 1.0)
+    squares = [(x - x.clip(piece.x0, piece.extent.x1 - 1)) ** 2 + (y - piece.y0) ** 2 for piece in shore]
+    assert np.array_equal(found, np.sqrt(np.min(squares, axis=0))) and len(found) == 256 * 256
+    assert peak < 40 << 20
+
+
 def test_area_layers_are_cut_from_small_batches(spark, tmp_path, run_in_small_batches):
     schema = "area_id bigint, area_name string, west double, south double, east double, north double"
     frame(spark, schema, [(1, "all", -120.0, 20.0, -60.0, 60.0)]).write.parquet(f"{tmp_path}/study_areas.parquet")
