@@ -16,6 +16,7 @@ from landreel.operators.similarity.pairs import (
     add_up,
     as_other,
     co_rating_terms,
+    scans_cells,
     sum_over_pairs,
 )
 from landreel.operators.similarity.strong_pairs import promising_cells
@@ -27,6 +28,7 @@ MAX_LOTS = 4
 MAX_RELATIVE_ERROR = 0.1
 
 
+@scans_cells
 def estimated_pair_sums(cells: DataFrame, min_strength: int, matters: Column) -> DataFrame:
     """Estimated sums of the pairs above ``min_strength`` whose sums pass the test ``matters``.
 

@@ -69,3 +69,38 @@ def test_the_neighbour_table_folds_ratings_in_tasks_of_bounded_size(rows_per_tas
 def test_families_fold_ratings_in_tasks_of_bounded_size(rows_per_task):
     loads = rows_per_task(similarity.similarity_components)
     assert sum(loads) == 60_000 and max(loads) < 3000
+
+
+@pytest.mark.parametrize("query", ["similar_movies_all", "similar_movies_approx", "movie_pair_similarities"])
+def test_cells_are_read_back_in_tasks_of_bounded_size(spark, tmp_path, rows_per_task, query):
+    ratings = spark.range(60_000).selectExpr("id div 6 AS user_id", "id % 600 AS movie_id", "1D + id % 5 AS rating")
+    ratings.write.parquet(f"{tmp_path}/ratings.parquet", mode="overwrite")
+    loads = rows_per_task(getattr(similarity, query), pairs, "find_hits")
+    assert sum(loads) == 60_000 and max(loads) < 5000
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_ratings_are_read_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    rows = spark.range(0, 60_000, 1, 30).selectExpr("id div 6 AS user_id", "id % 600 AS movie_id", "1D AS rating")
+    rows.write.parquet(f"{tmp_path}/ratings")
+    loads = []
+
+    def weigh(cells: DataFrame) -> DataFrame:
+        tasks = spark.read.parquet(f"{tmp_path}/ratings").groupBy(F.spark_partition_id()).count()
+        loads.extend(load for _, load in tasks.collect())
+        return cells
+
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 2000)
+    monkeypatch.setattr(pairs, "staged", weigh)
+    pairs.rating_cells(spark.read.parquet(f"{tmp_path}/ratings"))
+    assert sum(loads) == 60_000 and max(loads) < 5000
+
+
+@pytest.mark.parametrize(("own", "within"), [("3", "500"), ("900", "900")])
+def test_a_session_gets_its_own_scan_setting_back(spark, own, within):
+    session = spark.newSession()
+    session.conf.set(runtime.SCAN_TASKS_SETTING, own)
+    with pytest.raises(InterruptedError), runtime.bounded_scans(session, 500 * runtime.ROWS_PER_TASK):
+        assert session.conf.get(runtime.SCAN_TASKS_SETTING) == within
+        raise InterruptedError
+    assert session.conf.get(runtime.SCAN_TASKS_SETTING) == own
