@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from landreel.operators.graph.edges import directed, merge_nodes
 from landreel.operators.joins import Lookup, lookup_join
-from landreel.runtime import counted, staged
+from landreel.runtime import bounded_scans, counted
+
+# An edge is read in both directions, and each offers both of its ends as a leader.
+_ROWS_PER_EDGE = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,7 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant share of the nodes whatever the graph's shape, and a star or a clique at once. A giant
     component is never gathered in one place.
     """
-    return _components(staged(edges.select("source", "target").where("source != target")), 0)
+    edges, count = counted(edges.select("source", "target").where("source != target"))
+    with bounded_scans(edges.sparkSession, count * _ROWS_PER_EDGE):
+        return _components(edges, 0)
 
 
 def _components(edges: DataFrame, step: int) -> DataFrame:

@@ -6,15 +6,18 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from landreel import runtime
 from landreel.operators.graph.communities import communities
 from landreel.operators.graph.components import connected_components
+from landreel.operators.graph.edges import directed
 from landreel.operators.graph.walks import visit_shares
-from landreel.operators.similarity.families import taste_communities
+from landreel.operators.similarity.families import movie_families, taste_communities
 from landreel.queries import similarity
 from landreel.queries.streams_sql import STREAM_SIMILAR_MOVIES
 from tests.brute_force import flood
-from tests.helpers import frame, run_sql
+from tests.helpers import frame, run_sql, tuples
 
 EDGES = "source bigint, target bigint, weight double"
 
@@ -128,3 +131,18 @@ def test_taste_communities_refine_the_families(spark, data_dir, good_pairs):
         (group,) = (group for group in groups if row.movie_id in group)
         inner = len(group.intersection(around[row.movie_id]))
         assert row[2:] == (min(group), len(group), len(around[row.movie_id]), inner)
+
+
+def test_families_read_their_links_in_tasks_of_bounded_size(spark, monkeypatch):
+    loads = []
+
+    def weigh(edges):
+        loads.extend(load for _, load in edges.groupBy(F.spark_partition_id()).count().collect())
+        return directed(edges)
+
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 2000)
+    monkeypatch.setattr("landreel.operators.graph.components.directed", weigh)
+    stars = spark.range(0, 20_000, 1, 40).selectExpr("id % 4 AS movie_a", "id + 4 AS movie_b", "1D AS score")
+    families = movie_families(stars).groupBy("family_id", "family_size").count()
+    assert tuples(families) == [(centre, 5001, 5001) for centre in range(4)]
+    assert sum(loads) == 20_000 and max(loads) <= 1000
